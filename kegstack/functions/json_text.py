@@ -2,19 +2,23 @@
 
 Left to itself, Spark accepts single quotes and ``NaN``, ignores whatever follows the first value
 and salvages the readable part of a broken one. Bronze needs a plain yes or no for each text. So
-the text is parsed inside an envelope whose last field is only reached, without an error, when
-the text is well formed from end to end.
+the text is parsed inside an envelope, an object with one key before the text and one after it.
+Exactly these two keys come out only if the text is a single value, well formed from end to end.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
+# Drawn at random, so that no text can forge them.
+_ENVELOPE_KEYS = [uuid4().hex, uuid4().hex]
 _WHITE_SPACE = " \t\r\n"
 _STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+")'
 
@@ -27,12 +31,12 @@ def parse_records(text: Column, record_type: DataType) -> Column:
     is_object = F.ltrim(text, F.lit(_WHITE_SPACE)).startswith("{")
     as_array = F.when(is_object, F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
 
-    def unwrap(envelope: Column) -> Column:
-        records = F.get(envelope["values"], 0)
+    def unwrap(parsed: Column) -> Column:
+        records = F.get(F.map_values(parsed["envelope"]), 0)
         only_objects = F.when(is_object, F.size(records) == 1).otherwise(
             F.forall(records, lambda record: record.isNotNull())
         )
-        return F.when(_holds_one_value(envelope) & only_objects, records)
+        return F.when(_holds_one_value(parsed) & only_objects, records)
 
     # Handing the envelope to a lambda makes Spark parse it once, however often it is used.
     return F.transform(F.array(_parse_in_envelope(as_array, ArrayType(record_type))), unwrap)[0]
@@ -59,6 +63,12 @@ def on_one_line(text: Column) -> Column:
     return F.when(has_breaks, F.regexp_replace(text, r"[\r\n][ \t\r\n]*", "")).otherwise(text)
 
 
+def json_line(*columns: str) -> Column:
+    """The columns as one JSON object, keeping null fields and the microseconds of times."""
+    options = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    return F.to_json(F.struct(*columns), options)
+
+
 def parse_marked_records(text: Column) -> Column:
     """The records as maps from field name to JSON text, for use without a schema.
 
@@ -91,15 +101,11 @@ def json_kind(value: Column) -> Column:
 
 
 def _parse_in_envelope(text: Column, value_type: DataType) -> Column:
-    schema = (
-        StructType()
-        .add("values", ArrayType(value_type))
-        .add("closed", BooleanType())
-        .add("error", StringType())
-    )
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    schema = StructType().add("envelope", MapType(StringType(), value_type)).add("error", "string")
+    before, after = _ENVELOPE_KEYS
+    wrapped = F.concat(F.lit(f'{{"envelope":{{"{before}":'), text, F.lit(f',"{after}":null}}}}'))
     return F.from_json(wrapped, schema, _STRICT)
 
 
-def _holds_one_value(envelope: Column) -> Column:
-    return envelope["closed"] & envelope["error"].isNull() & (F.size(envelope["values"]) == 1)
+def _holds_one_value(parsed: Column) -> Column:
+    return parsed["error"].isNull() & (F.map_keys(parsed["envelope"]) == F.lit(_ENVELOPE_KEYS))

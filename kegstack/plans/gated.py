@@ -32,7 +32,7 @@ def run_behind_gates(spark: SparkSession, layers: Layers) -> DataFrame:
         passing = records.join(gates.filter(has_failed), "file_name", "anti")
         write_silver(curate(passing, keep=["file_name"]), layers.silver, location="file_name")
 
-    silver = read_silver(spark, layers.silver, f"{SILVER_SCHEMA}, file_name string")
+    silver = read_silver(spark, layers.silver, "file_name", f"{SILVER_SCHEMA}, file_name string")
     write_gold(count_by_type(silver, per=["file_name"]), layers.gold)
     gold = read_parquet(spark, layers.gold, f"{gold_schema()}, file_name string")
     published = gold.groupBy("file_name").agg(F.sum("count").alias("published_count"))

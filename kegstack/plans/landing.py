@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kegstack.functions.json_text import on_one_line
+from kegstack.functions.json_text import json_line, on_one_line
 from kegstack.operators.fetch_log import settle_requests
 from kegstack.sources import bronze, files
 
@@ -35,7 +35,7 @@ def land_responses(responses: DataFrame, folder: str) -> Landing:
     report_name = f"unlanded_requests_{uuid4().hex}.json"
     body = F.col("body")
     file_name = F.when(body.isNull(), report_name).otherwise(bronze.snapshot_name(F.col("run_at")))
-    line_text = F.coalesce(on_one_line(body), F.to_json(F.struct(*report.columns)))
+    line_text = F.coalesce(on_one_line(body), json_line(*report.columns))
     added = bronze.add_files(
         requests.select(file_name.alias("file_name"), line_text.alias("line_text")), folder
     )

@@ -28,7 +28,7 @@ def append_snapshots(rows: DataFrame, path: str, location: str = "city") -> bool
     if not files.exists(spark, finished):
         if files.exists(spark, path):
             # Another job wrote this table, so any of its snapshots may be incomplete.
-            stored = read_silver(spark, path, DATED_SILVER_SCHEMA)
+            stored = read_silver(spark, path, location, DATED_SILVER_SCHEMA)
             stored.select("snapshot_at").distinct().write.mode("append").parquet(started)
         files.make_folder(spark, started)
         files.make_folder(spark, finished)
@@ -40,7 +40,7 @@ def append_snapshots(rows: DataFrame, path: str, location: str = "city") -> bool
 
     missing = rows.join(pending, "snapshot_at", "semi")
     if not _ledger(spark, started).join(pending, "snapshot_at", "semi").isEmpty():
-        stored = read_silver(spark, path, DATED_SILVER_SCHEMA).join(pending, "snapshot_at", "semi")
+        stored = read_silver(spark, path, location, DATED_SILVER_SCHEMA).join(pending, "snapshot_at", "semi")
         as_stored = missing.withColumn(location, F.nullif(location, F.lit("")))
         missing = as_stored.exceptAll(stored.select(*missing.columns))
 

@@ -58,13 +58,13 @@ WITH split AS (
         trim(updated_at, ' '),
         '^(\d{{4}}-\d\d-\d\d)(?:(T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{{1,6}})?)'
             || '(?:Z|([+-])(\d\d):([0-5]\d)))?$',
-        ['day', 'clock', 'sign', 'hours', 'minutes']) AS part,
-        coalesce(try_cast(part.hours AS INT) * 60 + try_cast(part.minutes AS INT), 0) AS ahead
+        ['day', 'clock', 'sign', 'hours', 'minutes']) AS part
     FROM {sql.WITH_CITY}),
 converted AS (
     SELECT *, {sql.plain_decimal("latitude")} AS lat, {sql.plain_decimal("longitude")} AS lon,
            CASE WHEN regexp_full_match(year_text, '[+-]?\d+') THEN try_cast(year_text AS INT) END
                AS founded,
+           coalesce(try_cast(part.hours AS INT) * 60 + try_cast(part.minutes AS INT), 0) AS ahead,
            CASE WHEN ahead <= 18 * 60 AND part.day >= '0001'
                 THEN try_cast(part.day || part.clock AS TIMESTAMP)
                      - to_minutes(if(part.sign = '-', -ahead, ahead)) END AS updated
@@ -92,7 +92,7 @@ def silver_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver by state rather than by city, and read it back."""
     path = scratch_path(spark, "silver")
     write_silver(curate(brewery_records(spark, data_dir)), path, location="state")
-    return read_silver(spark, path)
+    return read_silver(spark, path, location="state")
 
 
 SILVER_BY_STATE_SQL = f"SELECT name, type, city, nullif(state, '') AS state FROM {sql.WITH_CITY}"
@@ -121,7 +121,7 @@ def silver_append_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     history, newest = rows.filter(~is_newest), rows.filter(is_newest)
     for load in (history, newest, newest):
         append_snapshots(load, path)
-    stored = read_silver(spark, path, DATED_SILVER_SCHEMA)
+    stored = read_silver(spark, path, schema=DATED_SILVER_SCHEMA)
     return stored.groupBy("snapshot_at", "city").agg(F.count("*").alias("row_count"))
 
 
@@ -138,7 +138,7 @@ def silver_replace_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     earliest, latest = snapshot_range(records)
     write_silver(rows.filter(F.col("snapshot_at") == time_literal(earliest)), path)
     replace_partitions(rows.filter(F.col("snapshot_at") == time_literal(latest)), path)
-    stored = read_silver(spark, path, DATED_SILVER_SCHEMA)
+    stored = read_silver(spark, path, schema=DATED_SILVER_SCHEMA)
     return stored.select("name", "type", "state", "city", "snapshot_at")
 
 

@@ -8,6 +8,7 @@ from fnmatch import fnmatchcase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kegstack.functions.json_text import json_line
 from kegstack.functions.times import from_stamp, to_stamp
 from kegstack.session import FEW_FOLDERS_OPTIONS, session_options
 from kegstack.sources import files
@@ -94,11 +95,7 @@ def add_files(lines: DataFrame, folder: str) -> list[str]:
 
 def add_records(records: DataFrame, folder: str, taken_at: Column) -> list[str]:
     """Store rows with all their columns as JSON snapshots, one per value of ``taken_at``."""
-    options = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    lines = records.select(
-        snapshot_name(taken_at).alias("file_name"),
-        F.to_json(F.struct("*"), options).alias("line_text"),
-    )
+    lines = records.select(snapshot_name(taken_at), json_line("*")).toDF("file_name", "line_text")
     return add_files(lines, folder)
 
 

@@ -46,12 +46,14 @@ def replace_partitions(rows: DataFrame, path: str, location: str = "city") -> No
     _write(rows, path, location, "overwrite", overwrite_scope="dynamic")
 
 
-def read_silver(spark: SparkSession, path: str, schema: str = SILVER_SCHEMA) -> DataFrame:
+def read_silver(
+    spark: SparkSession, path: str, location: str = "city", schema: str = SILVER_SCHEMA
+) -> DataFrame:
     """Read stored silver. The partition column comes last.
 
     The schema is always declared: left to inference, the city ``0123`` would become 123.
     """
-    return read_parquet(spark, path, schema)
+    return _location_last(read_parquet(spark, path, schema), location)
 
 
 def read_locations(
@@ -67,12 +69,12 @@ def read_locations(
         wanted |= F.col(location).isNull()
     if files.exists(spark, files.join(path, "_spark_metadata")):
         # Written by a stream: only its log knows which of the files were committed.
-        return read_silver(spark, path, schema).filter(wanted)
+        return read_silver(spark, path, location, schema).filter(wanted)
 
     folders = {files.join(path, _folder_name(location, value)) for value in values}
     patterns = [files.literal(folder) for folder in folders if files.exists(spark, folder)]
     rows = spark.read.schema(schema).option("basePath", path).parquet(*sorted(patterns))
-    return rows.select(*rows.drop(location).columns, location).filter(wanted)
+    return _location_last(rows, location).filter(wanted)
 
 
 def partition_layout(silver: DataFrame, location: str = "city") -> DataFrame:
@@ -91,6 +93,10 @@ def _write(rows: DataFrame, path: str, location: str, mode: str, overwrite_scope
         writer.option("partitionOverwriteMode", overwrite_scope).parquet(path)
 
 
+def _location_last(rows: DataFrame, location: str) -> DataFrame:
+    return rows.select(*(name for name in rows.columns if name != location), location)
+
+
 def _folder_name(column: str, value: str) -> str:
     encoded = _ENCODED_IN_FOLDER_NAMES.sub(lambda found: f"%{ord(found[0]):02X}", value)
     return f"{column}={encoded or '__HIVE_DEFAULT_PARTITION__'}"
