@@ -26,7 +26,8 @@ _STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+")'
 def parse_records(text: Column, record_type: DataType) -> Column:
     """The records of a JSON object or an array of objects; null for any other text.
 
-    A value that is not a string arrives in a text field as its JSON text.
+    A value that is not a string arrives in a text field as its JSON text. ``text`` is evaluated
+    more than once, so a costly expression should be made a column first.
     """
     is_object = F.ltrim(text, F.lit(_WHITE_SPACE)).startswith("{")
     as_array = F.when(is_object, F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
@@ -69,28 +70,27 @@ def json_line(*columns: str) -> Column:
     return F.to_json(F.struct(*columns), options)
 
 
-def parse_marked_records(text: Column) -> Column:
-    """The records as maps from field name to JSON text, for use without a schema.
+def with_marked_strings(text: Column) -> Column:
+    """JSON in which every string, field names included, begins with a quote as a mark.
 
-    Read as text, the string ``"7"`` and the number ``7`` would look alike. Every string, field
-    names included, therefore keeps its opening quote as a mark; ``unmarked`` takes it off.
+    Parsed as text for want of a schema, the string ``"7"`` and the number ``7`` would otherwise
+    look alike. ``unmarked`` takes the mark off.
     """
-    marked = F.regexp_replace(text, _STRING_LITERAL, r'"\\"$1')
-    return parse_records(marked, MapType(StringType(), StringType()))
+    return F.regexp_replace(text, _STRING_LITERAL, r'"\\"$1')
 
 
 def unmarked(string: Column) -> Column:
-    """A field name or string value from ``parse_marked_records`` as it was sent."""
+    """A field name or string value parsed from marked JSON as it was sent."""
     return F.substr(string, F.lit(2))
 
 
 def unmarked_json(value: Column) -> Column:
-    """An array or object from ``parse_marked_records`` as plain JSON text."""
+    """An array or object parsed from marked JSON as plain JSON text."""
     return F.regexp_replace(value, r'"\\' + _STRING_LITERAL, '"$1')
 
 
 def json_kind(value: Column) -> Column:
-    """The JSON kind of a value from ``parse_marked_records``; null for a JSON null."""
+    """The JSON kind of a value parsed from marked JSON; null for a JSON null."""
     return (
         F.when(value.startswith('"'), "string")
         .when(value.startswith("{"), "object")

@@ -1,33 +1,43 @@
 """Connected components by randomised contraction.
 
-In each step every node merges into the neighbour, or itself, with the least hash (Bögeholz, Brand
-and Todor, "In-database connected component analysis", ICDE 2020). The graph shrinks by a constant
-factor per step, so a chain of any length takes a logarithmic number of steps, and a component
-leaves the computation as soon as it is finished.
+In each step every node merges into the node with the least hash that it is known to reach
+(Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020). That includes
+all its neighbours, so the graph shrinks by a constant factor per step and a chain of any length
+takes a logarithmic number of steps. Each task also follows the paths within its own batch of
+edges, which folds a hub with all its spokes at once and saves the last, small steps.
 """
 
+from collections.abc import Iterator
 from itertools import count
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kegstack.operators.joins import with_group_aggregates
+from kegstack.session import session_options
 from kegstack.sources.scratch import staged, staged_lookup
 
+BATCH_EDGES = 500_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label every ``node`` that occurs in the undirected edges ``a``, ``b``.
+
+def connected_components(edges: DataFrame, batch_edges: int = BATCH_EDGES) -> DataFrame:
+    """Label every ``node`` that occurs in the undirected edges ``a``, ``b``, both bigint.
 
     ``component`` is the least node of the component and ``component_size`` its number of nodes.
+    A task holds at most ``batch_edges`` edges at a time.
     """
     merges = []
     edges = staged(edges.select("a", "b"), "edges")
-    for step in count():
-        merge = staged_lookup(_choose_leaders(edges, seed=step), "leaders")
-        merges.append(merge)
-        edges = staged(_contract(edges, merge), "edges")
-        if edges.isEmpty():
-            break
+    batch_size = {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_edges)}
+    with session_options(edges.sparkSession, batch_size):
+        for step in count():
+            merge = staged_lookup(_choose_leaders(edges, seed=step), "leaders")
+            merges.append(merge)
+            edges = staged(_contract(edges, merge), "edges")
+            if edges.isEmpty():
+                break
 
     # Work back from the smallest graph, so that every table is joined once.
     roots = merges.pop()
@@ -39,12 +49,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def lot(node: str):
+    def lot(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
-    better_end = F.when(lot("a") < lot("b"), F.col("a")).otherwise(F.col("b"))
+    def leaders_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends, lots = np.array([column.to_numpy() for column in batch.columns]).reshape(2, -1)
+            # No two bigints share a hash, so this numbers the nodes in the order of their lots.
+            _, first, numbers = np.unique(lots, return_index=True, return_inverse=True)
+            nodes, leader = ends[first], np.arange(len(first))
+            a, b = numbers.reshape(2, -1)
+            while (a != b).any():
+                np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
+                while (leader[leader] != leader).any():
+                    leader = leader[leader]
+                a, b = leader[a], leader[b]
+            yield pa.record_batch({"node": nodes, "leader": nodes[leader]})
+
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), better_end.alias("leader"))
+        edges.select("a", "b", lot("a").alias("lot_a"), lot("b").alias("lot_b"))
+        .mapInArrow(leaders_within, "node bigint, leader bigint")
         .groupBy("node")
         .agg(F.min_by("leader", lot("leader")).alias("leader"))
     )

@@ -10,6 +10,7 @@ from kegstack.fields import CURATED_FIELDS, TEXT_FIELDS
 from kegstack.functions.text import standardised
 from kegstack.operators.counts import sum_if
 from kegstack.operators.snapshots import identified
+from kegstack.sources.scratch import staged_lookup
 
 HEALTH_FLAGS = ("low_volume", "few_cities", "loaded_late", "after_gap")
 
@@ -115,20 +116,23 @@ def repeated_ids(records: DataFrame) -> DataFrame:
 
     ``repeat_kind`` is 'conflict' if the rows differ in a curated field, 'listed_again' if they are
     different records with equal values, and 'redelivered' if they are copies of one record.
+
+    Repeats are rare, so they are found from the two key columns alone before any text is compared.
     """
+    keys = ["snapshot_at", "brewery_id"]
+    sizes = identified(records).groupBy(*keys).agg(F.count("*").alias("row_count"))
+    repeated = staged_lookup(sizes.filter(F.col("row_count") > 1), "repeated-ids")
     kind = (
         F.when(F.col("variants") > 1, "conflict")
         .when(F.col("records") > 1, "listed_again")
         .otherwise("redelivered")
     )
     return (
-        identified(records)
-        .groupBy("snapshot_at", "brewery_id")
+        records.join(repeated, keys)
+        .groupBy(*keys, "row_count")
         .agg(
-            F.count("*").alias("row_count"),
             F.count_distinct("record_id").alias("records"),
             F.count_distinct(F.struct(*CURATED_FIELDS)).alias("variants"),
         )
-        .filter(F.col("row_count") > 1)
         .withColumn("repeat_kind", kind)
     )

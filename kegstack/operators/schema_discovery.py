@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kegstack.fields import CURATED_FIELDS, text_schema
-from kegstack.functions.json_text import json_kind, parse_marked_records, unmarked, unmarked_json
+from kegstack.functions.json_text import (
+    json_kind,
+    parse_records,
+    unmarked,
+    unmarked_json,
+    with_marked_strings,
+)
 from kegstack.operators.snapshots import run_calendar
 from kegstack.sources.scratch import staged
 
@@ -92,9 +98,11 @@ def schema_drift(lines: DataFrame) -> DataFrame:
 
 def _field_values(lines: DataFrame) -> DataFrame:
     """One row per field of every record; a record without fields gives a null ``field``."""
-    records = F.explode(parse_marked_records(F.col("line_text"))).alias("record")
-    return lines.select("file_name", records).select(
-        "file_name", F.explode_outer("record").alias("field", "value")
+    records = parse_records(F.col("marked"), T.MapType(T.StringType(), T.StringType()))
+    return (
+        lines.select("file_name", with_marked_strings(F.col("line_text")).alias("marked"))
+        .select("file_name", F.explode(records).alias("record"))
+        .select("file_name", F.explode_outer("record").alias("field", "value"))
     )
 
 
