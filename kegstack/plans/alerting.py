@@ -1,14 +1,16 @@
-"""Monitoring jobs. Each computes its report once, stores alerts from it and returns it."""
+"""Monitoring jobs. Each computes its report once and stores alerts from it."""
 
 import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kegstack.functions.text import standardised
 from kegstack.operators.fetch_log import failed_runs
 from kegstack.operators.monitoring import HEALTH_FLAGS, health_report
 from kegstack.operators.quality import failed_checks, layer_report
-from kegstack.settings import Layers
+from kegstack.plans.landing import Landing
+from kegstack.settings import RunSettings
 from kegstack.sources.alerts import write_alerts
 from kegstack.sources.gold import read_gold
 from kegstack.sources.scratch import staged
@@ -17,28 +19,39 @@ from kegstack.sources.silver import read_silver
 log = logging.getLogger(__name__)
 
 
-def alert_on_failed_fetches(responses: DataFrame, alerts: str) -> DataFrame:
-    """Raise one alert per run in which a request failed despite its retries."""
+def alert_on_failed_fetches(responses: DataFrame, alerts: str | None) -> DataFrame:
+    """Raise one alert per run in which a request failed despite its retries; return those runs."""
     report = staged(failed_runs(responses), "failed-runs")
     write_alerts(report, alerts, "fetch_failed", "run_at")
     return report
 
 
-def alert_on_unhealthy_snapshots(records: DataFrame, alerts: str) -> DataFrame:
-    """Raise one alert per snapshot with any health flag. The report covers all snapshots."""
+def alert_on_unlanded_requests(landing: Landing, alerts: str | None) -> None:
+    """Raise one alert per run whose snapshot lacks pages."""
+    per_run = landing.unlanded.groupBy("run_at").agg(F.count("*").alias("pages"))
+    write_alerts(per_run, alerts, "pages_unlanded", "run_at")
+
+
+def alert_on_unhealthy_snapshots(records: DataFrame, alerts: str | None) -> DataFrame:
+    """Raise one alert per snapshot with any health flag; return the report on all snapshots."""
     report = staged(health_report(records), "health")
     flagged = report.filter(F.greatest(*HEALTH_FLAGS))
     write_alerts(flagged, alerts, "snapshot_unhealthy", "snapshot_at")
     return report
 
 
-def alert_on_failed_checks(records: DataFrame, layers: Layers) -> DataFrame:
-    """Check stored silver and gold against the bronze records, with one alert per failed check."""
-    spark = records.sparkSession
-    silver, gold = read_silver(spark, layers.silver), read_gold(spark, layers.gold)
+def alert_on_failed_checks(records: DataFrame, settings: RunSettings) -> DataFrame:
+    """Check the silver and gold that a run stored against the bronze records it was given.
+
+    Raises one alert per failed check and returns the report on all checks.
+    """
+    spark, layers = records.sparkSession, settings.layers
+    if settings.curation.standardise:
+        records = records.withColumn("city", standardised("city"))
+    silver = read_silver(spark, layers.silver)
+    gold = read_gold(spark, layers.gold, settings.curation.location)
     report = staged(layer_report(records, silver, gold), "checks")
     if failed := failed_checks(report):
         log.error("failed checks: %s", ", ".join(failed))
-        if layers.alerts is not None:
-            write_alerts(report.filter("NOT passed"), layers.alerts, "check_failed", "check_name")
+        write_alerts(report.filter("NOT passed"), layers.alerts, "check_failed", "check_name")
     return report

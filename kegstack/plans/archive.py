@@ -10,6 +10,7 @@ from kegstack.functions.json_text import parse_records
 from kegstack.operators.schema_discovery import infer_record_schema
 from kegstack.session import apply_storage_options
 from kegstack.sources.bronze import read_lines
+from kegstack.sources.tables import store_table
 
 # Always present and always text, so that archives of different periods agree on them.
 KEY_FIELDS = ("id", *CURATED_FIELDS)
@@ -20,6 +21,8 @@ def archive_bronze(
     bronze_folder: str,
     uri: str,
     storage_options: Mapping[str, str] | None = None,
+    *,
+    multi_line: bool = False,
     missing_ok: bool = False,
 ) -> DataFrame:
     """Copy every record, with all its fields, to a new Parquet table and return that table.
@@ -28,12 +31,10 @@ def archive_bronze(
     differs from another only in case gets a trailing underscore.
     """
     apply_storage_options(spark, storage_options or {})
-    lines = read_lines(spark, bronze_folder, missing_ok=missing_ok)
+    lines = read_lines(spark, bronze_folder, multi_line=multi_line, missing_ok=missing_ok)
     schema = infer_record_schema(lines, KEY_FIELDS)
     fields = F.inline(parse_records(F.col("line_text"), schema))
-    records = lines.select(fields.alias(*_column_names(schema.names)))
-    records.write.parquet(uri)
-    return spark.read.schema(records.schema).parquet(uri)
+    return store_table(lines.select(fields.alias(*_column_names(schema.names))), uri)
 
 
 def summarise_archive(archive: DataFrame) -> DataFrame:

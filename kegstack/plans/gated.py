@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from kegstack.operators.cleaning import curate
 from kegstack.operators.counts import count_by_type
 from kegstack.operators.raw_records import extract_records
+from kegstack.plans.steps import QualityError, step
 from kegstack.settings import Layers
 from kegstack.sources import bronze
 from kegstack.sources.alerts import write_alerts
-from kegstack.sources.gold import gold_schema, write_gold
 from kegstack.sources.scratch import cached, staged_lookup
 from kegstack.sources.silver import SILVER_SCHEMA, read_silver, write_silver
-from kegstack.sources.tables import read_parquet
+from kegstack.sources.tables import store_table
+
+RUN_SILVER_SCHEMA = f"{SILVER_SCHEMA}, file_name string"
 
 
 def run_behind_gates(spark: SparkSession, layers: Layers) -> DataFrame:
@@ -24,17 +26,21 @@ def run_behind_gates(spark: SparkSession, layers: Layers) -> DataFrame:
     """
     lines = bronze.read_lines(spark, layers.bronze, missing_ok=True)
     with cached(extract_records(lines, keep=["file_name"])) as records:
-        runs = bronze.list_snapshots(spark, layers.bronze)
-        gates = staged_lookup(_gates(runs, records), "gates")
-        has_failed = F.col("failed_check").isNotNull()
-        if layers.alerts is not None:
-            write_alerts(gates.filter(has_failed), layers.alerts, "gate_failed", "file_name")
-        passing = records.join(gates.filter(has_failed), "file_name", "anti")
-        write_silver(curate(passing, keep=["file_name"]), layers.silver, location="file_name")
-
-    silver = read_silver(spark, layers.silver, "file_name", f"{SILVER_SCHEMA}, file_name string")
-    write_gold(count_by_type(silver, per=["file_name"]), layers.gold)
-    gold = read_parquet(spark, layers.gold, f"{gold_schema()}, file_name string")
+        with step(spark, "gates", layers.alerts):
+            runs = bronze.list_snapshots(spark, layers.bronze)
+            gates = staged_lookup(_gates(runs, records), "gates")
+            failed = gates.filter(F.col("failed_check").isNotNull())
+            write_alerts(failed, layers.alerts, "gate_failed", "file_name")
+
+        with step(spark, "silver", layers.alerts):
+            passing = records.join(failed, "file_name", "anti")
+            write_silver(curate(passing, keep=["file_name"]), layers.silver, location="file_name")
+            silver = read_silver(spark, layers.silver, "file_name", RUN_SILVER_SCHEMA)
+            if silver.count() != (gates.agg(F.sum("silver_rows")).first()[0] or 0):
+                raise QualityError(["silver_matches_bronze"])
+
+    with step(spark, "gold", layers.alerts):
+        gold = store_table(count_by_type(silver, per=["file_name"]), layers.gold)
     published = gold.groupBy("file_name").agg(F.sum("count").alias("published_count"))
     return gates.join(published, "file_name", "left")
 

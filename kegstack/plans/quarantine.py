@@ -8,6 +8,7 @@ from kegstack.operators.raw_records import unreadable_lines
 from kegstack.plans.steps import QualityError
 from kegstack.session import FEW_FOLDERS_OPTIONS, session_options
 from kegstack.sources.bronze import is_snapshot_name
+from kegstack.sources.tables import read_parquet, store_table
 
 
 def quarantine_lines(lines: DataFrame, path: str, strict: bool = False) -> DataFrame:
@@ -15,9 +16,7 @@ def quarantine_lines(lines: DataFrame, path: str, strict: bool = False) -> DataF
 
     In ``strict`` mode any such line raises ``QualityError``, after it was stored for inspection.
     """
-    bad = unreadable_lines(lines.filter(is_snapshot_name(F.col("file_name"))))
-    bad.write.parquet(path)
-    stored = lines.sparkSession.read.schema(bad.schema).parquet(path)
+    stored = store_table(unreadable_lines(lines.filter(is_snapshot_name(F.col("file_name")))), path)
     if strict and not stored.isEmpty():
         raise QualityError(["all_lines_readable"])
     return stored
@@ -35,7 +34,7 @@ def validate_records(records: DataFrame, path: str) -> tuple[DataFrame, DataFram
     with session_options(spark, FEW_FOLDERS_OPTIONS):
         judged.write.partitionBy("verdict").parquet(path)
 
-    stored = spark.read.schema(judged.schema).parquet(path)
+    stored = read_parquet(spark, path, judged.schema)
     if stored.count() != records.count():
         raise QualityError(["verdicts_add_up"])
     accepted = stored.filter(F.col("verdict") == "accepted").drop("verdict", "reasons")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from kegstack.models.evaluation import holdout_accuracy
 from kegstack.sources import files
+from kegstack.sources.tables import store_table
 
 log = logging.getLogger(__name__)
 
@@ -15,12 +16,7 @@ def store_predictions(predictions: DataFrame, folder: str, truth: str, guess: st
 
     ``truth`` and ``guess`` name the columns with the known and the predicted answer.
     """
-
-    def store(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(files.join(folder, name))
-        return rows.sparkSession.read.schema(rows.schema).parquet(files.join(folder, name))
-
-    stored = store(predictions, "predictions")
-    report = store(holdout_accuracy(stored, truth, guess), "accuracy").first()
-    log.info("%s on %d test rows: accuracy %s, baseline %s", guess, *report)
+    stored = store_table(predictions, files.join(folder, "predictions"))
+    report = store_table(holdout_accuracy(stored, truth, guess), files.join(folder, "accuracy"))
+    log.info("%s on %d test rows: accuracy %s, baseline %s", guess, *report.first())
     return stored

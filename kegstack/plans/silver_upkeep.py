@@ -40,9 +40,9 @@ def append_snapshots(rows: DataFrame, path: str, location: str = "city") -> bool
 
     missing = rows.join(pending, "snapshot_at", "semi")
     if not _ledger(spark, started).join(pending, "snapshot_at", "semi").isEmpty():
-        stored = read_silver(spark, path, location, DATED_SILVER_SCHEMA).join(pending, "snapshot_at", "semi")
-        as_stored = missing.withColumn(location, F.nullif(location, F.lit("")))
-        missing = as_stored.exceptAll(stored.select(*missing.columns))
+        stored = read_silver(spark, path, location, DATED_SILVER_SCHEMA)
+        written = stored.join(pending, "snapshot_at", "semi").select(*missing.columns)
+        missing = missing.withColumn(location, F.nullif(location, F.lit(""))).exceptAll(written)
 
     pending.write.mode("append").parquet(started)
     write_silver(missing.select(*rows.columns), path, location, mode="append")

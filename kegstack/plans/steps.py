@@ -38,13 +38,12 @@ def step(spark: SparkSession, name: str, alerts: str | None) -> Iterator[None]:
         cause = str(error) if isinstance(error, QualityError) else type(error).__name__
         log.error("step %s failed: %s", name, cause)
         error.add_note(f"The run stopped at the step {name!r}.")
-        if alerts is not None:
-            _store_failure(spark, alerts, name, cause)
+        _store_failure(spark, alerts, name, cause)
         raise
     log.info("step %s finished", name)
 
 
-def _store_failure(spark: SparkSession, alerts: str, name: str, cause: str) -> None:
+def _store_failure(spark: SparkSession, alerts: str | None, name: str, cause: str) -> None:
     try:
         failure = spark.range(1).select(F.lit(name).alias("step"), F.lit(cause).alias("cause"))
         write_alerts(failure, alerts, "step_failed", "step")

@@ -6,6 +6,7 @@ from kegstack.operators.cleaning import curate
 from kegstack.operators.counts import count_by_type
 from kegstack.operators.quality import layer_report
 from kegstack.operators.raw_records import extract_records
+from kegstack.plans.alerting import alert_on_unlanded_requests
 from kegstack.plans.landing import Landing, land_responses
 from kegstack.plans.steps import require_passed, step
 from kegstack.session import apply_storage_options, open_session
@@ -19,10 +20,14 @@ from kegstack.sources.silver import read_silver, write_silver
 def run_from_responses(
     responses: DataFrame, settings: RunSettings, missing_ok: bool = False
 ) -> Landing:
-    """Land fetched responses, then rebuild silver and gold from all snapshots, old and new."""
+    """Land fetched responses, then rebuild silver and gold from all snapshots, old and new.
+
+    A page without a good try does not stop the run; it is reported as an alert.
+    """
     spark = _session_for(settings, responses.sparkSession)
     with step(spark, "landing", settings.layers.alerts):
         landing = land_responses(responses, settings.layers.bronze)
+        alert_on_unlanded_requests(landing, settings.layers.alerts)
     run_transform(settings, spark, missing_ok)
     return landing
 
@@ -36,7 +41,7 @@ def run_transform(
     fails the run unless ``missing_ok`` is set.
     """
     spark = _session_for(settings, spark)
-    with cached(_read_bronze(spark, settings, missing_ok)) as records:
+    with cached(read_bronze(spark, settings, missing_ok)) as records:
         build_layers(records, settings)
 
 
@@ -46,19 +51,28 @@ def run_silver(
     """Like ``run_transform``, but stop after silver."""
     spark = _session_for(settings, spark)
     _refuse_existing(spark, settings, settings.layers.silver)
-    _build_silver(_read_bronze(spark, settings, missing_ok), settings)
+    _build_silver(read_bronze(spark, settings, missing_ok), settings)
+
+
+def read_bronze(spark: SparkSession, settings: RunSettings, missing_ok: bool = False) -> DataFrame:
+    """The curated fields of every record in the bronze snapshots, not yet cleaned."""
+    with step(spark, "bronze", settings.layers.alerts):
+        lines = bronze.read_lines(
+            spark, settings.layers.bronze, multi_line=settings.multi_line, missing_ok=missing_ok
+        )
+    return extract_records(lines, settings.curation.field_sources)
 
 
 def build_layers(records: DataFrame, settings: RunSettings) -> None:
     """Write silver and gold from bronze records that are already split into columns."""
-    spark, layers = records.sparkSession, settings.layers
+    spark, layers, location = records.sparkSession, settings.layers, settings.curation.location
     _refuse_existing(spark, settings, layers.silver, layers.gold)
     # Gold counts the rows as they were before storing, when an empty location was still empty.
     rows = _build_silver(records, settings)
     with step(spark, "gold", layers.alerts):
-        write_gold(count_by_type(rows, settings.location), layers.gold, settings.mode)
+        write_gold(count_by_type(rows, location), layers.gold, settings.mode)
         if settings.gated:
-            gold = read_gold(spark, layers.gold, settings.location)
+            gold = read_gold(spark, layers.gold, location)
             require_passed(layer_report(rows, read_silver(spark, layers.silver), gold))
 
 
@@ -68,14 +82,6 @@ def _session_for(settings: RunSettings, spark: SparkSession | None) -> SparkSess
     return spark
 
 
-def _read_bronze(spark: SparkSession, settings: RunSettings, missing_ok: bool) -> DataFrame:
-    with step(spark, "bronze", settings.layers.alerts):
-        lines = bronze.read_lines(
-            spark, settings.layers.bronze, multi_line=settings.multi_line, missing_ok=missing_ok
-        )
-    return extract_records(lines, settings.field_sources)
-
-
 def _refuse_existing(spark: SparkSession, settings: RunSettings, *outputs: str) -> None:
     """Look at all outputs before the first write, so that a refused run changes none of them."""
     with step(spark, "outputs", settings.layers.alerts):
@@ -86,13 +92,13 @@ def _refuse_existing(spark: SparkSession, settings: RunSettings, *outputs: str)
 
 def _build_silver(records: DataFrame, settings: RunSettings) -> DataFrame:
     spark, layers = records.sparkSession, settings.layers
-    rows = curate(records, standardise=settings.standardise)
+    rows = curate(records, standardise=settings.curation.standardise)
     with step(spark, "silver", layers.alerts):
         if settings.gated:
             # Checked ahead of the write, so that a run without rows cannot replace good data.
             report = layer_report(records, rows)
             require_passed(report.filter(report["check_name"].endswith("_not_empty")))
-        write_silver(rows, layers.silver, settings.location, settings.mode)
+        write_silver(rows, layers.silver, settings.curation.location, settings.mode)
         if settings.gated:
             require_passed(layer_report(rows, read_silver(spark, layers.silver)))
     return rows

@@ -6,13 +6,14 @@ from kegstack.functions.text import standardised
 from kegstack.operators import estimates
 from kegstack.operators.snapshots import current_records
 from kegstack.queries.inputs import brewery_records
-from kegstack.sources.scratch import staged
+from kegstack.sources.scratch import scratch_path, staged
+from kegstack.sources.tables import store_table
 
 
 def approx_distinct_breweries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct breweries ever listed per type and city, from stored per-snapshot sketches."""
-    sketches = staged(estimates.brewery_sketches(brewery_records(spark, data_dir)), "sketches")
-    return estimates.estimate_breweries(sketches)
+    sketches = estimates.brewery_sketches(brewery_records(spark, data_dir))
+    return estimates.estimate_breweries(store_table(sketches, scratch_path(spark, "sketches")))
 
 
 def approx_heavy_cities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +29,7 @@ def approx_load_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_sample(spark: SparkSession, data_dir: str, size: int = 20, seed: int = 0) -> DataFrame:
     """A repeatable random sample of current breweries from every state, for checking by hand."""
     current = current_records(brewery_records(spark, data_dir), ["name", "city", "state"])
-    by_state = current.withColumn("state", standardised("state"))
+    by_state = staged(current.withColumn("state", standardised("state")), "current")
     return estimates.stratified_sample(by_state, "state", "brewery_id", size, seed).select(
         "state", "sample_no", "brewery_id", "name", "city", "stratum_size"
     )

@@ -7,7 +7,8 @@ from kegstack.operators.snapshots import split_at_latest_run
 from kegstack.plans.merges import directory_table, upsert_directory
 from kegstack.queries import sql_parts as sql
 from kegstack.queries.inputs import brewery_records
-from kegstack.sources.scratch import scratch_path, staged
+from kegstack.sources.scratch import scratch_path
+from kegstack.sources.tables import store_table
 
 
 def directory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +32,8 @@ USING (brewery_id)
 
 def directory_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots condensed into a stored table of validity periods per brewery."""
-    return staged(validity_periods(brewery_records(spark, data_dir)), "history")
+    periods = validity_periods(brewery_records(spark, data_dir))
+    return store_table(periods, scratch_path(spark, "history"))
 
 
 DIRECTORY_HISTORY_SQL = f"""

@@ -18,9 +18,9 @@ from kegstack.sources.silver import read_silver
 
 def layer_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver and gold, then check that no layer is empty and that the layers agree."""
-    records, layers = brewery_records(spark, data_dir), fresh_layers(spark)
-    build_layers(records, RunSettings(layers))
-    return alert_on_failed_checks(records, layers)
+    records, settings = brewery_records(spark, data_dir), RunSettings(fresh_layers(spark))
+    build_layers(records, settings)
+    return alert_on_failed_checks(records, settings)
 
 
 LAYER_QUALITY_REPORT_SQL = f"""

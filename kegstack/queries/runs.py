@@ -12,7 +12,7 @@ from kegstack.plans.landing import land_responses
 from kegstack.plans.transform import build_layers, run_from_responses, run_silver, run_transform
 from kegstack.queries import sql_parts as sql
 from kegstack.queries.inputs import api_responses, brewery_records, fresh_layers, restored_layers
-from kegstack.settings import RunSettings
+from kegstack.settings import Curation, RunSettings
 from kegstack.sources.bronze import read_lines
 from kegstack.sources.gold import read_gold
 from kegstack.sources.scratch import staged
@@ -76,13 +76,13 @@ SELECT type, city, count(*) AS count FROM {sql.SNAPSHOT_RECORDS} WHERE city IS N
 
 def configured_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transform by state, with fallbacks for the two fields that the service once renamed."""
-    settings = RunSettings(
-        restored_layers(spark, data_dir),
+    layers = restored_layers(spark, data_dir)
+    curation = Curation(
         field_sources={"type": ["type", "category"], "city": ["city", "locality"]},
         location="state",
     )
-    run_transform(settings, spark, missing_ok=True)
-    return read_gold(spark, settings.layers.gold, settings.location)
+    run_transform(RunSettings(layers, curation), spark, missing_ok=True)
+    return read_gold(spark, layers.gold, curation.location)
 
 
 CONFIGURED_RUN_SQL = f"""

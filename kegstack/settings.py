@@ -1,5 +1,7 @@
 """What a caller decides about a run: where the layers lie and how records are curated."""
 
+import os
+import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import permutations
@@ -35,40 +37,74 @@ class Layers:
         return cls(f"{root}/bronze", f"{root}/silver", f"{root}/gold", f"{root}/alerts")
 
 
+@dataclass(frozen=True)
+class Curation:
+    """How raw records become silver rows, in a batch run and in a stream alike.
+
+    Attributes:
+        field_sources: for a curated field that the service has renamed, the JSON fields to try
+            in order. The first that is not null is taken.
+        standardise: lower-case and trim the curated fields, so that blanks count as missing.
+        location: the column by which silver is partitioned and gold is counted.
+    """
+
+    field_sources: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    standardise: bool = False
+    location: str = "city"
+
+    def __post_init__(self) -> None:
+        if self.location not in LOCATION_FIELDS:
+            raise ValueError(f"location must be one of {LOCATION_FIELDS}, not {self.location!r}")
+        for name, sources in self.field_sources.items():
+            if name not in CURATED_FIELDS:
+                raise ValueError(f"{name!r} is not one of the curated fields {CURATED_FIELDS}")
+            if isinstance(sources, str) or not sources:
+                raise ValueError(f"the sources of {name!r} must be a list of field names")
+
+
+DEFAULT_CURATION = Curation()
+
+
 @dataclass(frozen=True)
 class RunSettings:
     """The settings of one run.
 
     Attributes:
         layers: where the run reads and writes.
+        curation: how raw records become silver rows.
         app_name: the name of the Spark application.
         storage_options: Hadoop file system options. They may hold secrets and are never printed.
         multi_line: read each snapshot file as one JSON document, which may span many lines.
-        field_sources: for a curated field that the service has renamed, the JSON fields to try
-            in order. The first that is not null is taken.
-        location: the column by which silver is partitioned and gold is counted.
-        standardise: lower-case and trim the curated fields, so that blanks count as missing.
         mode: whether existing silver and gold are refused or replaced.
         gated: check each layer before the next is written, and stop if a check fails.
     """
 
     layers: Layers
+    curation: Curation = DEFAULT_CURATION
     app_name: str = "kegstack"
     storage_options: Mapping[str, str] = field(default_factory=dict, repr=False)
     multi_line: bool = False
-    field_sources: Mapping[str, Sequence[str]] = field(default_factory=dict)
-    location: str = "city"
-    standardise: bool = False
     mode: str = "errorifexists"
     gated: bool = False
 
     def __post_init__(self) -> None:
-        if self.location not in LOCATION_FIELDS:
-            raise ValueError(f"location must be one of {LOCATION_FIELDS}, not {self.location!r}")
         if self.mode not in RUN_MODES:
             raise ValueError(f"mode must be one of {RUN_MODES}, not {self.mode!r}")
-        for name, sources in self.field_sources.items():
-            if name not in CURATED_FIELDS:
-                raise ValueError(f"{name!r} is not one of the curated fields {CURATED_FIELDS}")
-            if isinstance(sources, str) or not sources:
-                raise ValueError(f"the sources of {name!r} must be a list of field names")
+
+
+def load_settings(path: str) -> RunSettings:
+    """Read settings from a TOML file whose keys are the attributes of ``RunSettings``.
+
+    Credentials stay out of the file: its table ``storage_secrets`` maps a storage option to the
+    name of the environment variable that holds the value.
+    """
+    with open(path, "rb") as file:
+        values = tomllib.load(file)
+    options = values.pop("storage_options", {})
+    for option, variable in values.pop("storage_secrets", {}).items():
+        if variable not in os.environ:
+            # The entry is not quoted, in case someone wrote the secret itself there.
+            raise ValueError(f"the environment variable named for {option} is not set")
+        options[option] = os.environ[variable]
+    layers, curation = Layers(**values.pop("layers", {})), Curation(**values.pop("curation", {}))
+    return RunSettings(layers, curation, storage_options=options, **values)

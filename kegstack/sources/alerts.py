@@ -6,8 +6,13 @@ from pyspark.sql import functions as F
 ALERT_SCHEMA = "raised_at timestamp, kind string, subject string, details string"
 
 
-def write_alerts(findings: DataFrame, path: str, kind: str, subject: str) -> None:
-    """Append one alert per row. ``subject`` names a column; the whole row is kept as JSON."""
+def write_alerts(findings: DataFrame, path: str | None, kind: str, subject: str) -> None:
+    """Append one alert per row, unless there is no ``path`` for alerts.
+
+    ``subject`` names the column that says what an alert is about; the whole row is kept as JSON.
+    """
+    if path is None:
+        return
     findings.select(
         F.current_timestamp().alias("raised_at"),
         F.lit(kind).alias("kind"),

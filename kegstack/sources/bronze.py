@@ -62,12 +62,15 @@ def read_lines(
     return _with_file_name(spark.read.text(paths, wholetext=multi_line, lineSep="\n"))
 
 
-def stream_lines(spark: SparkSession, folder: str, batch_bytes: int = 1 << 40) -> DataFrame:
+def stream_lines(
+    spark: SparkSession, folder: str, *, multi_line: bool = False, batch_bytes: int = 1 << 40
+) -> DataFrame:
     """Like ``read_lines``, as a stream. A backlog is worked off ``batch_bytes`` at a time."""
     reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
     # By default a file is passed over if it is a week older than the newest one seen.
     reader = reader.option("maxFileAge", "36500d")
-    return _with_file_name(reader.text(files.join(folder, SNAPSHOT_PATTERN), lineSep="\n"))
+    pattern = files.join(folder, SNAPSHOT_PATTERN)
+    return _with_file_name(reader.text(pattern, wholetext=multi_line, lineSep="\n"))
 
 
 def add_files(lines: DataFrame, folder: str) -> list[str]:

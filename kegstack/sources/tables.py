@@ -1,6 +1,7 @@
-"""The input tables, each stored as ``<folder>/<name>.parquet``."""
+"""Plain Parquet tables. The input tables are each stored as ``<folder>/<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from kegstack.fields import TEXT_FIELDS
 from kegstack.session import session_options
@@ -28,9 +29,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_parquet(spark, files.join(folder, f"{name}.parquet"), SCHEMAS[name])
 
 
-def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a Parquet table, listing its partitions with one task per core, not one per folder."""
     tasks = str(spark.sparkContext.defaultParallelism)
     options = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
     with session_options(spark, options):
         return spark.read.schema(schema).parquet(path)
+
+
+def store_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write rows as an unpartitioned Parquet table, and return the table as stored."""
+    rows.write.mode(mode).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

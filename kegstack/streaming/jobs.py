@@ -4,7 +4,7 @@ None uses a watermark, because rows can arrive days late and must still count. S
 kept on disk, in RocksDB, and a restart resumes from the checkpoint without losing or doubling.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +19,7 @@ from kegstack.operators.fetch_log import failure_windows
 from kegstack.operators.raw_records import extract_records
 from kegstack.operators.snapshots import current_records
 from kegstack.session import session_options
+from kegstack.settings import DEFAULT_CURATION, Curation
 from kegstack.sources.gold import gold_schema
 from kegstack.sources.silver import REBALANCE_OPTIONS, SILVER_SCHEMA, grouped_by_location
 from kegstack.sources.versions import VersionedTable
@@ -53,10 +54,17 @@ class StreamTarget:
     state_partitions: int | None = None
 
 
-def append_to_silver(lines: DataFrame, target: StreamTarget) -> StreamingQuery:
-    """Add the records of a stream of snapshot lines to silver, partitioned by city."""
-    rows = grouped_by_location(curate(extract_records(lines)), "city")
-    writer = rows.writeStream.format("parquet").partitionBy("city").option("path", target.output)
+def append_to_silver(
+    lines: DataFrame, target: StreamTarget, curation: Curation = DEFAULT_CURATION
+) -> StreamingQuery:
+    """Add the records of a stream of snapshot lines to silver, partitioned by location."""
+    rows = curate(extract_records(lines, curation.field_sources), standardise=curation.standardise)
+    writer = (
+        grouped_by_location(rows, curation.location)
+        .writeStream.format("parquet")
+        .partitionBy(curation.location)
+        .option("path", target.output)
+    )
     return _start(lines.sparkSession, writer, target, REBALANCE_OPTIONS)
 
 
@@ -68,7 +76,7 @@ def append_unique_records(records: DataFrame, target: StreamTarget) -> Streaming
             yield batch.take(np.unique(batch["record_id"].to_numpy(), return_index=True)[1])
 
     rows = curate(records, keep=["record_id", "snapshot_at"])
-    # Streaming deduplication has no map-side step, so all copies of a record would meet in one task.
+    # Spark has no map-side step for this, so all copies of a record would meet in one task.
     unique = rows.mapInArrow(drop_local_copies, rows.schema).dropDuplicates(["record_id"])
     writer = unique.writeStream.format("parquet").option("path", target.output)
     return _start(records.sparkSession, writer, target, _STATE_OPTIONS)
@@ -81,11 +89,7 @@ def live_gold_table(spark: SparkSession, root: str) -> VersionedTable:
 
 def maintain_gold(records: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Publish the counts per type and city of all records so far, after each batch."""
-
-    def publish(counts: DataFrame, batch_id: int) -> None:
-        live_gold_table(counts.sparkSession, target.output).publish(counts, f"batch{batch_id}")
-
-    return _start_publishing(count_by_type(with_city(records)), publish, target)
+    return _start_publishing(count_by_type(with_city(records)), live_gold_table, target)
 
 
 def current_gold_table(spark: SparkSession, root: str) -> VersionedTable:
@@ -96,15 +100,16 @@ def current_gold_table(spark: SparkSession, root: str) -> VersionedTable:
 def maintain_current_gold(records: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Publish the counts of current breweries per type and city, after each batch.
 
-    The state is each brewery's newest record. Every task counts its own part of the state, so only
-    new records and partial counts are shuffled, and a brewery that moves leaves its old group.
+    The state is each brewery's newest record. A snapshot lists nearly every brewery, so counting
+    the state anew costs no more than reading the batch. Every task counts its own part of it, and
+    only new records and partial counts are shuffled.
     """
 
-    def publish(current: DataFrame, batch_id: int) -> None:
-        counts = with_city(current).groupBy("type", "city").agg(F.count("*").alias("breweries"))
-        current_gold_table(counts.sparkSession, target.output).publish(counts, f"batch{batch_id}")
+    def count_breweries(current: DataFrame) -> DataFrame:
+        return count_by_type(with_city(current)).withColumnRenamed("count", "breweries")
 
-    return _start_publishing(current_records(records, ["type", "city"]), publish, target)
+    current = current_records(records, ["type", "city"])
+    return _start_publishing(current, current_gold_table, target, count_breweries)
 
 
 def fetch_windows_table(spark: SparkSession, root: str) -> VersionedTable:
@@ -115,16 +120,21 @@ def fetch_windows_table(spark: SparkSession, root: str) -> VersionedTable:
 
 def maintain_fetch_windows(responses: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Publish the fetch log's five-minute windows, corrected for late rows, after each batch."""
+    return _start_publishing(failure_windows(responses), fetch_windows_table, target)
 
-    def publish(windows: DataFrame, batch_id: int) -> None:
-        table = fetch_windows_table(windows.sparkSession, target.output)
-        table.publish(windows, f"batch{batch_id}")
 
-    return _start_publishing(failure_windows(responses), publish, target)
+def _start_publishing(
+    aggregate: DataFrame,
+    table_at: Callable[[SparkSession, str], VersionedTable],
+    target: StreamTarget,
+    summarise: Callable[[DataFrame], DataFrame] | None = None,
+) -> StreamingQuery:
+    """Every batch yields the whole result, so one that is run again publishes the same rows."""
 
+    def publish(state: DataFrame, batch_id: int) -> None:
+        rows = summarise(state) if summarise else state
+        table_at(state.sparkSession, target.output).publish(rows, f"batch{batch_id}")
 
-def _start_publishing(aggregate: DataFrame, publish, target: StreamTarget) -> StreamingQuery:
-    """Every batch yields the whole result, so a batch that is run again publishes the same rows."""
     writer = aggregate.writeStream.outputMode("complete").foreachBatch(publish)
     return _start(aggregate.sparkSession, writer, target, _STATE_OPTIONS)
 
