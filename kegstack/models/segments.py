@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
-from kegstack.operators.counts import current_counts, sum_if
+from kegstack.functions.aggregates import sum_if
+from kegstack.operators.counts import current_counts
 from kegstack.sources.scratch import cached, staged, staged_lookup
 
 # The types that have a share of their own; the rest form ``other_share``.

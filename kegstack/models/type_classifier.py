@@ -31,7 +31,8 @@ def suggest_types(records: DataFrame) -> DataFrame:
     known_type = F.col("known_type")
     breweries = staged(
         current_records(records, ["name", "type"])
-        .select("brewery_id", words("name").alias("words"), standardised("type").alias("known_type"))
+        .select("brewery_id", words("name"), standardised("type"))
+        .toDF("brewery_id", "words", "known_type")
         .filter(known_type.isNull() | known_type.isin(*BREWERY_TYPES))
         .withColumn("split", split_of(known_type, F.col("brewery_id"))),
         "names",

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kegstack.functions import geo
+from kegstack.functions.aggregates import commonest, sum_if
 from kegstack.functions.parsing import plain_decimal
-from kegstack.functions.text import blank_to_null, spelling_key, standardised
+from kegstack.functions.text import blank_to_null, spelling_key, standardised, standardised_columns
 from kegstack.operators.cleaning import with_city
 from kegstack.operators.edit_join import near_matches
-from kegstack.operators.joins import with_group_aggregates
-from kegstack.operators.snapshots import RECENCY, identified
+from kegstack.operators.joins import join_null_safe, with_group_aggregates
+from kegstack.operators.snapshots import RECENCY, current_records, identified
 from kegstack.sources.scratch import staged, staged_lookup
 
 # The block in which a city is sought among all known cities. No standardised state is empty.
@@ -28,7 +29,7 @@ def spelling_variants(records: DataFrame) -> DataFrame:
         .select("city", spelling_key("city").alias("city_key"), "row_count")
         .filter(F.col("city_key") != "")
     )
-    preferred = F.min(F.struct(-F.col("row_count"), "city"))["city"].alias("preferred_city")
+    preferred = commonest("city", "row_count").alias("preferred_city")
     return (
         with_group_aggregates(spellings, ["city_key"], preferred, F.count("*").alias("spellings"))
         .filter(F.col("spellings") > 1)
@@ -112,6 +113,32 @@ def recover_missing_cities(
     )
 
 
+def count_with_repaired_cities(records: DataFrame, known_cities: DataFrame) -> DataFrame:
+    """Current breweries per standardised type and city, once cities are recovered and respelt.
+
+    ``recovered`` counts those that had no city, ``respelt`` those whose city had a typo.
+    """
+    recoveries = recover_missing_cities(records, known_cities)
+    counts = staged(
+        current_records(records, ["type", "state", "city"])
+        .join(recoveries, "brewery_id", "left")
+        .withColumn("city", F.coalesce("recovered_city", "city"))
+        .withColumns(standardised_columns("type", "state", "city"))
+        .groupBy("type", "state", "city", F.isnotnull("recovered_city").alias("is_recovered"))
+        .count(),
+        "counts",
+    )
+    return (
+        join_null_safe(counts, match_known_cities(counts, known_cities), ["state", "city"])
+        .groupBy("type", F.coalesce(standardised("known_city"), "city").alias("city"))
+        .agg(
+            F.sum("count").alias("breweries"),
+            sum_if(F.col("is_recovered"), "count").alias("recovered"),
+            sum_if(F.col("edit_distance") > 0, "count").alias("respelt"),
+        )
+    )
+
+
 def _with_nearest_city(points: DataFrame, known_cities: DataFrame, within_km: float) -> DataFrame:
     """Each city is entered in all cells that it can reach, so a point looks in its own alone."""
     latitude, longitude = F.col("latitude"), F.col("longitude")

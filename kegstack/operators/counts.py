@@ -5,10 +5,11 @@ Each report first reduces the rows to counts, so a hot city costs one row per ta
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kegstack.functions.text import standardised, standardised_columns
+from kegstack.functions.aggregates import commonest, sum_if
+from kegstack.functions.text import standardised_columns
 from kegstack.operators.cleaning import with_city
 from kegstack.operators.snapshots import current_records, identified, run_calendar
 from kegstack.sources.scratch import staged
@@ -25,20 +26,10 @@ def count_by_type(rows: DataFrame, location: str = "city", per: Sequence[str] =
     return rows.groupBy("type", location, *per).count()
 
 
-def count_with_aliases(records: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Count per standardised type, state and city, after replacing known aliases once.
-
-    ``aliased_count`` tells how many of a group's rows owe their type or state to an alias.
-    """
-    counts = _standardised_counts(records, ("type", "state", "city"), "count")
-    for field in ("type", "state"):
-        counts = counts.join(_replacements(aliases, field), field, "left")
-    is_aliased = F.coalesce("standard_type", "standard_state").isNotNull()
-    return counts.groupBy(
-        F.coalesce("standard_type", "type").alias("type"),
-        F.coalesce("standard_state", "state").alias("state"),
-        "city",
-    ).agg(F.sum("count").alias("count"), sum_if(is_aliased, "count").alias("aliased_count"))
+def standardised_counts(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """The number of rows, as ``name``, per standardised keys. Blank cities are left out."""
+    standard = with_city(rows.withColumns(standardised_columns(*keys)))
+    return standard.groupBy(*keys).agg(F.count("*").alias(name))
 
 
 def records_and_breweries(records: DataFrame) -> DataFrame:
@@ -57,7 +48,7 @@ def records_and_breweries(records: DataFrame) -> DataFrame:
 
 def current_counts(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The current ``breweries`` per standardised keys, of those that have a city."""
-    return _standardised_counts(current_records(records, keys), keys, "breweries")
+    return standardised_counts(current_records(records, keys), keys, "breweries")
 
 
 def location_rollup(records: DataFrame) -> DataFrame:
@@ -83,7 +74,6 @@ def location_rollup(records: DataFrame) -> DataFrame:
 def type_matrix(records: DataFrame, types: Sequence[str] = MATRIX_TYPES) -> DataFrame:
     """One row per state and city, with its current breweries by type and its leading type."""
     kind = F.col("type")
-    rank = F.when(kind.isNotNull(), F.struct(-F.col("breweries"), kind))
     return (
         current_counts(records, ("state", "city", "type"))
         .groupBy("state", "city")
@@ -92,7 +82,7 @@ def type_matrix(records: DataFrame, types: Sequence[str] = MATRIX_TYPES) -> Data
             sum_if(~kind.isin(*types), "breweries").alias("other_types"),
             sum_if(kind.isNull(), "breweries").alias("untyped"),
             F.sum("breweries").alias("breweries"),
-            F.min(rank)["type"].alias("leading_type"),
+            commonest("type", "breweries").alias("leading_type"),
         )
     )
 
@@ -150,28 +140,3 @@ def snapshot_trend(records: DataFrame, smoothing_runs: int = 7) -> DataFrame:
         .join(calendar, "run_no")
         .select("snapshot_at", "type", "state", "breweries", "difference", "moving_mean")
     )
-
-
-def sum_if(condition: Column, column: str) -> Column:
-    """The sum of a column over the rows that meet a condition; 0 if none does."""
-    return F.sum(F.when(condition, F.col(column)).otherwise(0))
-
-
-def _standardised_counts(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    standard = with_city(rows.withColumns(standardised_columns(*keys)))
-    return standard.groupBy(*keys).agg(F.count("*").alias(name))
-
-
-def _replacements(aliases: DataFrame, field: str) -> DataFrame:
-    """One replacement per spelling of a field; the alias entered last wins."""
-    return (
-        aliases.filter(F.col("field_name") == field)
-        .select(
-            "alias_id",
-            standardised("raw_value").alias(field),
-            standardised("standard_value").alias("standard"),
-        )
-        .dropna()
-        .groupBy(field)
-        .agg(F.max_by("standard", "alias_id").alias(f"standard_{field}"))
-    )

@@ -1,10 +1,13 @@
 """Listings that may be, or belong to, the same business."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kegstack.functions.contacts import phone_key, site_key
-from kegstack.functions.text import standardised
+from kegstack.functions.text import standardised, standardised_columns
+from kegstack.operators.cleaning import with_city
 from kegstack.operators.components import connected_components
 from kegstack.operators.edit_join import near_pairs
 from kegstack.operators.snapshots import current_records
@@ -64,29 +67,67 @@ def contact_groups(records: DataFrame) -> DataFrame:
     Each listing is linked to the first listing with the same contact, which connects the same
     groups as linking all of them with each other would.
     """
+    listings = staged(_with_contacts(records), "listings")
+    contacts = listings.select("brewery_id", F.explode("contacts").alias("contact"))
+    edges = _sharing(contacts, ["contact"]).select("brewery_id", "first_id")
+    return _with_groups(listings.select("brewery_id"), edges)
+
+
+def count_without_duplicates(records: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Per standardised type and city, the current ``listings`` and the ``breweries`` behind them.
+
+    Listings are one brewery if they share a city and a phone or website and their names are
+    within ``max_edits``, or are so through a chain. It counts under the type of its first listing.
+    """
+    fields = ("name", "type", "city")
+    current = _with_contacts(records, fields).withColumns(standardised_columns(*fields))
+    listings = staged(with_city(current), "listings")
+    named = (
+        listings.dropna(subset="name")
+        .withColumn("contact", F.explode("contacts"))
+        .select("brewery_id", F.struct("city", "contact"), "name")
+        .toDF("brewery_id", "block", "text")
+    )
+    suspects = staged(_sharing(named, ["block"]).drop("first_id"), "suspects")
+    names = staged(suspects.groupBy("block", "text").agg(F.min("brewery_id").alias("id")), "names")
+    same_name = _sharing(suspects, ["block", "text"]).select("brewery_id", "first_id")
+    near_name = near_pairs(names, max_edits).select("probe.id", "entry.id")
+    return (
+        _with_groups(listings, same_name.union(near_name))
+        .groupBy("type", "city")
+        .agg(
+            F.count("*").alias("listings"),
+            F.count_if(F.col("brewery_id") == F.col("group_id")).alias("breweries"),
+        )
+    )
+
+
+def _with_contacts(records: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     # A site key holds a dot and a phone key does not, so the two cannot be confused.
-    contact = F.explode_outer(F.array_compact(F.array(phone_key("phone"), site_key("website_url"))))
-    current = current_records(records, ["phone", "website_url"])
-    contacts = staged(current.select("brewery_id", contact.alias("contact")), "contacts")
-    shared = staged_lookup(
-        contacts.dropna()
-        .groupBy("contact")
-        .agg(F.min("brewery_id").alias("a"), F.count("*").alias("listings"))
-        .filter(F.col("listings") > 1),
-        "shared-contacts",
+    contacts = F.array_compact(F.array(phone_key("phone"), site_key("website_url")))
+    current = current_records(records, [*columns, "phone", "website_url"])
+    return current.select("brewery_id", *columns, contacts.alias("contacts"))
+
+
+def _sharing(listings: DataFrame, keys: list[str]) -> DataFrame:
+    """The listings that share their keys with another, each with the ``first_id`` among them."""
+    shared = (
+        listings.groupBy(*keys)
+        .agg(F.min("brewery_id").alias("first_id"), F.count("*").alias("sharers"))
+        .filter(F.col("sharers") > 1)
+        .drop("sharers")
     )
-    edges = contacts.withColumnRenamed("brewery_id", "b").join(shared, "contact")
-    return with_groups(contacts.select("brewery_id").distinct(), edges)
+    return listings.join(staged_lookup(shared, "shared"), keys)
 
 
-def with_groups(listings: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add the ``group_id`` and ``group_size`` that edges ``a``, ``b`` between listings give.
+def _with_groups(listings: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add the ``group_id`` and ``group_size`` that pairs of linked ids give.
 
-    A group is named by its least ``brewery_id``; a listing without edges is a group of one.
+    A group is named by its least ``brewery_id``; a listing without links is a group of one.
     """
-    groups = connected_components(edges).toDF("brewery_id", "group_id", "group_size")
+    groups = connected_components(edges.toDF("a", "b"))
     return (
-        listings.join(groups, "brewery_id", "left")
+        listings.join(groups.toDF("brewery_id", "group_id", "group_size"), "brewery_id", "left")
         .withColumn("group_id", F.coalesce("group_id", "brewery_id"))
         .fillna({"group_size": 1})
     )

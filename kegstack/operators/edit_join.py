@@ -25,7 +25,7 @@ BUCKET_LIMIT = 64
 def near_matches(
     probes: DataFrame, entries: DataFrame, max_edits: int, bucket_limit: int = BUCKET_LIMIT
 ) -> DataFrame:
-    """Every ``probe`` and ``entry``, as structs, within ``max_edits``, and the ``edit_distance``."""
+    """Each ``probe`` and ``entry`` within ``max_edits``, as structs, with ``edit_distance``."""
     length_gaps = range(-max_edits, max_edits + 1)
     return _verified(_candidates(probes, entries, max_edits, length_gaps, bucket_limit), max_edits)
 

@@ -3,10 +3,11 @@
 A try is good if its status is 200 and its body is a JSON object or an array of objects.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kegstack.functions.json_text import record_count
+from kegstack.fields import text_schema
+from kegstack.functions.json_text import parse_records, record_count
 
 HTTP_OK = 200
 
@@ -28,6 +29,43 @@ def settle_requests(responses: DataFrame) -> DataFrame:
     )
 
 
+def run_completeness(responses: DataFrame) -> DataFrame:
+    """How much of the directory the first good tries of each run delivered.
+
+    ``breweries`` counts distinct ids, and ``coverage`` divides it by the most that an earlier run
+    had. An id ``on_several_pages`` is a sign that the pages shifted while they were being fetched.
+    """
+    records = parse_records(F.col("body"), text_schema(["id"]))
+    is_first_of_page = F.coalesce("position", F.lit(0)) == 0
+    per_id = (
+        settle_requests(responses)
+        .select(
+            "run_at",
+            "page_no",
+            F.isnotnull("body").alias("is_landed"),
+            F.posexplode_outer(records).alias("position", "record"),
+        )
+        .groupBy("run_at", "record.id")
+        .agg(
+            F.count_if(is_first_of_page).alias("requests"),
+            F.count_if(is_first_of_page & F.col("is_landed")).alias("landed_pages"),
+            F.count("position").alias("records"),
+            (F.min("page_no") < F.max("page_no")).alias("is_spread"),
+        )
+    )
+    # The window sees one row per run.
+    earlier_runs = Window.orderBy("run_at").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        per_id.groupBy("run_at")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("requests", "landed_pages", "records")),
+            F.count("id").alias("breweries"),
+            F.count_if(F.isnotnull("id") & F.col("is_spread")).alias("on_several_pages"),
+        )
+        .withColumn("coverage", F.try_divide("breweries", F.max("breweries").over(earlier_runs)))
+    )
+
+
 def failed_runs(responses: DataFrame, automatic_tries: int = AUTOMATIC_TRIES) -> DataFrame:
     """The runs in which some request used up its automatic tries without a good one."""
     is_automatic = F.col("try_no") <= automatic_tries

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kegstack.fields import CURATED_FIELDS
 from kegstack.functions.text import names_where, standardised
+from kegstack.operators.cleaning import with_city
 from kegstack.operators.joins import with_group_aggregates
 from kegstack.operators.snapshots import RECENCY, identified, records_per_snapshot, run_calendar
 
@@ -62,34 +63,20 @@ def validity_periods(records: DataFrame) -> DataFrame:
 
 
 def change_feed(records: DataFrame) -> DataFrame:
-    """The listings added, removed or changed in each snapshot since the one before.
-
-    A record looks back for its arrival or change and ahead for its removal, so no snapshot is
-    joined with another.
-    """
-    timeline = _timeline()
+    """The listings added, removed or changed in each snapshot since the one before."""
     differences = names_where(
-        {name: ~F.col(name).eqNullSafe(F.lag(name).over(timeline)) for name in CURATED_FIELDS}
+        {name: ~F.col(name).eqNullSafe(F.lag(name).over(_timeline())) for name in CURATED_FIELDS}
     )
-    previous_run, next_run = F.col("previous_run"), F.col("next_run")
-    was_listed = F.col("seen_before").eqNullSafe(previous_run)
-    stays_listed = F.col("seen_next").eqNullSafe(next_run)
-    has_changed = was_listed & previous_run.isNotNull() & (F.col("differences") != "")
+    has_changed = F.col("continues") & (F.col("differences") != "")
     events = F.array(
-        F.when(~was_listed, _event("snapshot_at", "added")),
+        F.when(F.col("arrives"), _event("snapshot_at", "added")),
         F.when(has_changed, _event("snapshot_at", "changed")),
-        F.when(~stays_listed, _event("next_run", "removed")),
+        F.when(F.col("leaves"), _event("next_run", "removed")),
     )
     changed_fields = F.when(F.col("change_kind") == "changed", F.col("differences"))
+    listed = records_per_snapshot(records, CURATED_FIELDS).withColumn("differences", differences)
     return (
-        records_per_snapshot(records, CURATED_FIELDS)
-        .select(
-            "*",
-            F.lag("snapshot_at").over(timeline).alias("seen_before"),
-            F.lead("snapshot_at").over(timeline).alias("seen_next"),
-            differences.alias("differences"),
-        )
-        .join(run_calendar(records), "snapshot_at")
+        _with_presence(listed, run_calendar(records))
         .select(F.inline(events), "brewery_id", "differences", *CURATED_FIELDS)
         .filter(F.col("change_kind").isNotNull())
         .withColumn("changed_fields", changed_fields)
@@ -97,6 +84,65 @@ def change_feed(records: DataFrame) -> DataFrame:
     )
 
 
+def group_movements(records: DataFrame) -> DataFrame:
+    """Why the listed breweries of a type and city differ from the snapshot before.
+
+    ``net`` is ``added`` and ``moved_in`` less ``moved_out`` and ``removed``. As in gold, a brewery
+    without a city is not listed. A group in which nothing happened has no row.
+    """
+    group, old_group = F.col("group"), F.col("old_group").alias("group")
+    has_moved = F.col("continues") & (group != F.col("old_group"))
+    events = F.array(
+        F.when(F.col("arrives"), _event("snapshot_at", "added", group)),
+        F.when(has_moved, _event("snapshot_at", "moved_in", group)),
+        F.when(has_moved, _event("snapshot_at", "moved_out", old_group)),
+        F.when(F.col("leaves"), _event("next_run", "removed", group)),
+    )
+    kinds = ("added", "moved_in", "moved_out", "removed")
+    listed = (
+        with_city(records_per_snapshot(records, ["type", "city"]))
+        .withColumn("group", F.struct("type", "city"))
+        .withColumn("old_group", F.lag(group).over(_timeline()))
+    )
+    return (
+        _with_presence(listed, run_calendar(records))
+        .select(F.inline(events))
+        .filter(F.col("change_kind").isNotNull())
+        .groupBy("snapshot_at", "group.type", "group.city")
+        .agg(*(F.count_if(F.col("change_kind") == kind).alias(kind) for kind in kinds))
+        .withColumn("net", F.expr("added + moved_in - moved_out - removed"))
+    )
+
+
+def stamp_audit(records: DataFrame) -> DataFrame:
+    """Per snapshot, how well a new ``updated_at`` marks the listings whose curated fields changed.
+
+    Each record is ``compared`` with the brewery's previous one. ``missed`` counts those that
+    ``changed`` without being ``restamped``: a fetch by time of update would not deliver them.
+    """
+
+    def differs(value: Column) -> Column:
+        return ~value.eqNullSafe(F.lag(value).over(_timeline()))
+
+    return (
+        records_per_snapshot(records, [*CURATED_FIELDS, "updated_at"])
+        .select(
+            "snapshot_at",
+            F.lag("snapshot_at").over(_timeline()).alias("seen_before"),
+            differs(F.struct(*CURATED_FIELDS)).alias("changed"),
+            differs(F.col("updated_at")).alias("restamped"),
+        )
+        .filter(F.col("seen_before").isNotNull())
+        .groupBy("snapshot_at")
+        .agg(
+            F.count("*").alias("compared"),
+            F.count_if("changed").alias("changed"),
+            F.count_if("restamped").alias("restamped"),
+            F.count_if(F.col("changed") & ~F.col("restamped")).alias("missed"),
+        )
+    )
+
+
 def lifespans(records: DataFrame) -> DataFrame:
     """When each brewery was first and last listed, and the gaps between, counted in snapshots."""
     seen_in = F.col("seen_in")
@@ -147,5 +193,22 @@ def _timeline() -> WindowSpec:
     return Window.partitionBy("brewery_id").orderBy("snapshot_at")
 
 
-def _event(time_column: str, kind: str) -> Column:
-    return F.struct(F.col(time_column).alias("snapshot_at"), F.lit(kind).alias("change_kind"))
+def _with_presence(listed: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Add whether a brewery ``arrives`` or ``continues`` in a run, and ``leaves`` in the next.
+
+    Each record looks back and ahead along its own timeline, so no snapshot is joined with another.
+    """
+    seen_before, seen_next = F.col("seen_before"), F.col("seen_next")
+    return (
+        listed.withColumn("seen_before", F.lag("snapshot_at").over(_timeline()))
+        .withColumn("seen_next", F.lead("snapshot_at").over(_timeline()))
+        .join(calendar, "snapshot_at")
+        .withColumn("arrives", ~seen_before.eqNullSafe(F.col("previous_run")))
+        .withColumn("continues", seen_before == F.col("previous_run"))
+        .withColumn("leaves", ~seen_next.eqNullSafe(F.col("next_run")))
+    )
+
+
+def _event(time_column: str, kind: str, *details: Column) -> Column:
+    when = F.col(time_column).alias("snapshot_at")
+    return F.struct(when, F.lit(kind).alias("change_kind"), *details)

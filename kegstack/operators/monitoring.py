@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kegstack.fields import CURATED_FIELDS, TEXT_FIELDS
+from kegstack.functions.aggregates import commonest, sum_if
 from kegstack.functions.text import standardised
-from kegstack.operators.counts import sum_if
+from kegstack.operators.cleaning import with_city
 from kegstack.operators.snapshots import identified
 from kegstack.sources.scratch import staged_lookup
 
@@ -21,7 +22,6 @@ def profile_fields(records: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> D
     All measures come from one table of value frequencies, so the input is scanned once.
     """
     value = F.col("value")
-    rank = F.when(value.isNotNull(), F.struct(-F.col("count"), value))
     return (
         records.unpivot("snapshot_at", list(fields), "field_name", "value")
         .groupBy("snapshot_at", "field_name", "value")
@@ -33,7 +33,7 @@ def profile_fields(records: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> D
             sum_if(F.trim(value) == "", "count").alias("blank_count"),
             F.count(value).alias("distinct_count"),
             F.max(F.length(value)).alias("max_length"),
-            F.min(rank)["value"].alias("top_value"),
+            commonest("value", "count").alias("top_value"),
             F.max(F.when(value.isNotNull(), F.col("count")).otherwise(0)).alias("top_count"),
         )
     )
@@ -73,6 +73,36 @@ def health_report(
     )
 
 
+def cutoff_effects(records: DataFrame, wait_hours: Sequence[int] = (1, 6, 24, 72)) -> DataFrame:
+    """How wrong each snapshot's gold would be if it were built so many hours after the run.
+
+    ``missing_rows`` of the ``row_count`` rows with a city came later. Of all ``groups`` of type
+    and city, ``wrong_groups`` would have too low a count, and ``absent_groups`` no row at all.
+    """
+    delay, missing = F.col("loaded_at") - F.col("snapshot_at"), F.col("missing")
+    waits = [
+        F.struct(
+            F.lit(hours).alias("wait_hours"),
+            F.count_if(delay > F.lit(timedelta(hours=hours))).alias("missing"),
+        )
+        for hours in wait_hours
+    ]
+    return (
+        with_city(records)
+        .groupBy("snapshot_at", "type", "city")
+        .agg(F.count("*").alias("rows"), F.array(*waits).alias("waits"))
+        .select("snapshot_at", "rows", F.inline("waits"))
+        .groupBy("snapshot_at", "wait_hours")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.sum(missing).alias("missing_rows"),
+            F.count("*").alias("groups"),
+            F.count_if(missing > 0).alias("wrong_groups"),
+            F.count_if(missing == F.col("rows")).alias("absent_groups"),
+        )
+    )
+
+
 def type_mix_shifts(records: DataFrame, threshold: float = 0.1) -> DataFrame:
     """The total variation distance between each snapshot's mix of types and the one before.
 

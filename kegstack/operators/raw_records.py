@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kegstack.fields import CURATED_FIELDS, text_schema
+from kegstack.functions.aggregates import sum_if
 from kegstack.functions.json_text import is_blank_line, is_json, parse_records, record_count
 
 
@@ -69,3 +70,27 @@ def unreadable_lines(lines: DataFrame) -> DataFrame:
         .filter(record_count(text).isNull())
         .withColumn("reason", F.when(is_json(text), "not_records").otherwise("invalid_json"))
     )
+
+
+def compare_stray_files(strays: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Per stray file, its ``lines`` and ``records``, and those that no snapshot has on a line.
+
+    Lines meet by their SHA-256 digests, so their text is not shuffled.
+    """
+    text = F.col("line_text")
+    digest = F.unhex(F.sha2(text, 256)).alias("digest")
+    known = snapshots.select(digest).distinct().withColumn("is_known", F.lit(True))
+    is_unseen = F.col("is_known").isNull()
+    return (
+        strays.select("file_name", digest, F.coalesce(record_count(text), F.lit(0)).alias("held"))
+        .groupBy("file_name", "digest")
+        .agg(F.count("*").alias("lines"), F.sum("held").alias("records"))
+        .join(known, "digest", "left")
+        .groupBy("file_name")
+        .agg(
+            F.sum("lines").alias("lines"),
+            F.sum("records").alias("records"),
+            sum_if(is_unseen, "lines").alias("unseen_lines"),
+            sum_if(is_unseen, "records").alias("unseen_records"),
+        )
+    )

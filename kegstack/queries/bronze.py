@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kegstack.operators.fetch_log import HTTP_OK
-from kegstack.operators.raw_records import scan_texts, without_blank_lines
+from kegstack.operators.raw_records import compare_stray_files, scan_texts, without_blank_lines
 from kegstack.operators.schema_discovery import infer_field_types, schema_drift
 from kegstack.plans.quarantine import quarantine_lines
 from kegstack.queries import sql_parts as sql
 from kegstack.queries.inputs import api_responses, snapshot_lines
-from kegstack.sources.bronze import snapshot_time
+from kegstack.sources.bronze import is_snapshot_name, snapshot_time
 from kegstack.sources.scratch import scratch_path
 from kegstack.sources.tables import read_table
 
@@ -117,3 +117,21 @@ SELECT file_name, field_name, previous_kinds, kinds,
 FROM now FULL JOIN earlier USING (file_name, field_name)
 WHERE kinds IS DISTINCT FROM previous_kinds
 """
+
+
+def bronze_stray_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files in bronze that no job reads, and whether they hold anything the snapshots lack."""
+    lines = read_table(spark, data_dir, "bronze_lines")
+    is_snapshot = is_snapshot_name(F.col("file_name"))
+    return compare_stray_files(lines.filter(~is_snapshot), lines.filter(is_snapshot))
+
+
+BRONZE_STRAY_FILES_SQL = f"""
+WITH strays AS (
+    SELECT file_name, coalesce(len({sql.json_records("line_text")}), 0) AS held,
+           line_text NOT IN (SELECT line_text FROM {sql.SNAPSHOT_LINES}) AS unseen
+    FROM bronze_lines WHERE line_id NOT IN (SELECT line_id FROM {sql.SNAPSHOT_LINES}))
+SELECT file_name, count(*) AS lines, sum(held)::BIGINT AS records,
+       count(*) FILTER (unseen) AS unseen_lines, sum(if(unseen, held, 0))::BIGINT AS unseen_records
+FROM strays GROUP BY file_name
+"""

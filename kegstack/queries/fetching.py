@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kegstack.operators.fetch_log import retry_summary
+from kegstack.operators.fetch_log import retry_summary, run_completeness
 from kegstack.plans.alerting import alert_on_failed_fetches
 from kegstack.plans.landing import land_responses
 from kegstack.queries import sql_parts as sql
@@ -53,3 +53,25 @@ SELECT run_at, page_no, last(status_code ORDER BY try_no, response_id) AS last_s
        count(*) AS tries
 FROM {sql.TRIES} GROUP BY ALL HAVING count(records) = 0
 """
+
+
+def fetch_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages and breweries that each run delivered, to tell a whole snapshot from a part."""
+    return run_completeness(api_responses(spark, data_dir))
+
+
+FETCH_COMPLETENESS_SQL = f"""
+WITH ids AS (
+    SELECT run_at, record ->> 'id' AS id, count(*) AS copies, count(DISTINCT page_no) AS pages
+    FROM (SELECT run_at, page_no, unnest(records) AS record FROM {sql.FIRST_GOOD_TRIES})
+    GROUP BY ALL),
+runs AS (
+    SELECT run_at, count(DISTINCT page_no) AS requests,
+           count(DISTINCT page_no) FILTER (records IS NOT NULL) AS landed_pages
+    FROM {sql.TRIES} GROUP BY run_at)
+SELECT run_at, requests, landed_pages, coalesce(sum(copies), 0)::BIGINT AS records,
+       count(id) AS breweries, count(id) FILTER (pages > 1) AS on_several_pages,
+       count(id) / nullif(max(count(id)) OVER earlier, 0) AS coverage
+FROM runs LEFT JOIN ids USING (run_at) GROUP BY run_at, requests, landed_pages
+WINDOW earlier AS (ORDER BY run_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kegstack.operators import counts
+from kegstack.operators.aliases import count_with_aliases
 from kegstack.operators.cleaning import with_city
 from kegstack.operators.snapshots import latest_snapshot, latest_snapshot_times, split_at_latest_run
 from kegstack.plans import merges
@@ -77,14 +78,11 @@ FROM {sql.WITH_CITY} GROUP BY ALL
 def gold_standardised(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts per type, state and city after standardising values and resolving known aliases."""
     aliases = read_table(spark, data_dir, "value_aliases")
-    return counts.count_with_aliases(brewery_records(spark, data_dir), aliases)
+    return count_with_aliases(brewery_records(spark, data_dir), aliases)
 
 
 GOLD_STANDARDISED_SQL = f"""
-WITH aliases AS (
-    SELECT field_name, {sql.standardised("raw_value")} AS spelling,
-           arg_max({sql.standardised("standard_value")}, alias_id) AS standard
-    FROM value_aliases WHERE trim(standard_value, ' ') <> '' GROUP BY ALL)
+WITH aliases AS {sql.ALIASES}
 SELECT coalesce(t.standard, {sql.standardised("r.type")}) AS type,
        coalesce(s.standard, {sql.standardised("r.state")}) AS state,
        {sql.standardised("r.city")} AS city,
@@ -130,7 +128,7 @@ GROUP BY state, city
 
 
 def gold_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each type, the ten cities with the most current breweries and how specialised they are."""
+    """The ten cities with the most current breweries of each type, and their specialisation."""
     return counts.top_cities(brewery_records(spark, data_dir))
 
 

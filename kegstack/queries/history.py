@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kegstack.operators.history import change_feed, lifespans, type_moves, validity_periods
+from kegstack.operators import history
 from kegstack.operators.snapshots import split_at_latest_run
 from kegstack.plans.merges import directory_table, upsert_directory
 from kegstack.queries import sql_parts as sql
@@ -32,7 +32,7 @@ USING (brewery_id)
 
 def directory_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots condensed into a stored table of validity periods per brewery."""
-    periods = validity_periods(brewery_records(spark, data_dir))
+    periods = history.validity_periods(brewery_records(spark, data_dir))
     return store_table(periods, scratch_path(spark, "history"))
 
 
@@ -53,8 +53,8 @@ FROM numbered GROUP BY brewery_id, version_no, name, type, city, state
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A change feed from full snapshots: listings added, removed or changed since the one before."""
-    return change_feed(brewery_records(spark, data_dir))
+    """A change feed: the listings added, removed or changed since the snapshot before."""
+    return history.change_feed(brewery_records(spark, data_dir))
 
 
 SNAPSHOT_CHANGES_SQL = f"""
@@ -78,9 +78,56 @@ FROM now FULL JOIN earlier USING (snapshot_at, brewery_id) WHERE old IS DISTINCT
 """
 
 
+def gold_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each change in a type's and city's breweries by arrivals, moves and departures."""
+    return history.group_movements(brewery_records(spark, data_dir))
+
+
+GOLD_MOVEMENTS_SQL = f"""
+WITH listed AS (
+    SELECT snapshot_at, brewery_id, [type, city] AS place FROM {sql.PER_SNAPSHOT}
+    WHERE city IS NOT NULL),
+now AS (
+    SELECT snapshot_at, brewery_id, place AS new
+    FROM listed JOIN {sql.CALENDAR} USING (snapshot_at) WHERE run_no > 1),
+earlier AS (
+    SELECT runs.snapshot_at, brewery_id, place AS old
+    FROM listed JOIN {sql.CALENDAR} AS runs ON listed.snapshot_at = previous_at),
+changes AS (
+    FROM now FULL JOIN earlier USING (snapshot_at, brewery_id) WHERE old IS DISTINCT FROM new),
+sides AS (
+    SELECT snapshot_at, new AS place, old AS other, 1 AS step FROM changes WHERE new IS NOT NULL
+    UNION ALL SELECT snapshot_at, old, new, -1 FROM changes WHERE old IS NOT NULL)
+SELECT snapshot_at, place[1] AS type, place[2] AS city,
+       count(*) FILTER (step = 1 AND other IS NULL) AS added,
+       count(other) FILTER (step = 1) AS moved_in, count(other) FILTER (step = -1) AS moved_out,
+       count(*) FILTER (step = -1 AND other IS NULL) AS removed, sum(step)::BIGINT AS net
+FROM sides GROUP BY ALL
+"""
+
+
+def update_stamp_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many changes would be missed by fetching only listings with a new time of update."""
+    return history.stamp_audit(brewery_records(spark, data_dir))
+
+
+UPDATE_STAMP_AUDIT_SQL = f"""
+WITH pairs AS (
+    SELECT new.snapshot_at, new.updated_at IS DISTINCT FROM old.updated_at AS has_new_stamp,
+           [new.name, new.type, new.city, new.state]
+               IS DISTINCT FROM [old.name, old.type, old.city, old.state] AS differs
+    FROM {sql.PER_SNAPSHOT} AS new ASOF JOIN {sql.PER_SNAPSHOT} AS old
+    ON new.brewery_id = old.brewery_id AND new.snapshot_at > old.snapshot_at)
+SELECT snapshot_at, count(*) AS compared, count(*) FILTER (differs) AS changed,
+       count(*) FILTER (has_new_stamp) AS restamped,
+       count(*) FILTER (differs AND NOT has_new_stamp) AS missed
+FROM pairs GROUP BY snapshot_at
+"""
+
+
 def listing_lifespans(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each brewery was first and last listed, and how often and how long it dropped out."""
-    return lifespans(brewery_records(spark, data_dir))
+    return history.lifespans(brewery_records(spark, data_dir))
 
 
 LISTING_LIFESPANS_SQL = f"""
@@ -98,7 +145,7 @@ FROM seen GROUP BY brewery_id
 
 def type_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How breweries move between types, such as from planning to micro or to closed."""
-    return type_moves(brewery_records(spark, data_dir))
+    return history.type_moves(brewery_records(spark, data_dir))
 
 
 TYPE_TRANSITIONS_SQL = f"""

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kegstack.operators.duplicates import contact_groups, similar_name_pairs
+from kegstack.operators import duplicates
 from kegstack.queries import sql_parts as sql
 from kegstack.queries.inputs import brewery_records
 
 
 def duplicate_listing_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings in one city with nearly the same name, which may be one brewery counted twice."""
-    return similar_name_pairs(brewery_records(spark, data_dir))
+    return duplicates.similar_name_pairs(brewery_records(spark, data_dir))
 
 
 DUPLICATE_LISTING_PAIRS_SQL = f"""
@@ -24,24 +24,39 @@ WHERE edit_distance <= 2
 
 def linked_listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings that belong to one business through any chain of shared phones or websites."""
-    return contact_groups(brewery_records(spark, data_dir))
-
-
-LINKED_LISTING_GROUPS_SQL = rf"""
-WITH RECURSIVE cleaned AS (
-    SELECT brewery_id, regexp_replace(phone, '[^0-9]', '', 'g') AS digits,
-           regexp_extract(regexp_replace(regexp_replace(
-               trim(lower(website_url), ' '), '^https?://', ''), '^www\.', ''), '^[^/?#]*') AS host
-    FROM {sql.CURRENT}),
-contacts AS (
-    SELECT brewery_id, 'phone ' || digits AS contact FROM cleaned
-    WHERE length(digits) >= 7 AND replace(digits, digits[1], '') <> ''
-    UNION ALL SELECT brewery_id, 'site ' || host FROM cleaned WHERE contains(host, '.')),
+    return duplicates.contact_groups(brewery_records(spark, data_dir))
+
+
+LINKED_LISTING_GROUPS_SQL = f"""
+WITH RECURSIVE contacts AS {sql.CONTACTS},
 reached(brewery_id, origin) AS (
-    SELECT brewery_id, brewery_id FROM cleaned
+    SELECT brewery_id, brewery_id FROM {sql.CURRENT}
     UNION
     SELECT there.brewery_id, origin FROM reached JOIN contacts AS here USING (brewery_id)
     JOIN contacts AS there USING (contact) WHERE origin < there.brewery_id)
 SELECT brewery_id, min(origin) AS group_id, count(*) OVER (PARTITION BY min(origin)) AS group_size
 FROM reached GROUP BY brewery_id
 """
+
+
+def gold_without_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current listings per type and city, next to their number once duplicates are merged."""
+    return duplicates.count_without_duplicates(brewery_records(spark, data_dir))
+
+
+GOLD_WITHOUT_DUPLICATES_SQL = f"""
+WITH RECURSIVE listings AS (FROM {sql.CURRENT_STANDARDISED} WHERE city IS NOT NULL),
+contacts AS (FROM listings JOIN {sql.CONTACTS} USING (brewery_id)),
+links AS (
+    SELECT a.brewery_id, b.brewery_id AS other
+    FROM contacts AS a JOIN contacts AS b USING (city, contact)
+    WHERE a.brewery_id <> b.brewery_id AND {sql.edit_distance("a.name", "b.name")} <= 2),
+reached(brewery_id, origin) AS (
+    SELECT brewery_id, brewery_id FROM listings
+    UNION SELECT other, origin FROM reached JOIN links USING (brewery_id) WHERE origin < other)
+SELECT type, city, count(*) AS listings,
+       count(*) FILTER (
+           brewery_id NOT IN (SELECT brewery_id FROM reached WHERE origin < brewery_id))
+           AS breweries
+FROM listings GROUP BY type, city
+"""

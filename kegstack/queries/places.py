@@ -1,10 +1,12 @@
-"""Better locations: city spellings, missing cities, addresses and districts."""
+"""Better locations: cities, states, coordinates, addresses and districts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kegstack.operators import cities
 from kegstack.operators.addresses import standardise_addresses
-from kegstack.operators.cities import match_known_cities, recover_missing_cities, spelling_variants
+from kegstack.operators.aliases import check_state_aliases
+from kegstack.operators.coordinates import repair_coordinates
 from kegstack.operators.districts import find_districts
 from kegstack.queries import sql_parts as sql
 from kegstack.queries.inputs import brewery_records
@@ -13,13 +15,13 @@ from kegstack.sources.tables import read_table
 
 def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities that case, spacing or accents split up, with the spelling to prefer."""
-    return spelling_variants(brewery_records(spark, data_dir))
+    return cities.spelling_variants(brewery_records(spark, data_dir))
 
 
 def city_spelling_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known city that each spelling in the records stands for, allowing for two typos."""
     known = read_table(spark, data_dir, "known_cities")
-    return match_known_cities(brewery_records(spark, data_dir), known)
+    return cities.match_known_cities(brewery_records(spark, data_dir), known)
 
 
 CITY_SPELLING_REPAIR_SQL = f"""
@@ -50,7 +52,7 @@ ON places.city = best.city AND places.state IS NOT DISTINCT FROM best.state
 def missing_city_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """A city for breweries that now lack one, from their earlier records or their coordinates."""
     known = read_table(spark, data_dir, "known_cities")
-    return recover_missing_cities(brewery_records(spark, data_dir), known)
+    return cities.recover_missing_cities(brewery_records(spark, data_dir), known)
 
 
 MISSING_CITY_RECOVERY_SQL = f"""
@@ -74,6 +76,90 @@ FROM cityless LEFT JOIN nearest USING (brewery_id)
 """
 
 
+def gold_repaired_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current breweries per type and city after recovering missing cities and mending typos."""
+    known = read_table(spark, data_dir, "known_cities")
+    return cities.count_with_repaired_cities(brewery_records(spark, data_dir), known)
+
+
+GOLD_REPAIRED_CITIES_SQL = f"""
+WITH filled AS (
+    SELECT type, state, coalesce(city, {sql.standardised("recovered_city")}) AS city, recovered_city
+    FROM {sql.CURRENT_STANDARDISED} LEFT JOIN ({MISSING_CITY_RECOVERY_SQL}) USING (brewery_id)),
+matches AS (WITH brewery_records AS (FROM filled) FROM ({CITY_SPELLING_REPAIR_SQL}))
+SELECT type, coalesce({sql.standardised("known_city")}, filled.city) AS city, count(*) AS breweries,
+       count(recovered_city) AS recovered, count(*) FILTER (edit_distance > 0) AS respelt
+FROM filled JOIN matches
+ON filled.city = matches.city AND filled.state IS NOT DISTINCT FROM matches.state
+GROUP BY ALL
+"""
+
+
+def state_alias_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each unknown state stands for, by its cities, and whether the alias list agrees."""
+    known = read_table(spark, data_dir, "known_cities")
+    aliases = read_table(spark, data_dir, "value_aliases")
+    return check_state_aliases(brewery_records(spark, data_dir), known, aliases)
+
+
+STATE_ALIAS_CHECK_SQL = f"""
+WITH known AS (
+    SELECT {sql.standardised("state")} AS home, {sql.standardised("city")} AS place
+    FROM known_cities WHERE home IS NOT NULL AND place IS NOT NULL),
+homes AS (
+    SELECT place, min(home) AS home FROM known GROUP BY place HAVING count(DISTINCT home) = 1),
+votes AS (
+    SELECT {sql.standardised("state")} AS spelling, home, count(*) AS size, count(home) AS support
+    FROM brewery_records LEFT JOIN homes ON place = {sql.standardised("city")} GROUP BY ALL),
+tally AS (
+    SELECT spelling, sum(size)::BIGINT AS row_count,
+           first(home ORDER BY support DESC, home) AS suggested_state,
+           max(support) AS supporting_rows
+    FROM votes WHERE spelling IS NOT NULL AND spelling NOT IN (SELECT home FROM known)
+    GROUP BY spelling)
+SELECT spelling AS state, row_count, suggested_state, supporting_rows, standard AS listed_state,
+       CASE WHEN suggested_state IS NULL THEN 'no_evidence' WHEN standard IS NULL THEN 'unlisted'
+            WHEN standard = suggested_state THEN 'confirmed' ELSE 'contradicted' END AS verdict
+FROM tally LEFT JOIN (FROM {sql.ALIASES} WHERE field_name = 'state') USING (spelling)
+"""
+
+
+def coordinate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current coordinates with decimal commas and swaps undone, checked against their city."""
+    known = read_table(spark, data_dir, "known_cities")
+    return repair_coordinates(brewery_records(spark, data_dir), known)
+
+
+COORDINATE_REPAIR_SQL = f"""
+WITH sent AS (
+    SELECT brewery_id, {sql.standardised("city")} AS place, concat(latitude, longitude) AS text,
+           {sql.plain_decimal("replace(latitude, ',', '.')")} AS north,
+           {sql.plain_decimal("replace(longitude, ',', '.')")} AS east
+    FROM {sql.CURRENT}),
+readings AS (
+    FROM (SELECT brewery_id, place, north AS latitude, east AS longitude, false AS swapped FROM sent
+          UNION ALL SELECT brewery_id, place, east, north, true FROM sent)
+    WHERE abs(latitude) <= 90 AND abs(longitude) <= 180 AND (latitude <> 0 OR longitude <> 0)),
+measured AS (
+    SELECT *, (
+        SELECT min({sql.great_circle_km("here", "centre")}) FROM known_cities AS centre
+        WHERE {sql.standardised("centre.city")} = place
+          AND abs(centre.latitude) <= 90 AND abs(centre.longitude) <= 180) AS distance_km
+    FROM readings AS here),
+best AS (
+    FROM measured QUALIFY row_number() OVER (
+        PARTITION BY brewery_id ORDER BY distance_km <= 100 DESC NULLS LAST, swapped) = 1
+        AND (distance_km <= 100 OR NOT swapped))
+SELECT brewery_id, latitude, longitude, distance_km,
+       nullif(concat_ws(',', if(latitude IS NOT NULL AND text LIKE '%,%', 'decimal_comma', NULL),
+                        if(swapped, 'swapped', NULL)), '') AS repairs,
+       CASE WHEN distance_km <= 100 THEN 'near_city' WHEN distance_km > 100 THEN 'far_from_city'
+            WHEN latitude IS NOT NULL THEN 'unverified' WHEN trim(text, ' ') = '' THEN 'missing'
+            ELSE 'unusable' END AS finding
+FROM sent LEFT JOIN best USING (brewery_id)
+"""
+
+
 def address_standardisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every address that a brewery has had, split into its parts and in standard form."""
     addresses = brewery_records(spark, data_dir).groupBy("brewery_id", "street", "postal_code")

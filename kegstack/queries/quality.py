@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kegstack.fields import BREWERY_TYPES, CURATED_FIELDS, TEXT_FIELDS
-from kegstack.operators.monitoring import profile_fields, repeated_ids, type_mix_shifts
+from kegstack.operators import monitoring
 from kegstack.operators.quality import reconcile
 from kegstack.plans.alerting import alert_on_failed_checks, alert_on_unhealthy_snapshots
 from kegstack.plans.quarantine import validate_records
@@ -73,7 +73,7 @@ FROM brewery_records WHERE reasons <> ''
 
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values, variety and length of every text field in every snapshot."""
-    return profile_fields(brewery_records(spark, data_dir))
+    return monitoring.profile_fields(brewery_records(spark, data_dir))
 
 
 FIELD_PROFILE_SQL = f"""
@@ -107,9 +107,26 @@ WINDOW runs AS (ORDER BY snapshot_at)
 """
 
 
+def gold_cutoff_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and gold groups that a transform would get wrong after a wait of 1 to 72 hours."""
+    return monitoring.cutoff_effects(brewery_records(spark, data_dir))
+
+
+GOLD_CUTOFF_EFFECTS_SQL = f"""
+WITH judged AS (
+    SELECT snapshot_at, wait_hours, [type, city] AS place,
+           loaded_at > snapshot_at + to_hours(wait_hours) AS is_late
+    FROM (SELECT *, unnest([1, 6, 24, 72]) AS wait_hours FROM {sql.WITH_CITY}))
+SELECT snapshot_at, wait_hours, count(*) AS row_count, count(*) FILTER (is_late) AS missing_rows,
+       count(DISTINCT place) AS groups, count(DISTINCT place) FILTER (is_late) AS wrong_groups,
+       count(DISTINCT place) - count(DISTINCT place) FILTER (NOT is_late) AS absent_groups
+FROM judged GROUP BY snapshot_at, wait_hours
+"""
+
+
 def type_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each snapshot's mix of types lies from the one before; a jump points to a fault."""
-    return type_mix_shifts(brewery_records(spark, data_dir))
+    return monitoring.type_mix_shifts(brewery_records(spark, data_dir))
 
 
 TYPE_MIX_DRIFT_SQL = f"""
@@ -129,7 +146,7 @@ FROM shifts GROUP BY snapshot_at, previous_at
 
 def repeated_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breweries with several rows in a snapshot, telling harmless repeats from conflicts."""
-    return repeated_ids(brewery_records(spark, data_dir))
+    return monitoring.repeated_ids(brewery_records(spark, data_dir))
 
 
 REPEATED_ID_CONFLICTS_SQL = """

@@ -28,12 +28,9 @@ def land_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LAND_SNAPSHOTS_SQL = f"""
-WITH first_good AS (
-    SELECT * FROM {sql.TRIES} WHERE records IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY run_at, page_no ORDER BY try_no, response_id) = 1)
 SELECT 'bronze_layer_breweries_' || strftime(run_at, '%Y%m%d%H%M%S') || '.json' AS snapshot_name,
        {sql.RECORD_FIELDS}
-FROM (SELECT run_at, unnest(records) AS record FROM first_good)
+FROM (SELECT run_at, unnest(records) AS record FROM {sql.FIRST_GOOD_TRIES})
 """
 
 

@@ -57,6 +57,10 @@ TRIES = f"""(
     SELECT *, CASE WHEN status_code = 200 THEN {json_records("body")} END AS records
     FROM api_responses)"""
 
+FIRST_GOOD_TRIES = f"""(
+    SELECT * FROM {TRIES} WHERE records IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY run_at, page_no ORDER BY try_no, response_id) = 1)"""
+
 WITH_CITY = "(SELECT * FROM brewery_records WHERE city IS NOT NULL)"
 
 LATEST = "(SELECT max(snapshot_at) FROM brewery_records)"
@@ -86,3 +90,19 @@ CURRENT_LOCATED = f"""(
 PER_SNAPSHOT = """(
     SELECT * FROM brewery_records WHERE brewery_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY brewery_id, snapshot_at ORDER BY record_id DESC) = 1)"""
+
+ALIASES = f"""(
+    SELECT field_name, {standardised("raw_value")} AS spelling,
+           arg_max({standardised("standard_value")}, alias_id) AS standard
+    FROM value_aliases WHERE trim(standard_value, ' ') <> '' GROUP BY ALL)"""
+
+CONTACTS = rf"""(
+    WITH cleaned AS (
+        SELECT brewery_id, regexp_replace(phone, '[^0-9]', '', 'g') AS digits,
+               regexp_extract(regexp_replace(regexp_replace(
+                   trim(lower(website_url), ' '), '^https?://', ''), '^www\.', ''), '^[^/?#]*')
+                   AS host
+        FROM {CURRENT})
+    SELECT brewery_id, 'phone ' || digits AS contact FROM cleaned
+    WHERE length(digits) >= 7 AND replace(digits, digits[1], '') <> ''
+    UNION ALL SELECT brewery_id, 'site ' || host FROM cleaned WHERE contains(host, '.'))"""

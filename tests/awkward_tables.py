@@ -100,7 +100,8 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     for name, columns in SCHEMAS.items():
         fields = [column.split() for column in columns.split(", ")]
         schema = pa.schema([(field, _ARROW_TYPES[kind]) for field, kind in fields])
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(tables.get(name, []), schema)
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 
