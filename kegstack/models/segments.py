@@ -44,16 +44,15 @@ def segment_cities(mixes: DataFrame, segments: int = 4) -> DataFrame:
     mixes = staged(mixes, "mixes")
     distinct = mixes.groupBy(*SHARE_COLUMNS).count()
     size = distinct.count()
-    if size == 0:
-        return mixes.withColumn("segment", F.lit(None).cast("int"))
+    if size <= segments:
+        assigned = mixes.withColumn("prediction", F.struct(*SHARE_COLUMNS))
+    else:
+        # A seeded fit is repeatable only if the rows lie in the same partitions in the same order.
+        arranged = distinct.repartition(size // _MIXES_PER_TASK + 1, *SHARE_COLUMNS)
+        assembler = VectorAssembler(inputCols=SHARE_COLUMNS, outputCol="features")
+        with cached(assembler.transform(arranged.sortWithinPartitions(*SHARE_COLUMNS))) as points:
+            assigned = _best_fit(points, segments).transform(assembler.transform(mixes))
 
-    # A seeded fit is repeatable only if the rows lie in the same partitions in the same order.
-    arranged = distinct.repartition(size // _MIXES_PER_TASK + 1, *SHARE_COLUMNS)
-    assembler = VectorAssembler(inputCols=SHARE_COLUMNS, outputCol="features")
-    with cached(assembler.transform(arranged.sortWithinPartitions(*SHARE_COLUMNS))) as points:
-        model = _best_fit(points, segments, filled=min(segments, size))
-
-    assigned = model.transform(assembler.transform(mixes))
     # The window sees one row per segment.
     numbers = (
         assigned.groupBy("prediction")
@@ -64,8 +63,8 @@ def segment_cities(mixes: DataFrame, segments: int = 4) -> DataFrame:
     return numbered.select(*mixes.columns, "segment")
 
 
-def _best_fit(points: DataFrame, segments: int, filled: int) -> KMeansModel:
-    """The tightest of several starts among those that leave ``filled`` segments non-empty."""
+def _best_fit(points: DataFrame, segments: int) -> KMeansModel:
+    """The tightest of several starts among those that leave no segment empty."""
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=segments, initSteps=segments - 1, weightCol="count", seed=seed).fit(points)
@@ -76,7 +75,7 @@ def _best_fit(points: DataFrame, segments: int, filled: int) -> KMeansModel:
             seeds = range(first, first + _STARTS_PER_TRY)
             fits = [pool.submit(in_thread(fit), seed) for seed in seeds]
             models = [started.result() for started in fits]
-            full = [m for m in models if sum(map(bool, m.summary.clusterSizes)) == filled]
+            full = [model for model in models if all(model.summary.clusterSizes)]
             if full:
                 return min(full, key=lambda model: model.summary.trainingCost)
     raise RuntimeError(f"k-means left a segment empty in {_MAX_STARTS} starts")
