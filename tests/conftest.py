@@ -83,3 +83,15 @@ def make_records(make_table) -> Callable[[list[dict]], DataFrame]:
         return make_table("brewery_records", filled)
 
     return make
+
+
+@pytest.fixture
+def make_responses(make_table) -> Callable[..., DataFrame]:
+    """Builds tries. Unless told otherwise, each is an answered first try at a page of its own."""
+
+    def make(rows: list[dict], **shared) -> DataFrame:
+        usual = {"run_at": RUNS[0], "fetched_at": RUNS[0], "try_no": 1, "status_code": 200} | shared
+        filled = [{"response_id": n, "page_no": n, **usual, **row} for n, row in enumerate(rows)]
+        return make_table("api_responses", filled)
+
+    return make
