@@ -16,6 +16,9 @@ from kegstack.sources.scratch import staged, staged_lookup
 # The block in which a city is sought among all known cities. No standardised state is empty.
 _ANY_STATE = ""
 
+# City names are short, so comparing with this many costs less than dividing their bucket.
+_BUCKET_LIMIT = 512
+
 # Grid cells are this many search radii wide.
 _CELL_SIDE = 2.01
 
@@ -67,7 +70,7 @@ def match_known_cities(
     )
     shorter = F.least(F.length("probe.text"), F.length("entry.text"))
     matches = (
-        near_matches(places, entries, max_edits)
+        near_matches(places, entries, max_edits, _BUCKET_LIMIT)
         .filter((F.col("edit_distance") == 0) | (shorter >= min_length))
         .select("probe.*", F.struct("edit_distance", "entry.listed.*").alias("match"))
     )

@@ -56,6 +56,17 @@ def infer_record_schema(lines: DataFrame, text_fields: Sequence[str] = ()) -> T.
     return schema
 
 
+def extract_all_fields(lines: DataFrame, text_fields: Sequence[str] = ()) -> DataFrame:
+    """Every record with one column per field, at the price of an extra pass to infer them.
+
+    A field whose kind varies is kept as JSON text, and one whose name differs from another only
+    in case gets a trailing underscore.
+    """
+    schema = infer_record_schema(lines, text_fields)
+    fields = F.inline(parse_records(F.col("line_text"), schema))
+    return lines.select(fields.alias(*_column_names(schema.names)))
+
+
 def schema_drift(lines: DataFrame) -> DataFrame:
     """The fields that were added, removed or changed kind since the file before.
 
@@ -166,3 +177,12 @@ def _storable(data_type: T.DataType) -> T.DataType:
             return T.StringType()
         return T.StructType([T.StructField(f.name, _storable(f.dataType)) for f in data_type])
     return T.StringType() if isinstance(data_type, (T.NullType, T.VariantType)) else data_type
+
+
+def _column_names(field_names: Sequence[str]) -> list[str]:
+    by_lower_case: dict[str, str] = {}
+    for name in field_names:
+        while not name or name.lower() in by_lower_case:
+            name += "_"
+        by_lower_case[name.lower()] = name
+    return list(by_lower_case.values())

@@ -1,13 +1,12 @@
 """An archive of the uncleaned bronze records, with one Parquet column per field."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kegstack.fields import CURATED_FIELDS
-from kegstack.functions.json_text import parse_records
-from kegstack.operators.schema_discovery import infer_record_schema
+from kegstack.operators.schema_discovery import extract_all_fields
 from kegstack.session import apply_storage_options
 from kegstack.sources.bronze import read_lines
 from kegstack.sources.tables import store_table
@@ -25,16 +24,10 @@ def archive_bronze(
     multi_line: bool = False,
     missing_ok: bool = False,
 ) -> DataFrame:
-    """Copy every record, with all its fields, to a new Parquet table and return that table.
-
-    The schema is inferred. A field whose kind varies is kept as JSON text, and one whose name
-    differs from another only in case gets a trailing underscore.
-    """
+    """Copy every record, with all its fields, to a new Parquet table and return that table."""
     apply_storage_options(spark, storage_options or {})
     lines = read_lines(spark, bronze_folder, multi_line=multi_line, missing_ok=missing_ok)
-    schema = infer_record_schema(lines, KEY_FIELDS)
-    fields = F.inline(parse_records(F.col("line_text"), schema))
-    return store_table(lines.select(fields.alias(*_column_names(schema.names))), uri)
+    return store_table(extract_all_fields(lines, KEY_FIELDS), uri)
 
 
 def summarise_archive(archive: DataFrame) -> DataFrame:
@@ -42,12 +35,3 @@ def summarise_archive(archive: DataFrame) -> DataFrame:
     columns = [F.col("`" + name.replace("`", "``") + "`") for name in archive.columns]
     filled = F.array_remove(F.array(*(column.isNotNull() for column in columns)), False)
     return archive.select(*KEY_FIELDS, F.size(filled).alias("field_count"))
-
-
-def _column_names(field_names: Sequence[str]) -> list[str]:
-    by_lower_case: dict[str, str] = {}
-    for name in field_names:
-        while not name or name.lower() in by_lower_case:
-            name += "_"
-        by_lower_case[name.lower()] = name
-    return list(by_lower_case.values())

@@ -26,15 +26,17 @@ def land_responses(responses: DataFrame, folder: str) -> Landing:
     """Save the first good try of every request in the snapshot of its run.
 
     A page becomes one line and is not re-encoded, so every field stays as it was sent. A run that
-    already has a snapshot is skipped. Requests without a good try go, with their last status, to
-    a report beside the snapshots; one pass over the responses writes both.
+    already has a snapshot is skipped unparsed. Requests without a good try go, with their last
+    status, to a report beside the snapshots; one pass over the responses writes both.
     """
     spark = responses.sparkSession
-    requests = settle_requests(responses)
+    snapshot = bronze.snapshot_name(F.col("run_at"))
+    is_landed = snapshot.isin(bronze.snapshot_names(spark, folder))
+    requests = settle_requests(responses.filter(~is_landed))
     report = requests.drop("body")
     report_name = f"unlanded_requests_{uuid4().hex}.json"
     body = F.col("body")
-    file_name = F.when(body.isNull(), report_name).otherwise(bronze.snapshot_name(F.col("run_at")))
+    file_name = F.when(body.isNull(), report_name).otherwise(snapshot)
     line_text = F.coalesce(on_one_line(body), json_line(*report.columns))
     added = bronze.add_files(
         requests.select(file_name.alias("file_name"), line_text.alias("line_text")), folder

@@ -15,6 +15,10 @@ from kegstack.sources.versions import VersionedTable
 TARGET_FILE_BYTES = 128 << 20
 ROWS_PER_TASK = 2_000_000
 
+# Copies of one row take almost no space, so bytes alone would not bound the work of a task.
+_MOST_ROWS_PER_FILE = 10_000_000
+_LEAST_FILE_BYTES = 1 << 20
+
 
 def append_snapshots(rows: DataFrame, path: str, location: str = "city") -> bool:
     """Append the snapshots that silver does not have yet; tell whether there were any.
@@ -83,7 +87,9 @@ def compact(
     """
     silver = table.read()
     before = staged_lookup(partition_layout(silver, location), "layout")
-    file_count = F.least("file_count", F.ceil(F.col("byte_count") / target_bytes))
+    size = F.col("byte_count")
+    by_rows = F.least(F.col("row_count") / _MOST_ROWS_PER_FILE, size / _LEAST_FILE_BYTES)
+    file_count = F.least("file_count", F.ceil(F.greatest(size / target_bytes, by_rows)))
     lot = F.xxhash64("_metadata.file_name", "_metadata.row_index")
     total_bytes = before.agg(F.sum("byte_count")).first()[0] or 0
     tasks = max(table.spark.sparkContext.defaultParallelism, total_bytes // target_bytes)

@@ -17,7 +17,6 @@ FEW_FOLDERS_OPTIONS = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
 _DEFAULT_OPTIONS = {
     **SKEW_OPTIONS,
-    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -5,6 +5,8 @@ import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import permutations
+from pathlib import PurePosixPath
+from urllib.parse import urlsplit
 
 from kegstack.fields import CURATED_FIELDS, LOCATION_FIELDS
 
@@ -15,7 +17,8 @@ RUN_MODES = ("errorifexists", "overwrite")
 class Layers:
     """The locations of a run, as paths or URIs of any Hadoop file system.
 
-    Without an ``alerts`` location, failures are still logged and raised but not stored.
+    The outputs may lie in the bronze folder, beside the snapshots. Without an ``alerts`` location,
+    failures are still logged and raised but not stored.
     """
 
     bronze: str
@@ -24,11 +27,11 @@ class Layers:
     alerts: str | None = None
 
     def __post_init__(self) -> None:
-        locations = (self.bronze, self.silver, self.gold, self.alerts)
-        folders = [location.rstrip("/") + "/" for location in locations if location is not None]
+        folders = {name: _comparable(path) for name, path in vars(self).items() if path is not None}
         for outer, inner in permutations(folders, 2):
-            if inner.startswith(outer):
-                raise ValueError(f"locations must not overlap: {outer} and {inner}")
+            # Replacing an output would take everything inside it along.
+            if outer != "bronze" and folders[inner].is_relative_to(folders[outer]):
+                raise ValueError(f"the {inner} location must not lie within the {outer} location")
 
     @classmethod
     def under(cls, root: str) -> "Layers":
@@ -108,3 +111,10 @@ def load_settings(path: str) -> RunSettings:
         options[option] = os.environ[variable]
     layers, curation = Layers(**values.pop("layers", {})), Curation(**values.pop("curation", {}))
     return RunSettings(layers, curation, storage_options=options, **values)
+
+
+def _comparable(location: str) -> PurePosixPath:
+    """One form for the ways to write a location: relative or absolute, as a path or as a URI."""
+    uri = urlsplit(location)
+    path = os.path.normpath(uri.path) if uri.netloc else os.path.abspath(uri.path)
+    return PurePosixPath(f"{uri.netloc}:", path.lstrip("/"))

@@ -54,23 +54,28 @@ class VersionedTable:
             raise FileNotFoundError(f"{self.root} has no complete version ({number=}, {label=})")
         return read_parquet(self.spark, version.path, self.schema)
 
-    def publish(self, rows: DataFrame, label: str) -> Version:
+    def publish(self, rows: DataFrame, label: str, number: int | None = None) -> Version:
         """Store rows, unpartitioned, as the next version."""
-        return self.publish_with(rows.write.parquet, label)
+        return self.publish_with(rows.write.parquet, label, number)
 
-    def publish_with(self, write: Callable[[str], None], label: str) -> Version:
+    def publish_with(
+        self, write: Callable[[str], None], label: str, number: int | None = None
+    ) -> Version:
         """Make the next version by calling ``write``, which runs one Spark write to a path."""
-        version = self.next_attempt(label)
+        version = self.next_attempt(label, number)
         with session_options(self.spark, _WRITE_MARKER):
             write(version.path)
         return version
 
-    def next_attempt(self, label: str) -> Version:
-        """The number and an unused folder for the next version."""
+    def next_attempt(self, label: str, number: int | None = None) -> Version:
+        """The number and an unused folder for the next version.
+
+        A writer that keeps count itself passes the ``number`` and saves listing the versions.
+        """
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label may hold letters, digits, '_', '.' and '-', not {label!r}")
-        last = self.find()
-        number = last.number + 1 if last else 1
+        if number is None:
+            number = last.number + 1 if (last := self.find()) else 1
         folder = f"v{number:06d}-{label}-{uuid4().hex[:8]}"
         return Version(number, label, files.join(self.root, folder))
 

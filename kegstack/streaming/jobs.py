@@ -131,8 +131,8 @@ def _start_publishing(
     """Every batch yields the whole result, so one that is run again publishes the same rows."""
 
     def publish(state: DataFrame, batch_id: int) -> None:
-        rows = summarise(state) if summarise else state
-        table_at(state.sparkSession, target.output).publish(rows, f"batch{batch_id}")
+        table = table_at(state.sparkSession, target.output)
+        table.publish(summarise(state) if summarise else state, "stream", number=batch_id + 1)
 
     writer = aggregate.writeStream.outputMode("complete").foreachBatch(publish)
     return _start(aggregate.sparkSession, writer, target, _STATE_OPTIONS)

@@ -6,7 +6,6 @@ import pytest
 
 from kegstack.cli import main
 from kegstack.queries import catalogue
-from kegstack.session import session_options
 from kegstack.settings import Curation, Layers, RunSettings, load_settings
 from kegstack.sources.gold import read_gold
 from kegstack.sources.silver import read_silver
@@ -16,14 +15,6 @@ from tests.lake import put_file, put_snapshot
 EXAMPLE = Path(__file__).parents[1] / "examples" / "daily.toml"
 
 
-@pytest.fixture(autouse=True)
-def keep_the_session_zone(spark):
-    """A command puts the shared session into UTC, which other tests must not inherit."""
-    key = "spark.sql.session.timeZone"
-    with session_options(spark, {key: spark.conf.get(key)}):
-        yield
-
-
 @pytest.fixture
 def settings_file(layers, tmp_path):
     """Writes a settings file for the layers, beginning with the given lines."""
@@ -113,6 +104,9 @@ def test_a_misspelt_setting_is_refused(settings_file, capsys):
     "make",
     [
         lambda: Layers("lake/bronze", "lake", "gold"),
+        lambda: Layers("bronze", ".", "/gold"),
+        lambda: Layers("file:///lake/bronze", "/silver", "/lake/x/.."),
+        lambda: Layers("s3a://lake/bronze", "s3a://lake", "gold"),
         lambda: Layers("bronze", "silver", "silver/"),
         lambda: Curation(location="name"),
         lambda: Curation({"town": ["city"]}),

@@ -11,7 +11,7 @@ from kegstack.plans.resumable import ResumableRun
 from kegstack.plans.steps import QualityError, step
 from kegstack.plans.transform import run_from_responses, run_silver, run_transform
 from kegstack.session import session_options
-from kegstack.settings import Curation, RunSettings
+from kegstack.settings import Curation, Layers, RunSettings
 from kegstack.sources.alerts import read_alerts
 from kegstack.sources.gold import read_gold
 from kegstack.sources.silver import read_silver, write_silver
@@ -53,6 +53,14 @@ def test_fallback_fields_standardising_and_the_state_as_location(spark, layers):
     assert_rows(read_gold(spark, layers.gold, "state"), [("micro", "orb", 2)])
 
 
+def test_the_outputs_may_lie_beside_the_snapshots(spark, tmp_path):
+    layers = Layers(str(tmp_path), str(tmp_path / "silver"), str(tmp_path / "silver_counts"))
+    put_snapshot(layers.bronze, "1", [{"city": "A"}])
+    for _ in range(2):
+        run_transform(RunSettings(layers, mode="overwrite"), spark)
+    assert_rows(read_gold(spark, layers.gold), [(None, "A", 1)])
+
+
 def test_a_run_without_snapshots_stops_and_says_so(spark, layers):
     put_file(layers.bronze, "notes.json", '{"city":"A"}')
     with pytest.raises(FileNotFoundError, match="no snapshot matches"):

@@ -3,11 +3,13 @@
 import os
 from datetime import datetime, timedelta
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 
+from kegstack.session import session_options
 from kegstack.sources.bronze import add_files, stream_lines
-from kegstack.sources.silver import read_locations, read_silver
+from kegstack.sources.silver import partition_layout, read_locations, read_silver
 from kegstack.sources.tables import read_parquet
 from kegstack.streaming import jobs
 from tests.awkward_tables import RUNS
@@ -60,6 +62,16 @@ def test_each_snapshot_reaches_silver_once(spark, make_table, layers, target):
     assert read_locations(spark, target.output, ["A"]).count() == 2
 
 
+def test_a_hot_city_in_the_stream_is_written_by_several_tasks(spark, layers, target):
+    for stamp in "1234":
+        put_snapshot(layers.bronze, stamp, [{"name": uuid4().hex, "city": "A"} for _ in range(999)])
+    with session_options(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "30k"}):
+        jobs.append_to_silver(stream_lines(spark, layers.bronze), target).awaitTermination()
+
+    [layout] = partition_layout(read_silver(spark, target.output)).collect()
+    assert layout.row_count == 4 * 999 and layout.file_count > 1
+
+
 def test_a_batch_that_runs_again_is_counted_once(spark, make_records, deliver, target):
     gold = jobs.live_gold_table(spark, target.output)
     deliver(jobs.maintain_gold, make_records([{"city": "A"}, {"city": None}]))
