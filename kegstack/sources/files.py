@@ -1,10 +1,14 @@
 """Folder operations on any Hadoop file system. Only names and sizes pass through here."""
 
+import logging
+import os
 import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 SUCCESS_MARKER = "_SUCCESS"
 
 
@@ -69,6 +73,26 @@ def make_transient_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return folder
 
 
+def check_locale(spark: SparkSession, folder: str) -> None:
+    """Warn if names in a local folder are at risk, and fail if some would be passed over.
+
+    Without a UTF-8 locale, Java garbles accented names on writing and skips them on reading.
+    """
+    if os.name != "posix" or _file_name_encoding(spark) == "UTF-8":
+        return
+    file_system, location = _resolve(spark, folder)
+    if file_system.getScheme() == "file":
+        advice = f"accented names in {folder} need a UTF-8 locale; start Spark with LC_ALL=C.UTF-8"
+        path = location.toUri().getPath()
+        if os.path.isdir(path) and not all(name.isascii() for name in os.listdir(path)):
+            raise OSError(advice)
+        log.warning(advice)
+
+
+def _file_name_encoding(spark: SparkSession) -> str:
+    return getattr(spark._jvm, "java.lang.System").getProperty("sun.jnu.encoding")
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
 

@@ -53,6 +53,7 @@ def read_silver(
 
     The schema is always declared: left to inference, the city ``0123`` would become 123.
     """
+    files.check_locale(spark, path)
     return _location_last(read_parquet(spark, path, schema), location)
 
 
@@ -71,6 +72,7 @@ def read_locations(
         # Written by a stream: only its log knows which of the files were committed.
         return read_silver(spark, path, location, schema).filter(wanted)
 
+    files.check_locale(spark, path)
     folders = {files.join(path, _folder_name(location, value)) for value in values}
     patterns = [files.literal(folder) for folder in folders if files.exists(spark, folder)]
     rows = spark.read.schema(schema).option("basePath", path).parquet(*sorted(patterns))
@@ -88,6 +90,7 @@ def partition_layout(silver: DataFrame, location: str = "city") -> DataFrame:
 
 
 def _write(rows: DataFrame, path: str, location: str, mode: str, overwrite_scope: str) -> None:
+    files.check_locale(rows.sparkSession, path)
     writer = grouped_by_location(rows, location).write.mode(mode).partitionBy(location)
     with session_options(rows.sparkSession, REBALANCE_OPTIONS):
         writer.option("partitionOverwriteMode", overwrite_scope).parquet(path)

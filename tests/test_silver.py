@@ -11,6 +11,7 @@ from kegstack.plans import silver_upkeep
 from kegstack.plans.silver_upkeep import append_snapshots, compact, write_by_snapshot
 from kegstack.queries.silver import silver_by_city, silver_compaction
 from kegstack.session import session_options
+from kegstack.sources import files
 from kegstack.sources.silver import (
     DATED_SILVER_SCHEMA,
     partition_layout,
@@ -62,6 +63,13 @@ def test_cities_that_look_like_numbers_stay_text(spark, make_silver, layers):
     assert_rows(stored_runs(spark, layers.silver), [(0, "0123"), (0, "7")])
 
 
+def test_cities_that_the_locale_would_hide_fail_the_read(spark, make_silver, layers, monkeypatch):
+    write_silver(make_silver((0, "São Brevim")), layers.silver)
+    monkeypatch.setattr(files, "_file_name_encoding", lambda spark: "US-ASCII")
+    with pytest.raises(OSError, match="UTF-8 locale"):
+        read_silver(spark, layers.silver)
+
+
 def test_save_modes(spark, make_silver, layers):
     write_silver(make_silver((0, "A"), (0, "B")), layers.silver)
     later = make_silver((1, "A"))
