@@ -6,16 +6,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kegstack.plans.alerting import alert_on_failed_checks, alert_on_unlanded_requests
+from kegstack.plans import alerting
 from kegstack.plans.archive import archive_bronze
 from kegstack.plans.landing import land_responses
+from kegstack.plans.quarantine import quarantine_lines
 from kegstack.plans.steps import QualityError, require_passed, step
 from kegstack.plans.transform import read_bronze, run_from_responses, run_transform
 from kegstack.queries import catalogue
 from kegstack.session import open_session
 from kegstack.settings import RunSettings, load_settings
-from kegstack.sources.bronze import stream_lines
-from kegstack.sources.tables import SCHEMAS, read_parquet
+from kegstack.sources.bronze import read_lines, stream_lines
+from kegstack.sources.tables import SCHEMAS, read_parquet, read_table
 from kegstack.streaming.jobs import StreamTarget, append_to_silver
 
 log = logging.getLogger(__name__)
@@ -43,7 +44,7 @@ def land(settings: RunSettings, responses: str) -> None:
     """Land fetched responses in bronze, as one JSON snapshot per run."""
     tries, layers = _read_responses(settings, responses), settings.layers
     with step(tries.sparkSession, "landing", layers.alerts):
-        alert_on_unlanded_requests(land_responses(tries, layers.bronze), layers.alerts)
+        alerting.alert_on_unlanded_requests(land_responses(tries, layers.bronze), layers.alerts)
 
 
 def transform(settings: RunSettings) -> None:
@@ -53,11 +54,28 @@ def transform(settings: RunSettings) -> None:
 
 def check(settings: RunSettings) -> None:
     """Check that no stored layer is empty and that the layers agree."""
-    report = alert_on_failed_checks(read_bronze(_session(settings), settings), settings)
+    report = alerting.alert_on_failed_checks(read_bronze(_session(settings), settings), settings)
     report.show(truncate=False)
     require_passed(report)
 
 
+def monitor(settings: RunSettings, tables: str) -> None:
+    """Raise alerts for fetch runs that failed and for snapshots that look unhealthy."""
+    spark, alerts = _session(settings), settings.layers.alerts
+    responses = read_table(spark, tables, "api_responses")
+    records = read_table(spark, tables, "brewery_records")
+    alerting.alert_on_failed_fetches(responses, alerts).show()
+    alerting.alert_on_unhealthy_snapshots(records, alerts).show()
+
+
+def quarantine(settings: RunSettings, output: str, strict: bool) -> None:
+    """Copy the bronze lines that cannot be read as records, with the reason, to a new table."""
+    spark, layers = _session(settings), settings.layers
+    with step(spark, "quarantine", layers.alerts):
+        lines = read_lines(spark, layers.bronze, multi_line=settings.multi_line)
+        quarantine_lines(lines, output, strict)
+
+
 def archive(settings: RunSettings, output: str) -> None:
     """Copy the uncleaned bronze records, with every field, to a new Parquet table."""
     spark = _session(settings)
@@ -106,8 +124,13 @@ def _parser() -> argparse.ArgumentParser:
         add(landing).add_argument("--responses", required=True, help="the fetch log, as Parquet")
     add(transform)
     add(check)
+    add(monitor).add_argument("--tables", required=True, help="the folder of the input tables")
     add(archive).add_argument("--output", required=True, help="where to write the archive")
 
+    sorting = add(quarantine)
+    sorting.add_argument("--output", required=True, help="where to write the bad lines")
+    sorting.add_argument("--strict", action="store_true", help="fail if there is any")
+
     watching = add(watch)
     watching.add_argument("--checkpoint", required=True, help="where to save the progress")
     watching.add_argument("--interval", help="keep running and look this often, like '1 minute'")

@@ -13,6 +13,9 @@ from kegstack.operators.snapshots import identified
 # A Theta sketch keeps 2^13 hashes: exact up to that many, about 1.1% standard error beyond.
 SKETCH_LOG_SIZE = 13
 
+# The tasks' sketches are first merged in this many groups, so that no task has to read them all.
+_MERGE_GROUPS = 1024
+
 
 def brewery_sketches(records: DataFrame) -> DataFrame:
     """A ``sketch`` of the brewery ids in each snapshot, type and city, of 64 KB at most.
@@ -43,11 +46,17 @@ def heavy_cities(records: DataFrame, min_share: float = 0.01) -> DataFrame:
     tolerance = min_share / 10
     counters = math.ceil(3.5 / tolerance)
     most_cities = math.ceil(1 / (min_share - 2 * tolerance))
-    top = F.call_function("approx_top_k", F.col("city"), F.lit(most_cities), F.lit(counters))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("city"), F.lit(counters))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters))
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most_cities))
     return (
         with_city(records)
-        .agg(top.alias("top"), F.count("*").alias("total_rows"))
-        .select(F.inline("top").alias("city", "approx_rows"), "total_rows")
+        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # Without a key, Spark fails to combine the sketches of a partition that has none.
+        .groupBy(F.lit(True))
+        .agg(merged.alias("sketch"), F.sum("rows").alias("total_rows"))
+        .select(F.inline(top).alias("city", "approx_rows"), "total_rows")
         .filter(F.col("approx_rows") >= (min_share - tolerance) * F.col("total_rows"))
     )
 

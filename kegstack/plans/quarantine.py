@@ -16,7 +16,9 @@ def quarantine_lines(lines: DataFrame, path: str, strict: bool = False) -> DataF
 
     In ``strict`` mode any such line raises ``QualityError``, after it was stored for inspection.
     """
-    stored = store_table(unreadable_lines(lines.filter(is_snapshot_name(F.col("file_name")))), path)
+    bad = unreadable_lines(lines.filter(is_snapshot_name(F.col("file_name"))))
+    # Bad lines are few, and would otherwise leave a tiny file per task.
+    stored = store_table(bad.hint("rebalance"), path)
     if strict and not stored.isEmpty():
         raise QualityError(["all_lines_readable"])
     return stored

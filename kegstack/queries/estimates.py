@@ -1,10 +1,11 @@
-"""Approximate figures and samples."""
+"""Approximate figures and samples. The SQL states the exact figures that they stand for."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kegstack.functions.text import standardised
 from kegstack.operators import estimates
 from kegstack.operators.snapshots import current_records
+from kegstack.queries import sql_parts as sql
 from kegstack.queries.inputs import brewery_records
 from kegstack.sources.scratch import scratch_path, staged
 from kegstack.sources.tables import store_table
@@ -16,16 +17,32 @@ def approx_distinct_breweries(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.estimate_breweries(store_table(sketches, scratch_path(spark, "sketches")))
 
 
+DISTINCT_BREWERIES_SQL = f"""
+SELECT type, city, count(DISTINCT snapshot_at) AS snapshots,
+       count(DISTINCT brewery_id) AS approx_breweries
+FROM {sql.WITH_CITY} WHERE brewery_id IS NOT NULL GROUP BY ALL
+"""
+
+
 def approx_heavy_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities with 1% of the rows or more, which would skew a partitioned write."""
     return estimates.heavy_cities(brewery_records(spark, data_dir))
 
 
+CITY_SIZES_SQL = f"SELECT city, count(*) FROM {sql.WITH_CITY} GROUP BY city"
+
+
 def approx_load_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each snapshot's records take to arrive, to judge when the transform can start."""
     return estimates.load_delays(brewery_records(spark, data_dir))
 
 
+SORTED_DELAYS_SQL = """
+SELECT snapshot_at, list_sort(list((epoch_us(loaded_at) - epoch_us(snapshot_at)) / 1e6))
+FROM brewery_records GROUP BY snapshot_at
+"""
+
+
 def audit_sample(spark: SparkSession, data_dir: str, size: int = 20, seed: int = 0) -> DataFrame:
     """A repeatable random sample of current breweries from every state, for checking by hand."""
     current = current_records(brewery_records(spark, data_dir), ["name", "city", "state"])
@@ -33,3 +50,8 @@ def audit_sample(spark: SparkSession, data_dir: str, size: int = 20, seed: int =
     return estimates.stratified_sample(by_state, "state", "brewery_id", size, seed).select(
         "state", "sample_no", "brewery_id", "name", "city", "stratum_size"
     )
+
+
+AUDIT_POPULATION_SQL = f"""
+SELECT {sql.standardised("state")}, brewery_id, name, city FROM {sql.CURRENT}
+"""

@@ -1,11 +1,13 @@
-"""Queries answered by models that are trained on the directory itself."""
+"""Queries answered by models trained on the directory. The SQL states all but the predictions."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kegstack.fields import BREWERY_TYPES
 from kegstack.models.match_model import score_pairs
-from kegstack.models.segments import segment_cities, type_mixes
+from kegstack.models.segments import SHARE_TYPES, segment_cities, type_mixes
 from kegstack.models.type_classifier import suggest_types
 from kegstack.plans.scoring import store_predictions
+from kegstack.queries import sql_parts as sql
 from kegstack.queries.inputs import brewery_records
 from kegstack.sources.scratch import scratch_folder
 from kegstack.sources.tables import read_table
@@ -18,6 +20,18 @@ def missing_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_predictions(predictions, folder, "known_type", "predicted_type").drop("baseline")
 
 
+BREWERIES_TO_CLASSIFY_SQL = f"""
+SELECT brewery_id, if(type IS NULL, 'unlabelled', 'test') AS split, type AS known_type
+FROM {sql.CURRENT_STANDARDISED}
+WHERE type IS NULL OR type IN {BREWERY_TYPES} AND brewery_id % 5 = 0
+"""
+
+COMMONEST_TRAINING_TYPE_SQL = f"""
+SELECT mode(type) FROM {sql.CURRENT_STANDARDISED}
+WHERE type IN {BREWERY_TYPES} AND brewery_id % 5 <> 0
+"""
+
+
 def duplicate_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each pair sent to review is one brewery, learned from the verdicts so far."""
     reviews = read_table(spark, data_dir, "pair_reviews")
@@ -26,6 +40,26 @@ def duplicate_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_predictions(predictions, folder, "is_same", "predicted_same").drop("baseline")
 
 
+PAIRS_TO_SCORE_SQL = """
+SELECT review_id,
+       CASE WHEN is_same IS NULL THEN 'unlabelled'
+            WHEN least(left_id, right_id) % 5 = 0 THEN 'test' ELSE 'train' END AS split,
+       is_same
+FROM pair_reviews
+WHERE left_id IN (SELECT brewery_id FROM brewery_records)
+  AND right_id IN (SELECT brewery_id FROM brewery_records)
+"""
+
+
 def city_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four market segments of cities with a similar mix of brewery types."""
     return segment_cities(type_mixes(brewery_records(spark, data_dir)))
+
+
+TYPE_MIXES_SQL = f"""
+SELECT city, count(*) AS breweries,
+       {", ".join(f"avg((type = '{name}')::INT) AS {name}_share" for name in SHARE_TYPES)},
+       avg((type NOT IN {SHARE_TYPES})::INT) AS other_share
+FROM {sql.CURRENT_STANDARDISED} WHERE city IS NOT NULL AND type IS NOT NULL
+GROUP BY city HAVING breweries >= 5
+"""

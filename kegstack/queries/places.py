@@ -166,6 +166,11 @@ def address_standardisation(spark: SparkSession, data_dir: str) -> DataFrame:
     return standardise_addresses(addresses.agg(F.count("*").alias("row_count")))
 
 
+ADDRESSES_SQL = """
+SELECT brewery_id, street, postal_code, count(*) AS row_count FROM brewery_records GROUP BY ALL
+"""
+
+
 def brewery_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense districts found from coordinates alone, whatever the city limits and spellings."""
     return find_districts(brewery_records(spark, data_dir))

@@ -88,6 +88,13 @@ def silver_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.select("city", "row_count", share.alias("row_share"), "file_count")
 
 
+CITY_PARTITION_ROWS_SQL = f"""
+SELECT nullif(city, '') AS city, count(*) AS row_count,
+       count(*) / sum(count(*)) OVER () AS row_share
+FROM {sql.WITH_CITY} AS kept GROUP BY kept.city
+"""
+
+
 def silver_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver by state rather than by city, and read it back."""
     path = scratch_path(spark, "silver")
@@ -168,3 +175,10 @@ def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_null_safe(after, before, ["state"]).select(
         "state", "row_count", "snapshots", "distinct_names", "files_before", "files_after"
     )
+
+
+STATE_PARTITION_ROWS_SQL = f"""
+SELECT nullif(state, '') AS state, count(*) AS row_count,
+       count(DISTINCT snapshot_at) AS snapshots, count(DISTINCT name) AS distinct_names
+FROM {sql.WITH_CITY} GROUP BY ALL
+"""

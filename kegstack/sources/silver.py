@@ -25,13 +25,22 @@ REBALANCE_OPTIONS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 
+_PARTITIONS_PER_CORE = 8
+
 # The characters that are percent-encoded in the name of a Hive-style partition folder.
 _ENCODED_IN_FOLDER_NAMES = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
 
 
 def grouped_by_location(rows: DataFrame, location: str) -> DataFrame:
-    """Shuffle so that a small location goes to one task and a large one is split over many."""
-    return rows.hint("rebalance", location)
+    """Shuffle so that a small location goes to one task and a large one is split over many.
+
+    A partition that is split takes all its locations along, each with a file per piece. The
+    shuffle therefore widens with the cluster, which keeps the small locations out of such splits.
+    """
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_cores = _PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
+    return rows.hint("rebalance", max(configured, by_cores), location)
 
 
 def write_silver(

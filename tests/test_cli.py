@@ -10,7 +10,7 @@ from kegstack.settings import Curation, Layers, RunSettings, load_settings
 from kegstack.sources.gold import read_gold
 from kegstack.sources.silver import read_silver
 from tests.comparing import assert_rows
-from tests.lake import put_file, put_snapshot
+from tests.lake import put_file, put_snapshot, raised_alerts, snapshot_name
 
 EXAMPLE = Path(__file__).parents[1] / "examples" / "daily.toml"
 
@@ -49,6 +49,22 @@ def test_faults_give_an_exit_code_and_a_message(make_responses, layers, settings
     assert "'overwrite' would replace it" in caplog.text
 
 
+def test_only_a_strict_quarantine_fails_on_a_bad_line(spark, layers, settings_file, tmp_path):
+    put_file(layers.bronze, snapshot_name("1"), "{}\n[7]")
+    command = ["quarantine", settings_file(), "--output"]
+
+    assert main([*command, str(tmp_path / "lenient")]) == 0
+    assert main([*command, str(tmp_path / "strict"), "--strict"]) == 1
+    stored = spark.read.parquet(str(tmp_path / "strict"))
+    assert_rows(stored, [(snapshot_name("1"), "[7]", "not_records")])
+
+
+def test_monitoring_stores_its_alerts_in_the_lake(spark, layers, settings_file, sample_dir):
+    assert main(["monitor", settings_file(), "--tables", sample_dir]) == 0
+    kinds = {kind for kind, _ in raised_alerts(spark, layers.alerts)}
+    assert kinds == {"fetch_failed", "snapshot_unhealthy"}
+
+
 def test_watching_takes_what_is_there_and_stops(spark, layers, settings_file, tmp_path):
     put_snapshot(layers.bronze, "1", [{"city": " Elm", "state": "ORB"}], indent=2)
     lines = ["multi_line = true", "[curation]", "standardise = true", 'location = "state"']

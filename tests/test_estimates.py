@@ -7,13 +7,17 @@ from statistics import mean
 from pyspark.sql import functions as F
 
 from kegstack.operators import estimates
-from kegstack.queries import sql_parts as sql
 from kegstack.queries.estimates import (
+    AUDIT_POPULATION_SQL,
+    CITY_SIZES_SQL,
+    DISTINCT_BREWERIES_SQL,
+    SORTED_DELAYS_SQL,
     approx_distinct_breweries,
     approx_heavy_cities,
     approx_load_delay,
     audit_sample,
 )
+from kegstack.session import session_options
 from tests.comparing import assert_matches_sql, run_sql
 
 
@@ -28,12 +32,7 @@ def assert_heavy_cities(reported, sizes: dict[str, int], total: int):
 
 
 def test_small_groups_are_counted_exactly(spark, data_dir):
-    exact = f"""
-        SELECT type, city, count(DISTINCT snapshot_at) AS snapshots,
-               count(DISTINCT brewery_id) AS approx_breweries
-        FROM {sql.WITH_CITY} WHERE brewery_id IS NOT NULL GROUP BY ALL
-    """
-    assert_matches_sql(approx_distinct_breweries(spark, data_dir), exact, data_dir)
+    assert_matches_sql(approx_distinct_breweries(spark, data_dir), DISTINCT_BREWERIES_SQL, data_dir)
 
 
 def test_a_large_group_has_small_sketches_and_a_close_estimate(spark):
@@ -50,7 +49,7 @@ def test_a_large_group_has_small_sketches_and_a_close_estimate(spark):
 
 
 def test_heavy_cities_of_the_tables(spark, data_dir):
-    sizes = dict(run_sql(f"SELECT city, count(*) FROM {sql.WITH_CITY} GROUP BY city", data_dir)[1])
+    sizes = dict(run_sql(CITY_SIZES_SQL, data_dir)[1])
     assert_heavy_cities(approx_heavy_cities(spark, data_dir).collect(), sizes, sum(sizes.values()))
 
 
@@ -63,12 +62,13 @@ def test_heavy_cities_among_far_more_cities_than_counters(spark):
     assert_heavy_cities(reported, {"hot": 150_000, "": 5_000, "too small": 3_500}, 500_000)
 
 
+def test_heavy_cities_with_empty_shuffle_partitions(spark, make_records):
+    with session_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert estimates.heavy_cities(make_records([{"city": "A"}])).collect() == [("A", 1, 1)]
+
+
 def test_delay_percentiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
-    _, rows = run_sql(
-        """SELECT snapshot_at, list_sort(list((epoch_us(loaded_at) - epoch_us(snapshot_at)) / 1e6))
-           FROM brewery_records GROUP BY snapshot_at""",
-        data_dir,
-    )
+    _, rows = run_sql(SORTED_DELAYS_SQL, data_dir)
     result = {row.snapshot_at: row for row in approx_load_delay(spark, data_dir).collect()}
 
     assert len(result) == len(rows)
@@ -82,9 +82,7 @@ def test_delay_percentiles_are_within_half_a_percent_of_their_rank(spark, data_d
 
 
 def test_the_audit_sample_draws_twenty_from_every_state(spark, data_dir):
-    _, current = run_sql(
-        f"SELECT {sql.standardised('state')}, brewery_id, name, city FROM {sql.CURRENT}", data_dir
-    )
+    _, current = run_sql(AUDIT_POPULATION_SQL, data_dir)
     strata, draws = defaultdict(set), defaultdict(list)
     for state, *brewery in current:
         strata[state].add(tuple(brewery))

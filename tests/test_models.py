@@ -11,9 +11,8 @@ from kegstack.models.match_model import score_pairs
 from kegstack.models.segments import SHARE_COLUMNS, SHARE_TYPES, segment_cities, type_mixes
 from kegstack.models.type_classifier import suggest_types
 from kegstack.plans.scoring import store_predictions
-from kegstack.queries import sql_parts as sql
+from kegstack.queries import learning
 from kegstack.queries.inputs import brewery_records
-from kegstack.queries.learning import city_segments, duplicate_match_model, missing_type_classifier
 from kegstack.sources.tables import read_table
 from tests.comparing import assert_matches_sql, assert_rows, run_sql
 
@@ -25,13 +24,9 @@ def large_dir(sample_root):
 
 
 def test_types_are_suggested_for_held_out_and_untyped_breweries(spark, data_dir):
-    result = missing_type_classifier(spark, data_dir)
-    expected = f"""
-        SELECT brewery_id, if(type IS NULL, 'unlabelled', 'test') AS split, type AS known_type
-        FROM {sql.CURRENT_STANDARDISED}
-        WHERE type IS NULL OR type IN {BREWERY_TYPES} AND brewery_id % 5 = 0
-    """
-    assert_matches_sql(result.drop("predicted_type", "confidence"), expected, data_dir)
+    result = learning.missing_type_classifier(spark, data_dir)
+    breweries = result.drop("predicted_type", "confidence")
+    assert_matches_sql(breweries, learning.BREWERIES_TO_CLASSIFY_SQL, data_dir)
     for row in result.collect():
         assert row.predicted_type in BREWERY_TYPES and 0 <= row.confidence <= 1
 
@@ -41,8 +36,7 @@ def test_the_type_model_beats_the_baseline_and_reports_both(spark, large_dir, tm
     stored = store_predictions(predictions, str(tmp_path), "known_type", "predicted_type")
     held_out = stored.filter("split = 'test'").collect()
     accuracy = mean(row.predicted_type == row.known_type for row in held_out)
-    training = f"FROM {sql.CURRENT_STANDARDISED} WHERE brewery_id % 5 <> 0"
-    _, [[commonest]] = run_sql(f"SELECT mode(type) {training}", large_dir)
+    _, [[commonest]] = run_sql(learning.COMMONEST_TRAINING_TYPE_SQL, large_dir)
     baseline = mean(row.known_type == commonest for row in held_out)
 
     assert accuracy >= baseline + 0.1
@@ -64,14 +58,9 @@ def test_no_type_is_suggested_without_training_rows(make_records):
 
 
 def test_every_pair_of_current_listings_gets_a_score(spark, data_dir):
-    result = duplicate_match_model(spark, data_dir)
-    expected = """
-        SELECT review_id, CASE WHEN is_same IS NULL THEN 'unlabelled'
-            WHEN least(left_id, right_id) % 5 = 0 THEN 'test' ELSE 'train' END AS split, is_same
-        FROM pair_reviews WHERE left_id IN (SELECT brewery_id FROM brewery_records)
-            AND right_id IN (SELECT brewery_id FROM brewery_records)
-    """
-    assert_matches_sql(result.drop("score", "predicted_same"), expected, data_dir)
+    result = learning.duplicate_match_model(spark, data_dir)
+    pairs = result.drop("score", "predicted_same")
+    assert_matches_sql(pairs, learning.PAIRS_TO_SCORE_SQL, data_dir)
     for row in result.collect():
         assert 0 <= row.score <= 1 and row.predicted_same == (row.score >= 0.5)
 
@@ -98,15 +87,8 @@ def test_pairs_are_scored_even_if_all_verdicts_agree(make_table, make_records):
 
 
 def test_every_large_enough_city_gets_its_mix_and_a_segment(spark, data_dir):
-    result = city_segments(spark, data_dir)
-    shares = ", ".join(f"avg((type = '{name}')::INT) AS {name}_share" for name in SHARE_TYPES)
-    expected = f"""
-        SELECT city, count(*) AS breweries, {shares},
-               avg((type NOT IN {SHARE_TYPES})::INT) AS other_share
-        FROM {sql.CURRENT_STANDARDISED} WHERE city IS NOT NULL AND type IS NOT NULL
-        GROUP BY city HAVING breweries >= 5
-    """
-    assert_matches_sql(result.drop("segment"), expected, data_dir)
+    result = learning.city_segments(spark, data_dir)
+    assert_matches_sql(result.drop("segment"), learning.TYPE_MIXES_SQL, data_dir)
 
     rows = result.orderBy("city").select(F.struct(*SHARE_COLUMNS).alias("mix"), "segment").collect()
     mixes = {row.mix for row in rows}

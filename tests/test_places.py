@@ -11,8 +11,8 @@ from kegstack.operators.addresses import standardise_addresses
 from kegstack.operators.aliases import check_state_aliases
 from kegstack.operators.coordinates import repair_coordinates
 from kegstack.operators.districts import find_districts
-from kegstack.queries import sql_parts as sql
-from kegstack.queries.places import address_standardisation, city_spelling_variants
+from kegstack.queries.estimates import CITY_SIZES_SQL
+from kegstack.queries.places import ADDRESSES_SQL, address_standardisation, city_spelling_variants
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_rows, run_sql
 
@@ -55,9 +55,8 @@ def test_postal_codes_get_one_form(make_records):
 
 def test_every_address_is_kept_and_its_standard_form_is_final(spark, data_dir):
     result = address_standardisation(spark, data_dir)
-    keys = ("brewery_id", "street", "postal_code")
-    expected = f"SELECT {', '.join(keys)}, count(*) AS row_count FROM brewery_records GROUP BY ALL"
-    assert_matches_sql(result.select(*keys, "row_count"), expected, data_dir)
+    addresses = result.select("brewery_id", "street", "postal_code", "row_count")
+    assert_matches_sql(addresses, ADDRESSES_SQL, data_dir)
 
     standard = result.select("standard_street", "standard_postal_code")
     again = standardise_addresses(standard.toDF("street", "postal_code"))
@@ -65,7 +64,7 @@ def test_every_address_is_kept_and_its_standard_form_is_final(spark, data_dir):
 
 
 def test_spelling_variants_equal_those_found_in_python(spark, data_dir):
-    _, sizes = run_sql(f"SELECT city, count(*) FROM {sql.WITH_CITY} GROUP BY city", data_dir)
+    _, sizes = run_sql(CITY_SIZES_SQL, data_dir)
     by_key = defaultdict(list)
     for city, size in sizes:
         bare = re.sub("[\u0300-\u036f]", "", unicodedata.normalize("NFD", city))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kegstack.operators.cleaning import curate
 from kegstack.plans import silver_upkeep
 from kegstack.plans.silver_upkeep import append_snapshots, compact, write_by_snapshot
-from kegstack.queries.silver import silver_by_city, silver_compaction
+from kegstack.queries import silver as queries
 from kegstack.session import session_options
 from kegstack.sources import files
 from kegstack.sources.silver import (
@@ -172,23 +172,14 @@ def test_compaction_keeps_the_rows_and_the_old_files(spark, skewed_rows, layers)
 
 
 def test_the_city_layout_report(spark, data_dir):
-    report = silver_by_city(spark, data_dir)
-    sql = """
-        SELECT nullif(city, '') AS city, count(*) AS row_count,
-               count(*) / sum(count(*)) OVER () AS row_share
-        FROM brewery_records AS kept WHERE kept.city IS NOT NULL GROUP BY kept.city
-    """
-    assert_matches_sql(report.drop("file_count"), sql, data_dir)
+    report = queries.silver_by_city(spark, data_dir)
+    assert_matches_sql(report.drop("file_count"), queries.CITY_PARTITION_ROWS_SQL, data_dir)
     assert report.filter("file_count <> 1").isEmpty()
 
 
 def test_the_compaction_report(spark, data_dir):
-    report = silver_compaction(spark, data_dir).cache()
-    sql = """
-        SELECT nullif(state, '') AS state, count(*) AS row_count,
-               count(DISTINCT snapshot_at) AS snapshots, count(DISTINCT name) AS distinct_names
-        FROM brewery_records WHERE city IS NOT NULL GROUP BY ALL
-    """
-    assert_matches_sql(report.drop("files_before", "files_after"), sql, data_dir)
+    report = queries.silver_compaction(spark, data_dir).cache()
+    measured = report.drop("files_before", "files_after")
+    assert_matches_sql(measured, queries.STATE_PARTITION_ROWS_SQL, data_dir)
     assert report.filter("files_before < snapshots OR files_after <> 1").isEmpty()
     report.unpersist()
