@@ -13,6 +13,8 @@ from kegstack.operators.joins import join_null_safe, with_group_aggregates
 from kegstack.operators.snapshots import RECENCY, current_records, identified
 from kegstack.sources.scratch import staged, staged_lookup
 
+SEARCH_KM = 50.0
+
 # The block in which a city is sought among all known cities. No standardised state is empty.
 _ANY_STATE = ""
 
@@ -84,50 +86,40 @@ def match_known_cities(
 
 
 def recover_missing_cities(
-    records: DataFrame, known_cities: DataFrame, within_km: float = 50.0
+    records: DataFrame, known_cities: DataFrame, within_km: float = SEARCH_KM
 ) -> DataFrame:
     """Suggest a city for every brewery whose current record has none.
 
     ``basis`` is 'history' for the last city that the brewery had, else 'coordinates' for the
     nearest known city within reach, else 'none'.
     """
-    has_city = blank_to_null("city").isNotNull()
-    cityless = (
-        identified(records)
-        .groupBy("brewery_id")
-        .agg(
-            F.max(F.struct(*RECENCY, "city", "latitude", "longitude")).alias("current"),
-            F.max(F.when(has_city, F.struct(*RECENCY, "city")))["city"].alias("earlier_city"),
-        )
-        .filter(blank_to_null("current.city").isNull())
+    cityless = _with_last_city(records).filter(blank_to_null("city").isNull())
+    basis = (
+        F.when(F.isnotnull("last_city"), "history")
+        .when(F.isnotnull("nearest"), "coordinates")
+        .otherwise("none")
     )
-    has_history = F.col("earlier_city").isNotNull()
-    coordinates = [
-        F.when(~has_history, plain_decimal(f"current.{name}")).alias(name)
-        for name in ("latitude", "longitude")
-    ]
-    points = cityless.select("brewery_id", "earlier_city", *coordinates)
-    basis = F.when(has_history, "history").when(F.col("nearest").isNotNull(), "coordinates")
-    return _with_nearest_city(points, known_cities, within_km).select(
+    return _with_nearest_city(cityless, known_cities, within_km).select(
         "brewery_id",
-        F.coalesce("earlier_city", "nearest.city").alias("recovered_city"),
-        basis.otherwise("none").alias("basis"),
+        F.coalesce("last_city", "nearest.city").alias("recovered_city"),
+        basis.alias("basis"),
         "nearest.distance_km",
     )
 
 
-def count_with_repaired_cities(records: DataFrame, known_cities: DataFrame) -> DataFrame:
+def count_with_repaired_cities(
+    records: DataFrame, known_cities: DataFrame, within_km: float = SEARCH_KM
+) -> DataFrame:
     """Current breweries per standardised type and city, once cities are recovered and respelt.
 
     ``recovered`` counts those that had no city, ``respelt`` those whose city had a typo.
     """
-    recoveries = recover_missing_cities(records, known_cities)
     counts = staged(
-        current_records(records, ["type", "state", "city"])
-        .join(recoveries, "brewery_id", "left")
-        .withColumn("city", F.coalesce("recovered_city", "city"))
+        _with_nearest_city(_with_last_city(records, "type", "state"), known_cities, within_km)
+        .withColumn("is_recovered", blank_to_null("city").isNull())
+        .withColumn("city", F.coalesce("last_city", "nearest.city"))
         .withColumns(standardised_columns("type", "state", "city"))
-        .groupBy("type", "state", "city", F.isnotnull("recovered_city").alias("is_recovered"))
+        .groupBy("type", "state", "city", "is_recovered")
         .count(),
         "counts",
     )
@@ -142,26 +134,47 @@ def count_with_repaired_cities(records: DataFrame, known_cities: DataFrame) -> D
     )
 
 
-def _with_nearest_city(points: DataFrame, known_cities: DataFrame, within_km: float) -> DataFrame:
-    """Each city is entered in all cells that it can reach, so a point looks in its own alone."""
-    latitude, longitude = F.col("latitude"), F.col("longitude")
+def _with_last_city(records: DataFrame, *columns: str) -> DataFrame:
+    """Each current record with the ``last_city`` that its brewery has had, now or earlier."""
+    with_a_city = F.when(blank_to_null("city").isNotNull(), F.struct(*RECENCY, "city"))
+    return (
+        identified(records)
+        .groupBy("brewery_id")
+        .agg(
+            F.max(F.struct(*RECENCY, *columns, "city", "latitude", "longitude")).alias("current"),
+            F.max(with_a_city)["city"].alias("last_city"),
+        )
+        .select("brewery_id", "current.*", "last_city")
+        .drop(*RECENCY)
+    )
+
+
+def _with_nearest_city(rows: DataFrame, known_cities: DataFrame, within_km: float) -> DataFrame:
+    """Replace the coordinates by the ``nearest`` known city, where there is no ``last_city``.
+
+    Each city is entered in all grid cells that it can reach, so a point looks in its own alone.
+    """
+    degrees = ("latitude", "longitude")
+    latitude, longitude = map(F.col, degrees)
     position = geo.position(latitude, longitude, unit_km=geo.chord_km(within_km))
     centres = (
         known_cities.filter(geo.in_range(latitude, longitude))
         .withColumns(position)
         .select(
             F.explode(geo.cells_in_reach(_CELL_SIDE, 1.0)).alias("cell"),
-            F.struct("city_id", "city", "latitude", "longitude").alias("centre"),
+            F.struct("city_id", "city", *degrees).alias("centre"),
         )
     )
     centre = F.col("centre")
     distance = geo.great_circle_km(latitude, longitude, centre["latitude"], centre["longitude"])
     candidate = F.struct("distance_km", "centre.city_id", "centre.city")
+    is_sought = F.isnull("last_city") & geo.is_usable(latitude, longitude)
     return (
-        points.withColumns(position)
-        .withColumn("cell", F.when(geo.is_usable(latitude, longitude), geo.grid_cell(_CELL_SIDE)))
+        rows.withColumns({name: plain_decimal(name) for name in degrees})
+        .withColumns(position)
+        .withColumn("cell", F.when(is_sought, geo.grid_cell(_CELL_SIDE)))
         .join(staged_lookup(centres, "city-centres"), "cell", "left")
         .withColumn("distance_km", distance)
-        .groupBy(*points.drop("latitude", "longitude").columns)
+        .groupBy(*rows.drop(*degrees).columns)
         .agg(F.min(F.when(F.col("distance_km") <= within_km, candidate)).alias("nearest"))
     )

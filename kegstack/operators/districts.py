@@ -53,9 +53,11 @@ def find_districts(
     )
     sites = staged(
         _sightings(_sites(located, min_neighbours), cell_limit)
+        .groupBy(*AXES, "node", "other")
+        .agg(F.sum("weight").alias("weight"))
         .groupBy(*AXES, "node")
         # Only a fixed number of unit cells lie within reach, each with few nodes.
-        .agg((F.sum("weight") - 1).alias("neighbours"), F.collect_set("other").alias("in_reach"))
+        .agg((F.sum("weight") - 1).alias("neighbours"), F.collect_list("other").alias("in_reach"))
         .withColumn("is_core", F.col("neighbours") >= min_neighbours),
         "neighbourhoods",
     )

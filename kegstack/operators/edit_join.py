@@ -58,7 +58,7 @@ def _candidates(
         entries = _take_out_segments(entries, "entry", max_edits, may_shift=False)
         crowded = _crowded_buckets(entries, max_edits, bucket_limit)
         settled = entries if crowded is None else entries.join(crowded, "bucket", "anti")
-        # The planner cannot foresee how the rows multiply; let their measured size decide.
+        # The planner does not see how the rows multiply, and might broadcast a large side.
         found.append(probes.join(settled.hint("merge"), "bucket").select("probe", "entry"))
         if crowded is None:
             return reduce(DataFrame.union, found)

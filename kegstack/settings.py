@@ -1,17 +1,19 @@
 """What a caller decides about a run: where the layers lie and how records are curated."""
 
 import os
+import re
 import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import permutations
 from pathlib import PurePosixPath
-from urllib.parse import urlsplit
 
 from kegstack.fields import CURATED_FIELDS, LOCATION_FIELDS
 
 RUN_MODES = ("errorifexists", "overwrite")
 
+_LOCATION = re.compile(r"(?:\w+:(?://(?P<host>[^/]*))?)?(?P<path>.*)", re.DOTALL)
+
 
 @dataclass(frozen=True)
 class Layers:
@@ -115,6 +117,6 @@ def load_settings(path: str) -> RunSettings:
 
 def _comparable(location: str) -> PurePosixPath:
     """One form for the ways to write a location: relative or absolute, as a path or as a URI."""
-    uri = urlsplit(location)
-    path = os.path.normpath(uri.path) if uri.netloc else os.path.abspath(uri.path)
-    return PurePosixPath(f"{uri.netloc}:", path.lstrip("/"))
+    host, path = _LOCATION.fullmatch(location).groups(default="")
+    path = os.path.normpath(path) if host else os.path.abspath(path)
+    return PurePosixPath(f"{host}:", path.lstrip("/"))
