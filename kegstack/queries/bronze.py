@@ -15,7 +15,11 @@ from kegstack.sources.tables import read_table
 
 
 def bronze_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All snapshots as one table, with each record's source file and the broken lines marked."""
+    """All snapshots as one table, with each record's source file and the broken lines marked.
+
+    One row per record, and one per unreadable line, whose text is in ``corrupt_record``.
+    ``snapshot_at`` is the time in the file's name.
+    """
     taken_at = snapshot_time(F.col("file_name")).alias("snapshot_at")
     lines = without_blank_lines(snapshot_lines(spark, data_dir))
     dated = lines.select("file_name", taken_at, "line_text")
@@ -36,7 +40,11 @@ FROM (
 
 
 def bronze_document_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of every answered response, read as a whole document, or a mark if unreadable."""
+    """The records of every answered response, read as a whole document, or a mark if unreadable.
+
+    Unlike a landing, this looks at all tries with status 200. One row per record, and one with
+    ``is_corrupt`` set for each body that is not an object or an array of objects.
+    """
     answered = api_responses(spark, data_dir).filter(F.col("status_code") == HTTP_OK)
     return scan_texts(answered.select("response_id", "body"), "body").drop("corrupt_record")
 
@@ -50,7 +58,11 @@ SELECT response_id, true AS is_corrupt FROM {sql.TRIES} WHERE status_code = 200
 
 
 def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside the snapshot lines that are not records, with the reason."""
+    """Set aside the snapshot lines that are not records, with the reason.
+
+    The other jobs pass over these lines in silence. Returns the stored quarantine, one row per line
+    with its text unchanged. Blank lines are no fault.
+    """
     lines = read_table(spark, data_dir, "bronze_lines")
     return quarantine_lines(lines, scratch_path(spark, "quarantine"))
 
@@ -63,7 +75,10 @@ FROM {sql.SNAPSHOT_LINES} WHERE records IS NULL AND NOT regexp_full_match(line_t
 
 
 def bronze_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields that occur in the snapshots, with their types and how often they are filled."""
+    """The fields that occur in the snapshots, with their types and how often they are filled.
+
+    One row per top-level field, even if it is always null.
+    """
     return infer_field_types(snapshot_lines(spark, data_dir))
 
 
@@ -92,7 +107,11 @@ FROM typed GROUP BY field_name
 
 
 def bronze_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields that appear, vanish or change kind from one snapshot to the next."""
+    """The fields that appear, vanish or change kind from one snapshot to the next.
+
+    A renamed field does not fail a job; it just reads as null. One row per snapshot and field whose
+    JSON kinds differ from before. ``is_required`` marks the fields that silver needs.
+    """
     return schema_drift(snapshot_lines(spark, data_dir))
 
 
@@ -120,7 +139,11 @@ WHERE kinds IS DISTINCT FROM previous_kinds
 
 
 def bronze_stray_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files in bronze that no job reads, and whether they hold anything the snapshots lack."""
+    """The files in bronze that no job reads, and whether they hold anything the snapshots lack.
+
+    One row per file. A file without ``unseen_records`` is a leftover copy; any other may be a
+    misnamed snapshot.
+    """
     lines = read_table(spark, data_dir, "bronze_lines")
     is_snapshot = is_snapshot_name(F.col("file_name"))
     return compare_stray_files(lines.filter(~is_snapshot), lines.filter(is_snapshot))

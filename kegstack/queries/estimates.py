@@ -12,7 +12,11 @@ from kegstack.sources.tables import store_table
 
 
 def approx_distinct_breweries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct breweries ever listed per type and city, from stored per-snapshot sketches."""
+    """The distinct breweries ever listed per type and city, from stored per-snapshot sketches.
+
+    Distinct counts cannot be added up over snapshots, but sketches can be merged. The estimate is
+    exact for small groups and about 1% off for large ones.
+    """
     sketches = estimates.brewery_sketches(brewery_records(spark, data_dir))
     return estimates.estimate_breweries(store_table(sketches, scratch_path(spark, "sketches")))
 
@@ -25,7 +29,11 @@ FROM {sql.WITH_CITY} WHERE brewery_id IS NOT NULL GROUP BY ALL
 
 
 def approx_heavy_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cities with 1% of the rows or more, which would skew a partitioned write."""
+    """The cities with 1% of the rows or more, which would skew a partitioned write.
+
+    One row per city, with its ``approx_rows`` and the exact ``total_rows`` that have a city. Cities
+    just under the bar may appear too.
+    """
     return estimates.heavy_cities(brewery_records(spark, data_dir))
 
 
@@ -33,7 +41,10 @@ CITY_SIZES_SQL = f"SELECT city, count(*) FROM {sql.WITH_CITY} GROUP BY city"
 
 
 def approx_load_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each snapshot's records take to arrive, to judge when the transform can start."""
+    """How long each snapshot's records take to arrive, to judge when the transform can start.
+
+    One row per snapshot, with three estimated percentiles and the exact maximum, in seconds.
+    """
     return estimates.load_delays(brewery_records(spark, data_dir))
 
 
@@ -44,7 +55,10 @@ FROM brewery_records GROUP BY snapshot_at
 
 
 def audit_sample(spark: SparkSession, data_dir: str, size: int = 20, seed: int = 0) -> DataFrame:
-    """A repeatable random sample of current breweries from every state, for checking by hand."""
+    """A repeatable random sample of current breweries from every state, for checking by hand.
+
+    One row per draw: ``size`` breweries of each standardised state, or all if it has no more.
+    """
     current = current_records(brewery_records(spark, data_dir), ["name", "city", "state"])
     by_state = staged(current.withColumn("state", standardised("state")), "current")
     return estimates.stratified_sample(by_state, "state", "brewery_id", size, seed).select(

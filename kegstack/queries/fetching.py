@@ -10,7 +10,11 @@ from kegstack.queries.inputs import api_responses, fresh_layers
 
 
 def fetch_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs in which a request failed despite three retries; each raises an alert."""
+    """The runs in which a request failed despite three retries; each raises an alert.
+
+    One row per such run: how many requests it made, how many failed, how many of those a try by
+    hand recovered, and when the last automatic try failed.
+    """
     return alert_on_failed_fetches(api_responses(spark, data_dir), fresh_layers(spark).alerts)
 
 
@@ -28,7 +32,11 @@ FROM requests GROUP BY run_at HAVING bool_or(failed)
 
 
 def fetch_retry_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outcomes and response times of the first tries and the retries of each run."""
+    """Outcomes and response times of the first tries and the retries of each run.
+
+    Shows whether retries pay. One row per run, try number and ``outcome``, which is 'no_response',
+    'http_error', 'bad_body', 'empty' or 'ok'.
+    """
     return retry_summary(api_responses(spark, data_dir))
 
 
@@ -56,7 +64,10 @@ FROM {sql.TRIES} GROUP BY ALL HAVING count(records) = 0
 
 
 def fetch_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pages and breweries that each run delivered, to tell a whole snapshot from a part."""
+    """The pages and breweries that each run delivered, to tell a whole snapshot from a part.
+
+    One row per run, also for a run that delivered nothing.
+    """
     return run_completeness(api_responses(spark, data_dir))
 
 

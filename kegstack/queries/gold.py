@@ -18,7 +18,10 @@ from kegstack.sources.tables import read_table
 
 
 def gold_type_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The central figure: brewery records per type and city over all snapshots, as stored."""
+    """The central figure: brewery records per type and city over all snapshots, as stored.
+
+    A brewery counts each time it was delivered. Records without a city are left out.
+    """
     return _stored_counts(spark, data_dir, "city")
 
 
@@ -34,7 +37,10 @@ GOLD_TYPE_STATE_SQL = f"SELECT type, state, count(*) AS count FROM {sql.WITH_CIT
 
 
 def gold_view_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offer gold as the SQL view ``gold_breweries``, and summarise each type through it."""
+    """Offer gold as the SQL view ``gold_breweries``, and summarise each type through it.
+
+    One row per type: its ``total``, the ``locations`` that have it and its ``largest_count``.
+    """
     expose_gold(counts.count_by_type(with_city(brewery_records(spark, data_dir))))
     return spark.sql(
         f"""
@@ -51,7 +57,10 @@ FROM ({GOLD_TYPE_CITY_SQL}) GROUP BY type
 
 
 def gold_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counts of the newest snapshot alone, which reruns do not inflate."""
+    """The counts of the newest snapshot alone, which reruns do not inflate.
+
+    One row per type and city; none if the newest snapshot has no cities.
+    """
     newest = with_city(latest_snapshot(brewery_records(spark, data_dir)))
     return counts.count_by_type(newest, per=["snapshot_at"])
 
@@ -63,7 +72,10 @@ FROM {sql.WITH_CITY} WHERE snapshot_at = {sql.LATEST} GROUP BY ALL
 
 
 def gold_current_breweries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each brewery counted once, where it is now, next to the count over all snapshots."""
+    """Each brewery counted once, where it is now, next to the count over all snapshots.
+
+    One row per type and city that any record has had. ``breweries`` is 0 where all have left.
+    """
     return counts.records_and_breweries(brewery_records(spark, data_dir))
 
 
@@ -76,7 +88,10 @@ FROM {sql.WITH_CITY} GROUP BY ALL
 
 
 def gold_standardised(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts per type, state and city after standardising values and resolving known aliases."""
+    """Counts per type, state and city after standardising values and resolving known aliases.
+
+    Spellings that the plain count keeps apart fall together here.
+    """
     aliases = read_table(spark, data_dir, "value_aliases")
     return count_with_aliases(brewery_records(spark, data_dir), aliases)
 
@@ -95,7 +110,10 @@ WHERE trim(r.city, ' ') <> '' GROUP BY ALL
 
 
 def gold_location_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current breweries by state and city with subtotals, per type and over all types."""
+    """Current breweries by state and city with subtotals, per type and over all types.
+
+    ``location_level`` and ``all_types`` tell a subtotal from a state or type that is really null.
+    """
     return counts.location_rollup(brewery_records(spark, data_dir))
 
 
@@ -128,7 +146,10 @@ GROUP BY state, city
 
 
 def gold_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten cities with the most current breweries of each type, and their specialisation."""
+    """The ten cities with the most current breweries of each type, and their specialisation.
+
+    Types and cities are standardised. Equal counts are ranked by the name of the city.
+    """
     return counts.top_cities(brewery_records(spark, data_dir))
 
 
@@ -144,7 +165,11 @@ QUALIFY city_rank <= 10
 
 
 def gold_snapshot_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the number of listed breweries per type and state moves from snapshot to snapshot."""
+    """How the number of listed breweries per type and state moves from snapshot to snapshot.
+
+    One row per snapshot, type and state, with the ``difference`` from the snapshot before and the
+    ``moving_mean`` over the last seven.
+    """
     return counts.snapshot_trend(brewery_records(spark, data_dir))
 
 
@@ -165,7 +190,11 @@ FROM filled WINDOW series AS (PARTITION BY type, state ORDER BY snapshot_at)
 
 
 def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-snapshot counts brought up to date from the newest load alone, which is offered twice."""
+    """Per-snapshot counts brought up to date from the newest load alone, which is offered twice.
+
+    The second offer stands for a retry and has no effect. Returns the stored table, one row per
+    snapshot, type and city; ``added`` is the part of the ``count`` that the load brought.
+    """
     earlier, newest = split_at_latest_run(brewery_records(spark, data_dir))
     table = merges.snapshot_gold_table(spark, scratch_path(spark, "gold"))
     for batch, batch_id in [(earlier, "load1"), (newest, "load2"), (newest, "load2")]:
@@ -181,7 +210,11 @@ FROM {sql.WITH_CITY} GROUP BY ALL
 
 
 def gold_versioned_table(spark: SparkSession, data_dir: str, versions: int = 3) -> DataFrame:
-    """Publish gold as of each of the last snapshots, and read every version back by number."""
+    """Publish gold as of each of the last snapshots, and read every version back by number.
+
+    Readers never see half a run and can reproduce an earlier report. One row per version, type and
+    city.
+    """
     records = brewery_records(spark, data_dir)
     table = merges.dated_gold_table(spark, scratch_path(spark, "gold"))
     per_snapshot = staged(counts.count_by_type(with_city(records), per=["snapshot_at"]), "counts")

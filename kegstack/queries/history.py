@@ -12,7 +12,11 @@ from kegstack.sources.tables import store_table
 
 
 def directory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per brewery, after merging the newest load into the stored directory."""
+    """One current row per brewery, after merging the newest load into the stored directory.
+
+    The load is offered twice, as after a retry. ``outcome`` tells whether it inserted the brewery,
+    updated it, or had nothing newer.
+    """
     earlier, newest = split_at_latest_run(brewery_records(spark, data_dir))
     table = directory_table(spark, scratch_path(spark, "directory"))
     for batch, batch_id in [(earlier, "load1"), (newest, "load2"), (newest, "load2")]:
@@ -31,7 +35,11 @@ USING (brewery_id)
 
 
 def directory_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshots condensed into a stored table of validity periods per brewery."""
+    """The snapshots condensed into a stored table of validity periods per brewery.
+
+    One row per brewery and ``version_no``, valid from ``valid_from`` up to ``valid_to``, which is
+    null for the present one. It answers what a listing said on any day without the snapshots.
+    """
     periods = history.validity_periods(brewery_records(spark, data_dir))
     return store_table(periods, scratch_path(spark, "history"))
 
@@ -53,7 +61,11 @@ FROM numbered GROUP BY brewery_id, version_no, name, type, city, state
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A change feed: the listings added, removed or changed since the snapshot before."""
+    """A change feed: the listings added, removed or changed since the snapshot before.
+
+    One row per snapshot and brewery that differs, with the new values, or the old ones if it was
+    removed. ``changed_fields`` names what changed.
+    """
     return history.change_feed(brewery_records(spark, data_dir))
 
 
@@ -79,7 +91,10 @@ FROM now FULL JOIN earlier USING (snapshot_at, brewery_id) WHERE old IS DISTINCT
 
 
 def gold_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each change in a type's and city's breweries by arrivals, moves and departures."""
+    """Explain each change in a type's and city's breweries by arrivals, moves and departures.
+
+    One row per snapshot, type and city in which anything moved.
+    """
     return history.group_movements(brewery_records(spark, data_dir))
 
 
@@ -107,7 +122,10 @@ FROM sides GROUP BY ALL
 
 
 def update_stamp_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many changes would be missed by fetching only listings with a new time of update."""
+    """How many changes would be missed by fetching only listings with a new time of update.
+
+    One row per snapshot in which a brewery is listed that was seen before.
+    """
     return history.stamp_audit(brewery_records(spark, data_dir))
 
 
@@ -126,7 +144,10 @@ FROM pairs GROUP BY snapshot_at
 
 
 def listing_lifespans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each brewery was first and last listed, and how often and how long it dropped out."""
+    """When each brewery was first and last listed, and how often and how long it dropped out.
+
+    One row per brewery. A ``missing_for`` well above its ``longest_gap`` suggests that it is gone.
+    """
     return history.lifespans(brewery_records(spark, data_dir))
 
 
@@ -144,7 +165,11 @@ FROM seen GROUP BY brewery_id
 
 
 def type_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How breweries move between types, such as from planning to micro or to closed."""
+    """How breweries move between types, such as from planning to micro or to closed.
+
+    One row per pair of standardised types. ``share`` is the pair's part of all moves out of
+    ``from_type``.
+    """
     return history.type_moves(brewery_records(spark, data_dir))
 
 

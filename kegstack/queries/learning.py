@@ -14,7 +14,11 @@ from kegstack.sources.tables import read_table
 
 
 def missing_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A type for each untyped brewery, learned from names, and for a held-out fifth as a test."""
+    """A type for each untyped brewery, learned from names, and for a held-out fifth as a test.
+
+    Untyped breweries form gold's null group. One row per such brewery, with the ``predicted_type``
+    and its ``confidence``. The test accuracy and a baseline are logged and stored.
+    """
     predictions = suggest_types(brewery_records(spark, data_dir))
     folder = scratch_folder(spark, "type-model")
     return store_predictions(predictions, folder, "known_type", "predicted_type").drop("baseline")
@@ -33,7 +37,11 @@ WHERE type IN {BREWERY_TYPES} AND brewery_id % 5 <> 0
 
 
 def duplicate_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each pair sent to review is one brewery, learned from the verdicts so far."""
+    """How likely each pair sent to review is one brewery, learned from the verdicts so far.
+
+    The ``score`` tells which waiting pairs to look at first. One row per entry whose two listings
+    exist. The accuracy on a held-out fifth is logged and stored.
+    """
     reviews = read_table(spark, data_dir, "pair_reviews")
     predictions = score_pairs(reviews, brewery_records(spark, data_dir))
     folder = scratch_folder(spark, "match-model")
@@ -52,7 +60,11 @@ WHERE left_id IN (SELECT brewery_id FROM brewery_records)
 
 
 def city_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four market segments of cities with a similar mix of brewery types."""
+    """Four market segments of cities with a similar mix of brewery types.
+
+    One row per standardised city with at least five typed breweries: its shares and its
+    ``segment``.
+    """
     return segment_cities(type_mixes(brewery_records(spark, data_dir)))
 
 

@@ -8,7 +8,11 @@ from kegstack.queries.inputs import brewery_records
 
 
 def duplicate_listing_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listings in one city with nearly the same name, which may be one brewery counted twice."""
+    """Listings in one city with nearly the same name, which may be one brewery counted twice.
+
+    One row per pair of current listings whose standardised names are at most two edits apart, the
+    lower id first.
+    """
     return duplicates.similar_name_pairs(brewery_records(spark, data_dir))
 
 
@@ -23,7 +27,10 @@ WHERE edit_distance <= 2
 
 
 def linked_listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listings that belong to one business through any chain of shared phones or websites."""
+    """The listings that belong to one business through any chain of shared phones or websites.
+
+    One row per brewery, with the least id in its group as ``group_id`` and the ``group_size``.
+    """
     return duplicates.contact_groups(brewery_records(spark, data_dir))
 
 

@@ -14,12 +14,20 @@ from kegstack.sources.tables import read_table
 
 
 def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cities that case, spacing or accents split up, with the spelling to prefer."""
+    """The cities that case, spacing or accents split up, with the spelling to prefer.
+
+    One row per spelling of such a city. The spellings share a ``city_key``, and the one with the
+    most rows is the ``preferred_city``.
+    """
     return cities.spelling_variants(brewery_records(spark, data_dir))
 
 
 def city_spelling_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The known city that each spelling in the records stands for, allowing for two typos."""
+    """The known city that each spelling in the records stands for, allowing for two typos.
+
+    Each typo otherwise makes a partition and gold groups of its own. One row per standardised state
+    and city, with nulls where no known city is close enough.
+    """
     known = read_table(spark, data_dir, "known_cities")
     return cities.match_known_cities(brewery_records(spark, data_dir), known)
 
@@ -50,7 +58,11 @@ ON places.city = best.city AND places.state IS NOT DISTINCT FROM best.state
 
 
 def missing_city_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A city for breweries that now lack one, from their earlier records or their coordinates."""
+    """A city for breweries that now lack one, from their earlier records or their coordinates.
+
+    These breweries are otherwise missing from the counts. One row for each, with the ``basis`` of
+    the suggestion.
+    """
     known = read_table(spark, data_dir, "known_cities")
     return cities.recover_missing_cities(brewery_records(spark, data_dir), known)
 
@@ -96,7 +108,11 @@ GROUP BY ALL
 
 
 def state_alias_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each unknown state stands for, by its cities, and whether the alias list agrees."""
+    """What each unknown state stands for, by its cities, and whether the alias list agrees.
+
+    A to-do list for whoever keeps the aliases. One row per standardised spelling that is not the
+    state of a known city.
+    """
     known = read_table(spark, data_dir, "known_cities")
     aliases = read_table(spark, data_dir, "value_aliases")
     return check_state_aliases(brewery_records(spark, data_dir), known, aliases)
@@ -125,7 +141,10 @@ FROM tally LEFT JOIN (FROM {sql.ALIASES} WHERE field_name = 'state') USING (spel
 
 
 def coordinate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current coordinates with decimal commas and swaps undone, checked against their city."""
+    """Current coordinates with decimal commas and swaps undone, checked against their city.
+
+    One row per brewery. A ``finding`` of 'far_from_city' means that the city or the point is wrong.
+    """
     known = read_table(spark, data_dir, "known_cities")
     return repair_coordinates(brewery_records(spark, data_dir), known)
 
@@ -161,7 +180,11 @@ FROM sent LEFT JOIN best USING (brewery_id)
 
 
 def address_standardisation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every address that a brewery has had, split into its parts and in standard form."""
+    """Every address that a brewery has had, split into its parts and in standard form.
+
+    Two ways to write one address then compare equal. One row per brewery, street line and postal
+    code as sent, with the ``row_count`` of records that had them.
+    """
     addresses = brewery_records(spark, data_dir).groupBy("brewery_id", "street", "postal_code")
     return standardise_addresses(addresses.agg(F.count("*").alias("row_count")))
 
@@ -172,7 +195,11 @@ SELECT brewery_id, street, postal_code, count(*) AS row_count FROM brewery_recor
 
 
 def brewery_districts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dense districts found from coordinates alone, whatever the city limits and spellings."""
+    """Dense districts found from coordinates alone, whatever the city limits and spellings.
+
+    One row per current brewery with usable coordinates: its ``neighbours`` within 500 metres, its
+    ``standing`` and its ``district_id``, if any.
+    """
     return find_districts(brewery_records(spark, data_dir))
 
 

@@ -20,7 +20,10 @@ from kegstack.sources.tables import store_table
 
 
 def layer_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build silver and gold, then check that no layer is empty and that the layers agree."""
+    """Build silver and gold, then check that no layer is empty and that the layers agree.
+
+    Always five rows, one per check. Failed checks are logged by name and raise alerts.
+    """
     records, layers = brewery_records(spark, data_dir), fresh_layers(spark)
     # The checks need no partitions, and without them no city is too long for a folder name.
     store_table(curate(records), layers.silver)
@@ -43,7 +46,11 @@ UNION ALL SELECT 'gold_sums_to_silver', silver, silver, true FROM sizes
 
 
 def silver_gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build silver and gold, then compare them group by group as they are stored."""
+    """Build silver and gold, then compare them group by group as they are stored.
+
+    One row per type and city in either layer. The empty city is expected to disagree, because
+    silver reads it back as null.
+    """
     layers = fresh_layers(spark)
     build_layers(brewery_records(spark, data_dir), RunSettings(layers))
     return reconcile(read_silver(spark, layers.silver), read_gold(spark, layers.gold))
@@ -59,7 +66,11 @@ GROUP BY type, city
 
 
 def record_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the records into accepted and quarantined, and list the latter with their reasons."""
+    """Sort the records into accepted and quarantined, and list the latter with their reasons.
+
+    A record needs an id, all four curated fields and an accepted type. One row per failing record,
+    repeats included.
+    """
     _, rejected = validate_records(brewery_records(spark, data_dir), scratch_path(spark, "judged"))
     return rejected.select("record_id", "snapshot_at", *CURATED_FIELDS, "reasons")
 
@@ -77,7 +88,10 @@ FROM brewery_records WHERE reasons <> ''
 
 
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing values, variety and length of every text field in every snapshot."""
+    """Missing values, variety and length of every text field in every snapshot.
+
+    One row per snapshot and field. A ``top_value`` with a high count is often a placeholder.
+    """
     return monitoring.profile_fields(brewery_records(spark, data_dir))
 
 
@@ -95,7 +109,10 @@ FROM cells GROUP BY ALL
 
 
 def snapshot_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag, and alert on, snapshots that are small, lack cities, came late or follow a gap."""
+    """Flag, and alert on, snapshots that are small, lack cities, came late or follow a gap.
+
+    One row per snapshot, flagged or not, with the figures behind the flags.
+    """
     records = brewery_records(spark, data_dir)
     return alert_on_unhealthy_snapshots(records, fresh_layers(spark).alerts)
 
@@ -113,7 +130,10 @@ WINDOW runs AS (ORDER BY snapshot_at)
 
 
 def gold_cutoff_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows and gold groups that a transform would get wrong after a wait of 1 to 72 hours."""
+    """The rows and gold groups that a transform would get wrong after a wait of 1 to 72 hours.
+
+    It weighs fresh figures against complete ones. One row per snapshot and ``wait_hours``.
+    """
     return monitoring.cutoff_effects(brewery_records(spark, data_dir))
 
 
@@ -130,7 +150,10 @@ FROM judged GROUP BY snapshot_at, wait_hours
 
 
 def type_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each snapshot's mix of types lies from the one before; a jump points to a fault."""
+    """How far each snapshot's mix of types lies from the one before; a jump points to a fault.
+
+    One row per snapshot but the first. ``distance`` runs from 0 to 1; above 0.1 it has ``drifted``.
+    """
     return monitoring.type_mix_shifts(brewery_records(spark, data_dir))
 
 
@@ -150,7 +173,10 @@ FROM shifts GROUP BY snapshot_at, previous_at
 
 
 def repeated_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Breweries with several rows in a snapshot, telling harmless repeats from conflicts."""
+    """Breweries with several rows in a snapshot, telling harmless repeats from conflicts.
+
+    One row per such snapshot and brewery, with its rows, distinct records and distinct values.
+    """
     return monitoring.repeated_ids(brewery_records(spark, data_dir))
 
 

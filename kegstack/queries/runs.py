@@ -20,7 +20,11 @@ from kegstack.sources.silver import read_silver
 
 
 def land_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the good responses as one JSON snapshot per run, and list the landed records."""
+    """Land the good responses as one JSON snapshot per run, and list the landed records.
+
+    Every later layer can be rebuilt from these snapshots, so nothing is cleaned or deduplicated.
+    Returns the curated fields of each record with its ``snapshot_name``.
+    """
     folder = fresh_layers(spark).bronze
     land_responses(api_responses(spark, data_dir), folder)
     records = extract_records(read_lines(spark, folder, missing_ok=True), keep=["file_name"])
@@ -35,7 +39,10 @@ FROM (SELECT run_at, unnest(records) AS record FROM {sql.FIRST_GOOD_TRIES})
 
 
 def fetch_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scheduled run, from fetched responses through bronze and silver to the gold counts."""
+    """The scheduled run, from fetched responses through bronze and silver to the gold counts.
+
+    Returns gold as stored: the ``count`` of landed records per type and city.
+    """
     layers = fresh_layers(spark)
     run_from_responses(api_responses(spark, data_dir), RunSettings(layers), missing_ok=True)
     return read_gold(spark, layers.gold)
@@ -47,7 +54,10 @@ SELECT type, city, count(*) AS count FROM ({LAND_SNAPSHOTS_SQL}) WHERE city IS N
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn all JSON snapshots into silver, partitioned by city."""
+    """Turn all JSON snapshots into silver, partitioned by city.
+
+    Returns silver as stored, one row per record with a city. An empty city reads back as null.
+    """
     layers = restored_layers(spark, data_dir)
     run_silver(RunSettings(layers), spark, missing_ok=True)
     return read_silver(spark, layers.silver)
@@ -60,7 +70,10 @@ FROM {sql.SNAPSHOT_RECORDS} AS records WHERE records.city IS NOT NULL
 
 
 def bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write silver and gold from all JSON snapshots; fail if there is none."""
+    """Write silver and gold from all JSON snapshots; fail if there is none.
+
+    Returns gold as stored: the ``count`` of records per type and city.
+    """
     layers = restored_layers(spark, data_dir)
     run_transform(RunSettings(layers), spark)
     return read_gold(spark, layers.gold)
@@ -72,7 +85,11 @@ SELECT type, city, count(*) AS count FROM {sql.SNAPSHOT_RECORDS} WHERE city IS N
 
 
 def configured_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transform by state, with fallbacks for the two fields that the service once renamed."""
+    """The transform by state, with fallbacks for the two fields that the service once renamed.
+
+    Without the fallbacks, whole snapshots would lose their type or be dropped for want of a city.
+    Returns gold as stored: the ``count`` of records per type and state.
+    """
     layers = restored_layers(spark, data_dir)
     curation = Curation(
         field_sources={"type": ["type", "category"], "city": ["city", "locality"]},
@@ -89,7 +106,11 @@ FROM {sql.SNAPSHOT_RECORDS} WHERE coalesce(city, record ->> 'locality') IS NOT N
 
 
 def raw_parquet_copy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the uncleaned records as Parquet, and count the fields that each has there."""
+    """Archive the uncleaned records as Parquet, and count the fields that each has there.
+
+    The archive keeps the fields that silver drops, in a form that is cheap to query. Returns one
+    row per archived record: its id, its curated fields and its ``field_count``.
+    """
     folder = restored_layers(spark, data_dir).bronze
     return summarise_archive(archive_bronze(spark, folder, f"{folder}_archive", missing_ok=True))
 
@@ -103,7 +124,10 @@ FROM {sql.SNAPSHOT_RECORDS}
 
 
 def daily_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold before the newest snapshot, and after a second run has replaced both layers."""
+    """Gold before the newest snapshot, and after a second run has replaced both layers.
+
+    Returns the stored counts per type and city after each run, told apart by ``run_no``.
+    """
     records, layers = brewery_records(spark, data_dir), fresh_layers(spark)
 
     def stored_gold(run_no: int) -> DataFrame:
@@ -125,7 +149,11 @@ SELECT 2, type, city, count(*) FROM {sql.WITH_CITY} GROUP BY type, city
 
 
 def quality_gated_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run each snapshot behind quality gates; an empty or city-less one is never published."""
+    """Run each snapshot behind quality gates; an empty or city-less one is never published.
+
+    One row per snapshot, with its rows in bronze and silver, the check that it failed, if any, and
+    the total of its published gold. A failing snapshot does not hold up the others.
+    """
     return run_behind_gates(spark, restored_layers(spark, data_dir))
 
 

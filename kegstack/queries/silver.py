@@ -27,7 +27,10 @@ DEFAULT_CITIES = ("Quellmoor", "São Brevim/Norte", "0123", "Nowhere Vale")
 
 
 def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four curated columns of the records that have a city, values unchanged."""
+    """The four curated columns of the records that have a city, values unchanged.
+
+    One row per record, repeats included. Only a null city is dropped.
+    """
     return curate(brewery_records(spark, data_dir))
 
 
@@ -47,7 +50,10 @@ FROM brewery_records WHERE trim(city, ' ') <> ''
 
 
 def silver_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coordinates, founding year and time of update as proper types; bad values become null."""
+    """Coordinates, founding year and time of update as proper types; bad values become null.
+
+    One row per record with a city. ``failed_fields`` counts the values lost in converting it.
+    """
     records = with_city(brewery_records(spark, data_dir))
     return convert_types(records.select("record_id", "city", *CONVERSIONS))
 
@@ -80,7 +86,10 @@ FROM converted AS c
 
 
 def silver_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the whole history by city, and report the rows and files of each partition."""
+    """Store the whole history by city, and report the rows and files of each partition.
+
+    One row per city. ``row_share``, its part of all rows, shows how skewed the table is.
+    """
     path = scratch_path(spark, "silver")
     write_silver(curate(brewery_records(spark, data_dir)), path)
     layout = staged(partition_layout(read_silver(spark, path)), "layout")
@@ -96,7 +105,10 @@ FROM {sql.WITH_CITY} AS kept GROUP BY kept.city
 
 
 def silver_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store silver by state rather than by city, and read it back."""
+    """Store silver by state rather than by city, and read it back.
+
+    This gives far fewer folders. Records still need a city; a missing or empty state is null.
+    """
     path = scratch_path(spark, "silver")
     write_silver(curate(brewery_records(spark, data_dir)), path, location="state")
     return read_silver(spark, path, location="state")
@@ -108,7 +120,10 @@ SILVER_BY_STATE_SQL = f"SELECT name, type, city, nullif(state, '') AS state FROM
 def silver_city_lookup(
     spark: SparkSession, data_dir: str, cities: Sequence[str] = DEFAULT_CITIES
 ) -> DataFrame:
-    """Store silver, then fetch the rows of a few cities without touching any other partition."""
+    """Store silver, then fetch the rows of a few cities without touching any other partition.
+
+    Names must match exactly. A city without rows is no error.
+    """
     path = scratch_path(spark, "silver")
     write_silver(curate(brewery_records(spark, data_dir)), path)
     return read_locations(spark, path, cities)
@@ -120,7 +135,10 @@ SELECT name, type, state, city FROM brewery_records WHERE city IN {DEFAULT_CITIE
 
 
 def silver_append_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the newest snapshot to silver, retry that run, and count the stored rows."""
+    """Append the newest snapshot to silver, retry that run, and count the stored rows.
+
+    A daily run then costs one snapshot, not the whole history. One row per snapshot and city.
+    """
     records, path = brewery_records(spark, data_dir), scratch_path(spark, "silver")
     rows = curate(records, keep=["snapshot_at"])
     _, latest = snapshot_range(records)
@@ -139,7 +157,11 @@ FROM {sql.WITH_CITY} GROUP BY ALL
 
 
 def silver_replace_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver of the first snapshot, after the newest has replaced just the cities that it holds."""
+    """Silver of the first snapshot, after the newest has replaced just the cities that it holds.
+
+    A snapshot that was cut short thus leaves the other cities with their older rows. Returns all
+    stored rows with their ``snapshot_at``.
+    """
     records, path = brewery_records(spark, data_dir), scratch_path(spark, "silver")
     rows = curate(records, keep=["snapshot_at"])
     earliest, latest = snapshot_range(records)
@@ -157,7 +179,11 @@ QUALIFY snapshot_at = max(snapshot_at) OVER (PARTITION BY kept.city)
 
 
 def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the per-snapshot files of silver by state, and report each partition afterwards."""
+    """Merge the per-snapshot files of silver by state, and report each partition afterwards.
+
+    Daily appends leave many small files, which slow every read. One row per state, with what it
+    holds and its number of files before and after.
+    """
     rows = curate(brewery_records(spark, data_dir), keep=["snapshot_at"])
     table = VersionedTable(spark, scratch_path(spark, "silver"), DATED_SILVER_SCHEMA)
     table.publish_with(lambda path: write_by_snapshot(rows, path, "state"), "daily")

@@ -15,7 +15,10 @@ from kegstack.streaming.replay import replay_files, replay_rows
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver as built by watching the bronze folder and adding each new snapshot once."""
+    """Silver as built by watching the bronze folder and adding each new snapshot once.
+
+    Returns the same rows as the batch job ``bronze_to_silver``.
+    """
     lines = read_table(spark, data_dir, "bronze_lines")
     return read_silver(spark, replay_files(lines, jobs.append_to_silver))
 
@@ -24,7 +27,10 @@ STREAM_BRONZE_TO_SILVER_SQL = BRONZE_TO_SILVER_SQL
 
 
 def stream_gold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gold counts per type and city, as kept up to date while records arrive."""
+    """The gold counts per type and city, as kept up to date while records arrive.
+
+    Returns the last published version, which equals the batch count ``gold_type_city``.
+    """
     records = brewery_records(spark, data_dir).select("type", "city")
     return jobs.live_gold_table(spark, replay_rows(records, jobs.maintain_gold)).read()
 
@@ -33,7 +39,10 @@ STREAM_GOLD_COUNTS_SQL = GOLD_TYPE_CITY_SQL
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated records, each stored once however often it was delivered."""
+    """The curated records, each stored once however often it was delivered.
+
+    Returns the stored output, one row per ``record_id`` that has a city.
+    """
     records = brewery_records(spark, data_dir).select(*RECENCY, *CURATED_FIELDS)
     output = replay_rows(records, jobs.append_unique_records)
     return read_parquet(spark, output, jobs.UNIQUE_RECORDS_SCHEMA)
@@ -45,7 +54,10 @@ SELECT DISTINCT record_id, snapshot_at, name, type, city, state FROM {sql.WITH_C
 
 
 def stream_current_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live counts of current breweries, in which a brewery moves when its type or city changes."""
+    """Live counts of current breweries, in which a brewery moves when its type or city changes.
+
+    Returns the last published version, one row per type and city that has a brewery now.
+    """
     records = brewery_records(spark, data_dir).select("brewery_id", *RECENCY, "type", "city")
     return jobs.current_gold_table(spark, replay_rows(records, jobs.maintain_current_gold)).read()
 
@@ -56,7 +68,11 @@ SELECT type, city, count(*) AS breweries FROM {sql.CURRENT} WHERE city IS NOT NU
 
 
 def stream_fetch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-minute windows of the live fetch log, flagged where every try failed."""
+    """Five-minute windows of the live fetch log, flagged where every try failed.
+
+    A try fails if its status is not 200. Returns the last published version, one row per window
+    with any try.
+    """
     tries = api_responses(spark, data_dir).select("fetched_at", "try_no", "status_code")
     return jobs.fetch_windows_table(spark, replay_rows(tries, jobs.maintain_fetch_windows)).read()
 
