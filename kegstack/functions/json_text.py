@@ -20,7 +20,8 @@ _STRICT = {
 # Drawn at random, so that no text can forge them.
 _ENVELOPE_KEYS = [uuid4().hex, uuid4().hex]
 _WHITE_SPACE = " \t\r\n"
-_STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+")'
+_REST_OF_STRING = r'([^"\\]*+(?:\\.[^"\\]*+)*+")'
+_MARK = "'"
 
 
 def parse_records(text: Column, record_type: DataType) -> Column:
@@ -71,12 +72,12 @@ def json_line(*columns: str) -> Column:
 
 
 def with_marked_strings(text: Column) -> Column:
-    """JSON in which every string, field names included, begins with a quote as a mark.
+    """JSON in which every string, field names included, begins with a mark.
 
     Parsed as text for want of a schema, the string ``"7"`` and the number ``7`` would otherwise
     look alike. ``unmarked`` takes the mark off.
     """
-    return F.regexp_replace(text, _STRING_LITERAL, r'"\\"$1')
+    return F.regexp_replace(text, f'"{_REST_OF_STRING}', f'"{_MARK}$1')
 
 
 def unmarked(string: Column) -> Column:
@@ -86,13 +87,13 @@ def unmarked(string: Column) -> Column:
 
 def unmarked_json(value: Column) -> Column:
     """An array or object parsed from marked JSON as plain JSON text."""
-    return F.regexp_replace(value, r'"\\' + _STRING_LITERAL, '"$1')
+    return F.regexp_replace(value, f'"{_MARK}{_REST_OF_STRING}', '"$1')
 
 
 def json_kind(value: Column) -> Column:
     """The JSON kind of a value parsed from marked JSON; null for a JSON null."""
     return (
-        F.when(value.startswith('"'), "string")
+        F.when(value.startswith(_MARK), "string")
         .when(value.startswith("{"), "object")
         .when(value.startswith("["), "array")
         .when(value.isin("true", "false"), "boolean")

@@ -11,6 +11,7 @@ from kegstack.fields import CURATED_FIELDS, text_schema
 from kegstack.functions.json_text import (
     json_kind,
     parse_records,
+    record_count,
     unmarked,
     unmarked_json,
     with_marked_strings,
@@ -60,10 +61,12 @@ def extract_all_fields(lines: DataFrame, text_fields: Sequence[str] = ()) -> Dat
     """Every record with one column per field, at the price of an extra pass to infer them.
 
     A field whose kind varies is kept as JSON text, and one whose name differs from another only
-    in case gets a trailing underscore.
+    in case gets a trailing underscore. A record that does not fit fails the job; none is skipped.
     """
-    schema = infer_record_schema(lines, text_fields)
-    fields = F.inline(parse_records(F.col("line_text"), schema))
+    text, schema = F.col("line_text"), infer_record_schema(lines, text_fields)
+    misfit = F.format_string("a record in %s does not fit the inferred schema", "file_name")
+    unless_unreadable = F.when(record_count(text).isNotNull(), F.raise_error(misfit))
+    fields = F.inline(F.coalesce(parse_records(text, schema), unless_unreadable))
     return lines.select(fields.alias(*_column_names(schema.names)))
 
 

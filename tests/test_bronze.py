@@ -1,11 +1,14 @@
 """Landing, reading, quarantining and archiving snapshots. The broken texts are made up."""
 
 import json
+import random
 from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql.types import StructType
 
+from kegstack.operators import schema_discovery
 from kegstack.operators.raw_records import extract_records, scan_texts
 from kegstack.plans.archive import archive_bronze
 from kegstack.plans.landing import land_responses
@@ -128,3 +131,50 @@ def test_the_archive_has_a_typed_column_for_every_field(spark, layers, tmp_path)
         ("1", None, None, ("X", None), "1", [], 3),
         ("a", 1.5, None, (None, True), "", ["t"], None),
     ]
+
+
+def test_numbers_widen_as_far_as_their_literals_need(spark, layers):
+    columns = {
+        "long": ("-0", str(2**63 - 1), "bigint"),
+        "wide": ("1", str(2**63), "decimal"),
+        "vast": ("1", "9" * 39, "double"),
+        "point": ("1", "1.0", "double"),
+        "overflow": ("1e2", "1e400", "double"),
+        "quoted": ("1", '"1"', "string"),
+    }
+    lines = [f'{{"{name}":{value}}}' for name, (*values, _) in columns.items() for value in values]
+    put_file(layers.bronze, snapshot_name("1"), "\n".join(lines))
+    expected = [(name, inferred, 2) for name, (*_, inferred) in columns.items()]
+    assert_rows(schema_discovery.infer_field_types(read_lines(spark, layers.bronze)), expected)
+
+
+def test_the_archive_loses_no_field_however_the_shapes_clash(spark, layers, tmp_path):
+    chance = random.Random(0)
+    scalars = [None, True, 0, 1.0, -0.25, 1e300, 1e-30, 2**63, 10**40, "", "7", "NaN", '"\\']
+    keys = ["a", "A", "b", "", "a.b", "`", "x y:<z>", "OBJECT<", "é", "1", "select"]
+
+    def value(depth: int):
+        size = chance.randrange(3)
+        if depth == 0 or chance.random() < 0.2:
+            return chance.choice(scalars)
+        if depth % 2:
+            return [value(depth - 1) for _ in range(size)]
+        return {key: value(depth - 1) for key in chance.sample(keys, size)}
+
+    records = [{"id": n, **{f"f{k}": value(k % 4) for k in range(300)}} for n in range(3)]
+    put_snapshot(layers.bronze, "1", records)
+    archive = archive_bronze(spark, layers.bronze, str(tmp_path / "archive"))
+
+    def filled(record: dict) -> set[str]:
+        return {name for name, held in record.items() if held is not None}
+
+    stored = sorted(archive.collect(), key=lambda row: row.id)
+    assert [filled(row.asDict()) for row in stored] == [filled(record) for record in records]
+
+
+def test_a_record_that_does_not_fit_fails_the_archive(spark, layers, tmp_path, monkeypatch):
+    put_snapshot(layers.bronze, "1", [{"taps": "many"}])
+    too_narrow = StructType().add("taps", "long")
+    monkeypatch.setattr(schema_discovery, "infer_record_schema", lambda *arguments: too_narrow)
+    with pytest.raises(Exception, match="does not fit the inferred schema"):
+        archive_bronze(spark, layers.bronze, str(tmp_path / "archive"))
