@@ -20,7 +20,8 @@ _STRICT = {
 # Drawn at random, so that no text can forge them.
 _ENVELOPE_KEYS = [uuid4().hex, uuid4().hex]
 _WHITE_SPACE = " \t\r\n"
-_REST_OF_STRING = r'([^"\\]*+(?:\\.[^"\\]*+)*+")'
+# The closing quote is optional, or a cut-off string would be searched anew from each quote in it.
+_REST_OF_STRING = r'([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
 _MARK = "'"
 
 

@@ -1,4 +1,4 @@
-"""Joins in which null is a key like any other."""
+"""Combining tables in which null is a key like any other and any key may be hot."""
 
 from collections.abc import Sequence
 
@@ -20,3 +20,22 @@ def with_group_aggregates(rows: DataFrame, keys: Sequence[str], *aggregates: Col
     joins the result back, so a hot group can be split.
     """
     return join_null_safe(rows, rows.groupBy(*keys).agg(*aggregates), keys)
+
+
+def surplus_rows(rows: DataFrame, others: DataFrame, chunk: int = 100_000) -> DataFrame:
+    """Each row as many times as it occurs more often than in ``others``.
+
+    ``exceptAll`` would make all copies of a row in one task. Here they are shared out in chunks.
+    """
+    copies, first = F.col("_copies"), F.col("_first")
+    return (
+        rows.withColumn("_copies", F.lit(1))
+        .unionByName(others.withColumn("_copies", F.lit(-1)))
+        .groupBy(*rows.columns)
+        .agg(F.sum(copies).alias("_copies"))
+        .filter(copies > 0)
+        .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(chunk))))
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns, first)
+        .withColumn("_copy", F.explode(F.sequence(first, F.least(first + chunk - 1, copies))))
+        .select(*rows.columns)
+    )

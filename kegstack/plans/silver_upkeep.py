@@ -1,12 +1,13 @@
 """Keeping silver up between full rebuilds: appending snapshots and merging small files.
 
-The rows here are the curated fields and ``snapshot_at``.
+The rows here are the curated fields and ``snapshot_at``. To use both jobs on one table, keep it as
+a ``VersionedTable`` and append to the path of its current version.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kegstack.operators.joins import join_null_safe
+from kegstack.operators.joins import join_null_safe, surplus_rows
 from kegstack.sources import files
 from kegstack.sources.scratch import staged_lookup
 from kegstack.sources.silver import DATED_SILVER_SCHEMA, partition_layout, read_silver, write_silver
@@ -45,8 +46,8 @@ def append_snapshots(rows: DataFrame, path: str, location: str = "city") -> bool
     missing = rows.join(pending, "snapshot_at", "semi")
     if not _ledger(spark, started).join(pending, "snapshot_at", "semi").isEmpty():
         stored = read_silver(spark, path, location, DATED_SILVER_SCHEMA)
-        written = stored.join(pending, "snapshot_at", "semi").select(*missing.columns)
-        missing = missing.withColumn(location, F.nullif(location, F.lit(""))).exceptAll(written)
+        as_stored = missing.withColumn(location, F.nullif(location, F.lit("")))
+        missing = surplus_rows(as_stored, stored.join(pending, "snapshot_at", "semi"))
 
     pending.write.mode("append").parquet(started)
     write_silver(missing.select(*rows.columns), path, location, mode="append")

@@ -62,7 +62,6 @@ def read_silver(
 
     The schema is always declared: left to inference, the city ``0123`` would become 123.
     """
-    files.check_locale(spark, path)
     return _location_last(read_parquet(spark, path, schema), location)
 
 

@@ -19,6 +19,7 @@ from kegstack.operators.raw_records import extract_records
 from kegstack.operators.snapshots import current_records
 from kegstack.session import session_options
 from kegstack.settings import DEFAULT_CURATION, Curation
+from kegstack.sources import files
 from kegstack.sources.gold import gold_schema
 from kegstack.sources.silver import REBALANCE_OPTIONS, SILVER_SCHEMA, grouped_by_location
 from kegstack.sources.versions import VersionedTable
@@ -57,6 +58,7 @@ def append_to_silver(
     lines: DataFrame, target: StreamTarget, curation: Curation = DEFAULT_CURATION
 ) -> StreamingQuery:
     """Add the records of a stream of snapshot lines to silver, partitioned by location."""
+    files.check_locale(lines.sparkSession, target.output)
     rows = curate(extract_records(lines, curation.field_sources), standardise=curation.standardise)
     writer = (
         grouped_by_location(rows, curation.location)

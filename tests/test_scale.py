@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kegstack.operators import counts, history, monitoring
 from kegstack.operators.cleaning import curate, with_city
 from kegstack.operators.estimates import stratified_sample
-from kegstack.operators.joins import with_group_aggregates
+from kegstack.operators.joins import surplus_rows, with_group_aggregates
 from kegstack.operators.raw_records import extract_records
 from kegstack.operators.schema_discovery import infer_field_types
 from kegstack.operators.snapshots import current_records
@@ -18,7 +18,7 @@ from kegstack.session import session_options
 from kegstack.sources import scratch
 from kegstack.sources.silver import read_silver, write_silver
 from kegstack.sources.tables import read_table
-from tests.comparing import plan_of
+from tests.comparing import assert_rows, plan_of
 
 # Makes a few megabytes behave like a table that is too large to broadcast and has a hot key.
 LARGE_DATA_OPTIONS = {
@@ -102,6 +102,22 @@ def test_a_hot_key_is_split_where_nothing_can_be_broadcast(
         assert "skew=true" in plan_of(result)
 
 
+def test_the_copies_of_a_hot_row_are_made_by_several_tasks(spark):
+    rows = spark.range(3_000).selectExpr("if(id % 3 = 0, NULL, id % 500) AS value")
+    others = spark.range(700).selectExpr("if(id % 100 = 0, NULL, id % 50) AS value")
+    surplus = surplus_rows(rows, others, chunk=64)
+
+    assert_rows(surplus, rows.exceptAll(others).collect())
+    placed = surplus.withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in placed if row.value is None}) > 1
+
+
+def test_a_cut_off_string_full_of_quotes_is_passed_quickly(make_table):
+    # The broken line is made up for the test. Searched from every quote, it would take hours.
+    line = {"line_id": 1, "file_name": "a", "line_text": '{"name":"' + '\\"' * 1_000_000}
+    assert infer_field_types(make_table("bronze_lines", [line])).isEmpty()
+
+
 def test_a_lookup_is_broadcast_only_within_the_size_limit(spark, monkeypatch):
     def is_broadcast(size: int) -> bool:
         lookup = scratch.staged_lookup(spark.range(size, numPartitions=1), "lookup")

@@ -171,6 +171,17 @@ def test_compaction_keeps_the_rows_and_the_old_files(spark, skewed_rows, layers)
     assert stored_files(daily.path) == old_files
 
 
+def test_appending_goes_on_after_a_compaction(spark, make_silver, layers):
+    table = VersionedTable(spark, layers.silver, DATED_SILVER_SCHEMA)
+    table.publish_with(lambda path: write_silver(make_silver((0, "A")), path), "first")
+    append_snapshots(make_silver((1, "A")), table.find().path)
+    compact(table)
+    append_snapshots(make_silver((1, "A"), (2, "A")), table.find().path)
+
+    assert_rows(stored_runs(spark, table.find().path), [(0, "A"), (1, "A"), (2, "A")])
+    assert file_counts(table.read()) == {"A": 2}
+
+
 def test_the_city_layout_report(spark, data_dir):
     report = queries.silver_by_city(spark, data_dir)
     assert_matches_sql(report.drop("file_count"), queries.CITY_PARTITION_ROWS_SQL, data_dir)
