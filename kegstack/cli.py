@@ -10,6 +10,7 @@ from kegstack.plans import alerting
 from kegstack.plans.archive import archive_bronze
 from kegstack.plans.landing import land_responses
 from kegstack.plans.quarantine import quarantine_lines
+from kegstack.plans.resumable import ResumableRun
 from kegstack.plans.steps import QualityError, require_passed, step
 from kegstack.plans.transform import read_bronze, run_from_responses, run_transform
 from kegstack.queries import catalogue
@@ -17,6 +18,7 @@ from kegstack.session import open_session
 from kegstack.settings import RunSettings, load_settings
 from kegstack.sources.bronze import read_lines, stream_lines
 from kegstack.sources.tables import SCHEMAS, read_parquet, read_table
+from kegstack.sources.versions import checked_label
 from kegstack.streaming.jobs import StreamTarget, append_to_silver
 
 log = logging.getLogger(__name__)
@@ -52,6 +54,12 @@ def transform(settings: RunSettings) -> None:
     run_transform(settings)
 
 
+def publish(settings: RunSettings, run_id: str) -> None:
+    """Build silver and gold as new versions. Started again, it does only what is left."""
+    written = ResumableRun(_session(settings), settings, run_id).run()
+    log.info("run %s published: %s", run_id, ", ".join(written) or "nothing new")
+
+
 def check(settings: RunSettings) -> None:
     """Check that no stored layer is empty and that the layers agree."""
     report = alerting.alert_on_failed_checks(read_bronze(_session(settings), settings), settings)
@@ -123,6 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     for landing in (run, land):
         add(landing).add_argument("--responses", required=True, help="the fetch log, as Parquet")
     add(transform)
+    add(publish).add_argument("--run-id", required=True, type=checked_label, help="names the run")
     add(check)
     add(monitor).add_argument("--tables", required=True, help="the folder of the input tables")
     add(archive).add_argument("--output", required=True, help="where to write the archive")

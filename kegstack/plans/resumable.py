@@ -1,77 +1,89 @@
 """A run that can be started again after a stop, and then does only what is left."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kegstack.operators.cleaning import curate
-from kegstack.operators.counts import count_by_type
 from kegstack.operators.quality import totals_by_type
-from kegstack.operators.raw_records import extract_records
 from kegstack.plans.steps import step
-from kegstack.settings import Layers
+from kegstack.plans.transform import build_gold, read_bronze, run_silver
+from kegstack.session import apply_storage_options
+from kegstack.settings import RunSettings
 from kegstack.sources import bronze, files
 from kegstack.sources.gold import gold_schema
-from kegstack.sources.silver import SILVER_SCHEMA, write_silver
-from kegstack.sources.versions import VersionedTable
+from kegstack.sources.silver import SILVER_SCHEMA
+from kegstack.sources.versions import VersionedTable, checked_label
 
 
 class ResumableRun:
-    """The run ``run_id`` over the given layers.
+    """The run ``run_id`` with the given settings.
 
-    Silver and gold are versioned tables whose versions carry the run id. A layer counts as
-    finished only by its marker, so whatever a stopped attempt left behind is never read, and the
-    layers of the previous run stay readable until this one has replaced them.
+    Silver and gold are versioned tables whose versions carry the run id, so the save mode plays
+    no part. A layer counts as finished only by its marker. Whatever a stopped attempt left behind
+    is never read, and the previous run's layers stay current until this one has published its own.
     """
 
-    def __init__(self, spark: SparkSession, layers: Layers, run_id: str):
+    def __init__(self, spark: SparkSession, settings: RunSettings, run_id: str):
+        apply_storage_options(spark, settings.storage_options)
+        layers = settings.layers
         self.spark = spark
-        self.layers = layers
-        self.run_id = run_id
+        self.settings = settings
+        self.run_id = checked_label(run_id)
         self.silver = VersionedTable(spark, layers.silver, SILVER_SCHEMA)
-        self.gold = VersionedTable(spark, layers.gold, gold_schema())
+        self.gold = VersionedTable(spark, layers.gold, gold_schema(settings.curation.location))
         self._landed_marker = files.join(layers.bronze, f"_landed_{run_id}")
 
-    def run(self, records: DataFrame) -> list[str]:
-        """Write the unfinished layers in order, and return their names."""
-        writers = {
-            "bronze": lambda: self.write_bronze(records),
-            "silver": self.write_silver,
-            "gold": self.write_gold,
-        }
-        unfinished = self.unfinished_layers()
-        for layer in unfinished:
-            with step(self.spark, layer, self.layers.alerts):
-                writers[layer]()
-        return unfinished
-
-    def unfinished_layers(self) -> list[str]:
-        """The layers that this run has yet to write."""
-        is_finished = {
-            "bronze": files.exists(self.spark, self._landed_marker),
-            "silver": self.silver.find(label=self.run_id) is not None,
-            "gold": self.gold.find(label=self.run_id) is not None,
-        }
-        return [layer for layer, finished in is_finished.items() if not finished]
+    def run(self, records: DataFrame | None = None) -> list[str]:
+        """Write the unfinished layers in order, and return their names.
+
+        Without ``records`` to land, the run starts from the snapshots that bronze already has.
+        """
+        written = []
+        if records is not None and not self._has_landed():
+            self.write_bronze(records)
+            written.append("bronze")
+        if self.silver.find(label=self.run_id) is None:
+            self.silver.publish_with(self.write_silver, self.run_id)
+            written.append("silver")
+        if self.gold.find(label=self.run_id) is None:
+            self.gold.publish_with(self.write_gold, self.run_id)
+            written.append("gold")
+        return written
 
     def write_bronze(self, records: DataFrame) -> None:
         """Land the records as one snapshot per ``snapshot_at``, keeping those already landed."""
-        bronze.add_records(records, self.layers.bronze, F.col("snapshot_at"))
-        files.touch(self.spark, self._landed_marker)
+        layers = self.settings.layers
+        with step(self.spark, "landing", layers.alerts):
+            bronze.add_records(records, layers.bronze, F.col("snapshot_at"))
+            files.touch(self.spark, self._landed_marker)
 
-    def write_silver(self) -> None:
-        """Publish silver from all bronze snapshots."""
-        rows = curate(self._bronze_records())
-        self.silver.publish_with(lambda path: write_silver(rows, path), self.run_id)
+    def write_silver(self, path: str) -> None:
+        """Write silver from all bronze snapshots."""
+        run_silver(self._settings_at(silver=path), self.spark, missing_ok=self._has_landed())
 
-    def write_gold(self) -> None:
-        """Publish gold from stored silver, in which a null city can only be an empty one."""
-        rows = self.silver.read(label=self.run_id).fillna({"city": ""})
-        self.gold.publish(count_by_type(rows), self.run_id)
+    def write_gold(self, path: str) -> None:
+        """Write gold from this run's stored silver, unless that cannot tell all groups apart."""
+        curation = self.settings.curation
+        if curation.location == "city":
+            # Null cities were dropped, so one that reads back as null was empty.
+            rows = self.silver.read(label=self.run_id).fillna({"city": ""})
+        else:
+            rows = curate(self._bronze_records(), standardise=curation.standardise)
+        silver = self.silver.find(label=self.run_id)
+        build_gold(rows, self._settings_at(silver=silver.path, gold=path))
 
     def totals(self) -> DataFrame:
         """The rows of each type in each stored layer of the finished run."""
         silver, gold = self.silver.read(label=self.run_id), self.gold.read(label=self.run_id)
         return totals_by_type(self._bronze_records(), silver, gold)
 
+    def _has_landed(self) -> bool:
+        return files.exists(self.spark, self._landed_marker)
+
     def _bronze_records(self) -> DataFrame:
-        return extract_records(bronze.read_lines(self.spark, self.layers.bronze, missing_ok=True))
+        return read_bronze(self.spark, self.settings, missing_ok=self._has_landed())
+
+    def _settings_at(self, **locations: str) -> RunSettings:
+        return replace(self.settings, layers=replace(self.settings.layers, **locations))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kegstack.operators.joins import join_null_safe, surplus_rows
+from kegstack.plans.steps import QualityError
 from kegstack.sources import files
 from kegstack.sources.scratch import staged_lookup
 from kegstack.sources.silver import DATED_SILVER_SCHEMA, partition_layout, read_silver, write_silver
@@ -83,8 +84,8 @@ def compact(
     """Publish the rows of versioned silver again, in files of about ``target_bytes``.
 
     A large partition is split over as many tasks as it gets files, and none gets more files than
-    it had. The old version stays whole, and current until the new one is complete. Returns the
-    layout from before.
+    it had. The old version stays whole, and current until the new one is complete and its rows
+    are counted. Returns the layout from before.
     """
     silver = table.read()
     before = staged_lookup(partition_layout(silver, location), "layout")
@@ -92,7 +93,7 @@ def compact(
     by_rows = F.least(F.col("row_count") / _MOST_ROWS_PER_FILE, size / _LEAST_FILE_BYTES)
     file_count = F.least("file_count", F.ceil(F.greatest(size / target_bytes, by_rows)))
     lot = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    total_bytes = before.agg(F.sum("byte_count")).first()[0] or 0
+    total_bytes, total_rows = before.agg(F.sum(size), F.sum("row_count")).fillna(0).first()
     tasks = max(table.spark.sparkContext.defaultParallelism, total_bytes // target_bytes)
     regrouped = (
         join_null_safe(silver.withColumn("lot", lot), before, [location])
@@ -100,7 +101,13 @@ def compact(
         .repartition(tasks, location, "file_no")
         .drop("file_no")
     )
-    table.publish_with(regrouped.write.partitionBy(location).parquet, "compacted")
+
+    def write(path: str) -> None:
+        regrouped.write.partitionBy(location).parquet(path)
+        if read_silver(table.spark, path, location, table.schema).count() != total_rows:
+            raise QualityError(["compaction_keeps_rows"])
+
+    table.publish_with(write, "compacted")
     return before
 
 

@@ -1,5 +1,7 @@
 """The scheduled run: bronze, then silver, then gold. A layer is finished before the next starts."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kegstack.operators.cleaning import curate
@@ -51,7 +53,10 @@ def run_silver(
     """Like ``run_transform``, but stop after silver."""
     spark = _session_for(settings, spark)
     _refuse_existing(spark, settings, settings.layers.silver)
-    _build_silver(read_bronze(spark, settings, missing_ok), settings)
+    records = read_bronze(spark, settings, missing_ok)
+    # Only the gates read the records more than once.
+    with cached(records) if settings.gated else nullcontext():
+        build_silver(records, settings)
 
 
 def read_bronze(spark: SparkSession, settings: RunSettings, missing_ok: bool = False) -> DataFrame:
@@ -65,10 +70,29 @@ def read_bronze(spark: SparkSession, settings: RunSettings, missing_ok: bool = F
 
 def build_layers(records: DataFrame, settings: RunSettings) -> None:
     """Write silver and gold from bronze records that are already split into columns."""
-    spark, layers, location = records.sparkSession, settings.layers, settings.curation.location
-    _refuse_existing(spark, settings, layers.silver, layers.gold)
-    # Gold counts the rows as they were before storing, when an empty location was still empty.
-    rows = _build_silver(records, settings)
+    _refuse_existing(records.sparkSession, settings, settings.layers.silver, settings.layers.gold)
+    rows = build_silver(records, settings)
+    build_gold(rows, settings)
+
+
+def build_silver(records: DataFrame, settings: RunSettings) -> DataFrame:
+    """Write silver. Returns its rows as they were before storing, with empty locations intact."""
+    spark, layers = records.sparkSession, settings.layers
+    rows = curate(records, standardise=settings.curation.standardise)
+    with step(spark, "silver", layers.alerts):
+        if settings.gated:
+            # Checked ahead of the write, so that a run without rows cannot replace good data.
+            report = layer_report(records, rows)
+            require_passed(report.filter(report["check_name"].endswith("_not_empty")))
+        write_silver(rows, layers.silver, settings.curation.location, settings.mode)
+        if settings.gated:
+            require_passed(layer_report(rows, read_silver(spark, layers.silver)))
+    return rows
+
+
+def build_gold(rows: DataFrame, settings: RunSettings) -> None:
+    """Write gold from the rows of silver."""
+    spark, layers, location = rows.sparkSession, settings.layers, settings.curation.location
     with step(spark, "gold", layers.alerts):
         write_gold(count_by_type(rows, location), layers.gold, settings.mode)
         if settings.gated:
@@ -88,17 +112,3 @@ def _refuse_existing(spark: SparkSession, settings: RunSettings, *outputs: str)
         for path in outputs:
             if settings.mode == "errorifexists" and files.exists(spark, path):
                 raise FileExistsError(f"{path} exists; the mode 'overwrite' would replace it")
-
-
-def _build_silver(records: DataFrame, settings: RunSettings) -> DataFrame:
-    spark, layers = records.sparkSession, settings.layers
-    rows = curate(records, standardise=settings.curation.standardise)
-    with step(spark, "silver", layers.alerts):
-        if settings.gated:
-            # Checked ahead of the write, so that a run without rows cannot replace good data.
-            report = layer_report(records, rows)
-            require_passed(report.filter(report["check_name"].endswith("_not_empty")))
-        write_silver(rows, layers.silver, settings.curation.location, settings.mode)
-        if settings.gated:
-            require_passed(layer_report(rows, read_silver(spark, layers.silver)))
-    return rows

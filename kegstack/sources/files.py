@@ -9,8 +9,6 @@ from pyspark.sql import SparkSession
 
 log = logging.getLogger(__name__)
 
-SUCCESS_MARKER = "_SUCCESS"
-
 
 def join(folder: str, *names: str) -> str:
     """The path of an entry below a folder."""

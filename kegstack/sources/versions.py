@@ -1,8 +1,8 @@
 """Parquet tables that change by whole, numbered versions.
 
-Every attempt to publish writes a folder of its own, and the folder counts only once Spark has
-put its success marker there. Readers therefore never see half a run, a failed attempt harms
-nothing, and no file is renamed or removed. There must be one writer at a time.
+Every attempt to publish writes a folder of its own, and the folder counts only once a marker has
+been put there. Readers therefore never see half a run, a failed attempt harms nothing, and no file
+is renamed or removed. There must be one writer at a time.
 """
 
 import re
@@ -12,13 +12,19 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kegstack.session import session_options
 from kegstack.sources import files
 from kegstack.sources.tables import read_parquet
 
 _LABEL = re.compile(r"[A-Za-z0-9_.-]+")
 _FOLDER = re.compile(rf"v(?P<number>\d+)-(?P<label>{_LABEL.pattern})-[0-9a-f]{{8}}")
-_WRITE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_MARKER = "_PUBLISHED"
+
+
+def checked_label(label: str) -> str:
+    """The label, if it is fit to be part of a folder name."""
+    if not _LABEL.fullmatch(label):
+        raise ValueError(f"a label may hold letters, digits, '_', '.' and '-', not {label!r}")
+    return label
 
 
 @dataclass(frozen=True, order=True)
@@ -42,8 +48,7 @@ class VersionedTable:
         """The newest complete version, of those with the number or label if one is given."""
         for version in sorted(self._attempts(), reverse=True):
             is_wanted = number in (None, version.number) and label in (None, version.label)
-            marker = files.join(version.path, files.SUCCESS_MARKER)
-            if is_wanted and files.exists(self.spark, marker):
+            if is_wanted and files.exists(self.spark, files.join(version.path, _MARKER)):
                 return version
         return None
 
@@ -61,10 +66,13 @@ class VersionedTable:
     def publish_with(
         self, write: Callable[[str], None], label: str, number: int | None = None
     ) -> Version:
-        """Make the next version by calling ``write``, which runs one Spark write to a path."""
+        """Make the next version by calling ``write`` with its path.
+
+        ``write`` may also check what it wrote: if it raises an error, nothing is published.
+        """
         version = self.next_attempt(label, number)
-        with session_options(self.spark, _WRITE_MARKER):
-            write(version.path)
+        write(version.path)
+        files.touch(self.spark, files.join(version.path, _MARKER))
         return version
 
     def next_attempt(self, label: str, number: int | None = None) -> Version:
@@ -72,11 +80,9 @@ class VersionedTable:
 
         A writer that keeps count itself passes the ``number`` and saves listing the versions.
         """
-        if not _LABEL.fullmatch(label):
-            raise ValueError(f"a label may hold letters, digits, '_', '.' and '-', not {label!r}")
         if number is None:
             number = last.number + 1 if (last := self.find()) else 1
-        folder = f"v{number:06d}-{label}-{uuid4().hex[:8]}"
+        folder = f"v{number:06d}-{checked_label(label)}-{uuid4().hex[:8]}"
         return Version(number, label, files.join(self.root, folder))
 
     def _attempts(self) -> Iterator[Version]:

@@ -49,6 +49,16 @@ def test_faults_give_an_exit_code_and_a_message(make_responses, layers, settings
     assert "'overwrite' would replace it" in caplog.text
 
 
+def test_publishing_makes_one_version_per_run_id(layers, settings_file):
+    command = ["publish", settings_file(), "--run-id"]
+    assert main([*command, "before-any-snapshot"]) == 1
+
+    put_snapshot(layers.bronze, "1", [{"city": "Elm"}])
+    assert [main([*command, day]) for day in ("monday", "monday", "tuesday")] == [0, 0, 0]
+    versions = sorted(path.name.rpartition("-")[0] for path in Path(layers.gold).iterdir())
+    assert versions == ["v000001-monday", "v000002-tuesday"]
+
+
 def test_only_a_strict_quarantine_fails_on_a_bad_line(spark, layers, settings_file, tmp_path):
     put_file(layers.bronze, snapshot_name("1"), "{}\n[7]")
     command = ["quarantine", settings_file(), "--output"]

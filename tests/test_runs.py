@@ -5,12 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from kegstack.plans import gated, resumable, transform
+from kegstack.plans import gated, transform
 from kegstack.plans.gated import RUN_SILVER_SCHEMA, run_behind_gates
 from kegstack.plans.resumable import ResumableRun
 from kegstack.plans.steps import QualityError, step
 from kegstack.plans.transform import run_from_responses, run_silver, run_transform
-from kegstack.session import session_options
 from kegstack.settings import Curation, Layers, RunSettings
 from kegstack.sources.alerts import read_alerts
 from kegstack.sources.gold import read_gold
@@ -161,25 +160,39 @@ def test_the_gates_check_stored_silver_before_gold(spark, layers, monkeypatch):
 
 
 def test_a_restart_does_only_what_is_left(spark, make_records, layers, monkeypatch):
-    def stop_during_the_commit(rows, path):
-        no_marker = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-        with session_options(spark, no_marker):
-            losing_a_row(rows, path)
+    def stop_during_the_commit(*arguments):
+        losing_a_row(*arguments)
         raise OSError("the storage went away")
 
-    cities = ["A", "A", "", None]
+    settings, cities = RunSettings(layers), ["A", "A", "", None]
     records = make_records([{"snapshot_at": run, "city": city} for run, city in zip(RUNS, cities)])
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(resumable, "write_silver", stop_during_the_commit)
-        ResumableRun(spark, layers, "monday").run(records)
+        patch.setattr(transform, "write_silver", stop_during_the_commit)
+        ResumableRun(spark, settings, "monday").run(records)
     landed = stored_files(layers.bronze)
 
-    assert ResumableRun(spark, layers, "monday").run(records) == ["silver", "gold"]
+    assert ResumableRun(spark, settings, "monday").run(records) == ["silver", "gold"]
     assert stored_files(layers.bronze) == landed
 
-    finished, lake = ResumableRun(spark, layers, "monday"), Path(layers.gold).parent
+    finished, lake = ResumableRun(spark, settings, "monday"), Path(layers.gold).parent
     before = stored_files(lake)
     assert finished.run(records) == []
     assert stored_files(lake) == before
     assert_rows(finished.gold.read(), [(None, "A", 2), (None, "", 1)])
     assert_rows(finished.totals(), [(None, 4, 3, 3)])
+
+
+def test_silver_that_fails_its_gate_is_never_published(spark, layers, monkeypatch):
+    settings = RunSettings(layers, Curation(location="state"), gated=True)
+    put_snapshot(layers.bronze, "1", [{"city": "A", "state": ""}])
+    ResumableRun(spark, settings, "monday").run()
+    put_snapshot(layers.bronze, "2", [{"city": "A"}])
+    tuesday = ResumableRun(spark, settings, "tuesday")
+
+    with monkeypatch.context() as patch, pytest.raises(QualityError):
+        patch.setattr(transform, "write_silver", losing_a_row)
+        tuesday.run()
+    assert tuesday.silver.find().label == tuesday.gold.find().label == "monday"
+
+    assert tuesday.run() == ["silver", "gold"]
+    assert_rows(tuesday.gold.read(), [(None, "", 1), (None, None, 1)])
