@@ -1,9 +1,9 @@
 """Strict parsing of JSON text into records.
 
-Left to itself, Spark accepts single quotes and ``NaN``, ignores whatever follows the first value
-and salvages the readable part of a broken one. Bronze needs a plain yes or no for each text. So
-the text is parsed inside an envelope, an object with one key before the text and one after it.
-Exactly these two keys come out only if the text is a single value, well formed from end to end.
+Left to itself, Spark accepts single quotes and ignores whatever follows the first value, such as a
+second record on the same line. Bronze needs a plain yes or no for each text. So the text is parsed
+inside an envelope, an object with one key before the text and one after it. Exactly these two keys
+come out only if the text is a single value, well formed from end to end.
 """
 
 from uuid import uuid4
@@ -91,6 +91,17 @@ def unmarked_json(value: Column) -> Column:
     return F.regexp_replace(value, f'"{_MARK}{_REST_OF_STRING}', '"$1')
 
 
+def last_of_each_field(record: Column) -> Column:
+    """A record parsed as a map, in which a field that was sent twice keeps only its last value."""
+    names = F.map_keys(record)
+
+    def is_last(entry: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"])
+
+    once = F.map_from_entries(F.filter(F.map_entries(record), is_last))
+    return F.when(F.size(F.array_distinct(names)) < F.size(names), once).otherwise(record)
+
+
 def json_kind(value: Column) -> Column:
     """The JSON kind of a value parsed from marked JSON; null for a JSON null."""
     return (

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from kegstack.fields import CURATED_FIELDS, text_schema
 from kegstack.functions.json_text import (
     json_kind,
+    last_of_each_field,
     parse_records,
     record_count,
     unmarked,
@@ -37,7 +38,7 @@ def infer_field_types(lines: DataFrame) -> DataFrame:
 
     Numbers widen from bigint over decimal to double. Any other mix, or no value, gives string.
     """
-    return _field_census(lines).select("field_name", "inferred_type", "value_count")
+    return _field_census(_field_values(lines)).select("field_name", "inferred_type", "value_count")
 
 
 def infer_record_schema(lines: DataFrame, text_fields: Sequence[str] = ()) -> T.StructType:
@@ -46,7 +47,9 @@ def infer_record_schema(lines: DataFrame, text_fields: Sequence[str] = ()) -> T.
     The ``text_fields`` come first and are text whatever their values. Spark's own inference will
     not do for an archive: it drops empty objects and overlooks empty strings among numbers.
     """
-    census = _field_census(lines).orderBy("field_name").take(MAX_COLUMNS + 1)
+    # A parser converts both values of a field that was sent twice, so both must fit.
+    values = _field_values(lines, keep_overridden=True)
+    census = _field_census(values).orderBy("field_name").take(MAX_COLUMNS + 1)
     if len(census) > MAX_COLUMNS:
         raise ValueError(f"the records have more than {MAX_COLUMNS} different fields")
     schema = text_schema(text_fields)
@@ -110,17 +113,19 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     )
 
 
-def _field_values(lines: DataFrame) -> DataFrame:
+def _field_values(lines: DataFrame, keep_overridden: bool = False) -> DataFrame:
     """One row per field of every record; a record without fields gives a null ``field``."""
     records = parse_records(F.col("marked"), T.MapType(T.StringType(), T.StringType()))
+    record = F.col("record")
+    fields = F.explode_outer(record if keep_overridden else last_of_each_field(record))
     return (
         lines.select("file_name", with_marked_strings(F.col("line_text")).alias("marked"))
         .select("file_name", F.explode(records).alias("record"))
-        .select("file_name", F.explode_outer("record").alias("field", "value"))
+        .select("file_name", fields.alias("field", "value"))
     )
 
 
-def _field_census(lines: DataFrame) -> DataFrame:
+def _field_census(values: DataFrame) -> DataFrame:
     value, types = F.col("value"), F.col("types")
     is_nested = F.col("value_type").isin("array", "struct")
     all_parsed = F.count("nested") == F.count("value")
@@ -136,8 +141,7 @@ def _field_census(lines: DataFrame) -> DataFrame:
         .otherwise("string")
     )
     return (
-        _field_values(lines)
-        .filter(F.col("field").isNotNull())
+        values.filter(F.col("field").isNotNull())
         .withColumn("value_type", _value_type(value))
         .withColumn("nested", F.when(is_nested, F.try_parse_json(unmarked_json(value))))
         .groupBy("field", "value_type")

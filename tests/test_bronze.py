@@ -148,6 +148,15 @@ def test_numbers_widen_as_far_as_their_literals_need(spark, layers):
     assert_rows(schema_discovery.infer_field_types(read_lines(spark, layers.bronze)), expected)
 
 
+def test_of_a_field_sent_twice_the_last_value_counts(spark, layers):
+    put_file(layers.bronze, snapshot_name("1"), '{"city":"A","n":"x","city":"B","n":1}')
+    inferred = schema_discovery.infer_field_types(read_lines(spark, layers.bronze))
+    assert_rows(inferred, [("city", "string", 1), ("n", "bigint", 1)])
+    assert landed_cities(spark, layers.bronze) == ["B"]
+    archive = archive_bronze(spark, layers.bronze, layers.silver)
+    assert_rows(archive.select("city", archive["n"].cast("string")), [("B", "1")])
+
+
 def test_the_archive_loses_no_field_however_the_shapes_clash(spark, layers, tmp_path):
     chance = random.Random(0)
     scalars = [None, True, 0, 1.0, -0.25, 1e300, 1e-30, 2**63, 10**40, "", "7", "NaN", '"\\']
