@@ -16,7 +16,8 @@ from tests.awkward_tables import RUNS, awkward_tables, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     options = {
-        "spark.master": "local[8]",
+        "spark.master": "local[*]",
+        "spark.default.parallelism": "8",
         "spark.driver.memory": "4g",
         # The tests run thousands of tiny jobs, for which compiling costs more than computing.
         "spark.driver.extraJavaOptions": (
