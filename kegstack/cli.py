@@ -61,7 +61,7 @@ def publish(settings: RunSettings, run_id: str) -> None:
 
 
 def check(settings: RunSettings) -> None:
-    """Check that no stored layer is empty and that the layers agree."""
+    """After 'run' or 'transform', check that no layer is empty and that the layers agree."""
     report = alerting.alert_on_failed_checks(read_bronze(_session(settings), settings), settings)
     report.show(truncate=False)
     require_passed(report)

@@ -1,6 +1,7 @@
 """The streaming jobs between their batches: late rows, decreases, crashes and restarts."""
 
 import os
+from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
 from uuid import uuid4
@@ -62,6 +63,21 @@ def test_each_snapshot_reaches_silver_once(spark, make_table, layers, target):
     assert read_locations(spark, target.output, ["A"]).count() == 2
 
 
+def test_with_an_interval_the_job_keeps_watching(spark, layers, target):
+    lines = stream_lines(spark, layers.bronze)
+    query = jobs.append_to_silver(lines, replace(target, interval="200 milliseconds"))
+    try:
+        for count, stamp in enumerate("12", 1):
+            unfinished = put_file(layers.bronze, f"{snapshot_name(stamp)}.tmp", '{"city":"A"}')
+            unfinished.rename(unfinished.with_suffix(""))
+            # The first call may return on a look that began before the file was there.
+            for _ in range(2):
+                query.processAllAvailable()
+            assert read_silver(spark, target.output).count() == count
+    finally:
+        query.stop()
+
+
 def test_a_hot_city_in_the_stream_is_written_by_several_tasks(spark, layers, target):
     for stamp in "1234":
         put_snapshot(layers.bronze, stamp, [{"name": uuid4().hex, "city": "A"} for _ in range(999)])
