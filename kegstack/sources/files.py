@@ -3,6 +3,8 @@
 import logging
 import os
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -20,6 +22,12 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with the scheme of the file system that Spark would use for it."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _resolve(spark, path)
@@ -71,6 +79,18 @@ def make_transient_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """A folder with a new, unique name. It alone is removed at the end of the block."""
+    folder = make_transient_folder(spark, parent, prefix)
+    try:
+        yield folder
+    finally:
+        file_system, location = _resolve(spark, folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
 def check_locale(spark: SparkSession, folder: str) -> None:
     """Warn if names in a local folder are at risk, and fail if some would be passed over.
 

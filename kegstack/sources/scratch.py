@@ -5,16 +5,23 @@ tells the planner their true size. The folders made here go when the application
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from kegstack.session import SKEW_OPTIONS, session_options
 from kegstack.sources import files
 
-BROADCAST_LIMIT_BYTES = 8 << 20
+BROADCAST_LIMIT_BYTES = 32 << 20
+
+Stage = Callable[[DataFrame], DataFrame]
+
+# Once a step's result is stored, nothing reads its shuffle files again.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -29,21 +36,43 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 def staged(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once and return them as a stored table."""
-    return _read_like(rows, _write(rows, purpose))
+    return _store(rows, scratch_folder(rows.sparkSession, purpose))
 
 
 def staged_lookup(rows: DataFrame, purpose: str) -> DataFrame:
     """Stage the side of a join that has few rows per key, while the other may have hot keys.
 
-    It is broadcast if its stored size is within the limit. Beyond that the join shuffles two
+    It is broadcast if its size in memory is within the limit. Beyond that the join shuffles two
     plain scans, which is the shape in which adaptive execution can split a hot key.
     """
-    path = _write(rows, purpose)
-    table = _read_like(rows, path)
-    is_small = files.size_in_bytes(rows.sparkSession, path) <= BROADCAST_LIMIT_BYTES
+    path = scratch_folder(rows.sparkSession, purpose)
+    table = _store(rows, path)
+    is_small = (
+        files.size_in_bytes(rows.sparkSession, path) <= BROADCAST_LIMIT_BYTES
+        and size_in_memory(table) <= BROADCAST_LIMIT_BYTES
+    )
     return F.broadcast(table) if is_small else table
 
 
+def size_in_memory(rows: DataFrame) -> int:
+    """The bytes that the rows take uncompressed: a word for each value, plus all text."""
+    return rows.select(F.sum(_value_bytes(F.struct("*"), rows.schema))).first()[0] or 0
+
+
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Stage]:
+    """A way to stage large tables that are needed only during a block, and go at its end.
+
+    A result that outlives the block must be passed to ``staged`` inside it.
+    """
+    numbers = count()
+    with (
+        files.temporary_folder(spark, _scratch_root(spark), f"kegstack-{purpose}") as folder,
+        session_options(spark, _FREE_SHUFFLES),
+    ):
+        yield lambda rows: _store(rows, files.join(folder, str(next(numbers))))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors during a block. Lost parts are computed again."""
@@ -54,15 +83,27 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _write(rows: DataFrame, purpose: str) -> str:
-    path = scratch_folder(rows.sparkSession, purpose)
+def _store(rows: DataFrame, path: str) -> DataFrame:
     with session_options(rows.sparkSession, SKEW_OPTIONS):
         rows.write.mode("append").parquet(path)
-    return path
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _read_like(rows: DataFrame, path: str) -> DataFrame:
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    def total(items: Column, item_kind: DataType) -> Column:
+        return F.aggregate(items, zero, lambda so_far, item: so_far + _value_bytes(item, item_kind))
+
+    content = zero = F.lit(0).cast("bigint")
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum((_value_bytes(value[field.name], field.dataType) for field in kind), zero)
+    elif isinstance(kind, ArrayType):
+        content = total(value, kind.elementType)
+    elif isinstance(kind, MapType):
+        keys, values = F.map_keys(value), F.map_values(value)
+        content = total(keys, kind.keyType) + total(values, kind.valueType)
+    return F.coalesce(content, zero) + 8
 
 
 def _scratch_root(spark: SparkSession) -> str:
