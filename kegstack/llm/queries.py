@@ -1,6 +1,10 @@
-"""Named corpus queries: each applies one operator to a whole table, with production settings."""
+"""Named corpus queries: each applies one operator to a whole table, with production settings.
+
+The ``*_SQL`` constants restate them in DuckDB's dialect, for the tests.
+"""
 
 from datetime import UTC, datetime
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +49,30 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_CONTAMINATION_SQL = rf"""
+WITH texts AS (
+    SELECT doc_id, item_id::VARCHAR AS item, is_item, regexp_extract_all(
+        translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT doc_id, text, false AS is_item FROM documents
+          UNION ALL BY NAME SELECT item_id, text, true AS is_item FROM benchmark)),
+runs AS (
+    SELECT doc_id, item, is_item, size, unnest(range(1, len(words) - size + 2)) AS place,
+           unnest(list_transform(range(1, len(words) - size + 2),
+                  lambda n: array_to_string(words[n : n + size - 1], ' '))) AS run
+    FROM texts JOIN (SELECT DISTINCT least(len(words), 10) AS size FROM texts WHERE is_item)
+    ON size > 0 AND (NOT is_item OR size = least(len(words), 10))),
+hits AS (
+    SELECT own.doc_id, asked.item, unnest(range(own.place, own.place + own.size)) AS word
+    FROM runs AS own JOIN runs AS asked USING (run) WHERE asked.is_item AND NOT own.is_item)
+SELECT doc_id, len(any_value(words)) AS n_words, count(DISTINCT word) AS n_hit,
+       count(DISTINCT hits.item) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT hits.item, ',' ORDER BY hits.item), '')) AS items_sha256,
+       n_hit > 0 AS contaminated
+FROM texts LEFT JOIN hits USING (doc_id) WHERE NOT is_item GROUP BY doc_id
+"""
+
+
 def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive all pages, storing equal payloads once, and list what reading them back finds."""
     folder = scratch_folder(spark, "archives")
@@ -54,6 +82,18 @@ def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+WARC_ROUND_TRIP_SQL = f"""
+SELECT page_id, strlen(payload) AS payload_bytes,
+       array_to_string(list_transform(range(32), lambda n: '{ascii_uppercase}234567'[
+           (('0x' || substr(digest, n // 4 * 5 + 1, 5))::BIGINT >> (15 - n % 4 * 5) & 31) + 1]), '')
+           AS payload_digest,
+       if(page_id = first_id, 'response', 'revisit') AS record_type,
+       nullif(first_id, page_id) AS refers_to
+FROM (SELECT *, sha1(payload) AS digest, min(page_id) OVER (PARTITION BY payload) AS first_id
+      FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages))
+"""
+
+
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum."""
     return pack_for_training(read_corpus_table(spark, sf_dir, "documents")).select(
@@ -89,6 +129,25 @@ def repeated_passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+REPEATED_PASSAGE_REMOVAL_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+places AS (
+    SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place,
+           unnest(list_transform(range(1, len(words) - 48),
+                  lambda n: md5(array_to_string(words[n : n + 49], ' ')))) AS run
+    FROM texts),
+judged AS (
+    SELECT *, bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS lost
+    FROM (SELECT *, run IS NOT NULL AND min(doc_id) OVER (PARTITION BY run) < doc_id AS is_repeat
+          FROM places))
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (lost) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT lost), '')) AS kept_sha256
+FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
+"""
+
+
 def unigram_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The pre-tokens and tokens of each document, and the score of its best split."""
     model = UnigramModel(read_pieces(tokenizer_file(COUNTING_VOCABULARY)))
@@ -118,6 +177,29 @@ def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return similarity_classes(read_corpus_table(spark, sf_dir, "documents"))
 
 
+NEAR_DUPLICATE_CLASSES_SQL = rf"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+shingles AS (
+    SELECT doc_id, len(own) AS size, unnest(own) AS shingle
+    FROM (SELECT doc_id, list_distinct(list_transform(range(1, greatest(len(words) - 3, 2)),
+                 lambda n: coalesce(array_to_string(words[n : n + 4], ' '), ''))) AS own
+          FROM texts)),
+links AS (
+    SELECT a.doc_id, b.doc_id AS other FROM shingles AS a JOIN shingles AS b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 9 * count(*) >= 4 * (a.size + b.size)),
+reach AS (
+    SELECT * FROM links
+    UNION SELECT reach.doc_id, links.other FROM reach JOIN links ON reach.other = links.doc_id)
+SELECT doc_id, class_id, count(*) - 1 AS n_links
+FROM links JOIN (SELECT doc_id, min(other) AS class_id FROM reach GROUP BY doc_id) USING (doc_id)
+GROUP BY doc_id, class_id
+"""
+
+
 def moderation_chain(spark: SparkSession, sf_dir: str) -> toxicity.Chain:
     """The chain learnt from ``labels``: first spam, which is a quality of 0, and then toxic."""
     labels = read_corpus_table(spark, sf_dir, "labels").withColumn("spam", F.col("quality") == 0)
