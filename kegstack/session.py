@@ -1,5 +1,6 @@
 """Opening a Spark session and adjusting its options."""
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -15,6 +16,8 @@ SKEW_OPTIONS = {
 # For writes into a handful of folders: keep one file open per folder instead of sorting the rows.
 FEW_FOLDERS_OPTIONS = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
+_REDACTED_KEYS = "spark.sql.redaction.options.regex"
+
 _DEFAULT_OPTIONS = {
     **SKEW_OPTIONS,
     "spark.ui.enabled": "false",
@@ -42,10 +45,14 @@ def apply_storage_options(spark: SparkSession, options: Mapping[str, str]) -> No
     """Hand Hadoop file system options, such as ``fs.s3a.endpoint``, to later reads and writes.
 
     A running session copies its own keys into the Hadoop configuration as they are, so the
-    ``spark.hadoop.`` prefix, which only has an effect at start-up, is taken off.
+    ``spark.hadoop.`` prefix, which only has an effect at start-up, is taken off. Any value may be a
+    secret, whatever its key is called, so Spark is first told to leave it out of its event log.
     """
     for key, value in options.items():
-        spark.conf.set(key.removeprefix("spark.hadoop."), value)
+        name, redacted = key.removeprefix("spark.hadoop."), spark.conf.get(_REDACTED_KEYS)
+        if (pattern := f"|^{re.escape(name)}$") not in redacted:
+            spark.conf.set(_REDACTED_KEYS, redacted + pattern)
+        spark.conf.set(name, value)
 
 
 @contextmanager
