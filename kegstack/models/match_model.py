@@ -77,10 +77,11 @@ def _with_listings(reviews: DataFrame, records: DataFrame) -> DataFrame:
         F.when(geo.is_usable(latitude, longitude), point).alias("point"),
     )
     reviewed = reviews.select(F.explode(F.array("left_id", "right_id")).alias("brewery_id"))
+    theirs = records.join(staged_lookup(reviewed.distinct(), "reviewed"), "brewery_id", "semi")
     listings = staged_lookup(
-        current_records(records, [*_COMPARABLE, "latitude", "longitude"])
-        .join(reviewed.distinct(), "brewery_id", "semi")
-        .select("brewery_id", listing.alias("listing")),
+        current_records(theirs, [*_COMPARABLE, "latitude", "longitude"]).select(
+            "brewery_id", listing.alias("listing")
+        ),
         "reviewed-listings",
     )
     with_left = reviews.join(listings.toDF("left_id", "a"), "left_id")
