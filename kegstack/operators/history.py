@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kegstack.fields import CURATED_FIELDS
+from kegstack.fields import CURATED_FIELDS, TEXT_FIELDS
+from kegstack.functions.parsing import utc_time
 from kegstack.functions.text import names_where, standardised
 from kegstack.operators.cleaning import with_city
 from kegstack.operators.joins import with_group_aggregates
@@ -115,22 +116,23 @@ def group_movements(records: DataFrame) -> DataFrame:
 
 
 def stamp_audit(records: DataFrame) -> DataFrame:
-    """Per snapshot, how well a new ``updated_at`` marks the listings whose curated fields changed.
+    """Per snapshot, how well a new ``updated_at`` marks the listings in which any field changed.
 
-    Each record is ``compared`` with the brewery's previous one. ``missed`` counts those that
-    ``changed`` without being ``restamped``: a fetch by time of update would not deliver them.
+    Each record is ``compared`` with the brewery's previous one. It is ``restamped`` if its stamp is
+    a real time, later than all that the brewery had before. ``missed`` counts the records that
+    ``changed`` without that: a fetch by time of update would not deliver them.
     """
-
-    def differs(value: Column) -> Column:
-        return ~value.eqNullSafe(F.lag(value).over(_timeline()))
-
+    timeline, stamp = _timeline(), F.col("stamp")
+    content = F.to_json(F.array(*(name for name in TEXT_FIELDS if name != "updated_at")))
+    compared = {"digest": F.unhex(F.md5(content)), "stamp": utc_time("updated_at")}
+    latest = F.max(stamp).over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        records_per_snapshot(records, [*CURATED_FIELDS, "updated_at"])
+        records_per_snapshot(records.withColumns(compared), list(compared))
         .select(
             "snapshot_at",
-            F.lag("snapshot_at").over(_timeline()).alias("seen_before"),
-            differs(F.struct(*CURATED_FIELDS)).alias("changed"),
-            differs(F.col("updated_at")).alias("restamped"),
+            F.lag("snapshot_at").over(timeline).alias("seen_before"),
+            (F.col("digest") != F.lag("digest").over(timeline)).alias("changed"),
+            F.coalesce(stamp > latest, stamp.isNotNull()).alias("restamped"),
         )
         .filter(F.col("seen_before").isNotNull())
         .groupBy("snapshot_at")

@@ -27,10 +27,7 @@ def bronze_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BRONZE_SCAN_SQL = rf"""
-SELECT file_name,
-       try_strptime(regexp_extract(file_name, '^bronze_layer_breweries_(\d{{14}})\.json$', 1),
-                    '%Y%m%d%H%M%S') AS snapshot_at,
-       name, type, city, state, corrupt_record
+SELECT file_name, {sql.SNAPSHOT_TIME} AS snapshot_at, name, type, city, state, corrupt_record
 FROM (
     SELECT * FROM {sql.SNAPSHOT_RECORDS}
     UNION ALL BY NAME

@@ -130,12 +130,18 @@ def update_stamp_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 UPDATE_STAMP_AUDIT_SQL = f"""
-WITH pairs AS (
-    SELECT new.snapshot_at, new.updated_at IS DISTINCT FROM old.updated_at AS has_new_stamp,
-           [new.name, new.type, new.city, new.state]
-               IS DISTINCT FROM [old.name, old.type, old.city, old.state] AS differs
-    FROM {sql.PER_SNAPSHOT} AS new ASOF JOIN {sql.PER_SNAPSHOT} AS old
-    ON new.brewery_id = old.brewery_id AND new.snapshot_at > old.snapshot_at)
+WITH listed AS (
+    SELECT brewery_id, snapshot_at, {sql.utc_time("updated_at")} AS stamp,
+           [name, type, city, state, street, postal_code, country, latitude, longitude, phone,
+            website_url, founded_year] AS fields
+    FROM {sql.PER_SNAPSHOT}),
+pairs AS (
+    SELECT new.snapshot_at,
+           new.stamp IS NOT NULL AND count(*) FILTER (old.stamp >= new.stamp) = 0 AS has_new_stamp,
+           new.fields IS DISTINCT FROM arg_max(old.fields, old.snapshot_at) AS differs
+    FROM listed AS new JOIN listed AS old
+    ON new.brewery_id = old.brewery_id AND new.snapshot_at > old.snapshot_at
+    GROUP BY new.brewery_id, new.snapshot_at, new.stamp, new.fields)
 SELECT snapshot_at, count(*) AS compared, count(*) FILTER (differs) AS changed,
        count(*) FILTER (has_new_stamp) AS restamped,
        count(*) FILTER (differs AND NOT has_new_stamp) AS missed

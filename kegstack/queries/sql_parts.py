@@ -15,6 +15,25 @@ def plain_decimal(column: str) -> str:
     return rf"CASE WHEN regexp_full_match({text}, '[+-]?\d+(\.\d+)?') THEN {text}::DOUBLE END"
 
 
+def plain_integer(column: str, kind: str) -> str:
+    """Text as an integer of some kind if it is a sign and digits, and fits."""
+    text = f"trim({column}, ' ')"
+    return rf"CASE WHEN regexp_full_match({text}, '[+-]?\d+') THEN try_cast({text} AS {kind}) END"
+
+
+def utc_time(column: str) -> str:
+    """Text as a UTC time if it is an ISO date, or an ISO time with an offset."""
+    parts = rf"""regexp_extract(trim({column}, ' '),
+        '^(\d{{4}}-\d\d-\d\d)(?:(T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{{1,6}})?)'
+            || '(?:Z|([+-])(\d\d):([0-5]\d)))?$',
+        ['day', 'clock', 'sign', 'hours', 'minutes'])"""
+    ahead = "coalesce(try_cast(part.hours AS INT) * 60 + try_cast(part.minutes AS INT), 0)"
+    return f"""list_transform([{parts}], lambda part:
+        CASE WHEN {ahead} <= 18 * 60 AND part.day >= '0001'
+             THEN try_cast(part.day || part.clock AS TIMESTAMP)
+                  - to_minutes(if(part.sign = '-', -1, 1) * {ahead}) END)[1]"""
+
+
 def json_records(column: str) -> str:
     """The list of records in a JSON object or array of objects; null for other text."""
     elements = f"json_extract({column}, '$[*]')"
@@ -49,6 +68,11 @@ SNAPSHOT_LINES = f"""(
     SELECT *, {json_records("line_text")} AS records
     FROM bronze_lines WHERE file_name GLOB 'bronze_layer_breweries_*.json')"""
 
+SNAPSHOT_TIME = r"""try_strptime(
+    regexp_extract(file_name, '^bronze_layer_breweries_(\d{14})\.json$', 1), '%Y%m%d%H%M%S')"""
+
+CITY_RECORDS = "len(list_filter(records, lambda record: (record ->> 'city') IS NOT NULL))"
+
 SNAPSHOT_RECORDS = f"""(
     SELECT file_name, record, {RECORD_FIELDS}
     FROM (SELECT file_name, unnest(records) AS record FROM {SNAPSHOT_LINES}))"""
