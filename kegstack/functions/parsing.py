@@ -4,6 +4,9 @@ Spark's casts accept more than the directory's formats (``NaN``, exponents, a lo
 conversion checks the form of the text first.
 """
 
+from collections.abc import Callable, Mapping
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,10 +23,16 @@ def plain_decimal(text: Column | str) -> Column:
     return F.when(trimmed.rlike(_DECIMAL), trimmed.try_cast("double"))
 
 
-def plain_integer(text: Column | str) -> Column:
-    """A 32-bit integer from an optional sign and digits."""
+def plain_integer(text: Column | str, kind: str = "int") -> Column:
+    """An int or a bigint from an optional sign and digits."""
+    trimmed = F.trim(text)
+    return F.when(trimmed.rlike(_INTEGER), trimmed.try_cast(kind))
+
+
+def plain_boolean(text: Column | str) -> Column:
+    """A boolean from exactly ``true`` or ``false``."""
     trimmed = F.trim(text)
-    return F.when(trimmed.rlike(_INTEGER), trimmed.try_cast("int"))
+    return F.when(trimmed.isin("true", "false"), trimmed == "true")
 
 
 def utc_time(text: Column | str) -> Column:
@@ -34,3 +43,14 @@ def utc_time(text: Column | str) -> Column:
     )
     micros = F.unix_micros(zoned.try_cast("timestamp"))
     return F.lit("1970-01-01").cast("timestamp_ntz") + micros * F.expr("INTERVAL 1 MICROSECOND")
+
+
+# The conversion of a text column to each type that silver can store.
+CONVERTERS: Mapping[str, Callable[[str], Column]] = {
+    "string": F.col,
+    "int": plain_integer,
+    "bigint": partial(plain_integer, kind="bigint"),
+    "double": plain_decimal,
+    "boolean": plain_boolean,
+    "timestamp_ntz": utc_time,
+}

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kegstack.fields import BREWERY_TYPES, CURATED_FIELDS
-from kegstack.functions.parsing import plain_decimal, plain_integer, utc_time
+from kegstack.functions.parsing import CONVERTERS, plain_decimal, plain_integer, utc_time
 from kegstack.functions.text import blank_to_null, names_where, standardised, standardised_columns
+from kegstack.settings import Curation
 
 CONVERSIONS: Mapping[str, Callable[[str], Column]] = {
     "latitude": plain_decimal,
@@ -33,6 +34,13 @@ def curate(records: DataFrame, keep: Sequence[str] = (), standardise: bool = Fal
     return with_city(rows)
 
 
+def silver_rows(records: DataFrame, curation: Curation, keep: Sequence[str] = ()) -> DataFrame:
+    """The curated records as the settings want them stored, with any typed fields converted."""
+    conversions = {name: CONVERTERS[kind] for name, kind in curation.typed_fields.items()}
+    rows = curate(records, [*conversions, *keep], curation.standardise)
+    return convert_types(rows, conversions) if conversions else rows
+
+
 def convert_types(
     records: DataFrame, conversions: Mapping[str, Callable[[str], Column]] = CONVERSIONS
 ) -> DataFrame:

@@ -4,14 +4,17 @@ import os
 import re
 import tomllib
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import permutations
 from pathlib import PurePosixPath
 
 from kegstack.fields import CURATED_FIELDS, LOCATION_FIELDS
+from kegstack.functions.parsing import CONVERTERS
 
 RUN_MODES = ("errorifexists", "overwrite")
 
+_COLUMN_NAME = re.compile("[a-z][a-z0-9_]*")
+_OWN_COLUMNS = ("failed_fields", "file_name")
 _LOCATION = re.compile(r"(?:\w+:(?://(?P<host>[^/]*))?)?(?P<path>.*)", re.DOTALL)
 
 
@@ -47,25 +50,45 @@ class Curation:
     """How raw records become silver rows, in a batch run and in a stream alike.
 
     Attributes:
-        field_sources: for a curated field that the service has renamed, the JSON fields to try
-            in order. The first that is not null is taken.
+        field_sources: for a field that the service has renamed, the JSON fields to try in order.
+            The first that is not null is taken.
         standardise: lower-case and trim the curated fields, so that blanks count as missing.
         location: the column by which silver is partitioned and gold is counted.
+        typed_fields: further fields for silver, each with one of the types in ``CONVERTERS``. A
+            value that does not convert becomes null, and is counted in a column ``failed_fields``.
     """
 
     field_sources: Mapping[str, Sequence[str]] = field(default_factory=dict)
     standardise: bool = False
     location: str = "city"
+    typed_fields: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if self.location not in LOCATION_FIELDS:
             raise ValueError(f"location must be one of {LOCATION_FIELDS}, not {self.location!r}")
+        for name, kind in self.typed_fields.items():
+            if not _COLUMN_NAME.fullmatch(name) or name in (*CURATED_FIELDS, *_OWN_COLUMNS):
+                raise ValueError(f"{name!r} cannot be the name of a typed field")
+            if kind not in CONVERTERS:
+                raise ValueError(f"the type of {name!r} must be one of {tuple(CONVERTERS)}")
         for name, sources in self.field_sources.items():
-            if name not in CURATED_FIELDS:
-                raise ValueError(f"{name!r} is not one of the curated fields {CURATED_FIELDS}")
+            if name not in self.fields:
+                raise ValueError(f"{name!r} is not one of silver's fields {self.fields}")
             if isinstance(sources, str) or not sources:
                 raise ValueError(f"the sources of {name!r} must be a list of field names")
 
+    @property
+    def fields(self) -> tuple[str, ...]:
+        """The fields that are read from each record."""
+        return (*CURATED_FIELDS, *self.typed_fields)
+
+    @property
+    def silver_schema(self) -> str:
+        """The columns with which to read the silver that these settings write."""
+        counted = {"failed_fields": "int"} if self.typed_fields else {}
+        columns = {**dict.fromkeys(CURATED_FIELDS, "string"), **self.typed_fields, **counted}
+        return ", ".join(f"{name} {kind}" for name, kind in columns.items())
+
 
 DEFAULT_CURATION = Curation()
 
@@ -81,7 +104,7 @@ class RunSettings:
         storage_options: Hadoop file system options. They may hold secrets and are never printed.
         multi_line: read each snapshot file as one JSON document, which may span many lines.
         mode: whether existing silver and gold are refused or replaced.
-        gated: check each layer before the next is written, and stop if a check fails.
+        gated: check the new snapshot and then each layer, and stop if a check fails.
     """
 
     layers: Layers
@@ -96,6 +119,10 @@ class RunSettings:
         if self.mode not in RUN_MODES:
             raise ValueError(f"mode must be one of {RUN_MODES}, not {self.mode!r}")
 
+    def at(self, **locations: str) -> "RunSettings":
+        """The same settings with some layers in other locations."""
+        return replace(self, layers=replace(self.layers, **locations))
+
 
 def load_settings(path: str) -> RunSettings:
     """Read settings from a TOML file whose keys are the attributes of ``RunSettings``.
