@@ -12,7 +12,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
+from kegstack.fields import text_schema
+from kegstack.functions import json_tags
+from kegstack.functions.binding import let
+
+ANY_FIELDS = MapType(StringType(), StringType())
+NO_LIMITS = dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
+
 _STRICT = {
+    **NO_LIMITS,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
@@ -25,24 +33,40 @@ _REST_OF_STRING = r'([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
 _MARK = "'"
 
 
-def parse_records(text: Column, record_type: DataType) -> Column:
+def parse_records(
+    text: Column, record_type: StructType | MapType, exact_numbers: bool = True
+) -> Column:
     """The records of a JSON object or an array of objects; null for any other text.
 
-    A value that is not a string arrives in a text field as its JSON text. ``text`` is evaluated
-    more than once, so a costly expression should be made a column first.
-    """
-    is_object = F.ltrim(text, F.lit(_WHITE_SPACE)).startswith("{")
-    as_array = F.when(is_object, F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
+    A record is a struct of text fields, or ``ANY_FIELDS``. A value that is not a string arrives as
+    its JSON text, with ``exact_numbers`` spelt as they were sent. The parser cannot spell a value
+    that is nested over 1,000 levels deep, so asking for one also gives null.
 
-    def unwrap(parsed: Column) -> Column:
-        records = F.get(F.map_values(parsed["envelope"]), 0)
-        only_objects = F.when(is_object, F.size(records) == 1).otherwise(
-            F.forall(records, lambda record: record.isNotNull())
+    ``text`` is evaluated more than once, so a costly expression should be made a column first.
+    """
+    names = record_type.names if isinstance(record_type, StructType) else None
+    if names == []:
+        return let(json_tags.with_split_long_names(text), lambda fit: _records(fit, record_type))
+
+    def restore(record: Column) -> Column:
+        if names is None:
+            return let(json_tags.untagged_entries(record), _map_of_last)
+        # Names may differ only in case, so the fields are taken by position.
+        places = [str(place) for place in range(len(names))]
+        values = (record.cast(text_schema(places))[place] for place in places)
+        return F.struct(*(json_tags.untagged(v).alias(name) for v, name in zip(values, names)))
+
+    def parse(fit: Column) -> Column:
+        is_tagged = F.octet_length(fit) > F.octet_length(text)
+        return let(
+            _records(fit, record_type),
+            lambda records: F.when(is_tagged, F.transform(records, restore)).otherwise(records),
         )
-        return F.when(_holds_one_value(parsed) & only_objects, records)
 
-    # Handing the envelope to a lambda makes Spark parse it once, however often it is used.
-    return F.transform(F.array(_parse_in_envelope(as_array, ArrayType(record_type))), unwrap)[0]
+    fit = json_tags.with_split_long_names(text)
+    if exact_numbers:
+        fit = let(fit, lambda split: json_tags.with_tagged_numbers(split, names))
+    return let(fit, parse)
 
 
 def record_count(text: Column) -> Column:
@@ -93,13 +117,24 @@ def unmarked_json(value: Column) -> Column:
 
 def last_of_each_field(record: Column) -> Column:
     """A record parsed as a map, in which a field that was sent twice keeps only its last value."""
-    names = F.map_keys(record)
+    once = _map_of_last(F.map_entries(record))
+    return F.when(_has_repeats(F.map_keys(record)), once).otherwise(record)
+
+
+def marked_name(name: str) -> str:
+    """A field name as it stands in marked JSON."""
+    return _MARK + name
 
-    def is_last(entry: Column, index: Column) -> Column:
-        return ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"])
 
-    once = F.map_from_entries(F.filter(F.map_entries(record), is_last))
-    return F.when(F.size(F.array_distinct(names)) < F.size(names), once).otherwise(record)
+def marked_member(value: Column, name: str) -> Column:
+    """A field of an object parsed from marked JSON; null if the value is of another kind."""
+    fields = F.from_json(value, text_schema([marked_name(name)]), NO_LIMITS)
+    return F.when(json_kind(value) == "object", fields[marked_name(name)])
+
+
+def marked_elements(value: Column) -> Column:
+    """The elements of an array parsed from marked JSON; null if the value is of another kind."""
+    return F.when(json_kind(value) == "array", F.from_json(value, "array<string>", NO_LIMITS))
 
 
 def json_kind(value: Column) -> Column:
@@ -113,6 +148,34 @@ def json_kind(value: Column) -> Column:
     )
 
 
+def _records(text: Column, record_type: DataType) -> Column:
+    is_object = F.ltrim(text, F.lit(_WHITE_SPACE)).startswith("{")
+    as_array = F.when(is_object, F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
+
+    def unwrap(parsed: Column) -> Column:
+        records = F.get(F.map_values(parsed["envelope"]), 0)
+        only_objects = F.when(is_object, F.size(records) == 1).otherwise(
+            F.forall(records, lambda record: record.isNotNull())
+        )
+        return F.when(_holds_one_value(parsed) & only_objects, records)
+
+    return let(_parse_in_envelope(as_array, ArrayType(record_type)), unwrap)
+
+
+def _map_of_last(entries: Column) -> Column:
+    def last_ones(names: Column) -> Column:
+        def is_last(entry: Column, index: Column) -> Column:
+            return ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"])
+
+        return F.when(_has_repeats(names), F.filter(entries, is_last)).otherwise(entries)
+
+    return F.map_from_entries(let(entries["key"], last_ones))
+
+
+def _has_repeats(names: Column) -> Column:
+    return F.size(F.array_distinct(names)) < F.size(names)
+
+
 def _parse_in_envelope(text: Column, value_type: DataType) -> Column:
     schema = StructType().add("envelope", MapType(StringType(), value_type)).add("error", "string")
     before, after = _ENVELOPE_KEYS

@@ -5,26 +5,32 @@ string becomes its JSON text. A text is taken whole or not at all.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kegstack.fields import CURATED_FIELDS, text_schema
+from kegstack.functions import json_text
 from kegstack.functions.aggregates import sum_if
+from kegstack.functions.binding import let
 from kegstack.functions.json_text import is_blank_line, is_json, parse_records, record_count
+from kegstack.settings import Curation
 
 
 def extract_records(
     lines: DataFrame,
     field_sources: Mapping[str, Sequence[str]] | None = None,
     keep: Sequence[str] = (),
+    fields: Sequence[str] = CURATED_FIELDS,
 ) -> DataFrame:
-    """The curated fields of every record in ``line_text``; unreadable lines give no row.
+    """The ``fields`` of every record in ``line_text``, as text; unreadable lines give no row.
 
     ``field_sources`` names, for a renamed field, the JSON fields to try in order. The columns in
     ``keep`` are carried along. Works on batches and streams alike.
     """
-    sources = {name: (field_sources or {}).get(name, [name]) for name in CURATED_FIELDS}
+    sources = {name: (field_sources or {}).get(name, [name]) for name in fields}
     json_fields = list(dict.fromkeys(field for fields in sources.values() for field in fields))
     # JSON field names may hold dots or differ only in case, which column names must not.
     column_of = {field: f"_field_{index}" for index, field in enumerate(json_fields)}
@@ -35,6 +41,48 @@ def extract_records(
     )
 
 
+def records_for(lines: DataFrame, curation: Curation, keep: Sequence[str] = ()) -> DataFrame:
+    """``extract_records`` with the fields and sources that a run's settings name."""
+    return extract_records(lines, curation.field_sources, keep, curation.fields)
+
+
+class AddedField(NamedTuple):
+    """A column taken from the JSON value at a path of field names.
+
+    ``data_type`` is 'string', 'bigint', 'double' or 'boolean', or 'array<...>' of one of these.
+    """
+
+    name: str
+    path: tuple[str, ...]
+    data_type: str
+
+
+def extract_with_added_fields(
+    lines: DataFrame, added: Sequence[AddedField], keep: Sequence[str] = ()
+) -> DataFrame:
+    """The curated fields of every record, and the added ones where their JSON is of that type.
+
+    Nothing is converted: the string ``"7"`` is no bigint, and gives null.
+    """
+    names = list(dict.fromkeys([*CURATED_FIELDS, *(field.path[0] for field in added)]))
+    column_of = {name: f"_field_{index}" for index, name in enumerate(names)}
+    records = parse_records(F.col("marked"), text_schema(map(json_text.marked_name, names)))
+
+    def as_text(name: str) -> Column:
+        value = F.col(column_of[name])
+        return F.coalesce(_if_of_type(value, "string"), json_text.unmarked_json(value)).alias(name)
+
+    def as_typed(field: AddedField) -> Column:
+        value = reduce(json_text.marked_member, field.path[1:], F.col(column_of[field.path[0]]))
+        return _if_of_type(value, field.data_type).alias(field.name)
+
+    return (
+        lines.withColumn("marked", json_text.with_marked_strings(F.col("line_text")))
+        .select(*keep, F.inline(records).alias(*column_of.values()))
+        .select(*keep, *map(as_text, CURATED_FIELDS), *map(as_typed, added))
+    )
+
+
 def scan_texts(texts: DataFrame, text_column: str) -> DataFrame:
     """Replace a JSON text column by one row per record, without losing sight of bad texts.
 
@@ -63,12 +111,17 @@ def without_blank_lines(lines: DataFrame) -> DataFrame:
 
 
 def unreadable_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are not records, with the ``reason``: 'invalid_json' or 'not_records'."""
+    """The lines that give silver no records for a fault, with the ``reason``.
+
+    That is 'invalid_json', 'not_records', or 'too_deep' where a curated field of a sound line is
+    nested beyond the 1,000 levels that the parser can spell.
+    """
     text = F.col("line_text")
+    reason = F.when(F.isnotnull(record_count(text)), "too_deep").when(is_json(text), "not_records")
     return (
         without_blank_lines(lines)
-        .filter(record_count(text).isNull())
-        .withColumn("reason", F.when(is_json(text), "not_records").otherwise("invalid_json"))
+        .filter(parse_records(text, text_schema(CURATED_FIELDS)).isNull())
+        .withColumn("reason", reason.otherwise("invalid_json"))
     )
 
 
@@ -94,3 +147,16 @@ def compare_stray_files(strays: DataFrame, snapshots: DataFrame) -> DataFrame:
             sum_if(is_unseen, "records").alias("unseen_records"),
         )
     )
+
+
+def _if_of_type(value: Column, data_type: str) -> Column:
+    """A value parsed from marked JSON as the type; null unless that is what was sent."""
+    if data_type.startswith("array<"):
+        inner = data_type.removeprefix("array<").removesuffix(">")
+        items = F.transform(json_text.marked_elements(value), lambda item: _if_of_type(item, inner))
+        return let(items, lambda own: F.when(F.forall(own, lambda item: item.isNotNull()), own))
+    kind = json_text.json_kind(value)
+    if data_type == "string":
+        return F.when(kind == "string", json_text.unmarked(value))
+    wanted = {"bigint": "number", "double": "number", "boolean": "boolean"}[data_type]
+    return F.when(kind == wanted, value.try_cast(data_type))

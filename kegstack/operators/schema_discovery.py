@@ -9,6 +9,8 @@ from pyspark.sql import types as T
 
 from kegstack.fields import CURATED_FIELDS, text_schema
 from kegstack.functions.json_text import (
+    ANY_FIELDS,
+    NO_LIMITS,
     json_kind,
     last_of_each_field,
     parse_records,
@@ -20,8 +22,14 @@ from kegstack.functions.json_text import (
 from kegstack.operators.snapshots import run_calendar
 from kegstack.sources.scratch import staged
 
-# Beyond this many distinct field names, the names are data and cannot serve as columns.
-MAX_COLUMNS = 10_000
+OTHER_FIELDS = "other_fields"
+TYPED_COLUMNS = 500
+
+# What a typed column may cost. A field beyond any of these is kept too, but as text.
+_MAX_NAME_LENGTH = 255
+_MAX_SHAPES_LENGTH = 1 << 20
+_MAX_MERGED_SHAPE_LENGTH = 4_096
+_MAX_NESTED_PARTS = 32
 
 _SCALAR_TYPES = {
     "bigint": T.LongType(),
@@ -38,39 +46,79 @@ def infer_field_types(lines: DataFrame) -> DataFrame:
 
     Numbers widen from bigint over decimal to double. Any other mix, or no value, gives string.
     """
-    return _field_census(_field_values(lines)).select("field_name", "inferred_type", "value_count")
+    by_type = _typed_values(lines).groupBy("field", "value_type")
+    return _field_census(by_type.agg(F.count("value").alias("count")))
 
 
-def infer_record_schema(lines: DataFrame, text_fields: Sequence[str] = ()) -> T.StructType:
-    """A schema that holds every record, nested fields included.
+def infer_record_schema(
+    lines: DataFrame, text_fields: Sequence[str] = (), typed_columns: int = TYPED_COLUMNS
+) -> T.StructType:
+    """Types that hold every value of the ``typed_columns`` most filled fields, nested or not.
 
-    The ``text_fields`` come first and are text whatever their values. Spark's own inference will
-    not do for an archive: it drops empty objects and overlooks empty strings among numbers.
+    The ``text_fields`` come first and are text whatever their values. So is a field whose kinds
+    clash, or whose nested keys are too many to be columns. Spark's own inference will not do for
+    an archive: it drops empty objects, and gathers all names, however many, in one place.
     """
-    # A parser converts both values of a field that was sent twice, so both must fit.
-    values = _field_values(lines, keep_overridden=True)
-    census = _field_census(values).orderBy("field_name").take(MAX_COLUMNS + 1)
-    if len(census) > MAX_COLUMNS:
-        raise ValueError(f"the records have more than {MAX_COLUMNS} different fields")
+    nested = F.when(F.col("value_type").isin("array", "struct"), unmarked_json(F.col("value")))
+    shapes = staged(
+        _typed_values(lines, exact_numbers=True)
+        .withColumn("nested", F.try_parse_json(nested))
+        .groupBy("field", "value_type", F.xxhash64(F.schema_of_variant("nested")).alias("shape_id"))
+        .agg(
+            F.count("value").alias("count"),
+            F.any_value("nested").alias("example"),
+            F.length(F.schema_of_variant_agg("nested")).alias("shape_length"),
+        ),
+        "field-shapes",
+    )
+    name = F.col("field_name")
+    census = (
+        _field_census(shapes)
+        .filter(~name.isin(*text_fields) & (F.length(name) <= _MAX_NAME_LENGTH))
+        .orderBy(F.desc("value_count"), name)
+        .take(typed_columns)
+    )
+    types = {field: _SCALAR_TYPES.get(inferred) for field, inferred, _ in sorted(census)}
+    types |= _nested_types(shapes, [field for field, known in types.items() if known is None])
     schema = text_schema(text_fields)
-    for field in census:
-        if field.field_name not in text_fields:
-            data_type = _SCALAR_TYPES.get(field.inferred_type) or _nested_type(field.shape)
-            schema.add(field.field_name, data_type)
+    for field, data_type in types.items():
+        schema.add(field, data_type or T.StringType())
     return schema
 
 
-def extract_all_fields(lines: DataFrame, text_fields: Sequence[str] = ()) -> DataFrame:
-    """Every record with one column per field, at the price of an extra pass to infer them.
+def extract_all_fields(
+    lines: DataFrame, text_fields: Sequence[str] = (), typed_columns: int = TYPED_COLUMNS
+) -> DataFrame:
+    """Every record with all its fields, at the price of an extra pass to infer their types.
 
-    A field whose kind varies is kept as JSON text, and one whose name differs from another only
-    in case gets a trailing underscore. A record that does not fit fails the job; none is skipped.
+    The fields of ``infer_record_schema`` are columns, and the last column, ``other_fields``, maps
+    the names of all others to their text. A name that differs from an earlier one only in case gets
+    a trailing underscore. A record that does not fit fails the job; none is skipped.
     """
-    text, schema = F.col("line_text"), infer_record_schema(lines, text_fields)
-    misfit = F.format_string("a record in %s does not fit the inferred schema", "file_name")
-    unless_unreadable = F.when(record_count(text).isNotNull(), F.raise_error(misfit))
-    fields = F.inline(F.coalesce(parse_records(text, schema), unless_unreadable))
-    return lines.select(fields.alias(*_column_names(schema.names)))
+    text, record = F.col("line_text"), F.col("record")
+    schema = infer_record_schema(lines, text_fields, typed_columns)
+
+    def failure(problem: str) -> Column:
+        return F.raise_error(F.format_string(f"a record in %s {problem}", "file_name"))
+
+    def typed(field: T.StructField) -> Column:
+        value = F.try_element_at(record, F.lit(field.name))
+        if field.dataType == T.StringType():
+            return value
+        if isinstance(field.dataType, T.ArrayType | T.StructType):
+            return F.from_json(value, field.dataType, {**NO_LIMITS, "mode": "FAILFAST"})
+        misfit = F.when(value.isNotNull(), failure("does not fit the inferred schema"))
+        return F.coalesce(value.try_cast(field.dataType), misfit)
+
+    too_deep = F.when(record_count(text).isNotNull(), failure("is nested over 1,000 levels deep"))
+    records = F.coalesce(parse_records(text, ANY_FIELDS), too_deep)
+    others = F.map_filter(record, lambda name, _: ~name.isin(schema.names))
+    return (
+        lines.select("file_name", F.explode(records).alias("record"))
+        .withColumn("record", last_of_each_field(record))
+        .select(*map(typed, schema), others)
+        .toDF(*_column_names([*schema.names, OTHER_FIELDS]))
+    )
 
 
 def schema_drift(lines: DataFrame) -> DataFrame:
@@ -113,11 +161,10 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     )
 
 
-def _field_values(lines: DataFrame, keep_overridden: bool = False) -> DataFrame:
+def _field_values(lines: DataFrame, exact_numbers: bool = False) -> DataFrame:
     """One row per field of every record; a record without fields gives a null ``field``."""
-    records = parse_records(F.col("marked"), T.MapType(T.StringType(), T.StringType()))
-    record = F.col("record")
-    fields = F.explode_outer(record if keep_overridden else last_of_each_field(record))
+    records = parse_records(F.col("marked"), ANY_FIELDS, exact_numbers)
+    fields = F.explode_outer(last_of_each_field(F.col("record")))
     return (
         lines.select("file_name", with_marked_strings(F.col("line_text")).alias("marked"))
         .select("file_name", F.explode(records).alias("record"))
@@ -125,10 +172,13 @@ def _field_values(lines: DataFrame, keep_overridden: bool = False) -> DataFrame:
     )
 
 
-def _field_census(values: DataFrame) -> DataFrame:
-    value, types = F.col("value"), F.col("types")
-    is_nested = F.col("value_type").isin("array", "struct")
-    all_parsed = F.count("nested") == F.count("value")
+def _typed_values(lines: DataFrame, exact_numbers: bool = False) -> DataFrame:
+    values = _field_values(lines, exact_numbers).filter(F.col("field").isNotNull())
+    return values.withColumn("value_type", _value_type(F.col("value")))
+
+
+def _field_census(counts: DataFrame) -> DataFrame:
+    types = F.col("types")
 
     def all_among(*names: str) -> Column:
         return F.forall(types, lambda name: name.isin(*names))
@@ -141,21 +191,9 @@ def _field_census(values: DataFrame) -> DataFrame:
         .otherwise("string")
     )
     return (
-        values.filter(F.col("field").isNotNull())
-        .withColumn("value_type", _value_type(value))
-        .withColumn("nested", F.when(is_nested, F.try_parse_json(unmarked_json(value))))
-        .groupBy("field", "value_type")
-        .agg(
-            F.count("value").alias("value_count"),
-            F.when(all_parsed, F.schema_of_variant_agg("nested")).alias("shape"),
-        )
-        .groupBy(unmarked(F.col("field")).alias("field_name"))
-        .agg(
-            F.collect_set("value_type").alias("types"),
-            F.sum("value_count").alias("value_count"),
-            F.max(F.when(is_nested, F.col("shape"))).alias("shape"),
-        )
-        .withColumn("inferred_type", inferred_type)
+        counts.groupBy(unmarked(F.col("field")).alias("field_name"))
+        .agg(F.collect_set("value_type").alias("types"), F.sum("count").alias("value_count"))
+        .select("field_name", inferred_type.alias("inferred_type"), "value_count")
     )
 
 
@@ -167,23 +205,42 @@ def _value_type(value: Column) -> Column:
     return F.when(kind == "number", number_type).when(kind == "object", "struct").otherwise(kind)
 
 
-def _nested_type(shape: str | None) -> T.DataType:
-    if shape is None:
-        return T.StringType()
-    ddl = _QUOTED_NAME_OR_OBJECT.sub(lambda found: found[1] or "STRUCT<", shape)
-    return _storable(T.DataType.fromDDL(ddl))
+def _nested_types(shapes: DataFrame, names: list[str]) -> dict[str, T.DataType | None]:
+    """The types of the named fields. Shapes are merged only where their total size is small."""
+    filled = shapes.withColumn("field", unmarked(F.col("field"))).filter(
+        F.col("field").isin(names) & (F.col("count") > 0)
+    )
+    is_small = (F.sum("shape_length") <= _MAX_SHAPES_LENGTH) & (F.count("example") == F.count("*"))
+    small = [field for field, fits in filled.groupBy("field").agg(is_small).collect() if fits]
+    shape = F.col("shape")
+    merged = (
+        filled.filter(F.col("field").isin(small))
+        .groupBy("field")
+        .agg(F.schema_of_variant_agg("example").alias("shape"))
+        .filter(F.length(shape) <= _MAX_MERGED_SHAPE_LENGTH)
+        .filter(F.regexp_count(shape, F.lit("<")) <= _MAX_NESTED_PARTS)
+    )
+
+    def as_type(shape: str) -> T.DataType:
+        ddl = _QUOTED_NAME_OR_OBJECT.sub(lambda found: found[1] or "STRUCT<", shape)
+        return T.DataType.fromDDL(ddl)
 
+    return {field: _storable(as_type(shape)) for field, shape in merged.collect()}
 
-def _storable(data_type: T.DataType) -> T.DataType:
-    """The type with JSON text in place of every part that Parquet columns cannot hold."""
+
+def _storable(data_type: T.DataType) -> T.DataType | None:
+    """The type with text for parts that hold nothing; None if kinds or names clash within it."""
     if isinstance(data_type, T.ArrayType):
-        return T.ArrayType(_storable(data_type.elementType))
+        element = _storable(data_type.elementType)
+        return element and T.ArrayType(element)
+    if data_type in (T.NullType(), T.StructType()):
+        return T.StringType()
     if isinstance(data_type, T.StructType):
-        names = {name.lower() for name in data_type.names}
-        if not names or len(names) < len(data_type):
-            return T.StringType()
-        return T.StructType([T.StructField(f.name, _storable(f.dataType)) for f in data_type])
-    return T.StringType() if isinstance(data_type, (T.NullType, T.VariantType)) else data_type
+        parts = {field.name.lower(): _storable(field.dataType) for field in data_type}
+        if len(parts) < len(data_type) or None in parts.values():
+            return None
+        return T.StructType(list(map(T.StructField, data_type.names, parts.values())))
+    return None if isinstance(data_type, T.VariantType) else data_type
 
 
 def _column_names(field_names: Sequence[str]) -> list[str]:

@@ -1,4 +1,4 @@
-"""An archive of the uncleaned bronze records, with one Parquet column per field."""
+"""An archive of the uncleaned bronze records, with every field, as Parquet."""
 
 from collections.abc import Mapping
 
@@ -32,6 +32,7 @@ def archive_bronze(
 
 def summarise_archive(archive: DataFrame) -> DataFrame:
     """The key fields of each archived record and its ``field_count`` of non-null fields."""
-    columns = [F.col("`" + name.replace("`", "``") + "`") for name in archive.columns]
+    *columns, others = (F.col("`" + name.replace("`", "``") + "`") for name in archive.columns)
     filled = F.array_remove(F.array(*(column.isNotNull() for column in columns)), False)
-    return archive.select(*KEY_FIELDS, F.size(filled).alias("field_count"))
+    field_count = F.size(filled) + F.size(F.array_compact(F.map_values(others)))
+    return archive.select(*KEY_FIELDS, field_count.alias("field_count"))

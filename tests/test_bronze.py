@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from kegstack.operators import schema_discovery
 from kegstack.operators.raw_records import extract_records, scan_texts
-from kegstack.plans.archive import archive_bronze
+from kegstack.plans.archive import archive_bronze, summarise_archive
 from kegstack.plans.landing import land_responses
 from kegstack.plans.quarantine import quarantine_lines
 from kegstack.plans.steps import QualityError
@@ -126,10 +126,11 @@ def test_the_archive_has_a_typed_column_for_every_field(spark, layers, tmp_path)
         ("mixed", "string"),
         ("tags", "array<string>"),
         ("taps_", "bigint"),
+        ("other_fields", "map<string,string>"),
     ]
     assert sorted(map(tuple, stored.collect())) == [
-        ("1", None, None, ("X", None), "1", [], 3),
-        ("a", 1.5, None, (None, True), "", ["t"], None),
+        ("1", None, None, ("X", None), "1", [], 3, {}),
+        ("a", 1.5, None, (None, True), "", ["t"], None, {}),
     ]
 
 
@@ -177,7 +178,8 @@ def test_the_archive_loses_no_field_however_the_shapes_clash(spark, layers, tmp_
     def filled(record: dict) -> set[str]:
         return {name for name, held in record.items() if held is not None}
 
-    stored = sorted(archive.collect(), key=lambda row: row.id)
+    assert archive.filter("size(other_fields) > 0").isEmpty()
+    stored = sorted(archive.drop("other_fields").collect(), key=lambda row: row.id)
     assert [filled(row.asDict()) for row in stored] == [filled(record) for record in records]
 
 
@@ -187,3 +189,34 @@ def test_a_record_that_does_not_fit_fails_the_archive(spark, layers, tmp_path, m
     monkeypatch.setattr(schema_discovery, "infer_record_schema", lambda *arguments: too_narrow)
     with pytest.raises(Exception, match="does not fit the inferred schema"):
         archive_bronze(spark, layers.bronze, str(tmp_path / "archive"))
+
+
+def test_the_archive_keeps_every_field_at_any_width(spark, layers, tmp_path):
+    wide, long_name = {f"key{n}": n for n in range(10_001)}, "n" * 50_001
+    put_snapshot(layers.bronze, "1", [{"id": 1, **wide}, *[{"by_id": wide, long_name: 1.5}] * 2])
+    archive = archive_bronze(spark, layers.bronze, str(tmp_path / "archive"))
+
+    assert len(archive.columns) == 5 + schema_discovery.TYPED_COLUMNS + 1
+    flat, nested, _ = (row.asDict() for row in archive.orderBy(archive["id"].desc()).collect())
+    found = flat | flat["other_fields"]
+    assert {name: int(found[name]) for name in wide} == wide
+    assert (json.loads(nested["by_id"]), nested["other_fields"]) == (wide, {long_name: "1.5"})
+    assert_rows(summarise_archive(archive).select("field_count"), [(10_002,), (2,), (2,)])
+
+
+def test_the_archive_spells_numbers_in_text_as_they_were_sent(spark, layers, tmp_path):
+    lines = '{"city":1.50,"mixed":1e3,"deep":[1e400,"x"],"sum":{"a":0.10000000000000000001}}'
+    put_file(layers.bronze, snapshot_name("1"), lines + '\n{"mixed":""}')
+    archive = archive_bronze(spark, layers.bronze, str(tmp_path / "archive")).filter("city > ''")
+    stored = archive.selectExpr("city", "mixed", "deep", "string(sum.a)")
+    assert_rows(stored, [("1.50", "1e3", '[1e400,"x"]', "0.10000000000000000001")])
+
+
+def test_only_a_curated_field_can_be_too_deep_and_that_is_reported(make_table, tmp_path):
+    deep = "[" * 1_500 + "]" * 1_500
+    rows = [
+        {"line_id": number, "file_name": snapshot_name("1"), "line_text": f'{{"{field}":{deep}}}'}
+        for number, field in enumerate(["unused", "city"])
+    ]
+    stored = quarantine_lines(make_table("bronze_lines", rows), str(tmp_path / "bad"))
+    assert_rows(stored.select("line_id", "reason"), [(1, "too_deep")])

@@ -62,6 +62,27 @@ def test_fields_are_top_level_case_sensitive_and_always_text(check):
     check(lambda line: json_text.parse_records(line, text_schema(["city"]))[0]["city"], cities)
 
 
+@pytest.mark.parametrize("record_type", [text_schema(["city"]), json_text.ANY_FIELDS])
+def test_numbers_stay_as_they_were_sent(check, record_type):
+    literals = ["1.50", "1e3", "12345678.90", "1e400", "-0", "0." + "12" * 40, '[1.0,{"a":-2E+1}]']
+    cities = {f'{{"name":"\\"1.50", "city" : {literal}}}': literal for literal in literals}
+    cities |= {'{"\\u0063ity":1.50}': "1.50", '{"city":"1.50","n":2.0}': "1.50"}
+    broken = ['{"city":1.50,2:3}', '{"city":1.50,"n":01}', '{"city":1.}', '{"city":1.5 2}']
+    expected = cities | dict.fromkeys(broken)
+    check(lambda line: json_text.parse_records(line, record_type)[0]["city"], expected)
+
+
+@pytest.mark.parametrize("record_type", [text_schema(["city"]), json_text.ANY_FIELDS])
+def test_no_limit_of_the_parser_costs_a_sound_line(check, record_type):
+    long_name = json.dumps('é"' * 30_000, ensure_ascii=False)
+    extras = [f'"n":{"7" * 1_001}', f'"n":{"[" * 998}{"]" * 998}', f'"{"n" * 50_001}":1']
+    cities = {f'[{{{extra},"city":"A"}}]': "A" for extra in [*extras, f"{long_name} : {long_name}"]}
+    cities[f'{{"city":{{{long_name}:1.0}}}}'] = f"{{{long_name}:1.0}}"
+    cities[f'{{"city":"A","n":{long_name}:1}}'] = None
+    check(lambda line: json_text.parse_records(line, record_type)[0]["city"], cities)
+    check(json_text.record_count, {line: city and 1 for line, city in cities.items()})
+
+
 def test_json_of_any_shape_is_told_from_broken_text(check):
     verdicts = {"null": True, " 7 ": True, "[1]": True, "7 7": False, "": False, None: False}
     check(json_text.is_json, verdicts)
