@@ -3,47 +3,78 @@
 A try is good if its status is 200 and its body is a JSON object or an array of objects.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kegstack.fields import text_schema
 from kegstack.functions.json_text import parse_records, record_count
+from kegstack.sources.scratch import staged_lookup
 
 HTTP_OK = 200
+REQUEST = ("run_at", "page_no")
+TRY_ORDER = ("try_no", "response_id")
 
 # The first try and three retries. Later tries were started by hand.
 AUTOMATIC_TRIES = 4
 
 
-def settle_requests(responses: DataFrame) -> DataFrame:
-    """One row per request: the ``body`` of its first good try, if any, and its ``last_status``."""
-    order = ("try_no", "response_id")
+def judge_tries(responses: DataFrame) -> DataFrame:
+    """Each try without its body, but with whether it ``is_good``."""
+    return _with_is_good(responses).select(*REQUEST, *TRY_ORDER, "status_code", "is_good")
+
+
+def first_good_tries(tries: DataFrame, order: Sequence[str] = TRY_ORDER) -> DataFrame:
+    """The ``order`` columns of each request's first good try, among judged ones."""
+    firsts = tries.filter("is_good").groupBy(*REQUEST).agg(F.min(F.struct(*order)).alias("first"))
+    return firsts.select("first.*")
+
+
+def open_requests(tries: DataFrame) -> DataFrame:
+    """The requests without a good try among judged ones: their ``last_status`` and ``tries``."""
     return (
-        _with_is_good(responses)
-        .groupBy("run_at", "page_no")
+        tries.groupBy(*REQUEST)
         .agg(
-            F.min(F.when(F.col("is_good"), F.struct(*order, "body")))["body"].alias("body"),
-            F.max(F.struct(*order, "status_code"))["status_code"].alias("last_status"),
+            F.max(F.struct(*TRY_ORDER, "status_code"))["status_code"].alias("last_status"),
             F.count("*").alias("tries"),
+            F.bool_or("is_good").alias("is_answered"),
         )
+        .filter(~F.col("is_answered"))
+        .drop("is_answered")
     )
 
 
+def delivered_pages(responses: DataFrame, winners: DataFrame | None = None) -> DataFrame:
+    """The ``run_at`` and ``body`` of the tries in ``winners``, by default the first good ones.
+
+    Nearly every answered try wins, so it is the few others that are looked up, by their ids. While
+    those fit a broadcast, no body is sorted or shuffled.
+    """
+    answered = responses.filter(F.col("status_code") == HTTP_OK)
+    if winners is None:
+        winners = first_good_tries(judge_tries(answered))
+    losers = answered.select("response_id").join(winners, "response_id", "anti")
+    pages = answered.join(staged_lookup(losers, "losing-tries"), "response_id", "anti")
+    return pages.select("run_at", "body")
+
+
 def run_completeness(responses: DataFrame) -> DataFrame:
     """How much of the directory the first good tries of each run delivered.
 
     ``breweries`` counts distinct ids, and ``coverage`` divides it by the most that an earlier run
     had. An id ``on_several_pages`` is a sign that the pages shifted while they were being fetched.
     """
-    records = parse_records(F.col("body"), text_schema(["id"]))
+    ids = F.when(F.col("status_code") == HTTP_OK, parse_records(F.col("body"), text_schema(["id"])))
     is_first_of_page = F.coalesce("position", F.lit(0)) == 0
     per_id = (
-        settle_requests(responses)
+        responses.withColumn("ids", ids)
+        .groupBy(*REQUEST)
+        .agg(F.min(F.when(F.isnotnull("ids"), F.struct(*TRY_ORDER, "ids")))["ids"].alias("ids"))
         .select(
-            "run_at",
-            "page_no",
-            F.isnotnull("body").alias("is_landed"),
-            F.posexplode_outer(records).alias("position", "record"),
+            *REQUEST,
+            F.isnotnull("ids").alias("is_landed"),
+            F.posexplode_outer("ids").alias("position", "record"),
         )
         .groupBy("run_at", "record.id")
         .agg(

@@ -11,7 +11,7 @@ from kegstack.operators.monitoring import HEALTH_FLAGS, health_report
 from kegstack.operators.quality import failed_checks, layer_report
 from kegstack.plans.landing import Landing
 from kegstack.settings import RunSettings
-from kegstack.sources.alerts import write_alerts
+from kegstack.sources.alerts import write_alerts, write_new_alerts
 from kegstack.sources.gold import read_gold
 from kegstack.sources.scratch import staged
 from kegstack.sources.silver import read_silver
@@ -22,21 +22,21 @@ log = logging.getLogger(__name__)
 def alert_on_failed_fetches(responses: DataFrame, alerts: str | None) -> DataFrame:
     """Raise one alert per run in which a request failed despite its retries; return those runs."""
     report = staged(failed_runs(responses), "failed-runs")
-    write_alerts(report, alerts, "fetch_failed", "run_at")
+    write_new_alerts(report, alerts, "fetch_failed", "run_at")
     return report
 
 
 def alert_on_unlanded_requests(landing: Landing, alerts: str | None) -> None:
-    """Raise one alert per run whose snapshot lacks pages."""
+    """Raise one alert per run whose snapshot lacks pages, the first time that is seen."""
     per_run = landing.unlanded.groupBy("run_at").agg(F.count("*").alias("pages"))
-    write_alerts(per_run, alerts, "pages_unlanded", "run_at")
+    write_new_alerts(per_run, alerts, "pages_unlanded", "run_at")
 
 
 def alert_on_unhealthy_snapshots(records: DataFrame, alerts: str | None) -> DataFrame:
     """Raise one alert per snapshot with any health flag; return the report on all snapshots."""
     report = staged(health_report(records), "health")
     flagged = report.filter(F.greatest(*HEALTH_FLAGS))
-    write_alerts(flagged, alerts, "snapshot_unhealthy", "snapshot_at")
+    write_new_alerts(flagged, alerts, "snapshot_unhealthy", "snapshot_at")
     return report
 
 

@@ -1,49 +1,155 @@
-"""The bronze job: from fetched responses to stamped JSON snapshots."""
+"""The bronze job: from fetched responses to stamped JSON snapshots.
 
-import logging
+A landing writes its pages, and a ledger of the tries that it judged, into one folder. A single
+rename to ``_landings/<number>`` commits both, and the pages then move into their snapshots. If the
+job stops in between, the next landing completes the moves, so no page is lost or landed twice.
+"""
+
+from collections import defaultdict
 from dataclasses import dataclass
-from uuid import uuid4
+from datetime import datetime
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kegstack.functions.json_text import json_line, on_one_line
-from kegstack.operators.fetch_log import settle_requests
+from kegstack.functions.json_text import on_one_line
+from kegstack.operators import fetch_log
+from kegstack.operators.fetch_log import REQUEST, TRY_ORDER
 from kegstack.sources import bronze, files
 
-log = logging.getLogger(__name__)
+_LANDINGS = "_landings"
+_FILES = "files.json"
+_LEDGER_SCHEMA = (
+    "run_at timestamp_ntz, page_no bigint, try_no int, response_id bigint, status_code int, "
+    "is_good boolean, is_foreign boolean, landing_no int"
+)
 
 
 @dataclass(frozen=True)
 class Landing:
-    """The ``snapshots`` that a landing added, and the requests that gave nothing to land."""
+    """The ``snapshots`` that a landing made or added to, and all requests that are still open."""
 
     snapshots: list[str]
     unlanded: DataFrame
 
 
-def land_responses(responses: DataFrame, folder: str) -> Landing:
-    """Save the first good try of every request in the snapshot of its run.
+def land_responses(responses: DataFrame, folder: str, add_to_foreign: bool = False) -> Landing:
+    """Save the first good try of every request that has not landed yet in the snapshot of its run.
+
+    A page becomes one line and is not re-encoded, so every field stays as it was sent. Late pages
+    join their snapshot as new files, and no earlier file changes. The log may be whole or just its
+    new part; a try that was judged before is not parsed again.
 
-    A page becomes one line and is not re-encoded, so every field stays as it was sent. A run that
-    already has a snapshot is skipped unparsed. Requests without a good try go, with their last
-    status, to a report beside the snapshots; one pass over the responses writes both.
+    A snapshot that came from elsewhere gets no pages, since it may hold them already. Pass
+    ``add_to_foreign`` where such snapshots are folders that are known to hold none of this log.
     """
     spark = responses.sparkSession
-    snapshot = bronze.snapshot_name(F.col("run_at"))
-    is_landed = snapshot.isin(bronze.snapshot_names(spark, folder))
-    requests = settle_requests(responses.filter(~is_landed))
-    report = requests.drop("body")
-    report_name = f"unlanded_requests_{uuid4().hex}.json"
-    body = F.col("body")
-    file_name = F.when(body.isNull(), report_name).otherwise(snapshot)
-    line_text = F.coalesce(on_one_line(body), json_line(*report.columns))
-    added = bronze.add_files(
-        requests.select(file_name.alias("file_name"), line_text.alias("line_text")), folder
+    snapshots = _deliver(spark, folder)
+    unjudged = _from_first_unjudged(responses, folder)
+    if unjudged is not None:
+        _commit(unjudged, folder, set() if add_to_foreign else _foreign_snapshots(spark, folder))
+        snapshots |= _deliver(spark, folder)
+    return Landing(sorted(snapshots), fetch_log.open_requests(judged_tries(spark, folder)))
+
+
+def judged_tries(spark: SparkSession, folder: str) -> DataFrame:
+    """Every try that a landing in the bronze folder has seen, and whether it ``is_good``."""
+    return _read_ledgers(spark, _landings(spark, folder))
+
+
+def landed_files(spark: SparkSession, folder: str) -> dict[datetime, list[str]]:
+    """The files that each run has landed, as paths within the bronze folder.
+
+    A snapshot's name does not tell, since runs that start within one second share it.
+    """
+    found = defaultdict(list)
+    for landing in _landings(spark, folder):
+        for run_at, entries in files.read_note(spark, files.join(landing, _FILES)).items():
+            found[datetime.fromisoformat(run_at)] += entries
+    return {run_at: sorted(entries) for run_at, entries in found.items()}
+
+
+def _from_first_unjudged(responses: DataFrame, folder: str) -> DataFrame | None:
+    """The log from its first new try on. Ids follow the order of logging, so this prunes files."""
+    spark = responses.sparkSession
+    if not _landings(spark, folder):
+        return responses
+    new = responses.join(judged_tries(spark, folder), [*REQUEST, *TRY_ORDER], "anti")
+    first = new.agg(F.min("response_id")).first()[0]
+    return None if first is None else responses.filter(F.col("response_id") >= first)
+
+
+def _foreign_snapshots(spark: SparkSession, folder: str) -> set[str]:
+    names = set(bronze.snapshot_names(spark, folder))
+    runs = judged_tries(spark, folder).filter("is_good AND NOT is_foreign").select("run_at")
+    own = runs.distinct().select(bronze.snapshot_name(F.col("run_at")))
+    return names and names - {name for (name,) in own.collect()}
+
+
+def _commit(responses: DataFrame, folder: str, foreign: set[str]) -> None:
+    spark, snapshot = responses.sparkSession, bronze.snapshot_name(F.col("run_at"))
+    earlier = _landings(spark, folder)
+    number = len(earlier) + 1
+    tries = (
+        fetch_log.judge_tries(responses)
+        .join(_read_ledgers(spark, earlier), [*REQUEST, *TRY_ORDER], "anti")
+        .withColumns({"is_foreign": snapshot.isin(foreign), "landing_no": F.lit(number)})
     )
-    if report_name not in added:
-        return Landing(added, report.filter(F.lit(False)))
+    with files.temporary_folder(spark, folder, "_incoming") as incoming:
+        draft = files.join(incoming, "landing")
+        tries.write.parquet(files.join(draft, "tries"))
+        candidates = _read_ledgers(spark, [*earlier, draft]).filter("NOT is_foreign")
+        winners = fetch_log.first_good_tries(candidates, ["landing_no", *TRY_ORDER])
+        pages = fetch_log.delivered_pages(responses, winners.filter(F.col("landing_no") == number))
+        run = F.concat_ws("@", snapshot, F.col("run_at").cast("string")).alias("file_name")
+        lines = pages.select(run, on_one_line(F.col("body")).alias("line_text"))
+        bronze.write_files(lines, files.join(draft, "pages"))
+        files.write_note(spark, files.join(draft, _FILES), _name_files(spark, draft))
+        files.move(spark, draft, files.join(folder, _LANDINGS, f"{number:08d}"))
+
+
+def _name_files(spark: SparkSession, draft: str) -> dict[str, list[str]]:
+    """Where each run's files will go. Runs that share a snapshot must not share a file name."""
+    entries, taken = defaultdict(list), set()
+    for number, (name, run_at, source) in enumerate(_waiting_pages(spark, draft)):
+        for part in files.data_names(spark, source):
+            unique = f"{part}.{number}" if name in taken else part
+            if unique != part:
+                files.move(spark, files.join(source, part), files.join(source, unique))
+            entries[run_at].append(files.join(name, unique))
+        taken.add(name)
+    return entries
+
+
+def _deliver(spark: SparkSession, folder: str) -> set[str]:
+    """Move the pages that the last landing still holds, and return the snapshots that got any.
+
+    A new snapshot appears whole, by one rename. Late pages join theirs file by file.
+    """
+    landings, reached = _landings(spark, folder), set()
+    for name, _, source in _waiting_pages(spark, landings[-1]) if landings else ():
+        snapshot = files.join(folder, name)
+        if files.exists(spark, snapshot):
+            for part in files.data_names(spark, source):
+                files.move(spark, files.join(source, part), files.join(snapshot, part))
+        else:
+            files.move(spark, source, snapshot)
+        reached.add(name)
+    return reached
+
+
+def _waiting_pages(spark: SparkSession, landing: str) -> list[tuple[str, str, str]]:
+    """The snapshot name, the time and the folder of each run that has pages in a landing."""
+    runs = bronze.written_files(spark, files.join(landing, "pages")).items()
+    return [(*unquote(run).split("@"), path) for run, path in runs if files.data_names(spark, path)]
+
+
+def _landings(spark: SparkSession, folder: str) -> list[str]:
+    root = files.join(folder, _LANDINGS)
+    return [files.join(root, name) for name in files.entry_names(spark, root)]
+
 
-    added.remove(report_name)
-    log.warning("some requests had no good try; they are listed in %s", report_name)
-    return Landing(added, spark.read.schema(report.schema).json(files.join(folder, report_name)))
+def _read_ledgers(spark: SparkSession, landings: list[str]) -> DataFrame:
+    paths = (files.literal(files.join(landing, "tries")) for landing in landings)
+    return spark.read.schema(_LEDGER_SCHEMA).parquet(*paths)

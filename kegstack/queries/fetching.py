@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kegstack.operators.fetch_log import retry_summary, run_completeness
+from kegstack.operators.fetch_log import judge_tries, open_requests, retry_summary, run_completeness
 from kegstack.plans.alerting import alert_on_failed_fetches
-from kegstack.plans.landing import land_responses
 from kegstack.queries import sql_parts as sql
 from kegstack.queries.inputs import api_responses, fresh_layers
 
@@ -52,8 +51,8 @@ FROM {sql.TRIES} AS log GROUP BY ALL
 
 
 def unlanded_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pages that a landing left out of bronze, with their last status, to be fetched again."""
-    return land_responses(api_responses(spark, data_dir), fresh_layers(spark).bronze).unlanded
+    """The pages that a landing leaves out of bronze, with their last status, to fetch again."""
+    return open_requests(judge_tries(api_responses(spark, data_dir)))
 
 
 UNLANDED_REQUESTS_SQL = f"""

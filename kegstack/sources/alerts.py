@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kegstack.sources import files
+
 ALERT_SCHEMA = "raised_at timestamp, kind string, subject string, details string"
 
 
@@ -21,6 +23,17 @@ def write_alerts(findings: DataFrame, path: str | None, kind: str, subject: str)
     ).write.mode("append").parquet(path)
 
 
+def write_new_alerts(findings: DataFrame, path: str | None, kind: str, subject: str) -> None:
+    """Like ``write_alerts``, but a subject gets one alert of a kind, however often it is found."""
+    spark = findings.sparkSession
+    if path is not None and files.exists(spark, path):
+        raised = read_alerts(spark, path).filter(F.col("kind") == kind).select("subject").distinct()
+        findings = findings.join(raised, F.col(subject).cast("string") == raised["subject"], "anti")
+        if findings.isEmpty():
+            return
+    write_alerts(findings, path, kind, subject)
+
+
 def read_alerts(spark: SparkSession, path: str) -> DataFrame:
     """Read every alert raised so far."""
     return spark.read.schema(ALERT_SCHEMA).parquet(path)

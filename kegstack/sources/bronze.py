@@ -3,6 +3,7 @@
 A snapshot is a file or a folder of part files. Each line holds one record or an array of them.
 """
 
+from collections.abc import Sequence
 from fnmatch import fnmatchcase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,12 +57,26 @@ def read_lines(
     With ``multi_line`` every file is one row, for documents that are indented over many lines.
     A folder without snapshots is an error unless ``missing_ok`` is set.
     """
-    paths = [files.literal(files.join(folder, name)) for name in snapshot_names(spark, folder)]
-    if not paths and not missing_ok:
+    names = snapshot_names(spark, folder)
+    if not names and not missing_ok:
         raise FileNotFoundError(f"no snapshot matches {files.join(folder, SNAPSHOT_PATTERN)}")
+    return read_entries(spark, folder, names, multi_line)
+
+
+def read_entries(
+    spark: SparkSession, folder: str, entries: Sequence[str], multi_line: bool = False
+) -> DataFrame:
+    """Like ``read_lines``, for some snapshots or some of their ``snapshot_files``."""
+    paths = [files.literal(files.join(folder, entry)) for entry in entries]
     return _with_file_name(spark.read.text(paths, wholetext=multi_line, lineSep="\n"))
 
 
+def snapshot_files(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """The files that make up a snapshot, as paths within the bronze folder."""
+    parts = files.data_names(spark, files.join(folder, name))
+    return parts if parts == [name] else [files.join(name, part) for part in parts]
+
+
 def stream_lines(
     spark: SparkSession, folder: str, *, multi_line: bool = False, batch_bytes: int = 1 << 40
 ) -> DataFrame:
@@ -83,19 +98,29 @@ def add_files(lines: DataFrame, folder: str) -> list[str]:
     spark = lines.sparkSession
     incoming = files.make_transient_folder(spark, folder, "_incoming")
     is_new = ~F.col("file_name").isin(snapshot_names(spark, folder))
-    writer = lines.filter(is_new).select("file_name", "line_text").write
-    with session_options(spark, FEW_FOLDERS_OPTIONS):
-        writer.mode("append").partitionBy("file_name").text(incoming)
+    write_files(lines.filter(is_new), incoming)
 
     added = []
-    for entry in files.entry_names(spark, incoming):
-        column, _, name = entry.partition("=")
-        if column == "file_name" and not files.exists(spark, files.join(folder, name)):
-            files.move(spark, files.join(incoming, entry), files.join(folder, name))
+    for name, path in written_files(spark, incoming).items():
+        if not files.exists(spark, files.join(folder, name)):
+            files.move(spark, path, files.join(folder, name))
             added.append(name)
     return added
 
 
+def write_files(lines: DataFrame, folder: str) -> None:
+    """Write rows of ``file_name`` and ``line_text`` to a folder from which they can be moved."""
+    writer = lines.select("file_name", "line_text").write
+    with session_options(lines.sparkSession, FEW_FOLDERS_OPTIONS):
+        writer.mode("append").partitionBy("file_name").text(folder)
+
+
+def written_files(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The folder of part files that ``write_files`` made for each name."""
+    entries = files.data_names(spark, folder)
+    return {entry.partition("=")[2]: files.join(folder, entry) for entry in entries}
+
+
 def add_records(records: DataFrame, folder: str, taken_at: Column) -> list[str]:
     """Store rows with all their columns as JSON snapshots, one per value of ``taken_at``."""
     lines = records.select(snapshot_name(taken_at), json_line("*")).toDF("file_name", "line_text")

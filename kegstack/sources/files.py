@@ -1,10 +1,12 @@
-"""Folder operations on any Hadoop file system. Only names and sizes pass through here."""
+"""Folder operations on any Hadoop file system. Only names, sizes and notes pass through here."""
 
+import json
 import logging
 import os
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -28,6 +30,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def split(spark: SparkSession, path: str) -> tuple[str, str]:
+    """The folder that holds a path, and the path's own name."""
+    folder, _, name = qualified(spark, path).rpartition("/")
+    return folder + "/", name
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _resolve(spark, path)
@@ -42,6 +50,11 @@ def entry_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def data_names(spark: SparkSession, folder: str) -> list[str]:
+    """Those ``entry_names`` that Spark's readers do not take for hidden."""
+    return [name for name in entry_names(spark, folder) if not name.startswith((".", "_"))]
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The stored size of a file, or of everything below a folder."""
     file_system, location = _resolve(spark, path)
@@ -64,6 +77,22 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_note(spark: SparkSession, path: str, value: object) -> None:
+    """Store a small value, such as a list of file names, as JSON in a new file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(json.dumps(value).encode())
+
+
+def read_note(spark: SparkSession, path: str, default: Any = None) -> Any:
+    """The value in a small JSON file, or the default if there is no such file."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return default
+    with closing(file_system.open(location)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder, with its parents, unless it is there."""
     file_system, location = _resolve(spark, path)
@@ -86,9 +115,14 @@ def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[
     try:
         yield folder
     finally:
-        file_system, location = _resolve(spark, folder)
-        file_system.delete(location, True)
-        file_system.cancelDeleteOnExit(location)
+        remove_own_folder(spark, folder)
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself made, under a unique name, in this run."""
+    file_system, location = _resolve(spark, folder)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
 
 
 def check_locale(spark: SparkSession, folder: str) -> None:

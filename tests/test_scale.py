@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from kegstack.operators import counts, history, monitoring
 from kegstack.operators.cleaning import curate, with_city
 from kegstack.operators.estimates import stratified_sample
+from kegstack.operators.fetch_log import delivered_pages
 from kegstack.operators.joins import surplus_rows, with_group_aggregates
 from kegstack.operators.raw_records import extract_records
 from kegstack.operators.schema_discovery import infer_field_types
 from kegstack.operators.snapshots import current_records
 from kegstack.queries.inputs import brewery_records
 from kegstack.session import session_options
-from kegstack.sources import scratch
+from kegstack.sources import files, scratch
 from kegstack.sources.silver import read_silver, write_silver
 from kegstack.sources.tables import read_table
 from tests.comparing import assert_rows, plan_of
@@ -129,6 +130,26 @@ def test_a_lookup_is_broadcast_only_within_the_size_limit(spark, monkeypatch):
         assert not is_broadcast(100_000)
 
 
+def test_a_lookup_is_measured_uncompressed(spark):
+    texts = F.array(F.struct(F.lit("x" * 3_000)))
+    lookup = scratch.staged_lookup(spark.range(50_000).select("id", texts.alias("texts")), "lookup")
+    with session_options(spark, LARGE_DATA_OPTIONS):
+        assert "Broadcast" not in plan_of(spark.range(10**9).join(lookup, "id"))
+
+
+def test_no_body_is_sorted_or_shuffled_on_its_way_to_bronze(spark, sample_dir):
+    with session_options(spark, LARGE_DATA_OPTIONS):
+        plan = plan_of(delivered_pages(read_table(spark, sample_dir, "api_responses")))
+    assert "body" in plan and not re.search("Sort|Exchange hashpartitioning", plan)
+
+
+def test_a_workspace_takes_only_its_own_tables_along(spark):
+    with scratch.workspace(spark, "steps") as stage:
+        step = stage(spark.range(3))
+        result, [path, *_] = scratch.staged(step, "result"), step.inputFiles()
+    assert result.count() == 3 and not files.exists(spark, path)
+
+
 def test_staged_rows_lie_in_the_shared_checkpoint_folder(spark):
     rows = spark.createDataFrame([(datetime(2025, 3, 9, 2, 30),)], "at timestamp_ntz")
     staged = scratch.staged(rows, "rows")
