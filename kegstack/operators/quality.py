@@ -1,5 +1,6 @@
 """Checks that no layer is empty and that the layers agree with each other."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -36,14 +37,16 @@ def failed_checks(report: DataFrame) -> list[str]:
     return [check.check_name for check in report.collect() if not check.passed]
 
 
-def reconcile(silver: DataFrame, gold: DataFrame, location: str = "city") -> DataFrame:
+def reconcile(
+    silver: DataFrame, gold: DataFrame, location: str = "city", per: Sequence[str] = ()
+) -> DataFrame:
     """Recount silver and set it beside gold, for every group that is in either."""
-    zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
-    from_silver = silver.select("type", location, one.alias("rows"), zero.alias("count"))
-    from_gold = gold.select("type", location, zero.alias("rows"), "count")
+    keys, zero, one = [*per, "type", location], F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+    from_silver = silver.select(*keys, one.alias("rows"), zero.alias("count"))
+    from_gold = gold.select(*keys, zero.alias("rows"), "count")
     return (
         from_silver.unionByName(from_gold)
-        .groupBy("type", location)
+        .groupBy(*keys)
         .agg(F.sum("rows").alias("silver_rows"), F.sum("count").alias("gold_count"))
         .withColumn("agrees", F.col("silver_rows") == F.col("gold_count"))
     )

@@ -1,54 +1,71 @@
-"""Keeping silver up between full rebuilds: appending snapshots and merging small files.
+"""Keeping silver up between full rebuilds: appending, adding columns, compacting and expiring.
 
-The rows here are the curated fields and ``snapshot_at``. To use both jobs on one table, keep it as
-a ``VersionedTable`` and append to the path of its current version.
+The rows here are the curated fields and ``snapshot_at``. To use all jobs on one table, keep it as
+a ``VersionedTable`` and append to the path of its current version. Compacting and expiring rewrite
+only the files that they must, and carry the others into the new version.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import logging
+from collections.abc import Sequence
+from datetime import datetime
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from kegstack.functions.times import time_literal
 from kegstack.operators.joins import join_null_safe, surplus_rows
+from kegstack.operators.quality import reconcile
 from kegstack.plans.steps import QualityError
 from kegstack.sources import files
-from kegstack.sources.scratch import staged_lookup
-from kegstack.sources.silver import DATED_SILVER_SCHEMA, partition_layout, read_silver, write_silver
+from kegstack.sources.scratch import staged, staged_lookup
+from kegstack.sources.silver import SILVER_SCHEMA, read_silver, write_silver
 from kegstack.sources.versions import VersionedTable
 
+log = logging.getLogger(__name__)
+
 TARGET_FILE_BYTES = 128 << 20
 ROWS_PER_TASK = 2_000_000
 
 # Copies of one row take almost no space, so bytes alone would not bound the work of a task.
 _MOST_ROWS_PER_FILE = 10_000_000
 _LEAST_FILE_BYTES = 1 << 20
+_SCHEMAS = "_schemas"
 
 
-def append_snapshots(rows: DataFrame, path: str, location: str = "city") -> bool:
-    """Append the snapshots that silver does not have yet; tell whether there were any.
+def append_snapshots(
+    rows: DataFrame, path: str, location: str = "city", key: str = "snapshot_at"
+) -> bool:
+    """Append the snapshots, named by ``key``, that silver lacks; tell whether there were any.
 
     Two small ledgers beside the data list the snapshots whose load has started and finished, so
     the history is not scanned on a normal day. Only a load that started and never finished is
     compared with the stored rows, and just the missing ones are added. No file is rewritten.
     """
-    spark = rows.sparkSession
+    spark, offered = rows.sparkSession, rows.select(key).distinct()
     started, finished = (files.join(path, "_loads", name) for name in ("started", "finished"))
+
+    def ledger(folder: str) -> DataFrame:
+        return spark.read.schema(offered.schema).parquet(folder)
+
     if not files.exists(spark, finished):
         if files.exists(spark, path):
             # Another job wrote this table, so any of its snapshots may be incomplete.
-            stored = read_silver(spark, path, location, DATED_SILVER_SCHEMA)
-            stored.select("snapshot_at").distinct().write.mode("append").parquet(started)
+            stored = read_silver(spark, path, location, rows.schema)
+            stored.select(key).distinct().write.mode("append").parquet(started)
         files.make_folder(spark, started)
         files.make_folder(spark, finished)
 
-    offered = rows.select("snapshot_at").distinct()
-    pending = staged_lookup(offered.join(_ledger(spark, finished), "snapshot_at", "anti"), "loads")
+    pending = staged_lookup(offered.join(ledger(finished), key, "anti"), "loads")
     if pending.isEmpty():
         return False
 
-    missing = rows.join(pending, "snapshot_at", "semi")
-    if not _ledger(spark, started).join(pending, "snapshot_at", "semi").isEmpty():
-        stored = read_silver(spark, path, location, DATED_SILVER_SCHEMA)
+    missing = rows.join(pending, key, "semi")
+    if not ledger(started).join(pending, key, "semi").isEmpty():
+        stored = read_silver(spark, path, location, rows.schema)
         as_stored = missing.withColumn(location, F.nullif(location, F.lit("")))
-        missing = surplus_rows(as_stored, stored.join(pending, "snapshot_at", "semi"))
+        missing = surplus_rows(as_stored, stored.join(pending, key, "semi"))
 
     pending.write.mode("append").parquet(started)
     write_silver(missing.select(*rows.columns), path, location, mode="append")
@@ -56,6 +73,33 @@ def append_snapshots(rows: DataFrame, path: str, location: str = "city") -> bool
     return True
 
 
+def append_widening(rows: DataFrame, path: str, key: str, location: str = "city") -> bool:
+    """Like ``append_snapshots``, for rows that may bring new columns. Earlier rows read as null.
+
+    The table's columns are noted beside it, so that no reader has to open every file to learn
+    them. A column cannot change its type.
+    """
+    spark = rows.sparkSession
+    known = {field.name: field.dataType for field in widened_schema(spark, path)}
+    for field in rows.schema:
+        if known.get(field.name, field.dataType).simpleString() != field.dataType.simpleString():
+            raise ValueError(f"{field.name} is stored as {known[field.name].simpleString()}")
+    if added := [field for field in rows.schema if field.name not in known]:
+        number = len(files.entry_names(spark, files.join(path, _SCHEMAS))) + 1
+        note = files.join(path, _SCHEMAS, f"{number:06d}.json")
+        files.write_note(spark, note, StructType(added).jsonValue())
+    return append_snapshots(rows, path, location, key)
+
+
+def widened_schema(spark: SparkSession, path: str) -> StructType:
+    """The curated fields and every column that ``append_widening`` has added to a table."""
+    folder = files.join(path, _SCHEMAS)
+    names = files.data_names(spark, folder)
+    notes = (files.read_note(spark, files.join(folder, name)) for name in names)
+    parts = [StructType.fromDDL(SILVER_SCHEMA), *map(StructType.fromJson, notes)]
+    return StructType([field for part in parts for field in part])
+
+
 def write_by_snapshot(
     rows: DataFrame, path: str, location: str = "city", rows_per_task: int = ROWS_PER_TASK
 ) -> None:
@@ -81,35 +125,95 @@ def write_by_snapshot(
 def compact(
     table: VersionedTable, location: str = "city", target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Publish the rows of versioned silver again, in files of about ``target_bytes``.
+    """Merge the small files of versioned silver into files of about ``target_bytes``.
+
+    A file of at least half that size stays as it is, as do those of a partition that would not
+    end with fewer. If that leaves nothing to do, no version is made. The old version stays whole,
+    and current until the new one is complete and its rows are counted. Returns the ``file_count``
+    that each partition had before.
+    """
+    size = F.first("_metadata.file_size").alias("bytes")
+    stored = staged(_per_file(table.read(), [location], size), "layout")
+    small = stored.filter(F.col("bytes") < target_bytes / 2)
+    by_rows = F.least(F.sum("rows") / _MOST_ROWS_PER_FILE, F.sum("bytes") / _LEAST_FILE_BYTES)
+    merges = staged_lookup(
+        small.groupBy(location)
+        .agg(
+            F.count("*").alias("old_files"),
+            F.ceil(F.greatest(F.sum("bytes") / target_bytes, by_rows)).alias("new_files"),
+        )
+        .filter(F.col("new_files") < F.col("old_files")),
+        "merges",
+    )
+    merged = join_null_safe(small, merges, [location]).select("file", "rows", "bytes").collect()
 
-    A large partition is split over as many tasks as it gets files, and none gets more files than
-    it had. The old version stays whole, and current until the new one is complete and its rows
-    are counted. Returns the layout from before.
+    def write(path: str) -> None:
+        rows = table.read_parts([unquote(old.file) for old in merged])
+        lot = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+        by_size = sum(old.bytes for old in merged) // target_bytes
+        tasks = max(table.spark.sparkContext.defaultParallelism, by_size)
+        (
+            join_null_safe(rows.withColumn("lot", lot), merges, [location])
+            .select(*rows.columns, F.pmod("lot", "new_files").alias("file_no"))
+            .repartition(tasks, location, "file_no")
+            .drop("file_no")
+            .write.partitionBy(location)
+            .parquet(path)
+        )
+        _require_rows(table, path, sum(old.rows for old in merged), "compaction_keeps_rows")
+
+    if merged:
+        every = {file for (file,) in stored.select("file").collect()}
+        others = every - {old.file for old in merged}
+        table.publish_with(write, "compacted", carry=sorted(map(unquote, others)))
+    return stored.groupBy(location).agg(F.count("*").alias("file_count"))
+
+
+def expire(
+    table: VersionedTable, gold: DataFrame, before: datetime, location: str = "city"
+) -> list[datetime]:
+    """Publish versioned silver without the snapshots taken before a time, and return those.
+
+    ``gold`` holds counts per ``snapshot_at``, type and location. A snapshot whose rows do not agree
+    with it stays. If none expires, no version is made. The old version stays whole; the table's
+    ``superseded`` lists the files that can then be removed.
     """
-    silver = table.read()
-    before = staged_lookup(partition_layout(silver, location), "layout")
-    size = F.col("byte_count")
-    by_rows = F.least(F.col("row_count") / _MOST_ROWS_PER_FILE, size / _LEAST_FILE_BYTES)
-    file_count = F.least("file_count", F.ceil(F.greatest(size / target_bytes, by_rows)))
-    lot = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    total_bytes, total_rows = before.agg(F.sum(size), F.sum("row_count")).fillna(0).first()
-    tasks = max(table.spark.sparkContext.defaultParallelism, total_bytes // target_bytes)
-    regrouped = (
-        join_null_safe(silver.withColumn("lot", lot), before, [location])
-        .select(*silver.columns, F.pmod("lot", file_count).alias("file_no"))
-        .repartition(tasks, location, "file_no")
-        .drop("file_no")
+    silver, taken_at = table.read(), F.col("snapshot_at")
+    is_old = taken_at < time_literal(before)
+    counts = gold.filter(is_old).withColumn(location, F.nullif(location, F.lit("")))
+    verdicts = (
+        reconcile(silver.filter(is_old), counts, location, per=["snapshot_at"])
+        .groupBy(taken_at)
+        .agg(F.bool_and("agrees").alias("is_counted"), F.sum("silver_rows").alias("rows"))
+        .filter(F.col("rows") > 0)
+        .collect()
     )
+    expired = sorted(snapshot.snapshot_at for snapshot in verdicts if snapshot.is_counted)
+    if len(expired) < len(verdicts):
+        log.warning("%d old snapshots stay: gold lacks their counts", len(verdicts) - len(expired))
+    if not expired:
+        return []
+
+    is_kept = ~taken_at.isin(*map(time_literal, expired))
+    stored = _per_file(silver, [], F.count_if(is_kept).alias("kept")).collect()
+    mixed = [old for old in stored if 0 < old.kept < old.rows]
 
     def write(path: str) -> None:
-        regrouped.write.partitionBy(location).parquet(path)
-        if read_silver(table.spark, path, location, table.schema).count() != total_rows:
-            raise QualityError(["compaction_keeps_rows"])
+        rows = table.read_parts([unquote(old.file) for old in mixed])
+        write_silver(rows.filter(is_kept), path, location)
+        _require_rows(table, path, sum(old.kept for old in mixed), "expiry_keeps_newer_rows")
+
+    untouched = sorted(unquote(old.file) for old in stored if old.kept == old.rows)
+    table.publish_with(write, "expired", carry=untouched)
+    return expired
+
 
-    table.publish_with(write, "compacted")
-    return before
+def _per_file(silver: DataFrame, keys: Sequence[str], measure: Column) -> DataFrame:
+    """The ``rows`` of each ``file``, a path below the table's root, escaped as in a URI."""
+    file = F.substring_index("_metadata.file_path", "/", -3).alias("file")
+    return silver.groupBy(file, *keys).agg(F.count("*").alias("rows"), measure)
 
 
-def _ledger(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema("snapshot_at timestamp_ntz").parquet(path)
+def _require_rows(table: VersionedTable, path: str, expected: int, check: str) -> None:
+    if read_silver(table.spark, path, schema=table.schema).count() != expected:
+        raise QualityError([check])

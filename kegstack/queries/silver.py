@@ -1,18 +1,30 @@
 """Cleaning records for silver, storing them by location and keeping the stored table up."""
 
 from collections.abc import Sequence
+from datetime import timedelta
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kegstack.functions.times import time_literal
 from kegstack.operators.cleaning import CONVERSIONS, convert_types, curate, with_city
+from kegstack.operators.counts import count_by_type
 from kegstack.operators.joins import join_null_safe
+from kegstack.operators.raw_records import AddedField, extract_records, extract_with_added_fields
 from kegstack.operators.snapshots import snapshot_range
-from kegstack.plans.silver_upkeep import append_snapshots, compact, write_by_snapshot
+from kegstack.plans.silver_upkeep import (
+    append_snapshots,
+    append_widening,
+    compact,
+    expire,
+    widened_schema,
+    write_by_snapshot,
+)
 from kegstack.queries import sql_parts as sql
-from kegstack.queries.inputs import brewery_records
-from kegstack.sources.scratch import scratch_path, staged
+from kegstack.queries.inputs import brewery_records, restored_layers
+from kegstack.sources.bronze import read_entries, snapshot_names
+from kegstack.sources.scratch import cached, scratch_path, staged
 from kegstack.sources.silver import (
     DATED_SILVER_SCHEMA,
     partition_layout,
@@ -21,9 +33,18 @@ from kegstack.sources.silver import (
     replace_partitions,
     write_silver,
 )
+from kegstack.sources.tables import store_table
 from kegstack.sources.versions import VersionedTable
 
 DEFAULT_CITIES = ("Quellmoor", "São Brevim/Norte", "0123", "Nowhere Vale")
+RETENTION = timedelta(hours=168)
+
+# The fields that the service began to send with its latest snapshot file.
+NEW_FIELDS = (
+    AddedField("taps", ("taps",), "bigint"),
+    AddedField("tags", ("tags",), "array<string>"),
+    AddedField("depot_city", ("depot", "city"), "string"),
+)
 
 
 def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,23 +79,12 @@ def silver_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return convert_types(records.select("record_id", "city", *CONVERSIONS))
 
 
-SILVER_TYPED_SQL = rf"""
-WITH split AS (
-    SELECT *, trim(founded_year, ' ') AS year_text, regexp_extract(
-        trim(updated_at, ' '),
-        '^(\d{{4}}-\d\d-\d\d)(?:(T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{{1,6}})?)'
-            || '(?:Z|([+-])(\d\d):([0-5]\d)))?$',
-        ['day', 'clock', 'sign', 'hours', 'minutes']) AS part
-    FROM {sql.WITH_CITY}),
-converted AS (
+SILVER_TYPED_SQL = f"""
+WITH converted AS (
     SELECT *, {sql.plain_decimal("latitude")} AS lat, {sql.plain_decimal("longitude")} AS lon,
-           CASE WHEN regexp_full_match(year_text, '[+-]?\d+') THEN try_cast(year_text AS INT) END
-               AS founded,
-           coalesce(try_cast(part.hours AS INT) * 60 + try_cast(part.minutes AS INT), 0) AS ahead,
-           CASE WHEN ahead <= 18 * 60 AND part.day >= '0001'
-                THEN try_cast(part.day || part.clock AS TIMESTAMP)
-                     - to_minutes(if(part.sign = '-', -ahead, ahead)) END AS updated
-    FROM split)
+           {sql.plain_integer("founded_year", "INT")} AS founded,
+           {sql.utc_time("updated_at")} AS updated
+    FROM {sql.WITH_CITY})
 SELECT record_id, city, lat AS latitude, lon AS longitude, founded AS founded_year,
        updated AS updated_at,
        (c.latitude IS NOT NULL AND lat IS NULL)::INT
@@ -208,3 +218,71 @@ SELECT nullif(state, '') AS state, count(*) AS row_count,
        count(DISTINCT snapshot_at) AS snapshots, count(DISTINCT name) AS distinct_names
 FROM {sql.WITH_CITY} GROUP BY ALL
 """
+
+
+def silver_expiry(
+    spark: SparkSession, data_dir: str, retention: timedelta = RETENTION
+) -> DataFrame:
+    """Keep silver to the last week of snapshots, while gold keeps the counts of all of them.
+
+    One row per snapshot, type and city in gold, with the rows and names that silver still has.
+    """
+    records = brewery_records(spark, data_dir)
+    rows, keys = curate(records, keep=["snapshot_at"]), ["snapshot_at", "type", "city"]
+    table = VersionedTable(spark, scratch_path(spark, "silver"), DATED_SILVER_SCHEMA)
+    table.publish_with(lambda path: write_silver(rows, path), "history")
+    gold = store_table(count_by_type(rows, per=["snapshot_at"]), scratch_path(spark, "gold"))
+    if newest := snapshot_range(records)[1]:
+        expire(table, gold, before=newest - retention)
+    # Null cities were dropped, so one that reads back as null was empty.
+    kept = table.read().fillna({"city": ""}).select(*keys, "name")
+    return (
+        gold.unionByName(kept, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(
+            F.sum("count").alias("count"),
+            F.count_if(F.isnull("count")).alias("silver_rows"),
+            F.count_distinct("name").alias("distinct_names"),
+        )
+    )
+
+
+SILVER_EXPIRY_SQL = f"""
+SELECT snapshot_at, type, city, count(*) AS count, count(*) FILTER (is_kept) AS silver_rows,
+       count(DISTINCT name) FILTER (is_kept) AS distinct_names
+FROM (SELECT *, snapshot_at >= {sql.LATEST} - INTERVAL 168 HOUR AS is_kept FROM {sql.WITH_CITY})
+GROUP BY ALL
+"""
+
+
+def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the last snapshot file to silver with three new columns, rewriting no earlier file.
+
+    Returns all stored rows as one table. The new columns are null in the earlier rows, and the
+    list ``tags`` is joined by commas.
+    """
+    folder, path = restored_layers(spark, data_dir).bronze, scratch_path(spark, "silver")
+    names = sorted(snapshot_names(spark, folder), key=unquote)
+    earlier, last = (read_entries(spark, folder, part) for part in (names[:-1], names[-1:]))
+    write_silver(with_city(extract_records(earlier, keep=["file_name"])), path)
+    with cached(with_city(extract_with_added_fields(last, NEW_FIELDS, ["file_name"]))) as rows:
+        append_widening(rows, path, key="file_name")
+    stored = read_silver(spark, path, schema=widened_schema(spark, path))
+    return stored.withColumn("tags", F.array_join("tags", ",")).select(
+        "file_name", "name", "type", "state", "city", "taps", "tags", "depot_city"
+    )
+
+
+SILVER_SCHEMA_EVOLUTION_SQL = f"""
+WITH sent AS (
+    SELECT *, if(file_name = (SELECT max(file_name) FROM {sql.SNAPSHOT_LINES}), record, NULL) AS new
+    FROM {sql.SNAPSHOT_RECORDS} WHERE city IS NOT NULL)
+SELECT file_name, name, type, state, nullif(city, '') AS city,
+       {sql.plain_integer("(new -> 'taps')::VARCHAR", "BIGINT")} AS taps,
+       CASE WHEN json_type(new, '$.tags') = 'ARRAY'
+             AND list_has_all(['VARCHAR'], json_type(new, '$.tags[*]'))
+            THEN coalesce(array_to_string(new ->> '$.tags[*]', ','), '') END AS tags,
+       CASE WHEN json_type(new, '$.depot.city') = 'VARCHAR' THEN new ->> '$.depot.city' END
+           AS depot_city
+FROM sent
+"""

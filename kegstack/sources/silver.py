@@ -3,16 +3,16 @@
 A folder name cannot tell an empty location from a missing one, so both read back as null.
 """
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kegstack.fields import CURATED_FIELDS
 from kegstack.session import session_options
 from kegstack.sources import files
-from kegstack.sources.tables import read_parquet
+from kegstack.sources.versions import carried_by, read_with_carried
 
 SILVER_SCHEMA = ", ".join(f"{name} string" for name in CURATED_FIELDS)
 DATED_SILVER_SCHEMA = f"{SILVER_SCHEMA}, snapshot_at timestamp_ntz"
@@ -27,8 +27,17 @@ REBALANCE_OPTIONS = {
 
 _PARTITIONS_PER_CORE = 8
 
-# The characters that are percent-encoded in the name of a Hive-style partition folder.
-_ENCODED_IN_FOLDER_NAMES = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
+# Spark's own rules for the names of partition folders.
+_FOLDER_NAMING = "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils"
+_MAX_FOLDER_NAME_BYTES = 255
+
+
+def is_too_long_for_a_folder(location: str) -> Column:
+    """Whether a row's location would give a longer folder name than file systems allow."""
+    room = _MAX_FOLDER_NAME_BYTES - len(f"{location}=")
+    escaped = F.reflect(F.lit(_FOLDER_NAMING), F.lit("escapePathName"), location)
+    # Escaping makes three bytes of one at most.
+    return F.when(F.octet_length(location) > room // 3, F.octet_length(escaped) > room)
 
 
 def grouped_by_location(rows: DataFrame, location: str) -> DataFrame:
@@ -56,13 +65,13 @@ def replace_partitions(rows: DataFrame, path: str, location: str = "city") -> No
 
 
 def read_silver(
-    spark: SparkSession, path: str, location: str = "city", schema: str = SILVER_SCHEMA
+    spark: SparkSession, path: str, location: str = "city", schema: StructType | str = SILVER_SCHEMA
 ) -> DataFrame:
     """Read stored silver. The partition column comes last.
 
     The schema is always declared: left to inference, the city ``0123`` would become 123.
     """
-    return _location_last(read_parquet(spark, path, schema), location)
+    return _location_last(read_with_carried(spark, path, schema), location)
 
 
 def read_locations(
@@ -76,12 +85,13 @@ def read_locations(
     wanted = F.col(location).isin(list(values))
     if "" in values:
         wanted |= F.col(location).isNull()
-    if files.exists(spark, files.join(path, "_spark_metadata")):
-        # Written by a stream: only its log knows which of the files were committed.
+    if files.exists(spark, files.join(path, "_spark_metadata")) or carried_by(spark, path):
+        # Only a stream's log, or a version's list, knows which files belong to such a table.
         return read_silver(spark, path, location, schema).filter(wanted)
 
     files.check_locale(spark, path)
-    folders = {files.join(path, _folder_name(location, value)) for value in values}
+    folder_name = getattr(spark._jvm, _FOLDER_NAMING).getPartitionPathString
+    folders = {files.join(path, folder_name(location, value)) for value in values}
     patterns = [files.literal(folder) for folder in folders if files.exists(spark, folder)]
     rows = spark.read.schema(schema).option("basePath", path).parquet(*sorted(patterns))
     return _location_last(rows, location).filter(wanted)
@@ -106,8 +116,3 @@ def _write(rows: DataFrame, path: str, location: str, mode: str, overwrite_scope
 
 def _location_last(rows: DataFrame, location: str) -> DataFrame:
     return rows.select(*(name for name in rows.columns if name != location), location)
-
-
-def _folder_name(column: str, value: str) -> str:
-    encoded = _ENCODED_IN_FOLDER_NAMES.sub(lambda found: f"%{ord(found[0]):02X}", value)
-    return f"{column}={encoded or '__HIVE_DEFAULT_PARTITION__'}"

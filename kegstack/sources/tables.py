@@ -29,13 +29,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_parquet(spark, files.join(folder, f"{name}.parquet"), SCHEMAS[name])
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_parquet(
+    spark: SparkSession, path: str | list[str], schema: StructType | str, **options: str
+) -> DataFrame:
     """Read a Parquet table, listing its partitions with one task per core, not one per folder."""
-    files.check_locale(spark, path)
+    paths = [path] if isinstance(path, str) else path
+    if paths:
+        files.check_locale(spark, paths[0])
     tasks = str(spark.sparkContext.defaultParallelism)
-    options = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
-    with session_options(spark, options):
-        return spark.read.schema(schema).parquet(path)
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+    with session_options(spark, listing):
+        return spark.read.schema(schema).options(**options).parquet(*paths)
 
 
 def store_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:

@@ -3,14 +3,20 @@
 Every attempt to publish writes a folder of its own, and the folder counts only once a marker has
 been put there. Readers therefore never see half a run, a failed attempt harms nothing, and no file
 is renamed or removed. There must be one writer at a time.
+
+A version can *carry* files or folders of earlier ones instead of copying them, so that a change
+costs what it changes.
 """
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
+from pathlib import PurePosixPath
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from kegstack.sources import files
 from kegstack.sources.tables import read_parquet
@@ -18,6 +24,7 @@ from kegstack.sources.tables import read_parquet
 _LABEL = re.compile(r"[A-Za-z0-9_.-]+")
 _FOLDER = re.compile(rf"v(?P<number>\d+)-(?P<label>{_LABEL.pattern})-[0-9a-f]{{8}}")
 _MARKER = "_PUBLISHED"
+_CARRIED = "_CARRIED.json"
 
 
 def checked_label(label: str) -> str:
@@ -27,6 +34,19 @@ def checked_label(label: str) -> str:
     return label
 
 
+def carried_by(spark: SparkSession, path: str) -> list[str]:
+    """What the version at a path carries, as paths below the root of its table."""
+    return files.read_note(spark, files.join(path, _CARRIED), default=[])
+
+
+def read_with_carried(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read a plain Parquet table, or a version together with all that it carries."""
+    if carried := carried_by(spark, path):
+        root, name = files.split(spark, path)
+        return VersionedTable(spark, root, schema).read_parts([name, *carried])
+    return read_parquet(spark, path, schema)
+
+
 @dataclass(frozen=True, order=True)
 class Version:
     """One published state of a table. The label names the run or batch that made it."""
@@ -42,13 +62,13 @@ class VersionedTable:
 
     spark: SparkSession
     root: str
-    schema: str
+    schema: StructType | str
 
     def find(self, number: int | None = None, label: str | None = None) -> Version | None:
         """The newest complete version, of those with the number or label if one is given."""
         for version in sorted(self._attempts(), reverse=True):
             is_wanted = number in (None, version.number) and label in (None, version.label)
-            if is_wanted and files.exists(self.spark, files.join(version.path, _MARKER)):
+            if is_wanted and self._is_published(version):
                 return version
         return None
 
@@ -57,21 +77,58 @@ class VersionedTable:
         version = self.find(number, label)
         if version is None:
             raise FileNotFoundError(f"{self.root} has no complete version ({number=}, {label=})")
-        return read_parquet(self.spark, version.path, self.schema)
+        return read_with_carried(self.spark, version.path, self.schema)
+
+    def parts(self, version: Version) -> list[str]:
+        """The folders and files that make up a version, as paths below the root."""
+        return [version.path.rpartition("/")[2], *carried_by(self.spark, version.path)]
+
+    def read_parts(self, parts: Sequence[str]) -> DataFrame:
+        """Read folders and files of any versions as one table."""
+        paths = [files.literal(files.join(self.root, part)) for part in parts]
+        options = {"basePath": self.root, "ignoreInvalidPartitionPaths": "true"} if parts else {}
+        return read_parquet(self.spark, paths, self.schema, **options)
+
+    def superseded(self, keep: int = 1) -> list[str]:
+        """The folders and files that none of the newest ``keep`` versions needs.
+
+        These are safe to remove once no reader is at work on an older version. The table itself
+        removes nothing.
+        """
+        attempts = sorted(self._attempts(), reverse=True)
+        kept = list(islice(filter(self._is_published, attempts), keep))
+        needed = {part for version in kept for part in self.parts(version)}
+        shared = {str(folder) for part in needed for folder in PurePosixPath(part).parents}
+
+        def unneeded(part: str) -> Iterator[str]:
+            if part in shared:
+                for name in files.entry_names(self.spark, files.join(self.root, part)):
+                    yield from unneeded(files.join(part, name))
+            elif part not in needed:
+                yield files.join(self.root, part)
+
+        older = [version for version in attempts if kept and version.number < kept[-1].number]
+        return sorted(path for old in older for path in unneeded(old.path.rpartition("/")[2]))
 
     def publish(self, rows: DataFrame, label: str, number: int | None = None) -> Version:
         """Store rows, unpartitioned, as the next version."""
         return self.publish_with(rows.write.parquet, label, number)
 
     def publish_with(
-        self, write: Callable[[str], None], label: str, number: int | None = None
+        self,
+        write: Callable[[str], None],
+        label: str,
+        number: int | None = None,
+        carry: Sequence[str] = (),
     ) -> Version:
-        """Make the next version by calling ``write`` with its path.
+        """Make the next version of what ``write`` puts at its path, and of the parts in ``carry``.
 
         ``write`` may also check what it wrote: if it raises an error, nothing is published.
         """
         version = self.next_attempt(label, number)
         write(version.path)
+        if carry:
+            files.write_note(self.spark, files.join(version.path, _CARRIED), list(carry))
         files.touch(self.spark, files.join(version.path, _MARKER))
         return version
 
@@ -85,6 +142,9 @@ class VersionedTable:
         folder = f"v{number:06d}-{checked_label(label)}-{uuid4().hex[:8]}"
         return Version(number, label, files.join(self.root, folder))
 
+    def _is_published(self, version: Version) -> bool:
+        return files.exists(self.spark, files.join(version.path, _MARKER))
+
     def _attempts(self) -> Iterator[Version]:
         for name in files.entry_names(self.spark, self.root):
             if found := _FOLDER.fullmatch(name):

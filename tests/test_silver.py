@@ -6,9 +6,18 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from kegstack.functions.times import time_literal
 from kegstack.operators.cleaning import curate
+from kegstack.operators.raw_records import extract_records, extract_with_added_fields
 from kegstack.plans import silver_upkeep
-from kegstack.plans.silver_upkeep import append_snapshots, compact, write_by_snapshot
+from kegstack.plans.silver_upkeep import (
+    append_snapshots,
+    append_widening,
+    compact,
+    expire,
+    widened_schema,
+    write_by_snapshot,
+)
 from kegstack.queries import silver as queries
 from kegstack.session import session_options
 from kegstack.sources import files
@@ -182,6 +191,67 @@ def test_appending_goes_on_after_a_compaction(spark, make_silver, layers):
     assert file_counts(table.read()) == {"A": 2}
 
 
+def test_compaction_rewrites_only_small_files(spark, make_silver, layers):
+    table, odd = VersionedTable(spark, layers.silver, DATED_SILVER_SCHEMA), "São [1]/%20 +*"
+    table.publish_with(lambda path: write_silver(make_silver((0, "A"), (0, odd)), path), "first")
+    append_snapshots(make_silver((1, "A")), table.find().path)
+    for _ in range(2):
+        compact(table)
+
+    current = table.find()
+    assert current.number == 2
+    assert [path.name for path in Path(current.path).glob("city=*")] == ["city=A"]
+    append_snapshots(make_silver((0, "A"), (0, odd)), current.path)
+    assert_rows(stored_runs(spark, current.path), [(0, "A"), (1, "A"), (0, odd)])
+    assert read_locations(spark, current.path, [odd]).count() == 1
+    unneeded = {Path(path).name for path in table.superseded()}
+    assert unneeded == {"city=A", "_SUCCESS", "_PUBLISHED", "_loads"}
+    assert table.superseded(keep=2) == []
+
+
+def test_only_snapshots_that_gold_has_counted_expire(spark, make_silver, layers):
+    table = VersionedTable(spark, layers.silver, DATED_SILVER_SCHEMA)
+    rows = make_silver((0, ""), (0, "Mixed"), (1, "Mixed"), (3, "Mixed"), (3, "New"))
+    table.publish_with(lambda path: write_silver(rows, path), "first")
+    counts = rows.groupBy("snapshot_at", "type", "city").count()
+    gold = counts.filter(F.col("snapshot_at") != time_literal(RUNS[1]))
+
+    assert expire(table, gold, before=RUNS[3]) == [RUNS[0]]
+    assert_rows(stored_runs(spark, table.find().path), [(1, "Mixed"), (3, "Mixed"), (3, "New")])
+    assert [path.name for path in Path(table.find().path).glob("city=*")] == ["city=Mixed"]
+    assert table.read(1).count() == 5
+    before = stored_files(layers.silver)
+    assert expire(table, gold, before=RUNS[3]) == []
+    assert stored_files(layers.silver) == before
+
+
+def test_new_columns_are_added_without_touching_old_files(spark, make_table, layers):
+    def lines(name: str, *texts: str):
+        rows = [{"line_id": 0, "file_name": name, "line_text": text} for text in texts]
+        return make_table("bronze_lines", rows)
+
+    earlier = extract_records(lines("old", '{"city":"7","taps":1}'), keep=["file_name"])
+    write_silver(earlier, layers.silver)
+    before = stored_files(layers.silver, "part-*")
+    last = lines(
+        "new",
+        '{"city":"7","taps":2,"tags":["a","1"],"depot":{"city":"B"}}',
+        '{"city":1.50,"taps":"2","tags":["a",1],"depot":{"city":7}}',
+        '{"city":"7","taps":2.0,"tags":[],"depot":[{"city":"B"}]}',
+        '{"city":"7","taps":9223372036854775808,"tags":"[]","depot":"{}"}',
+    )
+    rows = extract_with_added_fields(last, queries.NEW_FIELDS, keep=["file_name"])
+    assert [append_widening(rows, layers.silver, "file_name") for _ in range(2)] == [True, False]
+
+    stored = read_silver(spark, layers.silver, schema=widened_schema(spark, layers.silver))
+    unfilled = [(city, None, None, None) for city in ("7", "7", "1.50")]
+    filled = [("7", 2, ["a", "1"], "B"), ("7", None, [], None)]
+    assert_rows(stored.select("city", "taps", "tags", "depot_city"), unfilled + filled)
+    assert before.items() <= stored_files(layers.silver).items()
+    with pytest.raises(ValueError, match="taps is stored as bigint"):
+        append_widening(rows.withColumn("taps", F.lit("many")), layers.silver, "file_name")
+
+
 def test_the_city_layout_report(spark, data_dir):
     report = queries.silver_by_city(spark, data_dir)
     assert_matches_sql(report.drop("file_count"), queries.CITY_PARTITION_ROWS_SQL, data_dir)
