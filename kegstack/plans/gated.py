@@ -3,44 +3,58 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kegstack.operators.cleaning import curate
+from kegstack.functions.text import standardised
+from kegstack.operators.cleaning import silver_rows
 from kegstack.operators.counts import count_by_type
-from kegstack.operators.raw_records import extract_records
-from kegstack.plans.steps import QualityError, step
-from kegstack.settings import Layers
+from kegstack.operators.raw_records import records_for
+from kegstack.plans.steps import QualityError, refuse_existing, step
+from kegstack.session import apply_storage_options
+from kegstack.settings import RunSettings
 from kegstack.sources import bronze
-from kegstack.sources.alerts import write_alerts
+from kegstack.sources.alerts import write_new_alerts
+from kegstack.sources.gold import write_gold
+from kegstack.sources.replacing import replacing
 from kegstack.sources.scratch import cached, staged_lookup
 from kegstack.sources.silver import SILVER_SCHEMA, read_silver, write_silver
-from kegstack.sources.tables import store_table
+from kegstack.sources.tables import read_parquet
 
 RUN_SILVER_SCHEMA = f"{SILVER_SCHEMA}, file_name string"
 
 
-def run_behind_gates(spark: SparkSession, layers: Layers) -> DataFrame:
+def run_behind_gates(spark: SparkSession, settings: RunSettings) -> DataFrame:
     """Write silver and gold for the snapshots that have records and cities; alert on the rest.
 
     All snapshots go through each stage together, so the number of Spark jobs does not depend on
     their number. Both layers carry ``file_name``, and silver is partitioned by it. Returns, per
     snapshot, its row counts, its ``failed_check`` and the ``published_count`` of its stored gold.
     """
-    lines = bronze.read_lines(spark, layers.bronze, missing_ok=True)
-    with cached(extract_records(lines, keep=["file_name"])) as records:
+    layers, curation = settings.layers, settings.curation
+    apply_storage_options(spark, settings.storage_options)
+    refuse_existing(spark, settings, layers.silver, layers.gold)
+    lines = bronze.read_lines(spark, layers.bronze, multi_line=settings.multi_line, missing_ok=True)
+    with (
+        cached(records_for(lines, curation, keep=["file_name"])) as records,
+        replacing(spark, [layers.silver, layers.gold]) as (silver_path, gold_path),
+    ):
         with step(spark, "gates", layers.alerts):
+            city = standardised("city") if curation.standardise else F.col("city")
             runs = bronze.list_snapshots(spark, layers.bronze)
-            gates = staged_lookup(_gates(runs, records), "gates")
+            gates = staged_lookup(_gates(runs, records.withColumn("city", city)), "gates")
             failed = gates.filter(F.col("failed_check").isNotNull())
-            write_alerts(failed, layers.alerts, "gate_failed", "file_name")
+            write_new_alerts(failed, layers.alerts, "gate_failed", "file_name")
 
         with step(spark, "silver", layers.alerts):
             passing = records.join(failed, "file_name", "anti")
-            write_silver(curate(passing, keep=["file_name"]), layers.silver, location="file_name")
-            silver = read_silver(spark, layers.silver, "file_name", RUN_SILVER_SCHEMA)
+            write_silver(silver_rows(passing, curation, ["file_name"]), silver_path, "file_name")
+            silver = read_silver(spark, silver_path, "file_name", RUN_SILVER_SCHEMA)
             if silver.count() != (gates.agg(F.sum("silver_rows")).first()[0] or 0):
                 raise QualityError(["silver_matches_bronze"])
 
-    with step(spark, "gold", layers.alerts):
-        gold = store_table(count_by_type(silver, per=["file_name"]), layers.gold)
+        with step(spark, "gold", layers.alerts):
+            counts = count_by_type(silver, curation.location, per=["file_name"])
+            write_gold(counts, gold_path)
+
+    gold = read_parquet(spark, layers.gold, counts.schema)
     published = gold.groupBy("file_name").agg(F.sum("count").alias("published_count"))
     return gates.join(published, "file_name", "left")
 

@@ -1,7 +1,5 @@
 """A run that can be started again after a stop, and then does only what is left."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,6 @@ from kegstack.session import apply_storage_options
 from kegstack.settings import RunSettings
 from kegstack.sources import bronze, files
 from kegstack.sources.gold import gold_schema
-from kegstack.sources.silver import SILVER_SCHEMA
 from kegstack.sources.versions import VersionedTable, checked_label
 
 
@@ -31,7 +28,7 @@ class ResumableRun:
         self.spark = spark
         self.settings = settings
         self.run_id = checked_label(run_id)
-        self.silver = VersionedTable(spark, layers.silver, SILVER_SCHEMA)
+        self.silver = VersionedTable(spark, layers.silver, settings.curation.silver_schema)
         self.gold = VersionedTable(spark, layers.gold, gold_schema(settings.curation.location))
         self._landed_marker = files.join(layers.bronze, f"_landed_{run_id}")
 
@@ -61,7 +58,7 @@ class ResumableRun:
 
     def write_silver(self, path: str) -> None:
         """Write silver from all bronze snapshots."""
-        run_silver(self._settings_at(silver=path), self.spark, missing_ok=self._has_landed())
+        run_silver(self.settings.at(silver=path), self.spark, missing_ok=self._has_landed())
 
     def write_gold(self, path: str) -> None:
         """Write gold from this run's stored silver, unless that cannot tell all groups apart."""
@@ -72,7 +69,7 @@ class ResumableRun:
         else:
             rows = curate(self._bronze_records(), standardise=curation.standardise)
         silver = self.silver.find(label=self.run_id)
-        build_gold(rows, self._settings_at(silver=silver.path, gold=path))
+        build_gold(rows, self.settings.at(silver=silver.path, gold=path))
 
     def totals(self) -> DataFrame:
         """The rows of each type in each stored layer of the finished run."""
@@ -84,6 +81,3 @@ class ResumableRun:
 
     def _bronze_records(self) -> DataFrame:
         return read_bronze(self.spark, self.settings, missing_ok=self._has_landed())
-
-    def _settings_at(self, **locations: str) -> RunSettings:
-        return replace(self.settings, layers=replace(self.settings.layers, **locations))

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kegstack.operators.quality import failed_checks
+from kegstack.settings import RunSettings
+from kegstack.sources import files
 from kegstack.sources.alerts import write_alerts
 
 log = logging.getLogger(__name__)
@@ -43,6 +45,14 @@ def step(spark: SparkSession, name: str, alerts: str | None) -> Iterator[None]:
     log.info("step %s finished", name)
 
 
+def refuse_existing(spark: SparkSession, settings: RunSettings, *outputs: str) -> None:
+    """Look at all outputs before the first write, so that a refused run changes none of them."""
+    with step(spark, "outputs", settings.layers.alerts):
+        for path in outputs:
+            if settings.mode == "errorifexists" and files.exists(spark, path):
+                raise FileExistsError(f"{path} exists; the mode 'overwrite' would replace it")
+
+
 def _store_failure(spark: SparkSession, alerts: str | None, name: str, cause: str) -> None:
     try:
         failure = spark.range(1).select(F.lit(name).alias("step"), F.lit(cause).alias("cause"))

@@ -1,22 +1,25 @@
 """The scheduled run: bronze, then silver, then gold. A layer is finished before the next starts."""
 
+from collections.abc import Sequence
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kegstack.operators.cleaning import curate
+from kegstack.operators.cleaning import silver_rows
 from kegstack.operators.counts import count_by_type
 from kegstack.operators.quality import layer_report
-from kegstack.operators.raw_records import extract_records
+from kegstack.operators.raw_records import records_for
 from kegstack.plans.alerting import alert_on_unlanded_requests
 from kegstack.plans.landing import Landing, land_responses
-from kegstack.plans.steps import require_passed, step
+from kegstack.plans.run_gate import require_cities, require_fetched
+from kegstack.plans.steps import QualityError, refuse_existing, require_passed, step
 from kegstack.session import apply_storage_options, open_session
 from kegstack.settings import RunSettings
-from kegstack.sources import bronze, files
+from kegstack.sources import bronze
 from kegstack.sources.gold import read_gold, write_gold
+from kegstack.sources.replacing import replacing
 from kegstack.sources.scratch import cached
-from kegstack.sources.silver import read_silver, write_silver
+from kegstack.sources.silver import is_too_long_for_a_folder, read_silver, write_silver
 
 
 def run_from_responses(
@@ -24,13 +27,18 @@ def run_from_responses(
 ) -> Landing:
     """Land fetched responses, then rebuild silver and gold from all snapshots, old and new.
 
-    A page without a good try does not stop the run; it is reported as an alert.
+    A page without a good try is reported as an alert. It does not stop the run, but a gated run
+    does stop if the newest fetch in the log brought no page, no record or no city.
     """
     spark = _session_for(settings, responses.sparkSession)
     with step(spark, "landing", settings.layers.alerts):
         landing = land_responses(responses, settings.layers.bronze)
-        alert_on_unlanded_requests(landing, settings.layers.alerts)
-    run_transform(settings, spark, missing_ok)
+    if settings.gated:
+        name, entries = require_fetched(responses, settings)
+        require_cities(name, read_bronze_entries(spark, settings, entries), settings)
+    alert_on_unlanded_requests(landing, settings.layers.alerts)
+    with cached(read_bronze(spark, settings, missing_ok)) as records:
+        build_layers(records, settings)
     return landing
 
 
@@ -40,9 +48,10 @@ def run_transform(
     """Build silver and gold from the bronze snapshots, parsing the JSON once for both.
 
     Without ``spark`` a session is opened from the settings. A bronze folder without snapshots
-    fails the run unless ``missing_ok`` is set.
+    fails the run unless ``missing_ok`` is set. A gated run checks the newest snapshot by itself.
     """
     spark = _session_for(settings, spark)
+    _check_newest_snapshot(spark, settings)
     with cached(read_bronze(spark, settings, missing_ok)) as records:
         build_layers(records, settings)
 
@@ -52,44 +61,67 @@ def run_silver(
 ) -> None:
     """Like ``run_transform``, but stop after silver."""
     spark = _session_for(settings, spark)
-    _refuse_existing(spark, settings, settings.layers.silver)
+    refuse_existing(spark, settings, settings.layers.silver)
+    _check_newest_snapshot(spark, settings)
     records = read_bronze(spark, settings, missing_ok)
     # Only the gates read the records more than once.
-    with cached(records) if settings.gated else nullcontext():
-        build_silver(records, settings)
+    with (
+        cached(records) if settings.gated else nullcontext(),
+        replacing(spark, [settings.layers.silver]) as (silver,),
+    ):
+        build_silver(records, settings.at(silver=silver))
 
 
 def read_bronze(spark: SparkSession, settings: RunSettings, missing_ok: bool = False) -> DataFrame:
-    """The curated fields of every record in the bronze snapshots, not yet cleaned."""
+    """Silver's fields of every record in the bronze snapshots, not yet cleaned."""
     with step(spark, "bronze", settings.layers.alerts):
         lines = bronze.read_lines(
             spark, settings.layers.bronze, multi_line=settings.multi_line, missing_ok=missing_ok
         )
-    return extract_records(lines, settings.curation.field_sources)
+    return records_for(lines, settings.curation)
+
+
+def read_bronze_entries(
+    spark: SparkSession, settings: RunSettings, entries: Sequence[str]
+) -> DataFrame:
+    """Like ``read_bronze``, for some snapshots or some of their files."""
+    lines = bronze.read_entries(spark, settings.layers.bronze, entries, settings.multi_line)
+    return records_for(lines, settings.curation)
 
 
 def build_layers(records: DataFrame, settings: RunSettings) -> None:
-    """Write silver and gold from bronze records that are already split into columns."""
-    _refuse_existing(records.sparkSession, settings, settings.layers.silver, settings.layers.gold)
-    rows = build_silver(records, settings)
-    build_gold(rows, settings)
+    """Write silver and gold from bronze records that are already split into columns.
+
+    Existing layers are replaced only when both new ones are complete and have passed their gates.
+    """
+    spark, outputs = records.sparkSession, [settings.layers.silver, settings.layers.gold]
+    refuse_existing(spark, settings, *outputs)
+    with replacing(spark, outputs) as (silver, gold):
+        drafts = settings.at(silver=silver, gold=gold)
+        build_gold(build_silver(records, drafts), drafts)
 
 
 def build_silver(records: DataFrame, settings: RunSettings) -> DataFrame:
     """Write silver. Returns its rows as they were before storing, with empty locations intact."""
-    spark, layers = records.sparkSession, settings.layers
-    rows = curate(records, standardise=settings.curation.standardise)
-    with step(spark, "silver", layers.alerts):
+    rows = silver_rows(records, settings.curation)
+    with step(records.sparkSession, "silver", settings.layers.alerts):
         if settings.gated:
-            # Checked ahead of the write, so that a run without rows cannot replace good data.
             report = layer_report(records, rows)
             require_passed(report.filter(report["check_name"].endswith("_not_empty")))
-        write_silver(rows, layers.silver, settings.curation.location, settings.mode)
-        if settings.gated:
-            require_passed(layer_report(rows, read_silver(spark, layers.silver)))
+        store_silver(rows, settings)
     return rows
 
 
+def store_silver(rows: DataFrame, settings: RunSettings) -> None:
+    """Write silver rows. A gated run checks their locations before, and counts them after."""
+    path, location = settings.layers.silver, settings.curation.location
+    if settings.gated and not rows.filter(is_too_long_for_a_folder(location)).isEmpty():
+        raise QualityError(["locations_fit_folder_names"])
+    write_silver(rows, path, location, settings.mode)
+    if settings.gated and read_silver(rows.sparkSession, path).count() != rows.count():
+        raise QualityError(["silver_matches_bronze"])
+
+
 def build_gold(rows: DataFrame, settings: RunSettings) -> None:
     """Write gold from the rows of silver."""
     spark, layers, location = rows.sparkSession, settings.layers, settings.curation.location
@@ -106,9 +138,6 @@ def _session_for(settings: RunSettings, spark: SparkSession | None) -> SparkSess
     return spark
 
 
-def _refuse_existing(spark: SparkSession, settings: RunSettings, *outputs: str) -> None:
-    """Look at all outputs before the first write, so that a refused run changes none of them."""
-    with step(spark, "outputs", settings.layers.alerts):
-        for path in outputs:
-            if settings.mode == "errorifexists" and files.exists(spark, path):
-                raise FileExistsError(f"{path} exists; the mode 'overwrite' would replace it")
+def _check_newest_snapshot(spark: SparkSession, settings: RunSettings) -> None:
+    if settings.gated and (names := bronze.snapshot_names(spark, settings.layers.bronze)):
+        require_cities(names[-1], read_bronze_entries(spark, settings, names[-1:]), settings)

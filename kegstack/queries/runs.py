@@ -1,5 +1,7 @@
 """Whole runs through the layers. Each returns what it stored."""
 
+from dataclasses import astuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,12 +9,14 @@ from kegstack.functions.times import time_literal
 from kegstack.operators.raw_records import extract_records
 from kegstack.operators.snapshots import snapshot_range
 from kegstack.plans.archive import archive_bronze, summarise_archive
+from kegstack.plans.backfill import backfill
 from kegstack.plans.gated import run_behind_gates
 from kegstack.plans.landing import land_responses
 from kegstack.plans.transform import build_layers, run_from_responses, run_silver, run_transform
 from kegstack.queries import sql_parts as sql
 from kegstack.queries.inputs import api_responses, brewery_records, fresh_layers, restored_layers
-from kegstack.settings import Curation, RunSettings
+from kegstack.settings import Curation, Layers, RunSettings
+from kegstack.sources import files
 from kegstack.sources.bronze import read_lines
 from kegstack.sources.gold import read_gold
 from kegstack.sources.scratch import staged
@@ -90,12 +94,15 @@ def configured_run(spark: SparkSession, data_dir: str) -> DataFrame:
     Without the fallbacks, whole snapshots would lose their type or be dropped for want of a city.
     Returns gold as stored: the ``count`` of records per type and state.
     """
-    layers = restored_layers(spark, data_dir)
+    paths = astuple(restored_layers(spark, data_dir))
+    layers = Layers(*(files.qualified(spark, path) for path in paths))
     curation = Curation(
         field_sources={"type": ["type", "category"], "city": ["city", "locality"]},
         location="state",
     )
-    run_transform(RunSettings(layers, curation), spark, missing_ok=True)
+    storage_options = {"io.file.buffer.size": "131072"}
+    settings = RunSettings(layers, curation, "breweries-by-state", storage_options)
+    run_transform(settings, spark, missing_ok=True)
     return read_gold(spark, layers.gold, curation.location)
 
 
@@ -105,6 +112,59 @@ FROM {sql.SNAPSHOT_RECORDS} WHERE coalesce(city, record ->> 'locality') IS NOT N
 """
 
 
+def typed_silver_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transform with type conversion, so that silver stores numbers, booleans and times.
+
+    Returns silver as stored. A value that does not convert is null, and counted in its row's
+    ``failed_fields``; gold is the same as without conversion.
+    """
+    layers = restored_layers(spark, data_dir)
+    measures = dict.fromkeys(["latitude", "longitude", "rating"], "double")
+    typed = {"founded_year": "int", **measures, "tours": "boolean", "updated_at": "timestamp_ntz"}
+    curation = Curation(typed_fields={"id": "bigint", **typed})
+    run_transform(RunSettings(layers, curation), spark, missing_ok=True)
+    stored = read_silver(spark, layers.silver, schema=curation.silver_schema)
+    return stored.select("id", "name", "type", "state", "city", *typed, "failed_fields")
+
+
+TYPED_SILVER_RUN_SQL = f"""
+WITH sent AS (
+    SELECT *, json_extract_string(record, ['id', 'founded_year', 'latitude', 'longitude', 'rating',
+                                           'tours', 'updated_at']) AS texts
+    FROM {sql.SNAPSHOT_RECORDS} WHERE city IS NOT NULL)
+SELECT {sql.plain_integer("texts[1]", "BIGINT")} AS id, name, type, state, nullif(city, '') AS city,
+       {sql.plain_integer("texts[2]", "INT")} AS founded_year,
+       {sql.plain_decimal("texts[3]")} AS latitude, {sql.plain_decimal("texts[4]")} AS longitude,
+       {sql.plain_decimal("texts[5]")} AS rating,
+       CASE trim(texts[6], ' ') WHEN 'true' THEN true WHEN 'false' THEN false END AS tours,
+       {sql.utc_time("texts[7]")} AS updated_at,
+       (list_count(texts) - list_count([id, founded_year, latitude, longitude, rating, tours::INT,
+                                        year(updated_at)]))::INT AS failed_fields
+FROM sent
+"""
+
+
+def full_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One silver and gold from the snapshot files, the loaded records and the fetch log together.
+
+    Returns gold as stored: per type and city, its records, its snapshots and the first and last.
+    """
+    settings = RunSettings(restored_layers(spark, data_dir))
+    return backfill(brewery_records(spark, data_dir), api_responses(spark, data_dir), settings)
+
+
+FULL_HISTORY_BACKFILL_SQL = f"""
+SELECT type, city, count(*) AS count, count(DISTINCT snapshot_at) AS snapshots,
+       min(snapshot_at) AS first_seen, max(snapshot_at) AS last_seen
+FROM (
+    SELECT snapshot_at, type, city FROM brewery_records
+    UNION ALL SELECT {sql.SNAPSHOT_TIME}, type, city FROM {sql.SNAPSHOT_RECORDS}
+    UNION ALL SELECT run_at, record ->> 'type', record ->> 'city'
+    FROM (SELECT run_at, unnest(records) AS record FROM {sql.FIRST_GOOD_TRIES}))
+WHERE city IS NOT NULL AND snapshot_at IS NOT NULL GROUP BY type, city
+"""
+
+
 def raw_parquet_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the uncleaned records as Parquet, and count the fields that each has there.
 
@@ -154,7 +214,7 @@ def quality_gated_run(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per snapshot, with its rows in bronze and silver, the check that it failed, if any, and
     the total of its published gold. A failing snapshot does not hold up the others.
     """
-    return run_behind_gates(spark, restored_layers(spark, data_dir))
+    return run_behind_gates(spark, RunSettings(restored_layers(spark, data_dir)))
 
 
 QUALITY_GATED_RUN_SQL = f"""

@@ -11,6 +11,7 @@ from kegstack.plans.resumable import ResumableRun
 from kegstack.plans.steps import QualityError, step
 from kegstack.plans.transform import run_from_responses, run_silver, run_transform
 from kegstack.settings import Curation, Layers, RunSettings
+from kegstack.sources import files
 from kegstack.sources.alerts import read_alerts
 from kegstack.sources.gold import read_gold
 from kegstack.sources.silver import read_silver, write_silver
@@ -104,6 +105,39 @@ def test_a_run_without_cities_cannot_replace_good_layers(spark, layers):
     assert (stored_files(layers.silver), stored_files(layers.gold)) == before
 
 
+@pytest.mark.parametrize("failure", ["long city", "long city, gated", "gold", "switch"])
+def test_a_failed_overwrite_leaves_both_earlier_layers(spark, layers, monkeypatch, failure):
+    def refuse(*arguments):
+        raise OSError("the storage went away")
+
+    def move_all_but_new_gold(spark, source, target, move=files.move):
+        (refuse if "_draft" in source and target == layers.gold else move)(spark, source, target)
+
+    settings = RunSettings(replace(layers, alerts=None), mode="overwrite", gated="gated" in failure)
+    put_snapshot(layers.bronze, "1", [{"city": "A"}])
+    run_transform(settings, spark)
+    put_snapshot(layers.bronze, "2", [{"city": "/" * 84 if "city" in failure else "B"}])
+    before = stored_files(Path(layers.gold).parent)
+
+    if failure == "gold":
+        monkeypatch.setattr(transform, "write_gold", refuse)
+    monkeypatch.setattr(files, "move", move_all_but_new_gold)
+    with pytest.raises(Exception, match="locations_fit" if settings.gated else None):
+        run_transform(settings, spark)
+    assert stored_files(Path(layers.gold).parent) == before
+
+
+def test_typed_fields_are_stored_with_their_types(spark, layers):
+    records = [{"city": "A", "lat": " 1.50", "tours": True}, {"city": "A", "lat": 1e30, "tours": 1}]
+    put_snapshot(layers.bronze, "1", records)
+    typed = {"latitude": "double", "tours": "boolean"}
+    run_transform(RunSettings(layers, Curation({"latitude": ["lat"]}, typed_fields=typed)), spark)
+
+    stored = spark.read.parquet(layers.silver).select(*typed, "failed_fields")
+    assert_rows(stored, [(1.5, True, 0), (None, None, 2)])
+    assert_rows(read_gold(spark, layers.gold), [(None, "A", 2)])
+
+
 def test_gold_is_not_written_if_silver_lost_rows(spark, layers, monkeypatch):
     put_snapshot(layers.bronze, "1", [{"city": "A"}, {"city": "B"}])
     monkeypatch.setattr(transform, "write_silver", losing_a_row)
@@ -139,7 +173,7 @@ def test_only_snapshots_that_pass_the_gates_are_published(spark, layers):
     first, second, third = map(snapshot_name, "123")
 
     assert_rows(
-        run_behind_gates(spark, layers),
+        run_behind_gates(spark, RunSettings(layers)),
         [
             (first, 3, 2, None, 2),
             (second, 1, 0, "silver_not_empty", None),
@@ -155,7 +189,7 @@ def test_the_gates_check_stored_silver_before_gold(spark, layers, monkeypatch):
     put_snapshot(layers.bronze, "1", [{"city": "A"}, {"city": "B"}])
     monkeypatch.setattr(gated, "write_silver", losing_a_row)
     with pytest.raises(QualityError, match="silver_matches_bronze"):
-        run_behind_gates(spark, layers)
+        run_behind_gates(spark, RunSettings(layers))
     assert not Path(layers.gold).exists()
 
 
