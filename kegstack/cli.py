@@ -6,9 +6,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kegstack.operators.fetch_log import open_requests
 from kegstack.plans import alerting
 from kegstack.plans.archive import archive_bronze
-from kegstack.plans.landing import land_responses
+from kegstack.plans.gated import run_behind_gates
+from kegstack.plans.incremental import IncrementalLake
+from kegstack.plans.landing import judged_tries, land_responses
 from kegstack.plans.quarantine import quarantine_lines
 from kegstack.plans.resumable import ResumableRun
 from kegstack.plans.steps import QualityError, require_passed, step
@@ -18,7 +21,7 @@ from kegstack.session import open_session
 from kegstack.settings import RunSettings, load_settings
 from kegstack.sources.bronze import read_lines, stream_lines
 from kegstack.sources.tables import SCHEMAS, read_parquet, read_table
-from kegstack.sources.versions import checked_label
+from kegstack.sources.versions import VersionedTable, checked_label
 from kegstack.streaming.jobs import StreamTarget, append_to_silver
 
 log = logging.getLogger(__name__)
@@ -49,6 +52,11 @@ def land(settings: RunSettings, responses: str) -> None:
         alerting.alert_on_unlanded_requests(land_responses(tries, layers.bronze), layers.alerts)
 
 
+def unlanded(settings: RunSettings, output: str) -> None:
+    """Store the requests that are still without a good try, so that they can be fetched again."""
+    open_requests(judged_tries(_session(settings), settings.layers.bronze)).write.json(output)
+
+
 def transform(settings: RunSettings) -> None:
     """Build silver and gold from all bronze snapshots."""
     run_transform(settings)
@@ -60,6 +68,27 @@ def publish(settings: RunSettings, run_id: str) -> None:
     log.info("run %s published: %s", run_id, ", ".join(written) or "nothing new")
 
 
+def advance(settings: RunSettings, responses: str | None, snapshot: str | None) -> None:
+    """Add one fetch or one snapshot to silver and gold, without reading the earlier ones."""
+    source = snapshot or _read_responses(settings, responses)
+    IncrementalLake(_session(settings), settings).run(source)
+
+
+def gate(settings: RunSettings) -> None:
+    """Build silver and gold per snapshot, from those that pass the gate. Fail if any does not."""
+    report = run_behind_gates(_session(settings), settings).orderBy("file_name")
+    report.show(truncate=False)
+    if failed := report.select("failed_check").dropna().distinct().collect():
+        raise QualityError(sorted(check for (check,) in failed))
+
+
+def superseded(settings: RunSettings, layer: str, keep: int) -> None:
+    """Print the paths that the newest versions of a layer do not need, for you to remove."""
+    table = VersionedTable(_session(settings), getattr(settings.layers, layer), schema="")
+    for path in table.superseded(keep):
+        print(path)
+
+
 def check(settings: RunSettings) -> None:
     """After 'run' or 'transform', check that no layer is empty and that the layers agree."""
     report = alerting.alert_on_failed_checks(read_bronze(_session(settings), settings), settings)
@@ -132,10 +161,20 @@ def _parser() -> argparse.ArgumentParser:
         add(landing).add_argument("--responses", required=True, help="the fetch log, as Parquet")
     add(transform)
     add(publish).add_argument("--run-id", required=True, type=checked_label, help="names the run")
+    add(gate)
     add(check)
+    add(unlanded).add_argument("--output", required=True, help="where to write them, as JSON")
     add(monitor).add_argument("--tables", required=True, help="the folder of the input tables")
     add(archive).add_argument("--output", required=True, help="where to write the archive")
 
+    source = add(advance).add_mutually_exclusive_group(required=True)
+    source.add_argument("--responses", help="the fetch log, as Parquet")
+    source.add_argument("--snapshot", help="the name of a snapshot in bronze")
+
+    tidying = add(superseded)
+    tidying.add_argument("layer", choices=["silver", "gold"])
+    tidying.add_argument("--keep", type=int, default=2, help="how many versions to keep")
+
     sorting = add(quarantine)
     sorting.add_argument("--output", required=True, help="where to write the bad lines")
     sorting.add_argument("--strict", action="store_true", help="fail if there is any")

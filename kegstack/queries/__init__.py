@@ -20,6 +20,7 @@ from kegstack.queries import (
     places,
     quality,
     runs,
+    schedule,
     silver,
     streams,
 )
@@ -28,6 +29,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 _TOPICS = (
     runs,
+    schedule,
     fetching,
     bronze,
     silver,

@@ -1,6 +1,9 @@
 """The command line and its settings file. The credentials are made up for the tests."""
 
+import subprocess
+import sys
 from pathlib import Path
+from textwrap import dedent
 
 import pytest
 
@@ -9,8 +12,9 @@ from kegstack.queries import catalogue
 from kegstack.settings import Curation, Layers, RunSettings, load_settings
 from kegstack.sources.gold import read_gold
 from kegstack.sources.silver import read_silver
+from tests.awkward_tables import RUNS
 from tests.comparing import assert_rows
-from tests.lake import put_file, put_snapshot, raised_alerts, snapshot_name
+from tests.lake import put_file, put_snapshot, raised_alerts, snapshot_name, stored_files
 
 EXAMPLE = Path(__file__).parents[1] / "examples" / "daily.toml"
 
@@ -49,7 +53,42 @@ def test_faults_give_an_exit_code_and_a_message(make_responses, layers, settings
     assert "'overwrite' would replace it" in caplog.text
 
 
-def test_publishing_makes_one_version_per_run_id(layers, settings_file):
+@pytest.mark.parametrize("command", ["run", "advance"])
+def test_a_gated_run_stops_on_a_bad_day(spark, make_responses, layers, settings_file, command):
+    def run_day(number: int, body: str | None) -> int:
+        [log] = make_responses([{"body": body}], run_at=RUNS[number]).inputFiles()
+        return main([command, settings, "--responses", log])
+
+    settings = settings_file('mode = "overwrite"', "gated = true")
+    assert run_day(0, '{"city":"Elm"}') == 0
+    before = stored_files(layers.silver), stored_files(layers.gold)
+
+    bad_days = [(3, None), (3, None), (4, "[]"), (5, '{"locality":"Elm"}')]
+    assert [run_day(*day) for day in bad_days] == [1, 1, 1, 1]
+    names = [snapshot_name(f"{run_at:%Y%m%d%H%M%S}") for run_at in RUNS[3:]]
+    assert raised_alerts(spark, layers.alerts) == [("gate_failed", name) for name in names]
+    assert (stored_files(layers.silver), stored_files(layers.gold)) == before
+
+
+def test_the_gate_follows_the_settings_and_can_be_repeated(spark, layers, settings_file):
+    put_snapshot(layers.bronze, "1", [{"city": "Elm", "state": "ORB"}])
+    put_snapshot(layers.bronze, "2", [{"city": " "}])
+    lines = ['mode = "overwrite"', "[curation]", "standardise = true", 'location = "state"']
+
+    assert [main(["gate", settings_file(*lines)]) for _ in range(2)] == [1, 1]
+    assert raised_alerts(spark, layers.alerts) == [("gate_failed", snapshot_name("2"))]
+    assert_rows(read_gold(spark, layers.gold, "state"), [(None, "orb", 1)])
+
+
+def test_open_requests_are_listed_for_the_fetcher(spark, make_responses, settings_file, tmp_path):
+    [log] = make_responses([{"body": "{}"}, {"status_code": 503}]).inputFiles()
+    assert main(["land", settings_file(), "--responses", log]) == 0
+    assert main(["unlanded", settings_file(), "--output", str(tmp_path / "open")]) == 0
+    listed = spark.read.json(str(tmp_path / "open"))
+    assert_rows(listed.select("page_no", "last_status"), [(1, 503)])
+
+
+def test_publishing_makes_one_version_per_run_id(spark, layers, settings_file, capsys):
     command = ["publish", settings_file(), "--run-id"]
     assert main([*command, "before-any-snapshot"]) == 1
 
@@ -58,6 +97,9 @@ def test_publishing_makes_one_version_per_run_id(layers, settings_file):
     versions = sorted(path.name.rpartition("-")[0] for path in Path(layers.gold).iterdir())
     assert versions == ["v000001-monday", "v000002-tuesday"]
 
+    assert main(["superseded", settings_file(), "gold", "--keep", "1"]) == 0
+    assert capsys.readouterr().out.split() == [str(min(Path(layers.gold).iterdir()))]
+
 
 def test_only_a_strict_quarantine_fails_on_a_bad_line(spark, layers, settings_file, tmp_path):
     put_file(layers.bronze, snapshot_name("1"), "{}\n[7]")
@@ -120,6 +162,29 @@ def test_secrets_come_from_the_environment_and_are_not_printed(monkeypatch):
         load_settings(str(EXAMPLE))
 
 
+def test_no_storage_option_reaches_the_event_log(layers, tmp_path):
+    # An event log can only be switched on when Spark starts, hence a process of its own.
+    put_snapshot(layers.bronze, "1", [{"city": "Elm"}])
+    (events := tmp_path / "events").mkdir()
+    keys = ["fs.azure.account.key.lake", "spark.hadoop.fs.other.pass(phrase)"]
+    script = f"""
+        from kegstack.plans.transform import run_transform
+        from kegstack.session import open_session
+        from kegstack.settings import Layers, RunSettings
+        options = {{"spark.eventLog." + name: value for name, value in
+                   [("enabled", "true"), ("compress", "false"), ("dir", {str(events)!r})]}}
+        spark = open_session("secrets", spark_options=options | {{"spark.master": "local[1]"}})
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        secrets = dict.fromkeys({keys}, "-".join(["not", "a", "real", "key"]))
+        run_transform(RunSettings({layers!r}, storage_options=secrets), spark)
+        spark.stop()
+    """
+    subprocess.run([sys.executable, "-c", dedent(script)], cwd=EXAMPLE.parents[1], check=True)
+
+    logged = "".join(path.read_text() for path in events.rglob("events_*"))
+    assert keys[0] in logged and "not-a-real-key" not in logged
+
+
 def test_a_misspelt_setting_is_refused(settings_file, capsys):
     with pytest.raises(SystemExit):
         main(["transform", settings_file("gatted = true")])
