@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from kegstack.fields import CURATED_FIELDS
 from kegstack.operators.snapshots import RECENCY
 from kegstack.queries import sql_parts as sql
+from kegstack.queries.bronze import BRONZE_QUARANTINE_SQL
 from kegstack.queries.gold import GOLD_TYPE_CITY_SQL
 from kegstack.queries.inputs import api_responses, brewery_records
 from kegstack.queries.runs import BRONZE_TO_SILVER_SQL
 from kegstack.sources.silver import read_silver
-from kegstack.sources.tables import read_parquet, read_table
+from kegstack.sources.tables import SCHEMAS, read_parquet, read_table
 from kegstack.streaming import jobs
 from kegstack.streaming.replay import replay_files, replay_rows
 
@@ -26,6 +27,18 @@ def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_BRONZE_TO_SILVER_SQL = BRONZE_TO_SILVER_SQL
 
 
+def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot lines that are not records, each set aside once while the lines arrive.
+
+    Returns the same rows as the batch job ``bronze_quarantine``.
+    """
+    output = replay_rows(read_table(spark, data_dir, "bronze_lines"), jobs.append_to_quarantine)
+    return read_parquet(spark, output, f"{SCHEMAS['bronze_lines']}, reason string")
+
+
+STREAM_QUARANTINE_SQL = BRONZE_QUARANTINE_SQL
+
+
 def stream_gold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold counts per type and city, as kept up to date while records arrive.
 

@@ -4,25 +4,28 @@ None uses a watermark, because rows can arrive days late and must still count. S
 kept on disk, in RocksDB, and a restart resumes from the checkpoint without losing or doubling.
 """
 
+from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from kegstack.operators.cleaning import curate, with_city
+from kegstack.operators.cleaning import curate, silver_rows, with_city
 from kegstack.operators.counts import count_by_type
 from kegstack.operators.fetch_log import failure_windows
-from kegstack.operators.raw_records import extract_records
-from kegstack.operators.snapshots import current_records
+from kegstack.operators.raw_records import records_for, unreadable_lines
 from kegstack.session import session_options
 from kegstack.settings import DEFAULT_CURATION, Curation
 from kegstack.sources import files
+from kegstack.sources.bronze import is_snapshot_name
 from kegstack.sources.gold import gold_schema
 from kegstack.sources.silver import REBALANCE_OPTIONS, SILVER_SCHEMA, grouped_by_location
 from kegstack.sources.versions import VersionedTable
+from kegstack.streaming.movements import MOVEMENTS_SCHEMA, count_movements
 
 UNIQUE_RECORDS_SCHEMA = f"record_id bigint, snapshot_at timestamp_ntz, {SILVER_SCHEMA}"
 
@@ -46,12 +49,19 @@ class StreamTarget:
             what is there and stops.
         state_partitions: into how many parts the state is divided, fixed at the first start. By
             default the session's number of shuffle partitions.
+        keep_versions: for a job that publishes versions, how many of those that it has made since
+            its start to keep; at least 2. By default all stay. Older ones are never touched.
     """
 
     output: str
     checkpoint: str
     interval: str | None = None
     state_partitions: int | None = None
+    keep_versions: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.keep_versions is not None and self.keep_versions < 2:
+            raise ValueError("keep at least 2 versions: a repeated batch needs the last but one")
 
 
 def append_to_silver(
@@ -59,7 +69,7 @@ def append_to_silver(
 ) -> StreamingQuery:
     """Add the records of a stream of snapshot lines to silver, partitioned by location."""
     files.check_locale(lines.sparkSession, target.output)
-    rows = curate(extract_records(lines, curation.field_sources), standardise=curation.standardise)
+    rows = silver_rows(records_for(lines, curation), curation)
     writer = (
         grouped_by_location(rows, curation.location)
         .writeStream.format("parquet")
@@ -69,6 +79,14 @@ def append_to_silver(
     return _start(lines.sparkSession, writer, target, REBALANCE_OPTIONS)
 
 
+def append_to_quarantine(lines: DataFrame, target: StreamTarget) -> StreamingQuery:
+    """Store each snapshot line that cannot be read as records once, with its ``reason``."""
+    bad = unreadable_lines(lines.filter(is_snapshot_name(F.col("file_name"))))
+    # Bad lines are few, and would otherwise leave a tiny file per task.
+    writer = bad.hint("rebalance").writeStream.format("parquet").option("path", target.output)
+    return _start(lines.sparkSession, writer, target, {})
+
+
 def append_unique_records(records: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Store each curated record once, however much later it is delivered again."""
 
@@ -95,22 +113,22 @@ def maintain_gold(records: DataFrame, target: StreamTarget) -> StreamingQuery:
 
 def current_gold_table(spark: SparkSession, root: str) -> VersionedTable:
     """The table that ``maintain_current_gold`` writes."""
-    return VersionedTable(spark, root, "type string, city string, breweries bigint")
+    return VersionedTable(spark, root, MOVEMENTS_SCHEMA)
 
 
 def maintain_current_gold(records: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Publish the counts of current breweries per type and city, after each batch.
 
-    The state is each brewery's newest record. A snapshot lists nearly every brewery, so counting
-    the state anew costs no more than reading the batch. Every task counts its own part of it, and
-    only new records and partial counts are shuffled.
+    A batch adds the movements of its own breweries to the version of the batch before. One that is
+    run again starts from that same version, so nothing is counted twice.
     """
 
-    def count_breweries(current: DataFrame) -> DataFrame:
-        return count_by_type(with_city(current)).withColumnRenamed("count", "breweries")
+    def add_movements(movements: DataFrame, table: VersionedTable, number: int) -> DataFrame:
+        changes = movements.unionByName(table.read(number - 1)) if number > 1 else movements
+        totals = changes.groupBy("type", "city").agg(F.sum("breweries").alias("breweries"))
+        return totals.filter(F.col("breweries") > 0)
 
-    current = current_records(records, ["type", "city"])
-    return _start_publishing(current, current_gold_table, target, count_breweries)
+    return _start_publishing(count_movements(records), current_gold_table, target, add_movements)
 
 
 def fetch_windows_table(spark: SparkSession, root: str) -> VersionedTable:
@@ -125,19 +143,35 @@ def maintain_fetch_windows(responses: DataFrame, target: StreamTarget) -> Stream
 
 
 def _start_publishing(
-    aggregate: DataFrame,
+    stream: DataFrame,
     table_at: Callable[[SparkSession, str], VersionedTable],
     target: StreamTarget,
-    summarise: Callable[[DataFrame], DataFrame] | None = None,
+    merge: Callable[[DataFrame, VersionedTable, int], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Every batch yields the whole result, so one that is run again publishes the same rows."""
+    """Publish one version per batch: an aggregate's whole result, or what ``merge`` makes of rows.
 
-    def publish(state: DataFrame, batch_id: int) -> None:
-        table = table_at(state.sparkSession, target.output)
-        table.publish(summarise(state) if summarise else state, "stream", number=batch_id + 1)
-
-    writer = aggregate.writeStream.outputMode("complete").foreachBatch(publish)
-    return _start(aggregate.sparkSession, writer, target, _STATE_OPTIONS)
+    Versions are numbered by batch and labelled with the stream's id. A stream with a new checkpoint
+    counts from 1 again, behind the versions of the old one, so it is refused that table.
+    """
+    own_versions: deque[str] = deque()
+
+    def label(spark: SparkSession) -> str | None:
+        identity = files.read_note(spark, files.join(target.checkpoint, "metadata"))
+        return identity and f"stream-{identity['id']}"
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        spark, number = batch.sparkSession, batch_id + 1
+        table = table_at(spark, target.output)
+        rows = merge(batch, table, number) if merge else batch
+        own_versions.append(table.publish(rows, label(spark), number).path)
+        while target.keep_versions and len(own_versions) > target.keep_versions:
+            files.remove_own_folder(spark, own_versions.popleft())
+
+    last = table_at(stream.sparkSession, target.output).find()
+    if last and last.label != label(stream.sparkSession):
+        raise FileExistsError(f"{target.output} was not written by the stream of this checkpoint")
+    writer = stream.writeStream.outputMode("append" if merge else "complete").foreachBatch(publish)
+    return _start(stream.sparkSession, writer, target, _STATE_OPTIONS)
 
 
 def _start(

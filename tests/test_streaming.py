@@ -13,6 +13,7 @@ from kegstack.sources.bronze import add_files, stream_lines
 from kegstack.sources.silver import partition_layout, read_locations, read_silver
 from kegstack.sources.tables import read_parquet
 from kegstack.streaming import jobs
+from kegstack.streaming.movements import count_movements
 from tests.awkward_tables import RUNS
 from tests.comparing import assert_rows
 from tests.lake import put_file, put_snapshot, snapshot_name
@@ -126,6 +127,42 @@ def test_a_brewery_moves_between_groups(spark, make_records, deliver, target):
     assert_rows(gold.read(), [(None, "B", 2)])
 
 
+def test_a_small_batch_emits_only_the_breweries_that_moved(spark, make_records, deliver):
+    emitted = []
+
+    def record_movements(records, target):
+        writer = count_movements(records).writeStream.trigger(availableNow=True)
+        writer = writer.foreachBatch(lambda batch, _: emitted.append(batch.collect()))
+        return writer.start(checkpointLocation=target.checkpoint)
+
+    deliver(record_movements, make_records([{"city": f"town {n}"} for n in range(3_000)]))
+    later = [{"snapshot_at": RUNS[1], "city": city} for city in ("elsewhere", "town 1")]
+    deliver(record_movements, make_records(later))
+    assert_rows(emitted[-1], [(None, "town 0", -1), (None, "elsewhere", 1)])
+
+
+def test_a_new_checkpoint_is_refused_the_old_stream_s_table(spark, make_records, deliver, target):
+    def with_new_checkpoint(records, target):
+        return jobs.maintain_gold(records, replace(target, checkpoint=f"{target.checkpoint}-new"))
+
+    deliver(jobs.maintain_gold, make_records([{"city": "A"}]))
+    with pytest.raises(FileExistsError, match="not written by the stream of this checkpoint"):
+        deliver(with_new_checkpoint, make_records([{"city": "B"}]))
+
+
+def test_a_stream_removes_only_its_own_versions(spark, make_records, deliver, target, tmp_path):
+    records, inbox = make_records([{"city": "A"}]), str(tmp_path / "inbox")
+    deliver(jobs.maintain_gold, records)
+    for _ in range(3):
+        records.write.mode("append").parquet(inbox)
+    stream = spark.readStream.schema(records.schema).option("maxFilesPerTrigger", 1).parquet(inbox)
+    jobs.maintain_gold(stream, replace(target, keep_versions=2)).awaitTermination()
+
+    numbers = sorted(path.name[:7] for path in Path(target.output).iterdir())
+    assert numbers == ["v000001", "v000003", "v000004"]
+    assert_rows(jobs.live_gold_table(spark, target.output).read(), [(None, "A", 4)])
+
+
 def test_a_late_try_corrects_its_window(spark, make_responses, deliver, target):
     start, next_year = datetime(2025, 1, 1, 6), datetime(2026, 1, 1, 6)
     windows = jobs.fetch_windows_table(spark, target.output)
