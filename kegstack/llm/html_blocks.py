@@ -41,17 +41,30 @@ _FURNITURE_WORDS = frozenset(
     "sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _INLINE_FURNITURE_WORDS = frozenset("ad ads advert advertisement sponsored".split())
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A generated name such as "x3ad7" stays whole, so that no word is read into it.
+_NAME_WORD = re.compile(r"[A-Za-z]*+\d++[A-Za-z][A-Za-z\d]*|[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block-level element. ``names`` are the words of its class, id and role."""
+    """A block-level element. ``names`` are the words of its class, id and role.
+
+    The other attributes describe all that it contains: how many ``blocks``, the ``length`` of those
+    that are no headings, and whether it ``has_title``, a first-level heading or the main element.
+    """
 
     tag: str
     names: tuple[str, ...] = ()
     parent: "Element | None" = field(default=None, repr=False)
+    blocks: int = 0
+    length: int = 0
+    has_title: bool = False
+
+    @property
+    def is_region(self) -> bool:
+        """Whether it divides the page, as does a table cell that is used for layout."""
+        return self.tag not in TEXT_TAGS or (self.tag == "td" and self.blocks > 1)
 
     @property
     def marks(self) -> frozenset[str]:
@@ -78,6 +91,13 @@ def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
     reader.feed(html.replace("<![", "<! ["))
     reader.close()
     reader.end_block()
+    for block in reader.blocks:
+        block.element.blocks += 1
+        block.element.length += len(block.text) * (block.element.tag not in HEADINGS)
+    for element in reversed(reader.elements[1:]):
+        element.parent.blocks += element.blocks
+        element.parent.length += element.length
+        element.parent.has_title |= element.has_title or element.tag in ("h1", "main")
     return reader.elements, reader.blocks
 
 

@@ -3,25 +3,28 @@
 The blocks of an article share a few root-to-leaf tag paths, and those paths hold much text and
 much punctuation (Wu, Li, Hu and Wu, "Web news extraction via path ratios", CIKM 2013).
 
-1. Text length and punctuation are added up per path, and also taken per block on it.
-2. The four features are smoothed over the tree of paths, so that a heading or a short list gains
+1. Text length and punctuation are added up per path, and also taken per block on it and per
+   element that holds such blocks. An article has one such element; comments have many small ones.
+2. The six features are smoothed over the tree of paths, so that a heading or a short list gains
    from the paragraphs beside it, and another region of the page hardly does.
 3. They are fused into one score, their geometric mean.
 4. The blocks of the paths that reach a share of the best score are the article.
 
 The page's own markup is prior knowledge. Text in links, or in what the page calls a menu, advert,
-comment and so on, counts for nothing. Where it names its article, other text counts for little.
+comment and so on, counts for nothing. Text counts for less the further it is from the title, and
+for little outside the element that the page calls its article.
 """
 
 import math
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from kegstack.llm.batches import map_texts
-from kegstack.llm.html_blocks import HEADINGS, TEXT_TAGS, Block, Element, read_blocks
+from kegstack.llm.html_blocks import HEADINGS, Block, Element, read_blocks
 
 THRESHOLD = 0.5
 
@@ -29,9 +32,14 @@ THRESHOLD = 0.5
 # within one. Across the edge of a paragraph, list or the like it carries all.
 _BETWEEN_REGIONS = 0.25
 _WITHIN_ARTICLE = 0.9
-# A named article outweighs other text that is up to some fifty times as long.
 _OUTSIDE_ARTICLE = 0.01
+_FAR_FROM_TITLE = 0.1
+# An element around the title and this share of the text wraps the page, whatever it is called.
+_WRAPPER_SHARE = 0.75
 _MAX_LINK_SHARE = 0.6
+
+_ON_PAGE, _IN_MAIN, _IN_ARTICLE = range(3)
+_PROMINENCE = {"main": _IN_MAIN, "article": _IN_ARTICLE}
 _PUNCTUATION = re.compile("[.,;:!?،।、。！，：；？]")
 
 
@@ -52,7 +60,7 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
 def main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The blocks of one page whose path scores at least ``threshold`` times the best."""
     elements, blocks = read_blocks(html)
-    paths, path_of = _tag_paths(elements, _page_wrappers(elements, blocks))
+    paths, path_of = _tag_paths(elements)
     for block in blocks:
         path_of[block.element].add(block)
     scores = _scores(paths)
@@ -67,28 +75,32 @@ class _Path:
     number: int
     tag: str = ""
     parent: "_Path | None" = field(default=None, repr=False)
+    carry: float = 1.0
+    prominence: int = _ON_PAGE
     is_furniture: bool = False
     in_article_header: bool = False
-    # 2 within an article element, 1 elsewhere within the page's main element, otherwise 0.
-    prominence: int = 0
+    holders: set[Element | None] = field(default_factory=set, repr=False)
     blocks: int = 0
     length: int = 0
     link_length: int = 0
     punctuation: int = 0
 
-    def extended(self, number: int, element: Element, marks: frozenset[str]) -> "_Path":
-        is_article_header = self.prominence > 0 and marks == {"header"}
-        is_main = element.tag == "main"
-        return _Path(
-            number,
-            element.tag,
-            self,
-            self.is_furniture or (bool(marks) and not is_article_header),
-            self.in_article_header or is_article_header,
-            max(self.prominence, 2 if element.tag == "article" else int(is_main)),
-        )
+    def extended(self, number: int, element: Element, role: str | None) -> "_Path":
+        path = _Path(number, element.tag, self)
+        in_article, marks = self.prominence == _IN_ARTICLE, element.marks
+        if element.is_region:
+            path.carry = _WITHIN_ARTICLE if in_article else _BETWEEN_REGIONS
+        own = _ON_PAGE if role == "item" else _PROMINENCE.get(element.tag, _ON_PAGE)
+        path.prominence = max(self.prominence, own)
+        is_own_header = self.prominence > _ON_PAGE and marks == {"header"}
+        path.in_article_header = self.in_article_header or is_own_header
+        is_marked = bool(marks) and not is_own_header and role != "wrapper"
+        is_comment = in_article and role == "item"
+        path.is_furniture = self.is_furniture or is_marked or is_comment
+        return path
 
     def add(self, block: Block) -> None:
+        self.holders.add(block.element.parent)
         self.blocks += 1
         self.length += len(block.text)
         self.link_length += block.link_length
@@ -99,60 +111,50 @@ class _Path:
         """Of an article's own header, only the headings may; they may also be links."""
         if self.is_furniture or not self.blocks:
             return False
-        if self.tag in HEADINGS and self.prominence:
+        if self.tag in HEADINGS and self.prominence > _ON_PAGE:
             return True
         return not self.in_article_header and self.link_length <= _MAX_LINK_SHARE * self.length
 
     @property
-    def features(self) -> tuple[float, ...]:
-        length, blocks = self.length - self.link_length, max(self.blocks, 1)
-        return length, length / blocks, self.punctuation, self.punctuation / blocks
-
-    @property
-    def carry(self) -> float:
-        if self.tag in TEXT_TAGS:
-            return 1.0
-        return _WITHIN_ARTICLE if self.parent.prominence == 2 else _BETWEEN_REGIONS
+    def features(self) -> list[float]:
+        totals = self.length - self.link_length, self.punctuation
+        return [total / max(n, 1) for total in totals for n in (1, self.blocks, len(self.holders))]
 
 
-def _page_wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """The elements around the title and most of the text, such as a form around a whole page."""
-    lengths, titled = dict.fromkeys(elements, 0), set()
-    for block in blocks:
-        lengths[block.element] += len(block.text) * (block.element.tag not in HEADINGS)
-    for element in reversed(elements[1:]):
-        lengths[element.parent] += lengths[element]
-        if element in titled or element.tag in ("h1", "main"):
-            titled.add(element.parent)
-    most = 0.75 * lengths[elements[0]]
-    return {element for element in titled if element.tag != "header" and lengths[element] > most}
-
-
-def _tag_paths(
-    elements: list[Element], wrappers: set[Element]
-) -> tuple[list[_Path], dict[Element, _Path]]:
+def _tag_paths(elements: list[Element]) -> tuple[list[_Path], dict[Element, _Path]]:
     """The distinct paths, each after its parent, and the path of each element."""
-    paths = {(): _Path(0)}
-    path_of = {elements[0]: paths[()]}
+    page, paths = elements[0], {(): _Path(0)}
+    path_of = {page: paths[()]}
+    articles_in = Counter(element.parent for element in elements if element.tag == "article")
+
+    def role_of(element: Element) -> str | None:
+        """A wrapper is, say, a form around the page. An item is one of a list of articles."""
+        if not element.has_title:
+            return "item" if element.tag == "article" and articles_in[element.parent] > 1 else None
+        is_large = element.length > _WRAPPER_SHARE * page.length
+        return "wrapper" if is_large and element.tag != "header" else None
+
     for element in elements[1:]:
-        parent, is_wrapper = path_of[element.parent], element in wrappers
-        key = parent.number, element.tag, element.names, is_wrapper
+        parent, role = path_of[element.parent], role_of(element)
+        # Only their place tells nameless regions apart. Those around a single block are alike.
+        is_unique = element.tag in ("div", "td") and not element.names and element.blocks > 1
+        key = element if is_unique else (parent.number, element.tag, element.names, role)
         if key not in paths:
-            marks = frozenset() if is_wrapper else element.marks
-            paths[key] = parent.extended(len(paths), element, marks)
+            paths[key] = parent.extended(len(paths), element, role)
         path_of[element] = paths[key]
     return list(paths.values()), path_of
 
 
 def _scores(paths: list[_Path]) -> np.ndarray:
     allowed = np.array([path.may_be_content for path in paths])
-    prominence = np.array([path.prominence for path in paths]) * allowed
-    priors = allowed * _OUTSIDE_ARTICLE ** (prominence.max() - prominence)
-    features = np.array([path.features for path in paths]) * allowed[:, None]
+    is_title = allowed & np.array([path.tag == "h1" for path in paths])
+    nearness = np.clip(np.sqrt(_smooth(is_title.astype(float), paths)), _FAR_FROM_TITLE, 1)
+    features = np.array([path.features for path in paths]) * (allowed * nearness)[:, None]
     fused = np.prod(_smooth(features, paths) + 1, axis=1) ** (1 / features.shape[1])
     # A title often stands one region further out than the text that it heads.
-    is_title = np.array([path.tag == "h1" for path in paths])
-    return priors * np.where(is_title, np.minimum(fused / _BETWEEN_REGIONS, fused.max()), fused)
+    fused[is_title] = np.minimum(fused[is_title] / _BETWEEN_REGIONS, fused.max())
+    prominence = np.array([path.prominence for path in paths]) * allowed
+    return allowed * _OUTSIDE_ARTICLE ** (prominence.max() - prominence) * fused
 
 
 def _smooth(features: np.ndarray, paths: list[_Path]) -> np.ndarray:

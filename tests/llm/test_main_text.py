@@ -34,7 +34,20 @@ LAYOUTS = {
         <div class="comments">{RANT}</div><div role="contentinfo">Imprint.</div>""",
     "unnamed": f"""
         <div class="x1">{LINKS}</div><div class="y">Cheap boots, today.</div>
-        <div class="z"><h1>Flood</h1>{BODY}</div><div class="w"><p>All rights reserved.</p></div>""",
+        <div class="z"><h1>Flood</h1>{BODY}</div>
+        <div class="w"><p>All rights reserved.</p></div>""",
+    "nameless regions": f"""
+        <div><p>Gazette</p><p>News, daily.</p></div><div><h1>Flood</h1>{BODY}</div>
+        <div>{f"<div><b>Someone</b><p>{SECOND}</p></div>" * 8}</div>
+        <div><p>About us: we are a paper.</p><p>Write, or call.</p></div>""",
+    "generated names": f"""
+        <div class="c3ad7"><h1>Flood</h1><div class="k9x">{BODY}</div></div>
+        <div class="q1w">{f'<div class="m2n"><p>{FIRST}</p></div>' * 10}</div>""",
+    "teasers": f"""
+        <div><h1>Flood</h1>{BODY}</div><div>{f"<article><p>{FIRST}</p></article>" * 3}</div>""",
+    "nested replies": f"<article><h1>Flood</h1>{BODY}{f'<article>{RANT}</article>' * 2}</article>",
+    "in a table": f"""
+        <table><tr><td><p>Weather: wet.<p>Tides: high.<td><h1>Flood</h1>{BODY}<td>{LINKS}""",
     "in one form": f"""
         <form><div class="with-sidebar"><div class="z"><h1>Flood</h1>{BODY}</div>
         <div class="sidebar">More.</div></div></form>""",
