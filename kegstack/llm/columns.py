@@ -1,7 +1,5 @@
 """Column helpers for operators that must work whatever other columns their input has."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,11 +25,6 @@ def row_key() -> Column:
     return F.struct(F.xxhash64("doc_id").alias("id"), F.xxhash64("text").alias("text"))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, even if the body uses it inside a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def count_below(ordered: Column, limit: Column) -> Column:
     """How many elements of a sorted array are less than the limit, by binary search."""
 

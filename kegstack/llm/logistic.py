@@ -53,7 +53,8 @@ def fit_logistic(
 
         chances = sigmoid(margins)
         slope = dense.T @ (targets - chances) - ridge * dense_weights
-        step = np.linalg.solve((dense.T * (chances * (1 - chances))) @ dense + np.diag(ridge), slope)
+        curvature = (dense.T * (chances * (1 - chances))) @ dense + np.diag(ridge)
+        step = np.linalg.solve(curvature, slope)
         step /= max(np.abs(dense @ step).max() / _MAX_STEP, 1)
         dense_weights += step
         margins += dense @ step

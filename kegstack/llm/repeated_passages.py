@@ -124,11 +124,8 @@ def _shared_stretches(texts: DataFrame, window: int, limit: int, stage: Stage) -
         )
         .filter("is_shared")
     )
-    wanted = stage(
-        outlines.join(shared, "anchor")
-        .groupBy("row_key")
-        .agg(F.collect_set(F.struct("anchor", "first_word", "n_windows", "is_split")).alias("parts"))
-    )
+    parts = F.collect_set(F.struct("anchor", "first_word", "n_windows", "is_split"))
+    wanted = stage(outlines.join(shared, "anchor").groupBy("row_key").agg(parts.alias("parts")))
     spelt = map_texts(lambda *portion: _spell(*portion, window), _STRETCHES, "text", "parts")
     return (
         texts.join(wanted, "row_key")

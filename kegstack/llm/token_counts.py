@@ -131,7 +131,7 @@ def _terminal_counts(pretokens: list[str], model: UnigramModel) -> tuple[np.ndar
     one that began j characters back. ``scores`` and ``tokens`` hold the forward values there.
     """
     final_tokens, final_scores = np.zeros(len(pretokens), np.int64), np.zeros(len(pretokens))
-    states, scores, tokens = np.zeros((1, 1), np.int64), np.zeros((1, 1)), np.zeros((1, 1), np.int32)
+    states, scores, tokens = (np.zeros((1, 1), kind) for kind in (np.int64, float, np.int32))
     for parents, characters, ended, terminals in trie_levels(pretokens):
         states, scores, tokens = states[parents], scores[parents], tokens[parents]
         alive = np.nonzero(states >= 0)

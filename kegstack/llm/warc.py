@@ -92,7 +92,8 @@ def write_archives(
         yield pa.record_batch({"records": [written]})
 
     share_package()
-    counts = _with_originals(pages, revisit_from_bytes).mapInArrow(write_partition, "records bigint")
+    captures = _with_originals(pages, revisit_from_bytes)
+    counts = captures.mapInArrow(write_partition, "records bigint")
     with session_options(spark, SKEW_OPTIONS):
         total = counts.agg(F.sum("records")).first()[0] or 0
     files.touch(spark, files.join(folder, "_SUCCESS"))
@@ -161,7 +162,8 @@ def index_captures(entries: DataFrame) -> DataFrame:
         .groupBy(F.col("record_id").alias("original_record_id"))
         .agg(F.min("page_id").alias("refers_to"), F.min("own_bytes").alias("original_bytes"))
     )
-    return captures.join(staged_lookup(originals, "originals"), "original_record_id", "left").select(
+    resolved = captures.join(staged_lookup(originals, "originals"), "original_record_id", "left")
+    return resolved.select(
         "page_id",
         F.coalesce("own_bytes", "original_bytes").alias("payload_bytes"),
         "payload_digest",

@@ -16,6 +16,7 @@ _GZIP_MAGIC = b"\x1f\x8b\x08"
 _VERSION_LINES = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
 _RECORD_START = re.compile(b"|".join(map(re.escape, (_GZIP_MAGIC, *_VERSION_LINES))))
 _FIELD_LINE = re.compile(r"([!-9;-~]+):(.*)\r\n")
+_LENGTH = re.compile("[0-9]{1,18}")
 _REQUIRED_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _CHUNK_BYTES = 8 << 10
 
@@ -44,7 +45,7 @@ def sha1_base32(data: bytes) -> str:
 
 
 def encode_record(fields: Mapping[str, object], block: bytes, compress: bool) -> bytes:
-    """A record with its length and block digest, as one gzip member if asked. Nulls are left out."""
+    """A record with its length and block digest, as one gzip member if asked. Skips nulls."""
     fields = {**fields, "WARC-Block-Digest": f"sha1:{sha1_base32(block)}"}
     lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
     header = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}"]).encode()
@@ -139,7 +140,7 @@ def _read_header(file: BinaryIO, limit: int) -> dict[str, str]:
             fields[name] = match[2].strip()
         else:
             raise Damage("bad_header" if raw.endswith(b"\n") else "truncated")
-    if _REQUIRED_FIELDS - fields.keys() or not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
+    if _REQUIRED_FIELDS - fields.keys() or not _LENGTH.fullmatch(fields["content-length"]):
         raise Damage("bad_header")
     return fields
 
@@ -150,7 +151,8 @@ def _has_digest(block: bytes, labelled: str) -> bool:
     if algorithm not in ("SHA1", "SHA256", "MD5"):
         return True
     digest = hashlib.new(algorithm, block).digest()
-    return value.rstrip("=") in (base64.b32encode(digest).decode().rstrip("="), digest.hex().upper())
+    in_base32 = base64.b32encode(digest).decode().rstrip("=")
+    return value.rstrip("=") in (in_base32, digest.hex().upper())
 
 
 def _next_start(file: BinaryIO, position: int, size: int) -> int:

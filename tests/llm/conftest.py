@@ -21,7 +21,7 @@ def odd_corpus(spark, tmp_path_factory) -> str:
         tmp_path_factory.mktemp("odd-corpus"),
         documents=[(n * 7 - 20, text, None, None, None) for n, text in enumerate(texts)],
         pages=[(-n, *page) for n, page in enumerate(zip(urls, articles))],
-        benchmark=[(10, text_of(question)), (9, text_of(question)), (3, "ONE"), (4, None), (5, "?")],
+        benchmark=enumerate(["ONE", None, "?", text_of(question), text_of(question)], start=6),
         labels=[(-20, None, 1), (1, 1, 0), (8, 0, None), (92, 1, 0), (1000, 1, 1)],
     )
 

@@ -26,7 +26,8 @@ def brute_force(rows: list[tuple], size: int) -> list[tuple]:
             first[window] = min(doc_id, first.get(window, doc_id))
     results = []
     for doc_id, text in rows:
-        starts = [n for n, w in enumerate(windows(text)) if doc_id is not None and first[w] < doc_id]
+        own = windows(text) if doc_id is not None else ()
+        starts = [n for n, window in enumerate(own) if first[window] < doc_id]
         lost = {start + n for start in starts for n in range(size)}
         kept = [word for n, word in enumerate(words_of(text)) if n not in lost]
         results.append((doc_id, kept, len(lost)))

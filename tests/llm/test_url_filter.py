@@ -80,7 +80,8 @@ def test_rules_go_first_on_odd_urls_and_clashing_columns(spark, examples, verdic
     expected = [(*parts, ruled or verdict, 3, 4) for *parts, ruled in map(by_rules, urls)]
     assert_rows(judged.select("host", "path", "rule", "verdict", "suffix", "_features"), expected)
     tie = [Rule(BLOCK, "b.c", "/"), Rule(ALLOW, "c", "/a/")]
-    assert judge_urls(frame(spark, [("x://b.c/a/",)], "url string"), model, tie).first().rule == "b.c/"
+    tied = judge_urls(frame(spark, [("x://b.c/a/",)], "url string"), model, tie)
+    assert tied.first().verdict == BLOCK
 
 
 def test_the_verdicts_on_all_pages(spark, corpus_dir):

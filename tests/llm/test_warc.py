@@ -86,14 +86,15 @@ def test_odd_pages_come_back(spark, tmp_path, monkeypatch, compress, broadcast_b
     same, long = "é\r\n\r\nWARC/1.1\r\n", text_of(prose("long", 300_000))
     responses = [(2, same), (2, same), (5, None), (6, ""), (7, long), (None, "alone")]
     revisits = [(3, same), (None, same)]
-    rows = [(n, "x://a b\r\nWARC-Type: é" if n else None, page, 0) for n, page in responses + revisits]
+    url, escaped = "x://a b\r\nWARC-Type: é", "x://a%20b%0D%0AWARC-Type:%20%C3%A9"
+    rows = [(n, url if n else None, page, 0) for n, page in responses + revisits]
     pages, folder = frame(spark, rows, f"{PAGES}, key int"), str(tmp_path / "a b%20")
     assert warc.write_archives(pages, folder, CAPTURED_AT, 1, compress, file_bytes=1) == 8
 
     entries = warc.read_archives(spark, folder)
     stored = [(n, (page or "").encode()) for n, page in responses]
     assert_rows(entries.select("page_id", "payload"), stored + [(3, None), (None, None)])
-    assert_rows(entries.select("url").distinct(), [("x://a%20b%0D%0AWARC-Type:%20%C3%A9",), (None,)])
+    assert_rows(entries.select("url").distinct(), [(escaped,), (None,)])
     assert entries.select("file").distinct().count() == 8
     expected = [(n, len(payload), "response", None) for n, payload in stored]
     expected += [(n, len(same.encode()), "revisit", 2) for n, _ in revisits]
@@ -111,4 +112,5 @@ def test_gaps_are_logged_and_unfinished_files_are_not_read(spark, tmp_path):
 
     records, gaps = warc.salvage_archives(spark, str(folder), str(tmp_path / "salvaged"))
     assert_rows(records.select("record_id"), [("0",), ("2",)])
-    assert_rows(gaps, [(f"file:{folder}/a.warc.gz", len(first), len(second) - 3, "no_version_line")])
+    place = f"file:{folder}/a.warc.gz", len(first), len(second) - 3
+    assert_rows(gaps, [(*place, "no_version_line")])
