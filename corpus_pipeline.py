@@ -5,6 +5,8 @@ tables. All but the last return the columns that they were given, extra ones inc
 documents give no rows. Each result is stored as Parquet before the next stage reads it.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from kegstack.llm.queries import TOXIC_FROM, moderation_chain, pack_for_training
 from kegstack.llm.repeated_passages import remove_repeats
 from kegstack.llm.tables import read_corpus_table
 from kegstack.llm.toxicity import drop_toxic
+from kegstack.session import open_session
 from kegstack.sources.scratch import staged, workspace
 
 
@@ -83,3 +86,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, clean in cleaning:
             docs = store(clean(spark, docs, sf_dir))
         return staged(finish(spark, docs, sf_dir), name)
+
+
+def main() -> None:
+    """Run the pipeline on a folder of input tables, and store its pieces as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder that holds documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the pieces")
+    options = parser.parse_args()
+    run(open_session("corpus-pipeline"), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
