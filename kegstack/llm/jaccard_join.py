@@ -237,9 +237,10 @@ def _candidate_texts(
             nodes.select("node", "first.row_key", "copies"), "node"
         )
     )
+    wanted = staged_lookup(candidates.select("row_key").distinct(), "candidate-keys")
     return (
         documents.select(row_key().alias("row_key"), F.col("text").cast("binary"))
-        .join(candidates.select("row_key").distinct(), "row_key", "left_semi")
+        .join(wanted, "row_key", "left_semi")
         .dropDuplicates(["row_key"])
         .join(candidates, "row_key")
         .drop("row_key")
@@ -255,13 +256,13 @@ def _tiles(nodes: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
     load = F.greatest(
         F.count("*") / similarity.block_nodes, F.sum("n_shingles") / similarity.block_shingles
     )
-    shared = stage(
+    shared = (
         entries.groupBy("band", "bucket")
         .agg(F.count("*").alias("size"), F.least(F.ceil(load), F.count("*")).alias("blocks"))
         .filter(F.col("size") > 1)
     )
     return (
-        entries.join(shared, ["band", "bucket"])
+        entries.join(staged_lookup(shared.drop("size"), "shared-buckets"), ["band", "bucket"])
         .join(nodes.select("node", "signature"), "node")
         .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
