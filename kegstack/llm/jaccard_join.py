@@ -11,6 +11,9 @@ similarity search", VLDB 2012).
 
 A crowded bucket is split into blocks, and each pair of blocks is a *tile* for one task. No bucket
 is cut short, and a candidate is compared in the first band in which it agrees and in no other.
+
+Counting the links among n different near copies takes n squared comparisons. Removing duplicates
+needs only the classes, so it first links a crowd to its hub and then leaves those members be.
 """
 
 import math
@@ -20,9 +23,10 @@ from itertools import pairwise
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kegstack.functions.aggregates import sum_if
 from kegstack.llm.batches import Group, map_groups, map_texts
 from kegstack.llm.columns import row_key, unused_name
 from kegstack.llm.words import SPACED_LOWER, Words, distinct, mix
@@ -35,7 +39,8 @@ _BAND_BYTES = 8
 _MATRIX_COLUMNS = 4096
 
 _SKETCH = "struct<digest: binary, n_shingles: int, signature: binary>"
-_TILE = ["band", "bucket", "low_block", "high_block"]
+_BUCKET = ["band", "bucket"]
+_TILE = [*_BUCKET, "low_block", "high_block"]
 _CANDIDATES = (
     "band int, bucket bigint, low_block bigint, high_block bigint, "
     "node bigint, partners array<bigint>"
@@ -110,7 +115,7 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -
 
     with workspace(documents.sparkSession, "jaccard") as stage:
         rows, nodes = _fold_copies(documents, similarity, stage)
-        tiles = _candidate_texts(documents, nodes, similarity, stage)
+        tiles = _candidate_texts(documents, nodes, _entries(nodes, similarity), similarity, stage)
         ids = nodes.select("node", "first.doc_id")
         pairs = (
             _verify(tiles, similarity, pairs_in, "a bigint, b bigint, jaccard double")
@@ -132,7 +137,7 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
     a connected group of linked rows, named by its least id. Rows with null or repeated ids take
     part like any other, and a class without any id has a null name. Other columns are ignored.
     """
-    return _classes(documents, similarity).select(
+    return _classes(documents, similarity, count_links=True).select(
         "doc_id", F.col("keeper.doc_id").alias("class_id"), "n_links"
     )
 
@@ -145,7 +150,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """
     key = unused_name(documents, "_key")
     surplus = staged_lookup(
-        _classes(documents, similarity)
+        _classes(documents, similarity, count_links=False)
         .filter(F.col("n_links") > 0)
         .groupBy("row_key", (F.col("row_key") == F.col("keeper.row_key")).alias("is_keeper"))
         .count()
@@ -161,12 +166,20 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return sole.union(once)
 
 
-def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's ``doc_id``, ``row_key`` and ``n_links``, and the ``keeper`` of its class."""
+def _classes(documents: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """Each row's ``doc_id``, ``row_key`` and ``n_links``, and the ``keeper`` of its class.
+
+    Without ``count_links``, ``n_links`` tells only whether there are any.
+    """
     with workspace(documents.sparkSession, "jaccard") as stage:
         rows, nodes = _fold_copies(documents, similarity, stage)
-        tiles = _candidate_texts(documents, nodes, similarity, stage)
-        linked = stage(_verify(tiles, similarity, _summarise, "a bigint, b bigint, links bigint"))
+
+        def link(entries: DataFrame) -> DataFrame:
+            tiles = _candidate_texts(documents, nodes, entries, similarity, stage)
+            return stage(_verify(tiles, similarity, _summarise, "a bigint, b bigint, links bigint"))
+
+        entries = _entries(nodes, similarity)
+        linked = link(entries) if count_links else _hubs_first(entries, link, similarity, stage)
         members = stage(
             linked.groupBy(F.col("a").alias("node"))
             .agg(F.sum("links").alias("links"))
@@ -183,6 +196,40 @@ def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
         return staged(rows.join(stage(by_digest), "digest").drop("digest"), "classes")
 
 
+def _hubs_first(
+    entries: DataFrame, link: Callable[[DataFrame], DataFrame], similarity: Similarity, stage: Stage
+) -> DataFrame:
+    """Enough links to connect every class, without comparing all pairs of a crowd of near copies.
+
+    A crowded bucket's hub is the member that meets most nodes in crowds. All members are compared
+    with it first. Those that end up in its class are settled: a link among them would add nothing.
+    """
+    sizes = entries.groupBy(*_BUCKET).count()
+    crowds = staged_lookup(sizes.filter(F.col("count") > similarity.block_nodes), "crowds")
+    if crowds.isEmpty():
+        return link(entries)
+
+    members = stage(entries.drop("is_settled").join(crowds, _BUCKET))
+    hubs = staged_lookup(
+        members.join(members.groupBy("node").agg(F.sum("count").alias("meetings")), "node")
+        .groupBy(*_BUCKET)
+        .agg(F.max_by("node", "meetings").alias("hub")),
+        "hubs",
+    )
+    spokes = members.join(hubs, _BUCKET)
+    hub_links = link(spokes.withColumn("is_settled", F.col("node") != F.col("hub")))
+
+    classes = staged_lookup(connected_components(hub_links).select("node", "component"), "stars")
+    settled = (
+        spokes.join(classes, "node")
+        .join(classes.toDF("hub", "component"), ["hub", "component"])
+        .select("node", "band", F.lit(True).alias("is_settled"))
+    )
+    known = staged_lookup(settled, "settled")
+    rest = entries.drop("is_settled").join(known, ["node", "band"], "left").fillna(False)
+    return hub_links.union(link(rest))
+
+
 def _fold_copies(
     documents: DataFrame, similarity: Similarity, stage: Stage
 ) -> tuple[DataFrame, DataFrame]:
@@ -226,12 +273,22 @@ def _sketches(texts: list[bytes], similarity: Similarity) -> list[tuple]:
     ]
 
 
+def _entries(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each node's bucket in each band. Two entries that are both settled are not compared."""
+    band_values = F.substring("signature", F.col("band") * _BAND_BYTES + 1, F.lit(_BAND_BYTES))
+    return (
+        nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))))
+        .select("node", "n_shingles", "band", F.xxhash64(band_values).alias("bucket"))
+        .withColumn("is_settled", F.lit(False))
+    )
+
+
 def _candidate_texts(
-    documents: DataFrame, nodes: DataFrame, similarity: Similarity, stage: Stage
+    documents: DataFrame, nodes: DataFrame, entries: DataFrame, similarity: Similarity, stage: Stage
 ) -> DataFrame:
     """For each tile, the nodes of the pairs that survive pruning, with their partners and text."""
     steps = similarity.pruning_steps()
-    tiles = _tiles(nodes, similarity, stage)
+    tiles = _tiles(nodes, entries, similarity)
     candidates = stage(
         map_groups(tiles, _TILE, lambda tile: _prune(tile, steps), _CANDIDATES).join(
             nodes.select("node", "first.row_key", "copies"), "node"
@@ -247,25 +304,36 @@ def _candidate_texts(
     )
 
 
-def _tiles(nodes: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
-    """Each node, with its signature, in every tile of its block in the buckets that it shares."""
-    band_values = F.substring("signature", F.col("band") * _BAND_BYTES + 1, F.lit(_BAND_BYTES))
-    entries = nodes.withColumn(
-        "band", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1)))
-    ).select("node", "n_shingles", "band", F.xxhash64(band_values).alias("bucket"))
-    load = F.greatest(
-        F.count("*") / similarity.block_nodes, F.sum("n_shingles") / similarity.block_shingles
-    )
+def _tiles(nodes: DataFrame, entries: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each node, with its signature, in every tile of its block in the buckets that it shares.
+
+    A bucket's open blocks come first, and each meets all blocks. Settled ones meet only the open.
+    """
+    is_settled, n_open, n_settled = F.col("is_settled"), F.col("n_open"), F.col("n_settled")
+
+    def blocks_for(is_counted: Column) -> Column:
+        members, shingles = F.count_if(is_counted), sum_if(is_counted, "n_shingles")
+        load = F.greatest(members / similarity.block_nodes, shingles / similarity.block_shingles)
+        return F.least(F.ceil(load), members)
+
     shared = (
-        entries.groupBy("band", "bucket")
-        .agg(F.count("*").alias("size"), F.least(F.ceil(load), F.count("*")).alias("blocks"))
-        .filter(F.col("size") > 1)
+        entries.groupBy(*_BUCKET)
+        .agg(
+            (F.count("*") > 1).alias("is_shared"),
+            blocks_for(~is_settled).alias("n_open"),
+            blocks_for(is_settled).alias("n_settled"),
+        )
+        .filter(F.col("is_shared") & (n_open > 0))
+        .drop("is_shared")
     )
+    lot = F.xxhash64("node")
+    block = F.when(is_settled, n_open + F.pmod(lot, n_settled)).otherwise(F.pmod(lot, n_open))
+    blocks_met = F.when(is_settled, n_open).otherwise(n_open + n_settled)
     return (
-        entries.join(staged_lookup(shared.drop("size"), "shared-buckets"), ["band", "bucket"])
+        entries.join(staged_lookup(shared, "shared-buckets"), _BUCKET)
         .join(nodes.select("node", "signature"), "node")
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("block", block)
+        .withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks_met - 1)))
         .withColumn("low_block", F.least("block", "other_block"))
         .withColumn("high_block", F.greatest("block", "other_block"))
         .select(*_TILE, "block", "node", "signature")
@@ -301,7 +369,7 @@ def _verify(
     report: Callable[[Group, np.ndarray], Iterable[tuple]],
     returns: str,
 ) -> DataFrame:
-    """What ``report`` makes of each tile's matrix of similarities, which is 0 for unlinked pairs."""
+    """What ``report`` makes of each tile's matrix of similarities, with 0 for unlinked pairs."""
 
     def verify(tile: Group) -> Iterable[tuple]:
         nodes, partners = tile["node"], tile["partners"]

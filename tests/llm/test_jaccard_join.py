@@ -44,17 +44,37 @@ def texts() -> list[str | None]:
     ]
 
 
-@pytest.mark.parametrize("block_nodes", [256, 8])
-def test_classes_and_link_counts_equal_brute_force(spark, texts, block_nodes):
-    links = all_links({n: shingles(text) for n, text in enumerate(texts)})
+def classes_and_degrees(texts: list[str | None]) -> tuple[list[int], list[int]]:
     classes, degrees = list(range(len(texts))), [0] * len(texts)
-    for a, b, _ in links:
+    for a, b, _ in all_links({n: shingles(text) for n, text in enumerate(texts)}):
         degrees[a], degrees[b] = degrees[a] + 1, degrees[b] + 1
         low, high = sorted((classes[a], classes[b]))
         classes = [low if own == high else own for own in classes]
+    return classes, degrees
+
 
+@pytest.mark.parametrize("block_nodes", [256, 8])
+def test_classes_and_link_counts_equal_brute_force(spark, texts, block_nodes):
     found = similarity_classes(frame(spark, enumerate(texts)), Similarity(block_nodes=block_nodes))
-    assert_rows(found, zip(range(len(texts)), classes, degrees))
+    assert_rows(found, zip(range(len(texts)), *classes_and_degrees(texts)))
+
+
+def test_linking_hubs_first_keeps_the_first_of_the_same_classes(spark, texts):
+    kept = drop_near_duplicates(frame(spark, enumerate(texts)), Similarity(block_nodes=8))
+    assert_rows(kept.select("doc_id"), zip(set(classes_and_degrees(texts)[0])))
+
+
+def test_a_crowd_of_near_copies_is_dropped_without_comparing_its_pairs(spark, monkeypatch):
+    story, tiles, sizes = prose("story", 300), jaccard_join._tiles, []
+
+    def counted_tiles(*arguments):
+        sizes.append((rows := tiles(*arguments)).count())
+        return rows
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counted_tiles)
+    crowd = frame(spark, [(n, text_of(with_typos(story, 2, n))) for n in range(2_000)])
+    assert_rows(drop_near_duplicates(crowd, Similarity(block_nodes=50)).select("doc_id"), [(0,)])
+    assert sum(sizes) < 2 * 2_000 * Similarity().bands
 
 
 def test_each_link_between_different_texts_is_listed_once(spark, texts):
@@ -76,7 +96,8 @@ def test_one_row_of_each_class_stays_whatever_the_ids_and_columns(spark):
 def test_the_posterior_is_the_tail_of_the_beta_distribution():
     grid = (np.arange(100_000) + 0.5) / 100_000
     density = grid**24 * (1 - grid) ** 8
-    assert Similarity().posterior(24, 32) == pytest.approx(density[grid > 0.8].sum() / density.sum())
+    tail = density[grid > 0.8].sum() / density.sum()
+    assert Similarity().posterior(24, 32) == pytest.approx(tail)
 
 
 def test_a_pair_at_the_threshold_is_hardly_ever_pruned():
