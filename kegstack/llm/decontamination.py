@@ -9,6 +9,7 @@ to positions in its original text.
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
 import ahocorasick
 import numpy as np
@@ -16,12 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kegstack.llm.batches import map_texts
-from kegstack.llm.columns import unused_name, with_fields
+from kegstack.llm.columns import row_key, unused_name, with_fields
 from kegstack.llm.words import ALPHANUMERIC, Words, character_spans, merge_ranges
-from kegstack.sources.scratch import staged
+from kegstack.sources.scratch import staged, staged_lookup
 
 WINDOW_WORDS = 10
-# An automaton takes up to 70 bytes of memory for each byte of its windows.
+# An automaton takes up to 70 bytes of memory for each byte of its windows. This limit suits small
+# workers; raise it with their memory, so that a large benchmark still needs only one scan.
 AUTOMATON_BYTES = 2 << 20
 
 _FINDINGS = """struct<
@@ -85,15 +87,30 @@ def _scan(documents: DataFrame, windows: DataFrame, automaton_bytes: int) -> tup
     """The documents with their findings in one more column, and that column's name."""
     row_bytes = F.octet_length("window") + F.coalesce(F.octet_length("item_id"), F.lit(0))
     passes = math.ceil((windows.select(F.sum(row_bytes)).first()[0] or 1) / automaton_bytes)
-    findings = unused_name(documents, "_findings")
-    rows = documents.withColumn(findings, F.lit(None).cast(_FINDINGS))
-    for number in range(passes):
-        if number:
-            # Storing the earlier pass keeps a task from holding two automata at once.
-            rows = staged(rows, "scanned")
-        share = windows.filter(F.pmod(F.xxhash64("window", "item_id"), passes) == number)
-        rows = rows.withColumn(findings, _findings(share, earlier=F.col(findings)))
-    return rows, findings
+    *early, last = (
+        windows.filter(F.pmod(F.xxhash64("window", "item_id"), passes) == number)
+        for number in range(passes)
+    )
+    key, findings = unused_name(documents, "_key"), unused_name(documents, "_findings")
+    if early:
+        hits = staged_lookup(_hits(documents, early), "hits").toDF(key, findings)
+        rows = documents.join(hits, row_key() == F.col(key), "left").drop(key)
+    else:
+        rows = documents.withColumn(findings, F.lit(None).cast(_FINDINGS))
+    return rows.withColumn(findings, _findings(last, earlier=F.col(findings))), findings
+
+
+def _hits(documents: DataFrame, shares: list[DataFrame]) -> DataFrame:
+    """The key of each document that some share of the windows hits, and what was found in it."""
+    nothing, found = F.lit(None).cast(_FINDINGS), F.col("found")
+    scans = (
+        documents.select(row_key().alias("key"), _findings(share, nothing).alias("found"))
+        for share in shares
+    )
+    names = ("word_spans", "item_ids")
+    lists = (F.flatten(F.collect_set(found[name])).alias(name) for name in names)
+    hits = reduce(DataFrame.union, scans).filter(found["n_hit"] > 0)
+    return hits.groupBy("key").agg(F.struct(*lists).alias("found"))
 
 
 def _findings(windows: DataFrame, earlier: Column) -> Column:
