@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kegstack.llm.batches import arrow_schema, share_package
+from kegstack.llm.batches import arrow_schema, record_batch, share_package
 from kegstack.llm.warc_format import (
     MAX_RECORD_BYTES,
     Damage,
@@ -42,6 +42,7 @@ FILE_BYTES = 1 << 30
 _BUFFER_BYTES = 4 << 20
 _PAGES_AT_ONCE = 256
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_DRAFTS = "draft string, name string, records bigint"
 _ENTRIES = (
     "file string, offset bigint, length bigint, damage string, record_type string, "
     "record_id string, original_record_id string, page_id bigint, url string, captured_at string, "
@@ -72,10 +73,11 @@ def write_archives(
     spaces, control and non-ASCII characters are percent-encoded; a null one is left out. Other
     columns are ignored, and no pages give no files.
 
-    A file gets its name only when it is complete, and a task that is run again replaces its files.
+    Tasks write drafts, which readers skip. Only those of the attempts that Spark accepted get their
+    names, at the end, so a lost or doubled task can neither lose nor double a record.
     """
     spark = pages.sparkSession
-    if files.entry_names(spark, folder):
+    if files.data_names(spark, folder):
         raise FileExistsError(folder)
     files.make_folder(spark, folder)
     target = files.qualified(spark, folder)
@@ -88,16 +90,17 @@ def write_archives(
             for start in range(0, len(batch), _PAGES_AT_ONCE)
             for page in batch.slice(start, _PAGES_AT_ONCE).to_pylist()
         )
-        written = _write_files(records, target, ".warc.gz" if compress else ".warc", file_bytes)
-        yield pa.record_batch({"records": [written]})
+        drafts = _write_drafts(records, target, ".warc.gz" if compress else ".warc", file_bytes)
+        yield record_batch(list(drafts), schema)
 
     share_package()
-    captures = _with_originals(pages, revisit_from_bytes)
-    counts = captures.mapInArrow(write_partition, "records bigint")
+    captures, schema = _with_originals(pages, revisit_from_bytes), arrow_schema(_DRAFTS)
     with session_options(spark, SKEW_OPTIONS):
-        total = counts.agg(F.sum("records")).first()[0] or 0
+        written = captures.mapInArrow(write_partition, _DRAFTS).collect()
+    for file in written:
+        files.move(spark, files.join(folder, file.draft), files.join(folder, file.name))
     files.touch(spark, files.join(folder, "_SUCCESS"))
-    return total
+    return sum(file.records for file in written)
 
 
 def read_archives(
@@ -225,21 +228,21 @@ def _page_record(page: dict, date: str) -> tuple[dict, bytes]:
     return fields, http_header if original else http_header + payload
 
 
-def _write_files(records: Iterator[bytes], folder: str, extension: str, file_bytes: int) -> int:
+def _write_drafts(
+    records: Iterator[bytes], folder: str, extension: str, file_bytes: int
+) -> Iterator[tuple[str, str, int]]:
     file_system, root = _open_store(folder)
-    task, numbers, written = TaskContext.get(), count(), 0
+    task, numbers = TaskContext.get(), count()
     for first in records:
         name = f"pages-{task.partitionId():06d}-{next(numbers):04d}{extension}"
-        # Readers skip a name that starts with an underscore, so a lost task leaves nothing to read.
-        draft = files.join(root, f"_{name}.{task.taskAttemptId()}")
-        with file_system.open_output_stream(draft, None, _BUFFER_BYTES) as stream:
+        draft, written = f"_{name}.{task.taskAttemptId()}", 0
+        with file_system.open_output_stream(files.join(root, draft), None, _BUFFER_BYTES) as stream:
             for record in chain([first], records):
                 stream.write(record)
                 written += 1
                 if stream.tell() >= file_bytes:
                     break
-        file_system.move(draft, files.join(root, name))
-    return written
+        yield draft, name, written
 
 
 def _read_file(name: str, max_record_bytes: int) -> Iterable[dict]:
