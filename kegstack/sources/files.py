@@ -4,7 +4,7 @@ import json
 import logging
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from typing import Any
 from uuid import uuid4
@@ -111,18 +111,21 @@ def make_transient_folder(spark: SparkSession, parent: str, prefix: str) -> str:
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
     """A folder with a new, unique name. It alone is removed at the end of the block."""
-    folder = make_transient_folder(spark, parent, prefix)
+    folder = join(parent, f"{prefix}-{uuid4().hex}")
+    remove = claim(spark, folder)
+    make_folder(spark, folder)
     try:
         yield folder
     finally:
-        remove_own_folder(spark, folder)
+        remove()
 
 
-def remove_own_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that the caller itself made, under a unique name, in this run."""
-    file_system, location = _resolve(spark, folder)
-    file_system.delete(location, True)
-    file_system.cancelDeleteOnExit(location)
+def claim(spark: SparkSession, path: str) -> Callable[[], object]:
+    """Take a unique path at which nothing exists yet, and get a way to remove what is put there."""
+    file_system, location = _resolve(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    return lambda: file_system.delete(location, True)
 
 
 def check_locale(spark: SparkSession, folder: str) -> None:

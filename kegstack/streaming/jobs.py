@@ -153,7 +153,7 @@ def _start_publishing(
     Versions are numbered by batch and labelled with the stream's id. A stream with a new checkpoint
     counts from 1 again, behind the versions of the old one, so it is refused that table.
     """
-    own_versions: deque[str] = deque()
+    removers: deque[Callable[[], object]] = deque()
 
     def label(spark: SparkSession) -> str | None:
         identity = files.read_note(spark, files.join(target.checkpoint, "metadata"))
@@ -163,9 +163,15 @@ def _start_publishing(
         spark, number = batch.sparkSession, batch_id + 1
         table = table_at(spark, target.output)
         rows = merge(batch, table, number) if merge else batch
-        own_versions.append(table.publish(rows, label(spark), number).path)
-        while target.keep_versions and len(own_versions) > target.keep_versions:
-            files.remove_own_folder(spark, own_versions.popleft())
+
+        def write(path: str) -> None:
+            if target.keep_versions:
+                removers.append(files.claim(spark, path))
+            rows.write.parquet(path)
+
+        table.publish_with(write, label(spark), number)
+        if removers and len(removers) > target.keep_versions:
+            removers.popleft()()
 
     last = table_at(stream.sparkSession, target.output).find()
     if last and last.label != label(stream.sparkSession):
