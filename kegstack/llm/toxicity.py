@@ -13,18 +13,19 @@ import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kegstack.llm.batches import map_texts
 from kegstack.llm.columns import unused_name, with_fields
 from kegstack.llm.logistic import fit_logistic, sigmoid
 from kegstack.llm.words import ALPHANUMERIC, Words, distinct
-from kegstack.sources.scratch import workspace
+from kegstack.sources.scratch import Stage, workspace
 
 _STEM_BYTES = 5
 # The G statistic that chance exceeds once in a thousand times.
@@ -32,7 +33,7 @@ _LEAST_EVIDENCE = 10.83
 _NO_FOLD = -1
 _STYLE_FEATURES = 4
 _DESCRIPTION = "struct<terms: array<bigint>, style: array<double>>"
-_WIDE_PUNCTUATION = re.compile("[ -¿ -⁯　-〿]")
+_WIDE_PUNCTUATION = re.compile(r"[\xa0-\xbf\u2000-\u206f\u3000-\u303f]")
 _CAPITALS, _SYMBOLS = string.ascii_uppercase.encode(), string.punctuation.encode()
 
 
@@ -108,7 +109,7 @@ def train_chain(
     """
     with workspace(documents.sparkSession, "toxicity") as stage:
         sample = stage(_sample(documents, labels, categories, training))
-        chosen = _telling_terms(sample, len(categories), training)
+        chosen = _telling_terms(sample, len(categories), training, stage)
         vocabulary = distinct(np.array([term for own in chosen.values() for term in own], np.int64))
         examples = _collect_examples(sample, vocabulary)
 
@@ -119,7 +120,7 @@ def train_chain(
     rows_with = np.split(uses.rows[order], np.flatnonzero(np.diff(uses.terms[order])) + 1)
 
     def fit(number: int, dense: np.ndarray, held_out: int) -> Link:
-        terms = np.searchsorted(vocabulary, np.array(chosen.get((number, held_out), []), np.int64))
+        terms = np.searchsorted(vocabulary, np.array(chosen[number, held_out], np.int64))
         known = np.where(folds == held_out, np.nan, targets[:, number])
         columns, term_weights = [rows_with[term] for term in terms], np.zeros(len(vocabulary))
         term_weights[terms], dense_weights = fit_logistic(columns, dense, known, training.sparsity)
@@ -220,10 +221,10 @@ def _sample(
 
 
 def _telling_terms(
-    sample: DataFrame, n_categories: int, training: Training
+    sample: DataFrame, n_categories: int, training: Training, stage: Stage
 ) -> dict[tuple[int, int], list[int]]:
     """For each category and held-out fold, the terms that most surely go with it, best first."""
-    models = [(number, fold) for number in range(n_categories - 1) for fold in range(training.folds)]
+    models = list(product(range(n_categories - 1), range(training.folds)))
     models += [(number, _NO_FOLD) for number in range(n_categories)]
     tallies = [
         F.count_if((F.col("labels")[number] == label) & (F.col("fold") != fold)).alias(f"{name}{n}")
@@ -235,20 +236,19 @@ def _telling_terms(
         _evidence(F.col(f"yes{n}"), F.col(f"no{n}"), totals[f"yes{n}"], totals[f"no{n}"])
         for n in range(len(models))
     ]
-    rank = F.row_number().over(Window.partitionBy("model").orderBy(F.desc("evidence"), "term"))
-    ranked = (
+    telling = stage(
         sample.select("labels", "fold", F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(*tallies)
         .select("term", F.posexplode(F.array(*evidence)).alias("model", "evidence"))
         .filter(F.col("evidence") >= _LEAST_EVIDENCE)
-        .select(rank.alias("rank"), "model", "term")
-        .filter(F.col("rank") <= training.max_terms)
     )
-    chosen = {}
-    for _, model, term in sorted(ranked.collect()):
-        chosen.setdefault(models[model], []).append(term)
-    return chosen
+
+    def best_for(model: int) -> list[int]:
+        ranked = telling.filter(F.col("model") == model).orderBy(F.desc("evidence"), "term")
+        return [row.term for row in ranked.take(training.max_terms)]
+
+    return {model: best_for(n) for n, model in enumerate(models)}
 
 
 def _evidence(yes: Column, no: Column, all_yes: int, all_no: int) -> Column:
