@@ -42,7 +42,9 @@ _FURNITURE_WORDS = frozenset(
 )
 _INLINE_FURNITURE_WORDS = frozenset("ad ads advert advertisement sponsored".split())
 # A generated name such as "x3ad7" stays whole, so that no word is read into it.
-_NAME_WORD = re.compile(r"[A-Za-z]*+\d++[A-Za-z][A-Za-z\d]*|[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_GENERATED_NAME = r"(?<![A-Za-z\d])[A-Za-z]*+\d++[A-Za-z][A-Za-z\d]*"
+_NAME_WORD = re.compile(f"{_GENERATED_NAME}|[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_OVERLONG_NUMBER = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -87,9 +89,11 @@ class Block:
 def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
     """The elements and blocks in page order. Unclosed and stray tags are tolerated."""
     reader = _BlockReader()
-    # Browsers read "<![" as the start of a comment; some versions of Python's parser refuse it.
-    reader.feed(html.replace("<![", "<! ["))
-    reader.close()
+    # Python's parser fails on "<![" and on a number of thousands of digits, which browsers accept.
+    reader.feed(_OVERLONG_NUMBER.sub(r"&#\1", html.replace("<![", "<! [")))
+    # A last tag flushes the text. Closing the parser instead would search an unfinished tag or
+    # comment anew from each "<" in it; like a browser, this drops it.
+    reader.feed("<br>")
     reader.end_block()
     for block in reader.blocks:
         block.element.blocks += 1

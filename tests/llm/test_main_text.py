@@ -72,7 +72,11 @@ def test_the_ratios_decide_where_the_markup_says_nothing():
         ("<p>a<!-- b --><span hidden>c</span><i style='display: none'>d</i>e", "ae"),
         ("<table><tr><th>a<th>b<tr><td>1<td>2</table>", "a\n\nb\n\n1\n\n2"),
         ("<nav>Home</nav><footer>Imprint, and more.</footer>", ""),
-        ("no markup", "no markup"),
+        ("no markup, 1 < 2 &amp", "no markup, 1 < 2 &"),
+        pytest.param("kept" + "<a " * 100_000, "kept", id="unfinished tags"),
+        pytest.param("kept" + "<!--" * 100_000, "kept", id="unfinished comments"),
+        pytest.param(f"&#{'0' * 5_000}65;", "A", id="leading zeros"),
+        pytest.param(f"&#{'9' * 5_000};", "\N{REPLACEMENT CHARACTER}", id="vast number"),
     ],
 )
 def test_blocks_are_decoded_and_spaced(page, text):
