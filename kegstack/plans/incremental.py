@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kegstack.operators.cleaning import silver_rows
 from kegstack.operators.counts import count_by_type
 from kegstack.plans.alerting import alert_on_unlanded_requests
-from kegstack.plans.landing import land_responses
+from kegstack.plans.landing import land_responses, landed_files
 from kegstack.plans.run_gate import Delivery, require_cities, require_fetched
 from kegstack.plans.steps import step
 from kegstack.plans.transform import read_bronze_entries, store_silver
@@ -62,8 +62,10 @@ class IncrementalLake:
         newest = require_fetched(source, self.settings) if self.settings.gated else None
         runs = source.select("run_at").distinct().select(bronze.snapshot_name(F.col("run_at")))
         names = [name for (name,) in runs.collect()]
-        landed = (bronze.snapshot_files(self.spark, layers.bronze, name) for name in names)
-        delivery = self._publish(chain.from_iterable(landed), newest)
+        named = (bronze.snapshot_files(self.spark, layers.bronze, name) for name in names)
+        # A run that failed after its landing may have left pages that this log does not name.
+        landed = landed_files(self.spark, layers.bronze).values()
+        delivery = self._publish(chain(*named, *landed), newest)
         alert_on_unlanded_requests(landing, layers.alerts)
         return delivery
 

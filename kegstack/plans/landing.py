@@ -39,7 +39,7 @@ def land_responses(responses: DataFrame, folder: str, add_to_foreign: bool = Fal
 
     A page becomes one line and is not re-encoded, so every field stays as it was sent. Late pages
     join their snapshot as new files, and no earlier file changes. The log may be whole or just its
-    new part; a try that was judged before is not parsed again.
+    new part; what was logged before the first new try is not parsed again.
 
     A snapshot that came from elsewhere gets no pages, since it may hold them already. Pass
     ``add_to_foreign`` where such snapshots are folders that are known to hold none of this log.

@@ -117,7 +117,7 @@ def store_silver(rows: DataFrame, settings: RunSettings) -> None:
     path, location = settings.layers.silver, settings.curation.location
     if settings.gated and not rows.filter(is_too_long_for_a_folder(location)).isEmpty():
         raise QualityError(["locations_fit_folder_names"])
-    write_silver(rows, path, location, settings.mode)
+    write_silver(rows, path, location)
     if settings.gated and read_silver(rows.sparkSession, path).count() != rows.count():
         raise QualityError(["silver_matches_bronze"])
 
@@ -126,7 +126,7 @@ def build_gold(rows: DataFrame, settings: RunSettings) -> None:
     """Write gold from the rows of silver."""
     spark, layers, location = rows.sparkSession, settings.layers, settings.curation.location
     with step(spark, "gold", layers.alerts):
-        write_gold(count_by_type(rows, location), layers.gold, settings.mode)
+        write_gold(count_by_type(rows, location), layers.gold)
         if settings.gated:
             gold = read_gold(spark, layers.gold, location)
             require_passed(layer_report(rows, read_silver(spark, layers.silver), gold))

@@ -1,4 +1,4 @@
-"""Landing a fetch log in parts, and advancing a lake run by run."""
+"""Landing a fetch log in parts, and advancing a lake run by run. The responses are made up."""
 
 from pathlib import Path
 
@@ -7,6 +7,7 @@ import pytest
 from kegstack.plans import incremental
 from kegstack.plans.incremental import IncrementalLake
 from kegstack.plans.landing import land_responses
+from kegstack.plans.run_gate import RunRejected
 from kegstack.settings import RunSettings
 from kegstack.sources import files
 from kegstack.sources.bronze import read_lines
@@ -49,6 +50,16 @@ def test_a_page_that_is_fetched_again_reaches_gold(spark, make_responses, layers
     assert raised_alerts(spark, layers.alerts) == [("pages_unlanded", str(RUNS[0]))]
 
 
+def test_a_late_page_that_came_on_a_bad_day_is_published_next(spark, make_responses, layers):
+    lake = IncrementalLake(spark, RunSettings(layers, gated=True))
+    with pytest.raises(RunRejected, match="fetch_delivered"):
+        lake.run(make_responses([{"body": '{"city":"A"}'}, {"run_at": RUNS[3]}]))
+    assert lake.gold().isEmpty()
+
+    lake.run(make_responses([{"response_id": 9, "body": '{"city":"B"}'}], run_at=RUNS[4]))
+    assert_rows(lake.gold(), [(None, "A", 1), (None, "B", 1)])
+
+
 def test_a_landing_that_stopped_after_its_commit_is_completed(
     spark, make_responses, layers, monkeypatch
 ):
