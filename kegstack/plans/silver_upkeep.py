@@ -42,8 +42,10 @@ def append_snapshots(
     Two small ledgers beside the data list the snapshots whose load has started and finished, so
     the history is not scanned on a normal day. Only a load that started and never finished is
     compared with the stored rows, and just the missing ones are added. No file is rewritten.
+    Rows of a snapshot that is loaded already, even late ones, are skipped and their number logged.
     """
-    spark, offered = rows.sparkSession, rows.select(key).distinct()
+    spark, sizes = rows.sparkSession, staged(rows.groupBy(key).count(), "offered")
+    offered = sizes.select(key)
     started, finished = (files.join(path, "_loads", name) for name in ("started", "finished"))
 
     def ledger(folder: str) -> DataFrame:
@@ -57,6 +59,8 @@ def append_snapshots(
         files.make_folder(spark, started)
         files.make_folder(spark, finished)
 
+    if skipped := sizes.join(ledger(finished), key, "semi").agg(F.sum("count")).first()[0]:
+        log.warning("skipped %d rows of snapshots that silver has already", skipped)
     pending = staged_lookup(offered.join(ledger(finished), key, "anti"), "loads")
     if pending.isEmpty():
         return False

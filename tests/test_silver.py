@@ -162,6 +162,12 @@ def test_a_failed_refresh_keeps_the_old_rows(spark, make_silver, layers):
     assert_rows(stored_runs(spark, layers.silver), [(0, "A")])
 
 
+def test_late_rows_of_a_loaded_snapshot_are_reported(make_silver, layers, caplog):
+    append_snapshots(make_silver((0, "A")), layers.silver)
+    append_snapshots(make_silver((0, "B"), (0, "C"), (1, "A")), layers.silver)
+    assert "skipped 2 rows" in caplog.text
+
+
 def test_compaction_keeps_the_rows_and_the_old_files(spark, skewed_rows, layers):
     table = VersionedTable(spark, layers.silver, DATED_SILVER_SCHEMA)
     daily = table.publish_with(
