@@ -15,11 +15,11 @@ REGION_TAGS = frozenset(
     "article aside body center dialog div fieldset footer form header html main menu nav "
     "section".split()
 )
-# Elements that have no end tag, and those whose content a reader does not see as text.
+# Elements that have no end tag, and those whose content is no running text.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNSEEN_TAGS = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title "
-    "video".split()
+    "audio button canvas datalist iframe label noscript object script select style svg template "
+    "textarea title video".split()
 )
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {
@@ -41,6 +41,8 @@ _FURNITURE_WORDS = frozenset(
     "sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _INLINE_FURNITURE_WORDS = frozenset("ad ads advert advertisement sponsored".split())
+# A class such as "has-sidebar" or "tag-social" tells a layout or a topic, not what an element is.
+_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|topic|with|without)[-_]\S*")
 # A generated name such as "x3ad7" stays whole, so that no word is read into it.
 _GENERATED_NAME = r"(?<![A-Za-z\d])[A-Za-z]*+\d++[A-Za-z][A-Za-z\d]*"
 _NAME_WORD = re.compile(f"{_GENERATED_NAME}|[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -52,16 +54,22 @@ _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 class Element:
     """A block-level element. ``names`` are the words of its class, id and role.
 
+    Its ``landmark`` is "main" or "article" where its tag, role or microdata says so.
+
     The other attributes describe all that it contains: how many ``blocks``, the ``length`` of those
-    that are no headings, and whether it ``has_title``, a first-level heading or the main element.
+    that are no headings, and whether it ``has_title``, a first-level heading or the main element,
+    ``has_linked_heading``, as a teaser does, or ``has_furniture``.
     """
 
     tag: str
     names: tuple[str, ...] = ()
     parent: "Element | None" = field(default=None, repr=False)
+    landmark: str | None = None
     blocks: int = 0
     length: int = 0
     has_title: bool = False
+    has_linked_heading: bool = False
+    has_furniture: bool = False
 
     @property
     def is_region(self) -> bool:
@@ -72,7 +80,7 @@ class Element:
     def marks(self) -> frozenset[str]:
         """The tag and names that say it is not part of an article."""
         by_tag = _FURNITURE_TAGS & {self.tag}
-        if self.tag in HEADINGS or self.tag in ("html", "body", "main"):
+        if self.tag in HEADINGS or self.tag in ("html", "body") or self.landmark == "main":
             return by_tag
         return by_tag | _FURNITURE_WORDS.intersection(self.names)
 
@@ -96,12 +104,17 @@ def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
     reader.feed("<br>")
     reader.end_block()
     for block in reader.blocks:
+        is_heading = block.element.tag in HEADINGS
         block.element.blocks += 1
-        block.element.length += len(block.text) * (block.element.tag not in HEADINGS)
+        block.element.length += len(block.text) * (not is_heading)
+        block.element.has_linked_heading |= is_heading and block.link_length == len(block.text)
     for element in reversed(reader.elements[1:]):
-        element.parent.blocks += element.blocks
-        element.parent.length += element.length
-        element.parent.has_title |= element.has_title or element.tag in ("h1", "main")
+        parent = element.parent
+        parent.blocks += element.blocks
+        parent.length += element.length
+        parent.has_title |= element.has_title or element.tag == "h1" or element.landmark == "main"
+        parent.has_linked_heading |= element.has_linked_heading
+        parent.has_furniture = parent.has_furniture or element.has_furniture or bool(element.marks)
     return reader.elements, reader.blocks
 
 
@@ -111,6 +124,8 @@ class _OpenTag:
     element: Element
     is_unseen: bool = False
     is_link: bool = False
+    # The names of the inline tags that are open, which pass to the elements inside them.
+    inline_names: frozenset[str] = frozenset()
 
 
 class _BlockReader(HTMLParser):
@@ -129,18 +144,20 @@ class _BlockReader(HTMLParser):
                 self._after_break = True
             return
         values = {name: value or "" for name, value in attrs}
-        labels = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-        names = tuple(word.lower() for word in _NAME_WORD.findall(labels))
-        is_hidden = "hidden" in values or bool(_HIDDEN_STYLE.search(values.get("style", "")))
-        if tag in TEXT_TAGS or tag in REGION_TAGS:
-            element = self._begin_element(tag, names)
+        names, is_hidden = _names(tag, values), _is_hidden(values)
+        is_custom_furniture = "-" in tag and not _FURNITURE_WORDS.isdisjoint(names)
+        if tag in TEXT_TAGS or tag in REGION_TAGS or is_custom_furniture:
+            element = self._begin_element(tag, names, _landmark(tag, values))
+            inline_names = frozenset()
         else:
             element = self._open[-1].element
+            inline_names = self._open[-1].inline_names | _FURNITURE_WORDS.intersection(names)
             is_code = element.tag == "pre" or self._open_counts["code"]
             is_hidden |= not is_code and not _INLINE_FURNITURE_WORDS.isdisjoint(names)
         outer = self._open[-1]
         is_unseen = outer.is_unseen or is_hidden or tag in _UNSEEN_TAGS
-        self._open.append(_OpenTag(tag, element, is_unseen, outer.is_link or "href" in values))
+        is_link = outer.is_link or "href" in values
+        self._open.append(_OpenTag(tag, element, is_unseen, is_link, inline_names))
         self._open_counts[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -164,9 +181,28 @@ class _BlockReader(HTMLParser):
             self.blocks.append(Block(self._open[-1].element, text, link_length))
         self._parts, self._link_length, self._after_break = [], 0, False
 
-    def _begin_element(self, tag: str, names: tuple[str, ...]) -> Element:
+    def _begin_element(self, tag: str, names: tuple[str, ...], landmark: str | None) -> Element:
         self.end_block()
         while (outer := self._open[-1].element.tag) == "p" or outer in _ENDS.get(tag, ()):
             self.handle_endtag(outer)
-        self.elements.append(Element(tag, names, self._open[-1].element))
+        names += tuple(sorted(self._open[-1].inline_names))
+        self.elements.append(Element(tag, names, self._open[-1].element, landmark))
         return self.elements[-1]
+
+
+def _names(tag: str, values: dict[str, str]) -> tuple[str, ...]:
+    """The words of the class, id and role, and those of a custom tag such as ``site-footer``."""
+    labels = [values[name] for name in ("class", "id", "role") if name in values]
+    spelling = _DESCRIPTIVE_NAME.sub("", " ".join([*labels, tag] if "-" in tag else labels))
+    return tuple(word.lower() for word in _NAME_WORD.findall(spelling))
+
+
+def _landmark(tag: str, values: dict[str, str]) -> str | None:
+    if "articleBody" in values.get("itemprop", ""):
+        return "article"
+    return next((name for name in (tag, values.get("role")) if name in ("main", "article")), None)
+
+
+def _is_hidden(values: dict[str, str]) -> bool:
+    is_flagged = "hidden" in values or values.get("aria-hidden") == "true"
+    return is_flagged or bool(_HIDDEN_STYLE.search(values.get("style", "")))

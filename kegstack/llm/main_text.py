@@ -36,6 +36,8 @@ _OUTSIDE_ARTICLE = 0.01
 _FAR_FROM_TITLE = 0.1
 # An element around the title and this share of the text wraps the page, whatever it is called.
 _WRAPPER_SHARE = 0.75
+# An article with less than this share of the text around it may be a teaser or a comment.
+_ITEM_SHARE = 0.4
 _MAX_LINK_SHARE = 0.6
 
 _ON_PAGE, _IN_MAIN, _IN_ARTICLE = range(3)
@@ -90,7 +92,7 @@ class _Path:
         in_article, marks = self.prominence == _IN_ARTICLE, element.marks
         if element.is_region:
             path.carry = _WITHIN_ARTICLE if in_article else _BETWEEN_REGIONS
-        own = _ON_PAGE if role == "item" else _PROMINENCE.get(element.tag, _ON_PAGE)
+        own = _ON_PAGE if role == "item" else _PROMINENCE.get(element.landmark, _ON_PAGE)
         path.prominence = max(self.prominence, own)
         is_own_header = self.prominence > _ON_PAGE and marks == {"header"}
         path.in_article_header = self.in_article_header or is_own_header
@@ -126,15 +128,25 @@ def _tag_paths(elements: list[Element]) -> tuple[list[_Path], dict[Element, _Pat
     page, paths = elements[0], {(): _Path(0)}
     path_of = {page: paths[()]}
     articles_in = Counter(element.parent for element in elements if element.tag == "article")
+    article_around: dict[Element, Element | None] = {page: None}
+
+    def is_item(article: Element) -> bool:
+        outer = article_around[article.parent]
+        is_small = article.length < _ITEM_SHARE * (outer or page).length
+        is_subordinate = outer is not None or article.has_linked_heading
+        return articles_in[article.parent] > 1 or (is_small and is_subordinate)
 
     def role_of(element: Element) -> str | None:
-        """A wrapper is, say, a form around the page. An item is one of a list of articles."""
-        if not element.has_title:
-            return "item" if element.tag == "article" and articles_in[element.parent] > 1 else None
+        """A wrapper is, say, a form around the page. An item is a teaser or a comment."""
+        if element.tag == "article" and not element.has_title:
+            return "item" if is_item(element) else None
         is_large = element.length > _WRAPPER_SHARE * page.length
-        return "wrapper" if is_large and element.tag != "header" else None
+        holds_page = element.has_title or (element.tag == "form" and element.has_furniture)
+        return "wrapper" if is_large and holds_page and element.tag != "header" else None
 
     for element in elements[1:]:
+        is_article = element.tag == "article"
+        article_around[element] = element if is_article else article_around[element.parent]
         parent, role = path_of[element.parent], role_of(element)
         # Only their place tells nameless regions apart. Those around a single block are alike.
         is_unique = element.tag in ("div", "td") and not element.names and element.blocks > 1
@@ -151,10 +163,11 @@ def _scores(paths: list[_Path]) -> np.ndarray:
     nearness = np.clip(np.sqrt(_smooth(is_title.astype(float), paths)), _FAR_FROM_TITLE, 1)
     features = np.array([path.features for path in paths]) * (allowed * nearness)[:, None]
     fused = np.prod(_smooth(features, paths) + 1, axis=1) ** (1 / features.shape[1])
-    # A title often stands one region further out than the text that it heads.
-    fused[is_title] = np.minimum(fused[is_title] / _BETWEEN_REGIONS, fused.max())
     prominence = np.array([path.prominence for path in paths]) * allowed
-    return allowed * _OUTSIDE_ARTICLE ** (prominence.max() - prominence) * fused
+    scores = allowed * _OUTSIDE_ARTICLE ** (prominence.max() - prominence) * fused
+    # A title often stands one region further out than the text that it heads.
+    scores[is_title] = np.minimum(scores[is_title] / _BETWEEN_REGIONS, scores.max())
+    return scores
 
 
 def _smooth(features: np.ndarray, paths: list[_Path]) -> np.ndarray:

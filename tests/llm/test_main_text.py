@@ -51,6 +51,30 @@ LAYOUTS = {
     "in one form": f"""
         <form><div class="with-sidebar"><div class="z"><h1>Flood</h1>{BODY}</div>
         <div class="sidebar">More.</div></div></form>""",
+    "in a form without a title": f"""
+        <form><div class="menu">Home</div><div class="z"><h2>Flood</h2>{BODY}</div></form>""",
+    "topics as classes": f"""
+        <article class="post category-social tag-menu"><h1>Flood</h1>{BODY}</article>
+        <div id="comments">{RANT}</div>""",
+    "layout as a class": f"""
+        <div class="page with-sidebar"><div class="z"><h2>Flood</h2>{BODY}</div>
+        <div class="sidebar">{RANT}</div></div>""",
+    "main by role": f"<div role='main'><h1>Flood</h1>{BODY}</div><div class='w'>{RANT * 3}</div>",
+    "microdata": f"""
+        <div itemprop="articleBody"><h2>Flood</h2>{BODY}</div><div class="w">{RANT * 3}</div>""",
+    "custom elements": f"""
+        <site-header>News, daily.</site-header><news-story><h1>Flood</h1>{BODY}</news-story>
+        <reader-comments>{RANT}</reader-comments>""",
+    "one teaser": f"""
+        <div class="z"><h1>Flood</h1>{BODY}</div>
+        <div class="w"><article><h3><a href="/x">Drought</a></h3><p>Read on.</p></article></div>""",
+    "one reply": f"<article><h1>Flood</h1>{BODY}<article><p>So sad.</p></article></article>",
+    "body as an inner article": f"<article><h1>Flood</h1><article>{BODY}</article></article>",
+    "linked title, long thread": f"""
+        <article><h2><a href="/">Flood</a></h2>{BODY}</article><div id="comments">{RANT}</div>""",
+    "furniture inside the article": f"""
+        <article><h1>Flood</h1>{BODY}<span class="comments">{RANT}</span>
+        <div aria-hidden="true">Close</div><div><label>Mail</label><input></div></article>""",
     "unclosed": f"<nav>Home</nav></div><article><h1>Flood</h1>{BODY.replace('</p>', '<b><br>')}",
 }
 
@@ -72,6 +96,7 @@ def test_the_ratios_decide_where_the_markup_says_nothing():
         ("<p>a<!-- b --><span hidden>c</span><i style='display: none'>d</i>e", "ae"),
         ("<table><tr><th>a<th>b<tr><td>1<td>2</table>", "a\n\nb\n\n1\n\n2"),
         ("<nav>Home</nav><footer>Imprint, and more.</footer>", ""),
+        ("<form><h2>Write to us</h2><div><p>We answer, mostly.</p></div></form>", ""),
         ("no markup, 1 < 2 &amp", "no markup, 1 < 2 &"),
         pytest.param("kept" + "<a " * 100_000, "kept", id="unfinished tags"),
         pytest.param("kept" + "<!--" * 100_000, "kept", id="unfinished comments"),
