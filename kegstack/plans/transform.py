@@ -1,7 +1,7 @@
 """The scheduled run: bronze, then silver, then gold. A layer is finished before the next starts."""
 
-from collections.abc import Sequence
-from contextlib import nullcontext
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +18,7 @@ from kegstack.settings import RunSettings
 from kegstack.sources import bronze
 from kegstack.sources.gold import read_gold, write_gold
 from kegstack.sources.replacing import replacing
-from kegstack.sources.scratch import cached
+from kegstack.sources.scratch import workspace
 from kegstack.sources.silver import is_too_long_for_a_folder, read_silver, write_silver
 
 
@@ -37,8 +37,7 @@ def run_from_responses(
         name, entries = require_fetched(responses, settings)
         require_cities(name, read_bronze_entries(spark, settings, entries), settings)
     alert_on_unlanded_requests(landing, settings.layers.alerts)
-    with cached(read_bronze(spark, settings, missing_ok)) as records:
-        build_layers(records, settings)
+    _rebuild(read_bronze(spark, settings, missing_ok), settings)
     return landing
 
 
@@ -52,8 +51,7 @@ def run_transform(
     """
     spark = _session_for(settings, spark)
     _check_newest_snapshot(spark, settings)
-    with cached(read_bronze(spark, settings, missing_ok)) as records:
-        build_layers(records, settings)
+    _rebuild(read_bronze(spark, settings, missing_ok), settings)
 
 
 def run_silver(
@@ -66,10 +64,10 @@ def run_silver(
     records = read_bronze(spark, settings, missing_ok)
     # Only the gates read the records more than once.
     with (
-        cached(records) if settings.gated else nullcontext(),
+        _parsed_once(records, settings) if settings.gated else nullcontext(records) as parsed,
         replacing(spark, [settings.layers.silver]) as (silver,),
     ):
-        build_silver(records, settings.at(silver=silver))
+        build_silver(parsed, settings.at(silver=silver))
 
 
 def read_bronze(spark: SparkSession, settings: RunSettings, missing_ok: bool = False) -> DataFrame:
@@ -132,6 +130,24 @@ def build_gold(rows: DataFrame, settings: RunSettings) -> None:
             require_passed(layer_report(rows, read_silver(spark, layers.silver), gold))
 
 
+def _rebuild(records: DataFrame, settings: RunSettings) -> None:
+    refuse_existing(records.sparkSession, settings, settings.layers.silver, settings.layers.gold)
+    with _parsed_once(records, settings) as parsed:
+        build_layers(parsed, settings)
+
+
+@contextmanager
+def _parsed_once(records: DataFrame, settings: RunSettings) -> Iterator[DataFrame]:
+    """The records as a table in shared scratch space, since all history would not fit a cache.
+
+    Gold cannot be counted from stored silver instead: its folders merge null and empty locations.
+    """
+    with workspace(records.sparkSession, "records") as stage:
+        with step(records.sparkSession, "bronze", settings.layers.alerts):
+            parsed = stage(records)
+        yield parsed
+
+
 def _session_for(settings: RunSettings, spark: SparkSession | None) -> SparkSession:
     spark = spark or open_session(settings.app_name)
     apply_storage_options(spark, settings.storage_options)

@@ -16,7 +16,7 @@ from kegstack.sources.alerts import read_alerts
 from kegstack.sources.gold import read_gold
 from kegstack.sources.silver import read_silver, write_silver
 from tests.awkward_tables import RUNS
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_of
 from tests.lake import put_file, put_snapshot, raised_alerts, snapshot_name, stored_files
 
 
@@ -39,6 +39,17 @@ def test_two_snapshots_become_silver_and_gold(spark, layers):
     assert_rows(read_gold(spark, layers.gold), [("micro", "Elm", 2), (None, "Elm", 1), *singles])
 
 
+def test_the_layers_are_built_from_stored_records_and_not_from_a_cache(spark, layers, monkeypatch):
+    plans = []
+    for writer in ("write_silver", "write_gold"):
+        monkeypatch.setattr(transform, writer, lambda rows, *_: plans.append(plan_of(rows)))
+    put_snapshot(layers.bronze, "1", [{"city": "A"}])
+    run_transform(RunSettings(layers), spark)
+
+    assert ["FileScan parquet" in plan for plan in plans] == [True, True]
+    assert not any("InMemoryRelation" in plan or "from_json" in plan for plan in plans)
+
+
 def test_fallback_fields_standardising_and_the_state_as_location(spark, layers):
     records = [
         {"category": "Micro", "locality": "Elm", "state": "Orb "},
