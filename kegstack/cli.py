@@ -11,6 +11,7 @@ from kegstack.plans import alerting
 from kegstack.plans.archive import archive_bronze
 from kegstack.plans.gated import run_behind_gates
 from kegstack.plans.incremental import IncrementalLake
+from kegstack.plans.ingest import ingest_snapshots
 from kegstack.plans.landing import judged_tries, land_responses
 from kegstack.plans.quarantine import quarantine_lines
 from kegstack.plans.resumable import ResumableRun
@@ -19,6 +20,7 @@ from kegstack.plans.transform import read_bronze, run_from_responses, run_transf
 from kegstack.queries import catalogue
 from kegstack.session import open_session
 from kegstack.settings import RunSettings, load_settings
+from kegstack.sources import files
 from kegstack.sources.bronze import read_lines, stream_lines
 from kegstack.sources.tables import SCHEMAS, read_parquet, read_table
 from kegstack.sources.versions import VersionedTable, checked_label
@@ -52,6 +54,17 @@ def land(settings: RunSettings, responses: str) -> None:
         alerting.alert_on_unlanded_requests(land_responses(tries, layers.bronze), layers.alerts)
 
 
+def ingest(settings: RunSettings, source: str) -> None:
+    """Copy snapshots that are one JSON array each into bronze, as lines. Fail if any is broken."""
+    spark, layers = _session(settings), settings.layers
+    with step(spark, "ingest", layers.alerts):
+        if not files.exists(spark, source):
+            raise FileNotFoundError(f"there is no folder {source}")
+        if refused := ingest_snapshots(spark, source, layers.bronze).refused:
+            log.error("not a JSON document of records: %s", ", ".join(refused))
+            raise QualityError(["snapshots_are_documents"])
+
+
 def unlanded(settings: RunSettings, output: str) -> None:
     """Store the requests that are still without a good try, so that they can be fetched again."""
     open_requests(judged_tries(_session(settings), settings.layers.bronze)).write.json(output)
@@ -159,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for landing in (run, land):
         add(landing).add_argument("--responses", required=True, help="the fetch log, as Parquet")
+    add(ingest).add_argument("--source", required=True, help="the folder of the snapshot files")
     add(transform)
     add(publish).add_argument("--run-id", required=True, type=checked_label, help="names the run")
     add(gate)

@@ -1,4 +1,4 @@
-"""Folder operations on any Hadoop file system. Only names, sizes and notes pass through here."""
+"""Folder operations on any Hadoop file system. Only names, sizes and short texts pass here."""
 
 import json
 import logging
@@ -93,6 +93,13 @@ def read_note(spark: SparkSession, path: str, default: Any = None) -> Any:
         return json.loads(stream.readAllBytes())
 
 
+def read_head(spark: SparkSession, path: str, size: int) -> bytes:
+    """The first bytes of a file, to see how it is laid out."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readNBytes(size))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder, with its parents, unless it is there."""
     file_system, location = _resolve(spark, path)

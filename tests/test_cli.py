@@ -42,6 +42,18 @@ def test_the_tasks_of_a_day(spark, make_responses, layers, settings_file, tmp_pa
     assert spark.read.parquet(str(tmp_path / "archive")).first().locality == "Elm"
 
 
+def test_ingested_arrays_reach_gold(spark, layers, settings_file, tmp_path):
+    settings, source = settings_file(), str(tmp_path / "dumps")
+    assert main(["ingest", settings, "--source", source]) == 1
+    put_snapshot(source, "1", [{"city": "Elm"}] * 3, indent=2)
+    assert main(["ingest", settings, "--source", source]) == 0
+    put_file(source, snapshot_name("2"), '[{"city": "Ash"}')
+    assert main(["ingest", settings, "--source", source]) == 1
+
+    assert main(["transform", settings]) == 0
+    assert_rows(read_gold(spark, layers.gold), [(None, "Elm", 3)])
+
+
 def test_faults_give_an_exit_code_and_a_message(make_responses, layers, settings_file, caplog):
     [log] = make_responses([{"body": '{"city":"Elm"}'}]).inputFiles()
     assert main(["run", settings_file(), "--responses", log]) == 0
