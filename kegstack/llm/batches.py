@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
 
@@ -13,9 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
+BATCH_BYTES = 4 << 20
 PORTION_BYTES = 1 << 20
 OUTPUT_ROWS = 5_000
 
+_BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Group = dict[str, np.ndarray]
 
 
@@ -35,12 +39,14 @@ def map_texts(
 
     def over_batch(*columns: pa.Array) -> pa.Array:
         results = [pa.array([], kind)]
-        for rows, texts in text_portions(columns[0], portion_bytes):
-            lists = [column[rows].to_pylist() for column in columns[1:]]
-            results.append(pa.array(compute(texts, *lists), kind))
-        return pa.concat_arrays(results)
+        with returning_memory():
+            for rows, texts in text_portions(columns[0], portion_bytes):
+                lists = [column[rows].to_pylist() for column in columns[1:]]
+                results.append(pa.array(compute(texts, *lists), kind))
+            return pa.concat_arrays(results)
 
     share_package()
+    limit_batch_bytes()
     # Left deterministic, the function would be run again for each filter on its result.
     return F.arrow_udf(over_batch, returns).asNondeterministic()(text, *others)
 
@@ -57,14 +63,16 @@ def map_groups(
 
     def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
-        for group in _groups(batches, keys):
-            pending.extend(compute(group))
-            if len(pending) >= OUTPUT_ROWS:
-                yield record_batch(pending, schema)
-                pending = []
-        yield record_batch(pending, schema)
+        with returning_memory():
+            for group in _groups(batches, keys):
+                pending.extend(compute(group))
+                if len(pending) >= OUTPUT_ROWS:
+                    yield record_batch(pending, schema)
+                    pending = []
+            yield record_batch(pending, schema)
 
     share_package()
+    limit_batch_bytes()
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(over_partition, returns)
 
 
@@ -87,6 +95,34 @@ def record_batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
 
+def limit_batch_bytes() -> None:
+    """Have Spark send Python ``BATCH_BYTES`` at a time, unless the session has a limit of its own.
+
+    A batch is copied several times outside the executor's heap, and Spark's default is 64 MB. The
+    option stays set, since it is read only when the caller runs the plan. No row is ever cut.
+    """
+    options = SparkSession.active().conf
+    if options.get(_BATCH_BYTES_OPTION, None) is None:
+        options.set(_BATCH_BYTES_OPTION, str(BATCH_BYTES))
+
+
+@contextmanager
+def returning_memory() -> Iterator[None]:
+    """Give what a worker has freed back to the system at the end of a block.
+
+    Spark reuses its workers, and the allocators of NumPy and of Arrow each keep the most that any
+    task needed. During the block both draw on the system's, so one can use what the other freed.
+    """
+    usual, system = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(system)
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(usual)
+        usual.release_unused()
+        system.release_unused()
+
+
 def share_package() -> None:
     """Let the workers of a local session import this package from where the caller found it.
 

@@ -14,7 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kegstack.llm.batches import arrow_schema, share_package, text_portions
+from kegstack.llm.batches import (
+    arrow_schema,
+    limit_batch_bytes,
+    returning_memory,
+    share_package,
+    text_portions,
+)
 from kegstack.llm.encoding import Encoder
 from kegstack.sources.scratch import staged
 
@@ -84,16 +90,18 @@ def _encode(documents: DataFrame, encoder: Encoder, end_id: int) -> DataFrame:
 
     def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0
-        for batch in batches:
-            for rows, texts in text_portions(batch["text"], _PORTION_BYTES):
-                ids = [own.astype("<u4").tobytes() + end for own in shared.value.encode(texts)]
-                sizes = np.array([len(own) // ID_BYTES for own in ids])
-                offsets = total + np.cumsum(sizes) - sizes
-                total += sizes.sum()
-                columns = [batch["doc_id"][rows], batch["part"][rows], offsets, sizes, ids]
-                yield pa.record_batch(columns, schema=schema)
+        with returning_memory():
+            for batch in batches:
+                for rows, texts in text_portions(batch["text"], _PORTION_BYTES):
+                    ids = [own.astype("<u4").tobytes() + end for own in shared.value.encode(texts)]
+                    sizes = np.array([len(own) // ID_BYTES for own in ids])
+                    offsets = total + np.cumsum(sizes) - sizes
+                    total += sizes.sum()
+                    columns = [batch["doc_id"][rows], batch["part"][rows], offsets, sizes, ids]
+                    yield pa.record_batch(columns, schema=schema)
 
     share_package()
+    limit_batch_bytes()
     return documents.select(
         F.col("doc_id").cast("bigint"), F.spark_partition_id().alias("part"), "text"
     ).mapInArrow(encode_partition, _ENCODED)

@@ -2,6 +2,7 @@
 
 from itertools import pairwise
 
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -39,6 +40,29 @@ def test_texts_come_whole_in_small_portions(spark):
     assert_rows(frame(spark, enumerate(ODD_TEXTS)).select(sizes), expected)
 
 
+def test_long_texts_reach_a_worker_a_few_megabytes_at_a_time(spark):
+    def rows_at_once() -> int:
+        held = map_texts(lambda own: [len(own)] * len(own), "int", "text", portion_bytes=1 << 30)
+        counts = [count for (count,) in texts.select(held).collect()]
+        assert len(counts) == 20
+        return max(counts)
+
+    texts = spark.range(20, numPartitions=1).selectExpr("rpad(string(id), 1048576, 'x') AS text")
+    assert rows_at_once() == 4
+    with session_options(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "10m"}):
+        assert rows_at_once() == 10
+
+
+def test_workers_compute_with_the_allocator_that_numpy_uses(spark):
+    def allocator(_) -> list[tuple]:
+        return [(pa.default_memory_pool().backend_name,)]
+
+    rows = frame(spark, [(1, "one")])
+    by_text = map_texts(allocator, "struct<name: string>", "text")["name"]
+    assert_rows(rows.select(by_text), [("system",)])
+    assert_rows(map_groups(rows, ["doc_id"], allocator, "name string"), [("system",)])
+
+
 def test_a_group_stays_whole_across_batches(spark):
     rows = spark.range(100).selectExpr("id % 7 AS key", "id")
     with session_options(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
