@@ -25,7 +25,7 @@ from kegstack.settings import RunSettings
 from kegstack.sources import bronze, files
 from kegstack.sources.gold import gold_schema, write_gold
 from kegstack.sources.scratch import cached
-from kegstack.sources.versions import VersionedTable
+from kegstack.sources.versions import VersionedTable, count_with_carried
 
 _SOURCES = "_SOURCES.json"
 
@@ -77,6 +77,16 @@ class IncrementalLake:
         """Their counts per type and location."""
         return self._read(self._gold)
 
+    def count_silver(self) -> int:
+        """How many rows ``silver`` holds, counted afresh from every stored file."""
+        current = self._gold.find()
+        if current is None:
+            return 0
+        version = self._silver.find(label=current.label)
+        if version is None:
+            raise FileNotFoundError(f"{self._silver.root} has no version {current.label}")
+        return count_with_carried(self.spark, version.path, self._silver.schema)
+
     def _read(self, table: VersionedTable) -> DataFrame:
         current = self._gold.find()
         return table.read(label=current.label) if current else table.read_parts([])

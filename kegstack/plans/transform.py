@@ -20,6 +20,7 @@ from kegstack.sources.gold import read_gold, write_gold
 from kegstack.sources.replacing import replacing
 from kegstack.sources.scratch import workspace
 from kegstack.sources.silver import is_too_long_for_a_folder, read_silver, write_silver
+from kegstack.sources.versions import count_with_carried
 
 
 def run_from_responses(
@@ -116,7 +117,8 @@ def store_silver(rows: DataFrame, settings: RunSettings) -> None:
     if settings.gated and not rows.filter(is_too_long_for_a_folder(location)).isEmpty():
         raise QualityError(["locations_fit_folder_names"])
     write_silver(rows, path, location)
-    if settings.gated and read_silver(rows.sparkSession, path).count() != rows.count():
+    schema = settings.curation.silver_schema
+    if settings.gated and count_with_carried(rows.sparkSession, path, schema) != rows.count():
         raise QualityError(["silver_matches_bronze"])
 
 

@@ -50,7 +50,7 @@ def scheduled_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
         except RunRejected as rejection:
             delivery = rejection.delivery
         brought = delivery.records, delivery.city_records, _OUTCOMES[delivery.failed_check]
-        log.append((run_no, file_name, run_at, *brought, lake.silver().count(), _gold_total(lake)))
+        log.append((run_no, file_name, run_at, *brought, lake.count_silver(), _gold_total(lake)))
     return spark.createDataFrame(log, _RUN_LOG_SCHEMA)
 
 

@@ -36,6 +36,14 @@ def split(spark: SparkSession, path: str) -> tuple[str, str]:
     return folder + "/", name
 
 
+def local_path(spark: SparkSession, path: str) -> str | None:
+    """The path as Python opens it; none in a remote store, or if Java would spell it otherwise."""
+    file_system, location = _resolve(spark, path)
+    uri = file_system.makeQualified(location).toUri()
+    is_local = uri.getScheme() == "file" and os.name == "posix"
+    return uri.getPath() if is_local and _file_name_encoding(spark) == "UTF-8" else None
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _resolve(spark, path)

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from kegstack.fields import CURATED_FIELDS
 from kegstack.session import session_options
-from kegstack.sources import files
+from kegstack.sources import files, small_files
 from kegstack.sources.versions import carried_by, read_with_carried
 
 SILVER_SCHEMA = ", ".join(f"{name} string" for name in CURATED_FIELDS)
@@ -109,9 +109,18 @@ def partition_layout(silver: DataFrame, location: str = "city") -> DataFrame:
 
 def _write(rows: DataFrame, path: str, location: str, mode: str, overwrite_scope: str) -> None:
     files.check_locale(rows.sparkSession, path)
-    writer = grouped_by_location(rows, location).write.mode(mode).partitionBy(location)
+    grouped = grouped_by_location(rows, location)
+    writer = grouped.write.mode(mode).partitionBy(location)
     with session_options(rows.sparkSession, REBALANCE_OPTIONS):
-        writer.option("partitionOverwriteMode", overwrite_scope).parquet(path)
+        if small_files.can_write(rows.sparkSession, path):
+            small_files.write_partitions(grouped, path, location, _folder_name(location))
+        else:
+            writer.option("partitionOverwriteMode", overwrite_scope).parquet(path)
+
+
+def _folder_name(location: str) -> Column:
+    value = F.coalesce(F.col(location).cast("string"), F.lit(""))
+    return F.reflect(F.lit(_FOLDER_NAMING), F.lit("getPartitionPathString"), F.lit(location), value)
 
 
 def _location_last(rows: DataFrame, location: str) -> DataFrame:

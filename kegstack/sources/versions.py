@@ -18,7 +18,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from kegstack.sources import files
+from kegstack.sources import files, small_files
 from kegstack.sources.tables import read_parquet
 
 _LABEL = re.compile(r"[A-Za-z0-9_.-]+")
@@ -47,6 +47,14 @@ def read_with_carried(spark: SparkSession, path: str, schema: StructType | str)
     return read_parquet(spark, path, schema)
 
 
+def count_with_carried(spark: SparkSession, path: str, schema: StructType | str) -> int:
+    """How many rows ``read_with_carried`` gives, counted afresh from every stored file."""
+    if files.local_path(spark, path) is None:
+        return read_with_carried(spark, path, schema).count()
+    root, name = files.split(spark, path)
+    return small_files.count_rows(spark, root, [name, *carried_by(spark, path)])
+
+
 @dataclass(frozen=True, order=True)
 class Version:
     """One published state of a table. The label names the run or batch that made it."""
